@@ -55,6 +55,7 @@ TIME_SPAN = TableSpec(
     "time_span",
     {"total_txns": "bigint", "start_time": TIME, "end_time": TIME, "span_seconds": "double", "seconds_per_txn": "double"},
 )
+EVALUATION_TABLES = (CLASSIFICATION_REPORTS, CONFUSION_MATRICES, F1_COMPARISON, TIME_SPAN)
 
 
 def stored_alerts(stores: Warehouse, batch_results: Warehouse) -> Alerts:

@@ -93,8 +93,11 @@ def heavy_users(transactions: DataFrame, share: float = HEAVY_SHARE) -> DataFram
         .groupBy((F.spark_partition_id() % groups).alias("task_group"))
         .agg(F.expr(f"approx_top_k_accumulate(user_id, {counters})").alias("sketch"), F.count("*").alias("txn_count"))
     )
-    merged = partial.agg(F.expr("approx_top_k_combine(sketch)").alias("sketch"), F.sum("txn_count").alias("total_count"))
-    estimates = merged.where("total_count > 0").selectExpr(
+    # Spark fails to combine zero sketches. With a grouping key, a task that has none does not try.
+    merged = partial.groupBy(F.lit("everyone")).agg(
+        F.expr("approx_top_k_combine(sketch)").alias("sketch"), F.sum("txn_count").alias("total_count")
+    )
+    estimates = merged.selectExpr(
         f"inline(approx_top_k_estimate(sketch, {counters})) AS (user_id, estimated_count)", "total_count"
     )
     return estimates.where(F.col("estimated_count") / F.col("total_count") >= share)

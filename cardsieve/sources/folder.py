@@ -63,6 +63,9 @@ class ParquetTable(Table):
             rows = self._merge(reader.parquet(*settled), reader.parquet(*upserted))
         return rows.select(*self.spec.stored_columns)
 
+    def snapshot(self) -> DataFrame:
+        return self.read()
+
     def overwrite(self, rows: DataFrame) -> None:
         self._write(rows, _SNAPSHOT)
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsieve.schemas import TableSpec
-from cardsieve.session import run_together
+from cardsieve.session import materialize, run_together
 
 
 def no_rows(spark: SparkSession, columns: dict[str, str]) -> DataFrame:
@@ -52,6 +52,10 @@ class Table(ABC):
     def upsert(self, rows: DataFrame) -> None:
         """Add or replace rows, one per key. A row never replaces one with a higher version."""
 
+    def snapshot(self) -> DataFrame:
+        """The current rows, which stay the same for every scan and retried task if the table changes."""
+        return materialize(self.read())
+
     def create_if_missing(self) -> None:
         if not self.exists():
             self.overwrite(no_rows(self.spark, self.spec.columns))
@@ -79,8 +83,8 @@ class Warehouse(ABC):
         """The table with this layout, whether or not it exists yet."""
 
     def read(self, spec: TableSpec) -> DataFrame:
-        """The declared columns of a table, fit to be scanned more than once."""
-        return self.table(spec).read().select(*spec.columns)
+        """The declared columns of a table as it is now."""
+        return self.table(spec).snapshot().select(*spec.columns)
 
     def save(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
         """Overwrite a table and return it as read back."""

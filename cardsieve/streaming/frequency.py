@@ -80,9 +80,9 @@ def alerts_over_deliveries(deliveries: Iterable[DataFrame], work: Folder, rules:
 
 def in_offset_order(messages: DataFrame, deliveries: int) -> Iterator[DataFrame]:
     """Split messages into that many consecutive offset ranges of about equal size."""
-    shares = [step / deliveries for step in range(deliveries)]
-    starts = messages.agg(F.percentile_approx(OFFSET, shares)).first()[0] or []
-    for low, high in pairwise([None, *sorted(set(starts[1:])), None]):
+    shares = [step / deliveries for step in range(1, deliveries + 1)]
+    ends = messages.agg(F.array_distinct(F.percentile_approx(OFFSET, shares))).first()[0] or []
+    for low, high in pairwise([None, *ends[:-1], None]):
         delivery = messages if low is None else messages.where(F.col(OFFSET) > low)
         yield delivery if high is None else delivery.where(F.col(OFFSET) <= high)
 
