@@ -115,7 +115,10 @@ class Commands:
 
     def run(self) -> None:
         """Run a ready-made job on a data folder, and print its first rows or write them all."""
-        result = jobs()[self.options.job](self.spark, self.options.data)
+        job, settings = jobs()[self.options.job], {"work_dir": self.options.work} if self.options.work else {}
+        if settings.keys() - inspect.signature(job).parameters.keys():
+            raise ValueError(f"{self.options.job} keeps nothing between runs and takes no --work")
+        result = job(self.spark, self.options.data, **settings)
         if self.options.output:
             result.write.parquet(self.options.output)
         else:
@@ -198,7 +201,8 @@ def build_parser() -> argparse.ArgumentParser:
     sub = command(Commands.run)
     sub.add_argument("job", choices=jobs(), metavar="JOB", help="see the command 'jobs'")
     sub.add_argument("--data", required=True, metavar="FOLDER", help="holds each table and topic as NAME.parquet")
-    sub.add_argument("--output", metavar="PATH", help="a new Parquet folder")
+    sub.add_argument("--work", metavar="FOLDER", help="keep the job's tables, models and checkpoints here")
+    sub.add_argument("--output", metavar="PATH", help="a new Parquet folder for the returned rows")
 
     commands.add_parser("jobs", help="List the ready-made jobs.")
     return parser

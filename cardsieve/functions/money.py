@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cardsieve.schemas import TOTAL
 
 _WHOLE = "decimal(38,0)"
+_ROUNDING_MARGIN = 1e-9
 
 
 def total(amount: Column | str) -> Column:
@@ -22,7 +23,7 @@ def cents(amount: str = "amount") -> Column:
 
 @dataclass(frozen=True)
 class Moments:
-    """Mean and spread of some amounts, from their count and their exact sums in cents.
+    """Mean and spread of some positive amounts, from their count and their exact sums in cents.
 
     The textbook formula subtracts two huge floating-point numbers and can leave a spread where all
     amounts are equal. Here the sums are first centred, exactly, on the whole cent below the mean.
@@ -46,6 +47,17 @@ class Moments:
         mean_cents = F.try_divide(self.cents.cast("double"), self.count)
         return (mean_cents + deviations * self._stddev_cents) / 100
 
+    def is_exceeded_by(self, amount: Column, deviations: float) -> Column:
+        """Whether the amount lies above ``limit``.
+
+        Exact decimals are slow, so most amounts are first ruled out by a floating-point limit that errs low.
+        """
+        total_cents, shrink = self.cents.cast("double"), 1 - _ROUNDING_MARGIN
+        mean = F.try_divide(total_cents, self.count)
+        variance = F.try_divide(shrink * self.squares.cast("double") - total_cents * mean, self.count - 1)
+        rough_limit = shrink * (mean + deviations * F.sqrt(F.greatest(variance, F.lit(0.0)))) / 100
+        return F.when(amount > rough_limit, amount > self.limit(deviations)).otherwise(False)
+
     @property
     def _stddev_cents(self) -> Column:
         remainder = F.try_mod(self.cents, self.count)

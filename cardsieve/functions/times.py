@@ -17,7 +17,7 @@ _TEXT_LENGTH = len("yyyy-MM-dd HH:mm:ss")
 
 def moment(time: date | datetime) -> Column:
     """A zone-less literal; a date stands for its midnight."""
-    return F.lit(time.isoformat()).cast(TIME)
+    return F.expr(f"{TIME} '{time.isoformat()}'")
 
 
 def interval(length: timedelta) -> Column:
@@ -58,7 +58,7 @@ def window_start(time: str, length: timedelta) -> Column:
     A bare ``window`` removes rows without a time. Here they stay and get null.
     """
     start = F.window(F.coalesce(time, moment(EPOCH)), duration_text(length))["start"]
-    return F.when(F.col(time).isNotNull(), start)
+    return F.when(F.isnotnull(time), start)
 
 
 def day_of(time: str) -> Column:

@@ -1,52 +1,23 @@
-"""Turn raw payloads into typed columns. No payload, however broken, raises an error."""
-
-from collections.abc import Mapping
+"""Turn raw payloads into the typed columns that the live rules work on."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.functions.times import parse_time
+from cardsieve.operators.payloads import seal, with_body
 
-BODY = "body"
-
-# Column name: (JSON key, type) of every field that a message of any topic can carry.
+# The JSON key of each column that a message can carry.
 WIRE_FIELDS = {
-    "transaction_id": ("transaction_id", "bigint"),
-    "user_id": ("user_id", "bigint"),
-    "amount": ("amount", "double"),
-    "timestamp_text": ("timestamp", "string"),
-    "location_code": ("location", "string"),
-    "txn_count": ("txn_count", "bigint"),
-    "reason": ("reason", "string"),
+    "transaction_id": "transaction_id",
+    "user_id": "user_id",
+    "amount": "amount",
+    "timestamp_text": "timestamp",
+    "location_code": "location",
+    "txn_count": "txn_count",
+    "reason": "reason",
 }
 TRANSACTION_FIELDS = ("transaction_id", "user_id", "amount", "timestamp_text", "location_code")
 
-_STRICT_JSON = {"allowSingleQuotes": "false"}
-
-
-def with_body(messages: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """Add ``body``, a struct of the given JSON keys; null unless the payload is one UTF-8 JSON object.
-
-    ``from_json`` alone ignores whatever follows the first value and cannot tell ``{}`` from garbage.
-    The payload is therefore parsed as the first element of an array whose second and last element
-    must be the null put behind it.
-    """
-    text = F.col("payload").cast("string")
-    framed = F.when(F.is_valid_utf8(text), F.concat(F.lit("["), text, F.lit(",null]")))
-    fields = ", ".join(f"`{key}`: {kind}" for key, kind in types.items())
-    parsed = messages.withColumn("_values", F.from_json(framed, f"array<struct<{fields}>>", _STRICT_JSON))
-
-    values = F.col("_values")
-    body = F.get(values, 0)
-    is_whole = (F.size(values) == 2) & F.get(values, 1).isNull()
-    # A syntax error inside a wanted string reads as a null field. Skipping every field exposes it,
-    # and only the few messages with a null field need that second look.
-    has_every_field = F.expr(" AND ".join(f"get(_values, 0).`{key}` IS NOT NULL" for key in types))
-    is_well_formed = has_every_field | F.from_json(framed, "array<struct<>>", _STRICT_JSON).isNotNull()
-
-    # Filters cannot be pushed through a generator, so later ones do not parse the payload again.
-    return parsed.select(*messages.columns, F.explode(F.array(F.when(is_whole & is_well_formed, body))).alias(BODY))
-
 
 def decode(messages: DataFrame, *columns: str) -> DataFrame:
     """Add the named fields of each message as columns; by default all those of a transaction.
@@ -56,11 +27,11 @@ def decode(messages: DataFrame, *columns: str) -> DataFrame:
     Only the fields asked for are converted.
     """
     columns = columns or (*TRANSACTION_FIELDS, "event_time")
-    needed = ["timestamp_text" if name == "event_time" else name for name in columns if name != "is_readable"]
-    body = F.col(BODY)
-    values = {name: body[WIRE_FIELDS[name][0]] for name in needed}
-    values["is_readable"] = body.isNotNull()
+    needed = {*columns, "timestamp_text"} if "event_time" in columns else set(columns)
+    keys = {name: key for name, key in WIRE_FIELDS.items() if name in needed}
+    decoded = with_body(messages, list(keys.values())).selectExpr(
+        *messages.columns, "body IS NOT NULL AS is_readable", *(f"body.{key} AS {name}" for name, key in keys.items())
+    )
     if "event_time" in columns:
-        values["event_time"] = parse_time(values["timestamp_text"])
-    parsed = with_body(messages, dict(WIRE_FIELDS[name] for name in needed))
-    return parsed.select(*messages.columns, *(values[name].alias(name) for name in columns))
+        decoded = decoded.withColumn("event_time", parse_time(F.col("timestamp_text")))
+    return seal(decoded, messages.columns, columns)

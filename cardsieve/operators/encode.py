@@ -15,7 +15,7 @@ FREQUENCY_ALERT_FIELDS = ("user_id", "txn_count", "timestamp_text", "reason")
 
 def json_text(columns: Sequence[str], keep_nulls: bool = False) -> Column:
     """One JSON object of these columns under their message keys. Null fields are left out by default."""
-    fields = F.struct(*(F.col(name).alias(WIRE_FIELDS[name][0]) for name in columns))
+    fields = F.struct(*(F.col(name).alias(WIRE_FIELDS[name]) for name in columns))
     return F.to_json(fields, {"ignoreNullFields": str(not keep_nulls)})
 
 

@@ -1,7 +1,7 @@
 """Joins and reductions by key that stay balanced when one key holds much of the data."""
 
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Iterable, Mapping, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,10 +30,12 @@ def mark_members(rows: DataFrame, key: Sequence[str], **members: DataFrame) -> D
 
     The tables are reduced to one row per key together, so ``rows`` are joined once and never repeat.
     """
-    tagged = [require(table, *key).select(*key, F.lit(flag).alias("_table")) for flag, table in members.items()]
-    flags = [F.bool_or(F.col("_table") == flag).alias(flag) for flag in members]
-    known = reduce(DataFrame.unionByName, tagged).groupBy(*key).agg(*flags)
-    return lookup(rows, known, key).withColumns({flag: holds(flag) for flag in members})
+    return lookup(rows, _memberships(key, members), key).withColumns({flag: holds(flag) for flag in members})
+
+
+def mark_unique(rows: DataFrame, key: Sequence[str], **members: DataFrame) -> DataFrame:
+    """``mark_members`` for rows whose key is unique. No key is hot, so both sides keep their partitioning."""
+    return rows.join(_memberships(key, members), list(key), "left").withColumns({flag: holds(flag) for flag in members})
 
 
 def broadcast_if_small(facts: DataFrame, max_rows: int) -> DataFrame:
@@ -43,12 +45,7 @@ def broadcast_if_small(facts: DataFrame, max_rows: int) -> DataFrame:
 
 def last_per_key(rows: DataFrame, key: Sequence[str], order: Column | str) -> DataFrame:
     """The row of each key with the highest ``order``. Copies are reduced before the shuffle."""
-    return _one_per_key(rows, key, F.max_by(F.struct(*rows.columns), order))
-
-
-def first_per_key(rows: DataFrame, key: Sequence[str], order: Column | str) -> DataFrame:
-    """The row of each key with the lowest ``order``. Copies are reduced before the shuffle."""
-    return _one_per_key(rows, key, F.min_by(F.struct(*rows.columns), order))
+    return rows.groupBy(*key).agg(F.max_by(F.struct(*rows.columns), order).alias("_last")).select("_last.*")
 
 
 def top_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], count: int, rank: str) -> DataFrame:
@@ -66,5 +63,11 @@ def require(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.where(" AND ".join(f"{name} IS NOT NULL" for name in columns))
 
 
-def _one_per_key(rows: DataFrame, key: Sequence[str], chosen: Column) -> DataFrame:
-    return rows.groupBy(*key).agg(chosen.alias("_chosen")).select("_chosen.*")
+def stacked(tables: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all the tables, with null in the columns that a table lacks."""
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
+
+
+def _memberships(key: Sequence[str], members: Mapping[str, DataFrame]) -> DataFrame:
+    tagged = stacked(require(table, *key).selectExpr(*key, f"true AS {flag}") for flag, table in members.items())
+    return tagged.groupBy(*key).agg(*(F.bool_or(flag).alias(flag) for flag in members))

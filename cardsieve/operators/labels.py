@@ -2,13 +2,13 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.functions.scores import confusion, count_where, holds
 from cardsieve.functions.times import window_start
 from cardsieve.operators.detect import USER_WINDOW, frequency_alerts, window_counts
-from cardsieve.operators.keyed import mark_members, require
+from cardsieve.operators.keyed import mark_members, mark_unique, require
 from cardsieve.rules import DEFAULT_RULES, Rules
 
 LABELS = (
@@ -48,26 +48,28 @@ def label(transactions: DataFrame, alerts: Alerts, rules: Rules = DEFAULT_RULES)
         in_burst=frequency_alerts(transactions, rules),
         stream_pred_hf=_alerted_windows(alerts, rules),
     )
-    can_be_judged = F.col("user_id").isNotNull() & F.col("txn_time").isNotNull()
     labelled = mark_members(marked, ["user_id"], batch_pred_hf=alerts.batch_hf).withColumn(
-        "is_fraud_hf", F.when(can_be_judged, F.col("in_burst"))
+        "is_fraud_hf", F.expr("CASE WHEN user_id IS NOT NULL AND txn_time IS NOT NULL THEN in_burst END")
     )
-    return labelled.select(
-        *transactions.columns, F.col("window_start").alias("time_window"), *(F.col(name).cast("int") for name in LABELS)
+    return labelled.selectExpr(
+        *transactions.columns, "window_start AS time_window", *(f"int({name}) AS {name}" for name in LABELS)
     )
 
 
 def rule_outcomes(transactions: DataFrame, alerts: Alerts, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The labels of ``label`` summed into one row for each ``rule``, 'amount' and 'hf'.
 
-    ``stream`` and ``batch`` are the confusion counts of the rule's two detectors. All transactions of
-    a user's window share their frequency labels, so windows are labelled instead of transactions.
+    ``stream`` and ``batch`` are the confusion counts of the rule's two detectors. Frequency labels are
+    attached to counts instead of transactions: to those of each window, and then to at most four per user.
     """
     windows = window_counts(require(transactions, "user_id"), rules.batch_window)
-    windows = mark_members(windows, USER_WINDOW, stream_pred_hf=_alerted_windows(alerts, rules))
-    windows = mark_members(windows, ["user_id"], batch_pred_hf=alerts.batch_hf)
+    users = (
+        mark_unique(windows, USER_WINDOW, stream_pred_hf=_alerted_windows(alerts, rules))
+        .groupBy("user_id", "stream_pred_hf", rules.is_frequent().alias("is_fraud_hf"))
+        .agg(F.sum("txn_count").alias("txn_count"))
+    )
     return _outcomes(_with_amount_labels(transactions, alerts, rules), "amount", 1).unionByName(
-        _outcomes(windows.withColumn("is_fraud_hf", rules.is_frequent()), "hf", F.col("txn_count"))
+        _outcomes(mark_members(users, ["user_id"], batch_pred_hf=alerts.batch_hf), "hf", F.col("txn_count"))
     )
 
 
@@ -78,7 +80,7 @@ def detector_counts(outcomes: DataFrame) -> DataFrame:
 
 
 def _with_amount_labels(transactions: DataFrame, alerts: Alerts, rules: Rules) -> DataFrame:
-    return mark_members(
+    return mark_unique(
         transactions.withColumn("is_fraud_amount", holds(rules.is_large())),
         ["transaction_id"],
         stream_pred_amount=alerts.stream_amount,
@@ -90,7 +92,7 @@ def _alerted_windows(alerts: Alerts, rules: Rules) -> DataFrame:
     return alerts.stream_hf.withColumn("window_start", window_start("alert_time", rules.batch_window))
 
 
-def _outcomes(labelled: DataFrame, rule: str, weight) -> DataFrame:
+def _outcomes(labelled: DataFrame, rule: str, weight: Column | int) -> DataFrame:
     truth, stream, batch = (F.col(f"{prefix}_{rule}") for prefix in ("is_fraud", "stream_pred", "batch_pred"))
     return labelled.agg(
         F.lit(rule).alias("rule"),

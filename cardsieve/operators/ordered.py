@@ -1,25 +1,27 @@
 """Running totals over ordered groups of any size.
 
 A plain window sends a whole group to one task, which fails for a shared account, a busy location or
-a ranking of the entire table. An ``Ordering`` cuts the sort order into slices of bounded size. Each
-slice is scanned on its own, and a small table of per-slice totals carries the rest of the group in.
+a ranking of the entire table. An ``Ordering`` cuts such groups into slices of bounded size. Each slice
+is scanned on its own, and a small table of per-slice totals carries the rest of the group in.
 """
 
+import json
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 ROWS_PER_SLICE = 1_000_000
-SLICES_PER_CORE = 4
+SLICES_PER_CORE = 8
 MAX_SLICES = 1 << 16
-CANDIDATES_PER_CUT = 16
+SAMPLES_PER_SLICE = 16
 AMOUNT_BAND = 1000
 
-_SLICE = "_slice"
+SLICE = "_slice"
 _EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
@@ -33,7 +35,7 @@ class Total:
     def of(self, column: Column | str) -> Column:
         return {"sum": F.sum, "min": F.min, "max": F.max}[self.kind](column)
 
-    def merge(self, left: Column, right: Column) -> Column:
+    def merge(self, left: Column | str, right: Column | str) -> Column:
         if self.kind == "sum":
             return F.zeroifnull(left) + F.zeroifnull(right)
         return F.least(left, right) if self.kind == "min" else F.greatest(left, right)
@@ -45,104 +47,127 @@ class Running(Total):
 
     over: Literal["before", "after", "all"] = "before"
 
-    def frame(self, group_by: Sequence[str], order_by: Sequence[str]) -> WindowSpec:
-        group = Window.partitionBy(*group_by)
-        if self.over == "all":
-            return group
+    def frame(self, group_by: Sequence[Column | str], order_by: Sequence[str], may_tie: bool = False) -> WindowSpec:
         # Looking back in reverse order takes linear time; Spark's forward frame is quadratic.
-        direction = F.asc if self.over == "before" else F.desc
-        return group.orderBy(*map(direction, order_by)).rowsBetween(Window.unboundedPreceding, -1)
+        ordered = Window.partitionBy(*group_by).orderBy(*map(F.desc if self.over == "after" else F.asc, order_by))
+        if self.over == "all":
+            return ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        return (ordered.rangeBetween if may_tie else ordered.rowsBetween)(Window.unboundedPreceding, -1)
 
-    def complete(self, within_slice: Column, carried: Column) -> Column:
+    def complete(self, within_slice: str, carried: Column | str) -> Column:
         """The total for the whole group. One carried over all slices includes the row's own already."""
-        return self.merge(F.when(carried.isNull(), within_slice) if self.over == "all" else within_slice, carried)
+        if self.over == "all":
+            return self.merge(F.coalesce(carried, within_slice), F.lit(None))
+        return self.merge(within_slice, carried)
 
 
 @dataclass(frozen=True)
 class Ordering:
     """An ascending order within groups, cut into slices. Group columns must not be null.
 
-    ``slice_of`` never decreases along the order. ``shared_slice_of`` is the same for rows whose group
-    may go on in another slice, and null for the others, which need nothing carried in.
+    ``slice_steps`` are assigned to the slice number one after the other, and the outcome never decreases
+    along the order. ``is_cut`` marks the rows of the few groups that have slices; without it all do.
     """
 
     group_by: Sequence[str]
     order_by: Sequence[str]
-    slice_of: Column
-    shared_slice_of: Column | None = None
+    slice_steps: Sequence[Column]
+    is_cut: Column | None = None
+    tied_rows_id: str | None = None
 
     @classmethod
     def by_amount(cls, group_by: Sequence[str] = ()) -> "Ordering":
         """For rows that are distinct by group and amount: a band holds at most 100,000 amounts."""
-        return cls(group_by, ["amount"], F.floor(F.col("amount").cast("double") / AMOUNT_BAND))
+        return cls(group_by, ["amount"], [F.expr(f"floor(double(amount) / {AMOUNT_BAND})")])
 
     @classmethod
-    def balanced(cls, rows: DataFrame, group_by: Sequence[str], order_by: Sequence[str]) -> "Ordering":
-        """Slices of about equal size for rows that the group and order columns identify.
+    def balanced(
+        cls, rows: DataFrame, order_by: Sequence[str], per: str | None = None, tied_rows_id: str | None = None
+    ) -> "Ordering":
+        """Slices of about equal size, of the whole table or of those values of the id ``per`` that are hot.
+
+        The order columns must identify a row of its group. Or else there is just one, an integer, and
+        the column ``tied_rows_id`` tells equal rows apart; none of them then counts as before another.
 
         The cuts are fixed here, at the cost of two narrow scans of ``rows``. A row's slice then depends
         on its own values alone, so a retried task finds the same one. The cuts decide only how the work
         is spread: the ordering is right for any other rows with these columns too.
         """
-        key = F.struct(*group_by, *order_by)
-        cuts, cut_count = _choose_cuts(rows, key)
-        steps = F.lit([1 << bit for bit in reversed(range(max(cut_count, 1).bit_length()))])
-
-        def search(finish: Callable[[Column], Column] | None) -> Column:
-            def advance(passed: Column, step: Column) -> Column:
-                return F.when(F.get(cuts, passed + step - 1) < key, passed + step).otherwise(passed)
-
-            return F.aggregate(steps, F.lit(0), advance, finish)
-
-        def if_group_is_cut(index: Column) -> Column:
-            lead = group_by[0]
-            return F.when(F.col(lead).isin(F.get(cuts, index - 1)[lead], F.get(cuts, index)[lead]), index)
-
-        return cls(group_by, order_by, search(None), search(if_group_is_cut if group_by else None))
+        group_by = [per] if per else []
+        key_type = rows.select(*group_by, *order_by).schema
+        cuts = _choose_cuts(rows, key_type.names, per, [tied_rows_id] if tied_rows_id else key_type.names)
+        is_cut = F.col(per).isin(sorted({json.loads(cut)[per] for cut in cuts})) if per else F.lit(True)
+        steps = [F.when(is_cut, 0), *_search_steps(cuts, key_type)] if cuts else []
+        return cls(group_by, order_by, steps, is_cut, tied_rows_id)
+
+    def with_slices(self, rows: DataFrame) -> DataFrame:
+        for step in self.slice_steps:
+            rows = rows.withColumn(SLICE, step)
+        return rows
+
+    @property
+    def piece(self) -> list[Column | str]:
+        """What the rows that one task scans together have in common, after ``with_slices``."""
+        if not self.slice_steps:
+            return list(self.group_by)
+        # The rows of an odd slice are all equal and do not see each other, so they need not meet.
+        tied = [F.expr(f"CASE WHEN {SLICE} % 2 = 1 THEN {self.tied_rows_id} END")] if self.tied_rows_id else []
+        return [*self.group_by, SLICE, *tied]
 
     def accumulate(self, rows: DataFrame, **totals: Running) -> DataFrame:
-        """Add one column per total. ``rows`` are scanned twice and shuffled once."""
-        piece = [*self.group_by, _SLICE]
-        valued = rows.withColumns({name: total.value for name, total in totals.items()})
-        local = valued.withColumn(_SLICE, self.slice_of).withColumns(
-            {name: total.of(name).over(total.frame(piece, self.order_by)) for name, total in totals.items()}
+        """Add one column per total. ``rows`` are shuffled once; those with slices are scanned twice."""
+        sliced, frame = self.with_slices(rows), (self.piece, self.order_by, self.tied_rows_id is not None)
+        local = sliced.withColumns(
+            {name: total.of(total.value).over(total.frame(*frame)) for name, total in totals.items()}
         )
-        merged = [total.complete(F.col(name), F.col(f"_carried_{name}")).alias(name) for name, total in totals.items()]
-        return local.join(self._carried(valued, totals), piece, "left").select(*rows.columns, *merged)
+        if not self.slice_steps:
+            return local.withColumns({name: total.complete(name, F.lit(None)) for name, total in totals.items()})
+        merged = [total.complete(name, f"_carried_{name}").alias(name) for name, total in totals.items()]
+        return local.join(self._carried(sliced, totals), [*self.group_by, SLICE], "left").select(*rows.columns, *merged)
 
-    def _carried(self, valued: DataFrame, totals: dict[str, Running]) -> DataFrame:
+    def _carried(self, rows: DataFrame, totals: dict[str, Running]) -> DataFrame:
         """Per group and slice, the totals taken over whole slices."""
-        only_at_cuts = self.shared_slice_of is not None
-        pieces = (
-            valued.withColumn(_SLICE, self.shared_slice_of if only_at_cuts else self.slice_of)
-            .where(F.col(_SLICE).isNotNull())
-            .groupBy(*self.group_by, _SLICE)
-            .agg(*(total.of(name).alias(name) for name, total in totals.items()))
-        )
-        # This window sees one row per slice, never the data.
-        carried = pieces.select(
-            *self.group_by,
-            _SLICE,
-            *(
-                total.of(name).over(total.frame(self.group_by, [_SLICE])).alias(f"_carried_{name}")
-                for name, total in totals.items()
-            ),
-        )
-        # A slice has two ends, so at most 2 * MAX_SLICES pieces touch a cut.
-        return F.broadcast(carried) if only_at_cuts else carried
-
-
-def _choose_cuts(rows: DataFrame, key: Column) -> tuple[Column, int]:
-    """At most MAX_SLICES evenly spaced keys as a sorted array literal, and how many they are."""
+        sliced = rows if self.is_cut is None else rows.where(self.is_cut)
+        sums = [total.of(total.value).alias(name) for name, total in totals.items()]
+        # These windows see one row per slice, never the data.
+        running = [
+            total.of(name).over(total.frame(self.group_by, [SLICE])).alias(f"_carried_{name}")
+            for name, total in totals.items()
+        ]
+        carried = sliced.groupBy(*self.group_by, SLICE).agg(*sums).select(*self.group_by, SLICE, *running)
+        # Every row belongs to a cut or to one of its two sides, so there are at most 3 * MAX_SLICES.
+        return carried if self.is_cut is None else F.broadcast(carried)
+
+
+def _choose_cuts(rows: DataFrame, key: Sequence[str], per: str | None, row_id: Sequence[str]) -> list[str]:
+    """At most MAX_SLICES evenly spaced keys in order, as JSON. Groups that do not fill a slice get none."""
     row_count = rows.count()
     cores = rows.sparkSession.sparkContext.defaultParallelism
     slices = min(max(math.ceil(row_count / ROWS_PER_SLICE), SLICES_PER_CORE * cores), MAX_SLICES)
+    share = slices * SAMPLES_PER_SLICE / max(row_count, 1)
+
+    ends_a_slice = "(at + 1) % stride = 0" + (f" AND get(keys, at + 1 - stride).{per} = key.{per}" if per else "")
+    cuts = (
+        rows.where(f"xxhash64({', '.join(row_id)}) / pow(2, 64) + 0.5 <= {share}")
+        .agg(F.sort_array(F.collect_list(F.struct(*key))).alias("keys"))
+        .selectExpr("keys", f"int(ceil(size(keys) / {slices})) AS stride")
+        .selectExpr(f"explode(filter(keys, (key, at) -> {ends_a_slice})) AS cut")
+        .select(F.to_json("cut", _EXACT_TIMES))
+    )
+    return list(dict.fromkeys(cut for (cut,) in cuts.collect()))
+
+
+def _search_steps(cuts: Sequence[str], key_type: StructType) -> list[Column]:
+    """A binary search that stays in generated code: each step adds one bit to the slice number.
+
+    A step holds only the cuts that it may be compared with. Keys between cuts end in an even slice and
+    keys on a cut in an odd one.
+    """
+    key, so_far = F.struct(*key_type.names), F.expr(f"2 * {SLICE}")
 
-    share = slices * CANDIDATES_PER_CUT / max(row_count, 1)
-    is_candidate = F.xxhash64(key) / 2.0**64 + 0.5 <= share
-    candidates = rows.where(is_candidate).agg(F.sort_array(F.collect_set(key)).alias("keys"))
-    stride = F.ceil(F.size("keys") / slices)
-    chosen = candidates.select(F.filter("keys", lambda _, index: (index + 1) % stride == 0).alias("cuts"))
+    def cut_among(candidates: Sequence[str]) -> Column:
+        return F.get(F.from_json(F.lit(f"[{','.join(candidates)}]"), ArrayType(key_type), _EXACT_TIMES), SLICE)
 
-    as_json, cut_count = chosen.select(F.to_json("cuts", _EXACT_TIMES), F.size("cuts")).first()
-    return F.sort_array(F.from_json(F.lit(as_json), chosen.schema["cuts"].dataType, _EXACT_TIMES)), cut_count
+    strides = [1 << bit for bit in reversed(range(len(cuts).bit_length()))]
+    is_beyond = [*(key > cut_among(cuts[stride - 1 :: 2 * stride]) for stride in strides), key >= cut_among(cuts)]
+    return [so_far + F.when(condition, 1).otherwise(0) for condition in is_beyond]

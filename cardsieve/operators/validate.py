@@ -7,25 +7,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.functions.times import parse_whole_seconds
-from cardsieve.operators.decode import BODY, with_body
+from cardsieve.operators.payloads import KEY_TYPES, seal, with_body
 from cardsieve.rules import AMOUNT_REASON, FALLBACK_FREQUENCY_REASON
 from cardsieve.schemas import AMOUNT, MAX_LOCATION_LENGTH, OFFSET
 
 UNREADABLE = "payload"
 
+# Text like this may have been a string, or else a number, a boolean, an array or an object.
+_LIKE_OTHER_JSON = r'\A(?:[-+\d\[{"]|true|false|NaN|Infinity|INF)'
+
 
 @dataclass(frozen=True)
 class Field:
     """How one JSON key becomes one stored column.
 
-    ``convert`` takes the JSON value as a variant and the name of its type, and gives the stored
-    value, or null if it does not fit. An absent key is a fault unless the field is ``optional``,
-    which stores ``default`` instead. A JSON null is stored as null if the field is ``nullable``.
+    ``convert`` takes the key and gives the stored value, or null if it does not fit. An absent key is
+    a fault unless the field is ``optional``, which stores ``default`` instead. A JSON null is stored as
+    null if the field is ``nullable``.
     """
 
     key: str
     column: str
-    convert: Callable[[Column, Column], Column]
+    convert: Callable[[str], Column]
     nullable: bool = True
     optional: bool = False
     default: object = None
@@ -33,37 +36,51 @@ class Field:
     def or_else(self, default: object) -> "Field":
         return replace(self, optional=True, default=default)
 
+    def value(self) -> Column:
+        return F.when(F.expr(self._is_absent), self.default).otherwise(self.convert(self.key))
+
+    def fault(self) -> Column:
+        """The key if the field is at fault, once ``value`` has become its column."""
+        is_faulty = f"""CASE
+            WHEN {self._is_absent} THEN {not self.optional}
+            WHEN {self.key}_kind = 'VOID' THEN {not self.nullable}
+            ELSE {self.column} IS NULL
+        END"""
+        return F.when(F.expr(is_faulty), self.key)
+
+    @property
+    def _is_absent(self) -> str:
+        return f"body.{self.key} IS NULL AND {self.key}_kind IS NULL"
+
 
-def _integer(value: Column, kind: Column) -> Column:
-    return F.when(kind == "BIGINT", value.try_cast("bigint"))
+def _integer(key: str) -> Column:
+    return F.expr(f"body.{key}")
 
 
-def _amount(value: Column, kind: Column) -> Column:
-    # Variants hold exponent forms and very long numbers as doubles, which may have lost the digit
-    # that decides the cent. Those that can fit are read again from the text.
-    size = F.abs(value.try_cast("double"))
-    as_written = F.from_json(F.col("payload").cast("string"), f"amount {AMOUNT}")["amount"]
-    from_double = F.when(size < 0.001, F.lit(0).cast(AMOUNT)).when(size < 1e9, as_written)
-    return F.when(kind == "DOUBLE", from_double).when(
-        (kind == "BIGINT") | kind.startswith("DECIMAL"), value.try_cast(AMOUNT)
+def _amount(key: str) -> Column:
+    # Close to half a cent the double may have lost the digit that decides, so the text is read again.
+    return F.expr(
+        f"""CASE
+            WHEN abs(body.{key} * 100 - rint(body.{key} * 100)) < 0.49 THEN try_cast(body.{key} AS {AMOUNT})
+            WHEN abs(body.{key}) < 1e9 THEN from_json(string(payload), '{key} {AMOUNT}').{key}
+        END"""
     )
 
 
-def _text(value: Column, kind: Column) -> Column:
-    return F.when(kind == "STRING", value.try_cast("string"))
+def _text(key: str) -> Column:
+    return F.expr(f"CASE WHEN coalesce({key}_kind, 'STRING') = 'STRING' THEN body.{key} END")
 
 
-def _location(value: Column, kind: Column) -> Column:
-    text = _text(value, kind)
-    return F.when(F.char_length(text) <= MAX_LOCATION_LENGTH, text)
+def _location(key: str) -> Column:
+    return F.when(F.expr(f"char_length(body.{key}) <= {MAX_LOCATION_LENGTH}"), _text(key))
 
 
-def _time_without_fraction(value: Column, kind: Column) -> Column:
-    return parse_whole_seconds(_text(value, kind), ignored_tail=r"\.\d+")
+def _time_without_fraction(key: str) -> Column:
+    return parse_whole_seconds(F.expr(f"body.{key}"), ignored_tail=r"\.\d+")
 
 
-def _time_cut_at_dot(value: Column, kind: Column) -> Column:
-    return parse_whole_seconds(_text(value, kind), ignored_tail=r"\..*")
+def _time_cut_at_dot(key: str) -> Column:
+    return parse_whole_seconds(F.expr(f"body.{key}"), ignored_tail=r"\..*")
 
 
 _ID = Field("transaction_id", "transaction_id", _integer, nullable=False)
@@ -95,30 +112,31 @@ FREQUENCY_ALERT_RECORD = (
 def validate(messages: DataFrame, record: Sequence[Field]) -> DataFrame:
     """Add the record's columns and ``bad_fields``, which is null for an acceptable message.
 
-    Otherwise it lists the keys at fault, or is 'payload' if the message is no JSON object. Fields are
-    parsed as variants, since only these tell an absent key from a null and "7" from 7.
+    Otherwise it lists the keys at fault, or is 'payload' if the message is no JSON object.
     """
-    parsed = with_body(messages, {field.key: "variant" for field in record})
-    typed = parsed.withColumns({f"_{field.key}_kind": F.schema_of_variant(F.col(BODY)[field.key]) for field in record})
-
-    values, faults = {}, []
-    for field in record:
-        kind = F.col(f"_{field.key}_kind")
-        converted = field.convert(F.col(BODY)[field.key], kind)
-        values[field.column] = F.when(kind.isNull(), F.lit(field.default)).otherwise(converted)
-        is_faulty = (
-            F.when(kind.isNull(), not field.optional)
-            .when(kind == "VOID", not field.nullable)
-            .otherwise(F.col(field.column).isNull())
-        )
-        faults.append(F.when(is_faulty, field.key))
-    bad_fields = F.when(F.col(BODY).isNull(), UNREADABLE).otherwise(F.nullif(F.concat_ws(",", *faults), F.lit("")))
-
-    # As in with_body, the generator keeps a filter on the verdict from repeating the conversions.
-    verdict = F.explode(F.array(bad_fields)).alias("bad_fields")
-    return typed.withColumns(values).select(*messages.columns, *values, verdict)
+    keys = [field.key for field in record]
+    parsed = _with_kinds(with_body(messages, keys), keys)
+    converted = parsed.withColumns({field.column: field.value() for field in record})
+    faults = F.nullif(F.concat_ws(",", *(field.fault() for field in record)), F.lit(""))
+    bad_fields = F.when(F.isnull("body"), UNREADABLE).otherwise(faults)
+    columns = [*(field.column for field in record), "bad_fields"]
+    return seal(converted.withColumn("bad_fields", bad_fields), messages.columns, columns)
 
 
 def accepted(validated: DataFrame, record: Sequence[Field]) -> DataFrame:
     """The offsets and stored values of the messages that passed ``validate``."""
     return validated.where("bad_fields IS NULL").select(OFFSET, *(field.column for field in record))
+
+
+def _with_kinds(parsed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add each key's JSON type as ``<key>_kind`` to the messages whose ``body`` leaves a doubt.
+
+    It does not tell an absent key from a null or a misfit, nor the text "7" from the number. Variants
+    do, but cost too much to use on every message. An absent key has no kind, and that of a null is 'VOID'.
+    """
+    doubts = [f"body.{key} IS NULL" for key in keys]
+    free_texts = [key for key in keys if KEY_TYPES[key] == "string" and key != "timestamp"]
+    doubts += [f"body.{key} RLIKE r'{_LIKE_OTHER_JSON}'" for key in free_texts]
+    variants = F.from_json(F.expr("string(payload)"), ", ".join(f"{key} variant" for key in keys))
+    reparsed = parsed.withColumn("_variants", F.when(F.expr(" OR ".join(doubts)), variants))
+    return reparsed.selectExpr(*parsed.columns, *(f"schema_of_variant(_variants.{key}) AS {key}_kind" for key in keys))

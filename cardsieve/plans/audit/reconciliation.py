@@ -93,7 +93,7 @@ def find_outages(
     """
     large = require(transactions, "txn_time").where(rules.is_large()).select("transaction_id", "txn_time", "amount")
     large = materialize(_with_presence(large, alerts, "is_alerted"))
-    by_time = Ordering.balanced(large, group_by=[], order_by=["txn_time", "transaction_id"])
+    by_time = Ordering.balanced(large, ["txn_time", "transaction_id"])
     runs = (
         by_time.accumulate(large, run=Running("sum", F.col("is_alerted").cast("int")))
         .where("NOT is_alerted")

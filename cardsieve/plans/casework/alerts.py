@@ -87,7 +87,7 @@ def payments_during_hold(transactions: DataFrame, alerts: DataFrame, hold: timed
 
     # An alert has no transaction_id, which sorts it before the payments of the same instant.
     timeline = materialize(nearby.unionByName(raised.withColumn("txn_time", F.col("alert_time")), allowMissingColumns=True))
-    by_time = Ordering.balanced(timeline, group_by=["user_id"], order_by=["txn_time", "transaction_id"])
+    by_time = Ordering.balanced(timeline, ["txn_time", "transaction_id"], per="user_id")
     followed = require(by_time.accumulate(timeline, latest=Running("max", F.col("alert_time"))), "transaction_id")
     elapsed = F.col("txn_time") - F.col("latest")
     return followed.where(elapsed < interval(hold)).select(

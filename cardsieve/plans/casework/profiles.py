@@ -1,14 +1,12 @@
 """Who and where: one profile per user, and flagged traffic by location and day."""
 
-from functools import partial, reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsieve.functions.money import total
 from cardsieve.functions.times import day_of
 from cardsieve.operators.detect import window_counts, with_rule_flags
-from cardsieve.operators.keyed import require
+from cardsieve.operators.keyed import require, stacked
 from cardsieve.operators.ordered import Ordering, Running
 from cardsieve.rules import DEFAULT_RULES, Rules
 from cardsieve.schemas import AMOUNT_ALERTS, FREQUENCY_ALERTS, TIME, TOTAL, TRANSACTIONS, TableSpec
@@ -39,29 +37,24 @@ def build_profiles(
     The sources are stacked and aggregated together, which takes one shuffle where outer joins take several.
     """
     payments = require(transactions, "user_id")
-    measures = [
-        F.sum("amount").alias("amount"),
-        F.count_if(rules.is_large()).alias("large_count"),
-        F.max("txn_time").alias("last_txn_time"),
-    ]
-    undated = payments.where("txn_time IS NULL").groupBy("user_id").agg(F.count("*").alias("txn_count"), *measures)
+    flagged = window_counts(payments, rules.batch_window).where(rules.is_frequent())
     sources = [
-        window_counts(payments, rules.batch_window, measures).withColumn("is_flagged", rules.is_frequent()),
-        undated,
+        payments.selectExpr("user_id", "amount", "txn_time", "true AS is_payment"),
+        flagged.selectExpr("user_id", "true AS is_flagged"),
         _middle_amounts(payments),
         require(amount_alerts, "user_id").select("user_id", F.lit(True).alias("is_amount_alert")),
         require(frequency_alerts, "user_id").select("user_id", "alert_time").distinct(),
     ]
     return (
-        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), sources)
+        stacked(sources)
         .groupBy("user_id")
         .agg(
-            F.zeroifnull(F.sum("txn_count")).alias("txn_count"),
+            F.count("is_payment").alias("txn_count"),
             total("amount").alias("total_amount"),
             F.avg("middle_amount").cast("double").alias("median_amount"),
-            F.zeroifnull(F.sum("large_count")).alias("large_count"),
-            F.count_if("is_flagged").alias("flagged_windows"),
-            F.max("last_txn_time").alias("last_txn_time"),
+            F.count_if(rules.is_large()).alias("large_count"),
+            F.count("is_flagged").alias("flagged_windows"),
+            F.max("txn_time").alias("last_txn_time"),
             F.count("is_amount_alert").alias("amount_alerts"),
             F.count("alert_time").alias("frequency_alerts"),
         )
@@ -94,11 +87,11 @@ def roll_up_locations(transactions: DataFrame, rules: Rules = DEFAULT_RULES) ->
     return levels.selectExpr("grain", "* EXCEPT (grain)", "flagged_count / txn_count AS flagged_share")
 
 
-def user_risk_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_risk_profiles(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Write one profile per user from spending, batch rule hits and stored live alerts."""
     data = Folder(spark, data_dir)
     profiles = build_profiles(data.read(TRANSACTIONS), data.read(AMOUNT_ALERTS), data.read(FREQUENCY_ALERTS))
-    return Folder.scratch(spark, "user-profiles").save(USER_PROFILES, profiles)
+    return Folder.for_work(spark, work_dir).save(USER_PROFILES, profiles)
 
 
 def location_alert_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,6 +102,6 @@ def location_alert_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def _middle_amounts(payments: DataFrame) -> DataFrame:
     """The one or two amounts in the middle of each user's. Spark's ``median`` would hold them all in memory."""
     amounts = require(payments, "amount").select("user_id", "amount", "transaction_id")
-    by_amount = Ordering.balanced(amounts, group_by=["user_id"], order_by=["amount", "transaction_id"])
+    by_amount = Ordering.balanced(amounts, ["amount", "transaction_id"], per="user_id")
     ranked = by_amount.accumulate(amounts, lower=Running("sum", F.lit(1)), size=Running("sum", F.lit(1), over="all"))
     return ranked.where("lower IN ((size - 1) DIV 2, size DIV 2)").selectExpr("user_id", "amount AS middle_amount")

@@ -1,13 +1,11 @@
 """The batch detector: both rules over the stored transactions, into three result tables."""
 
-from functools import partial, reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsieve.functions.times import window_start
 from cardsieve.operators.detect import USER_WINDOW, amount_alerts, frequency_alerts, valid_payments
-from cardsieve.operators.keyed import lookup
+from cardsieve.operators.keyed import lookup, stacked
 from cardsieve.rules import DEFAULT_RULES, Rules
 from cardsieve.schemas import (
     BATCH_AMOUNT_ALERTS,
@@ -41,16 +39,15 @@ def pass_both_rules(transactions: DataFrame, rules: Rules = DEFAULT_RULES) -> Da
     return lookup(valid, frequency_alerts(transactions, rules), USER_WINDOW, "left_anti").drop("window_start")
 
 
-def batch_detection_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def batch_detection_job(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Run the batch detector and return the rows of its three tables, named in output_table."""
-    work = Folder.scratch(spark, "batch-detection")
+    work = Folder.for_work(spark, work_dir)
     run_batch_detection(Folder(spark, data_dir), work)
-    tables = [work.read(spec).withColumn("output_table", F.lit(spec.name)) for spec in BATCH_TABLES]
-    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
+    rows = stacked(work.read(spec).withColumn("output_table", F.lit(spec.name)) for spec in BATCH_TABLES)
     return rows.select("output_table", *BATCH_VALID_TRANSACTIONS.columns, "reason")
 
 
-def cleared_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+def cleared_transactions(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Release only the transactions that pass both rules; the valid output checks the amount alone."""
     cleared = pass_both_rules(Folder(spark, data_dir).read(TRANSACTIONS))
-    return Folder.scratch(spark, "cleared").save(CLEARED_TRANSACTIONS, cleared)
+    return Folder.for_work(spark, work_dir).save(CLEARED_TRANSACTIONS, cleared)

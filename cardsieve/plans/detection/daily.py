@@ -3,7 +3,7 @@
 import uuid
 from collections.abc import Sequence
 from datetime import date, timedelta
-from functools import partial, reduce
+from functools import partial
 from itertools import batched
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cardsieve.functions.times import day_of, interval, moment
 from cardsieve.operators.detect import amount_alerts, frequency_alerts, valid_payments
+from cardsieve.operators.keyed import stacked
 from cardsieve.rules import DEFAULT_RULES, Rules
 from cardsieve.schemas import PAYMENT, TIME, TRANSACTIONS, TableSpec
 from cardsieve.session import run_together
@@ -93,8 +94,7 @@ class DailyBackfill:
         every_day = F.explode(F.lit(list(days)).cast("array<date>")).alias("txn_date")
         tallies.append(self.spark.range(1, numPartitions=1).select(every_day))
 
-        combined = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tallies)
-        counts = combined.groupBy("txn_date").agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in _COUNTS))
+        counts = stacked(tallies).groupBy("txn_date").agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in _COUNTS))
         self.ledger.upsert(counts.withColumn("run", F.lit(run)))
 
     def _write(self, output: TableSpec, rows: DataFrame, run: str, tally: str) -> DataFrame:
@@ -113,9 +113,9 @@ class DailyBackfill:
         return dict(self.ledger.read().select("txn_date", "run").collect())
 
 
-def batch_detection_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def batch_detection_by_day(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Backfill batch detection for every day and report the rows written for each."""
-    backfill = DailyBackfill(Folder.scratch(spark, "daily-detection"))
+    backfill = DailyBackfill(Folder.for_work(spark, work_dir))
     backfill.run(Folder(spark, data_dir).read(TRANSACTIONS))
     return backfill.summary()
 

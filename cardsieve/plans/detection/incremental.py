@@ -100,12 +100,12 @@ class IncrementalDetector:
         return alerts.withColumn("rule_name", F.lit("frequency"))
 
 
-def incremental_batch_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_batch_detection(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """The batch alerts that storing the input topic adds, withdraws or changes."""
     data = Folder(spark, data_dir)
     before = data.read(TRANSACTIONS)
     records = accepted(validate(data.topic(TRANSACTION_EVENTS).read(), TRANSACTION_RECORD), TRANSACTION_RECORD)
-    detector = IncrementalDetector(Folder.scratch(spark, "incremental-detection"))
+    detector = IncrementalDetector(Folder.for_work(spark, work_dir))
     detector.start_from(before)
     return detector.apply(before, last_per_key(records, BY_ID, OFFSET))
 

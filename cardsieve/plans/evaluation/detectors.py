@@ -169,9 +169,9 @@ def run_evaluation(stores: Warehouse, alerts: Alerts, destination: Warehouse, ru
     return outcomes
 
 
-def evaluation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def evaluation_job(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Write the whole evaluation and return precision, recall and F1 of the four detectors."""
-    data, work = Folder(spark, data_dir), Folder.scratch(spark, "evaluation")
+    data, work = Folder(spark, data_dir), Folder.for_work(spark, work_dir)
     run_evaluation(data, current_alerts(data), work)
     return work.read(CLASSIFICATION_REPORTS)
 

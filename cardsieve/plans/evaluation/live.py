@@ -5,7 +5,6 @@ to the window itself.
 """
 
 from datetime import timedelta
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,7 +12,7 @@ from pyspark.sql import functions as F
 from cardsieve.functions.scores import confusion, count_where, fraud_scores, holds, precision, ratio, recall
 from cardsieve.functions.times import day_of
 from cardsieve.operators.detect import window_counts
-from cardsieve.operators.keyed import mark_members, require
+from cardsieve.operators.keyed import mark_unique, require, stacked
 from cardsieve.operators.trailing import mark_covered
 from cardsieve.rules import DEFAULT_RULES, Rules
 from cardsieve.schemas import AMOUNT_ALERTS, FREQUENCY_ALERTS, TRANSACTIONS
@@ -31,7 +30,7 @@ def score_aligned(transactions: DataFrame, frequency_alerts: DataFrame, rules: R
         )
         for length in (rules.batch_window, rules.live_window)
     ]
-    return reduce(DataFrame.unionByName, truths).select("*", *fraud_scores())
+    return stacked(truths).select("*", *fraud_scores())
 
 
 def score_by_day(
@@ -40,7 +39,7 @@ def score_by_day(
     """Daily precision and recall of both live detectors, and the recall over the last seven days."""
     dated = require(transactions, "txn_time")
     by_amount = (
-        mark_members(dated, ["transaction_id"], is_alerted=amount_alerts)
+        mark_unique(dated, ["transaction_id"], is_alerted=amount_alerts)
         .groupBy(day_of("txn_time").alias("txn_date"))
         .agg(confusion(holds(rules.is_large()), F.col("is_alerted")).alias("counts"))
         .select("txn_date", F.lit("stream_amount").alias("detector"), "counts.*")

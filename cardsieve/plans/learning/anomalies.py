@@ -4,17 +4,24 @@ This is the histogram-based outlier score of Goldstein and Dengel (KI 2012). Eac
 into a bin, and its surprise is how much rarer that bin is than the facet's fullest, in bits.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsieve.operators.detect import with_rule_flags
-from cardsieve.operators.keyed import broadcast_if_small, lookup, require
-from cardsieve.plans.learning.features import habit_distance, log_amount, pace, with_history
+from cardsieve.operators.keyed import broadcast_if_small, require
+from cardsieve.plans.learning.features import HABIT_DISTANCE, LOG_AMOUNT, PACE, with_history
 from cardsieve.rules import DEFAULT_RULES, Rules
 from cardsieve.schemas import TRANSACTIONS
 from cardsieve.session import materialize
 from cardsieve.sources.folder import Folder
 
+FACET_BINS = {
+    "amount": f"CASE WHEN amount > 0 THEN floor(2 * {LOG_AMOUNT}) WHEN amount <= 0 THEN -1 END",
+    "habit": f"CASE WHEN amount > 0 THEN floor({HABIT_DISTANCE}) END",
+    "hour": "bigint(hour(txn_time))",
+    "pace": f"floor({PACE})",
+    "location": "CASE WHEN location_code IS NOT NULL THEN xxhash64(upper(trim(location_code))) END",
+}
 # Most locations are small, so being at a small one says less than the other facets do.
 FACET_WEIGHTS = {"amount": 1.0, "habit": 1.0, "hour": 1.0, "pace": 1.0, "location": 0.25}
 
@@ -27,20 +34,15 @@ def score_anomalies(transactions: DataFrame, rules: Rules = DEFAULT_RULES) -> Da
     what the two rules report anyway.
     """
     rows = with_rule_flags(with_history(transactions), transactions, rules)
-    binned = materialize(
-        rows.select(
-            "transaction_id",
-            F.expr("is_large OR in_burst").alias("flagged_by_rule"),
-            *(value.cast("string").alias(facet) for facet, value in _bins().items()),
-        )
-    )
+    bins = [f"{value} AS {facet}" for facet, value in FACET_BINS.items()]
+    binned = materialize(rows.selectExpr("transaction_id", "is_large OR in_burst AS flagged_by_rule", *bins))
     histograms = materialize(_histograms(binned))
     bin_count = histograms.count()
 
     scored = binned
-    for facet in FACET_WEIGHTS:
-        surprises = histograms.where(F.col("facet") == facet).selectExpr(f"bin {facet}", f"surprise {facet}_surprise")
-        scored = lookup(scored, broadcast_if_small(surprises, bin_count), [facet])
+    for facet in FACET_BINS:
+        surprises = histograms.where(f"facet = '{facet}'").selectExpr(f"bin {facet}", f"surprise {facet}_surprise")
+        scored = scored.join(broadcast_if_small(surprises, bin_count), facet, "left")
     surprise = {facet: F.zeroifnull(f"{facet}_surprise") * weight for facet, weight in FACET_WEIGHTS.items()}
     ranked = [F.struct(value.alias("surprise"), F.lit(facet).alias("facet")) for facet, value in surprise.items()]
     return scored.select(
@@ -57,19 +59,8 @@ def transaction_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_anomalies(Folder(spark, data_dir).read(TRANSACTIONS))
 
 
-def _bins() -> dict[str, Column]:
-    amount = F.col("amount")
-    return {
-        "amount": F.when(amount > 0, F.floor(2 * log_amount())).when(amount <= 0, -1),
-        "habit": F.when(amount > 0, F.floor(habit_distance())),
-        "hour": F.hour("txn_time"),
-        "pace": F.floor(pace()),
-        "location": F.upper(F.trim("location_code")),
-    }
-
-
 def _histograms(binned: DataFrame) -> DataFrame:
-    counts = require(binned.unpivot([], list(FACET_WEIGHTS), "facet", "bin"), "bin").groupBy("facet", "bin").count()
+    counts = require(binned.unpivot([], list(FACET_BINS), "facet", "bin"), "bin").groupBy("facet", "bin").count()
     fullest = counts.groupBy("facet").agg(F.max("count").alias("fullest"))
     # One row per facet.
     return counts.join(F.broadcast(fullest), "facet").selectExpr("facet", "bin", "log2(fullest / count) AS surprise")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cardsieve.functions.scores import confusion, fraud_scores
 from cardsieve.functions.times import moment
 from cardsieve.operators.detect import with_rule_flags
-from cardsieve.plans.evaluation.verdicts import with_verdict
+from cardsieve.operators.keyed import require
 from cardsieve.plans.learning.features import pace_features, payment_features, with_history
 from cardsieve.plans.learning.model import FraudModel
 from cardsieve.rules import DEFAULT_RULES, Rules
@@ -45,25 +45,29 @@ def train_and_score(
     ``destination`` receives the model, the scores, and how the model and the two rules fare on the
     verdicts that were held out.
     """
-    rows = materialize(with_history(transactions))
-    is_past = F.col("txn_time") < moment(cutoff)
+    is_past, is_decided = F.col("txn_time") < moment(cutoff), F.isnotnull("is_fraud")
+    judged = with_history(require(transactions, "txn_time")).join(verdicts, "transaction_id", "left")
+    rows = materialize(judged.where(~is_past | is_decided))
     model = transaction_model(destination, rules)
-    model.fit(with_verdict(rows.where(is_past), verdicts.where(F.col("reviewed_at") < moment(cutoff))))
+    model.fit(rows.where(is_past & (F.col("reviewed_at") < moment(cutoff))))
 
     scored = model.score(rows.where(~is_past)).withColumn("predicted", F.col("fraud_score") >= DECISION_THRESHOLD)
-    scores = destination.save(FRAUD_SCORES, scored)
-
-    held_out = with_verdict(transactions.where(~is_past), verdicts).join(scores, "transaction_id")
-    flags = {"model": "predicted", "amount_rule": "is_large", "frequency_rule": "in_burst"}
-    counts = with_rule_flags(held_out, transactions, rules).agg(
-        *(confusion(F.col("is_fraud"), F.col(flag)).alias(name) for name, flag in flags.items())
-    )
-    comparison = counts.unpivot([], list(flags), "detector", "counts").select("detector", "counts.*")
-    destination.table(HELD_OUT_SCORES).overwrite(comparison.select("*", *fraud_scores()))
-    return scores
+    recent = transactions.where(F.col("txn_time") >= moment(cutoff - rules.batch_window))
+    held_out = with_rule_flags(scored.where(is_decided), recent, rules)
+    destination.overwrite_all((FRAUD_SCORES, scored), (HELD_OUT_SCORES, _compare_with_rules(held_out)))
+    return destination.read(FRAUD_SCORES)
 
 
-def fraud_classifier(spark: SparkSession, data_dir: str, cutoff: datetime = TRAINED_UNTIL) -> DataFrame:
+def fraud_classifier(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, cutoff: datetime = TRAINED_UNTIL
+) -> DataFrame:
     """Fraud scores for the transactions from ``cutoff`` on, by a model that knows no later verdict."""
     data = Folder(spark, data_dir)
-    return train_and_score(data.read(TRANSACTIONS), data.read(VERDICTS), cutoff, Folder.scratch(spark, "classifier"))
+    return train_and_score(data.read(TRANSACTIONS), data.read(VERDICTS), cutoff, Folder.for_work(spark, work_dir))
+
+
+def _compare_with_rules(held_out: DataFrame) -> DataFrame:
+    flags = {"model": "predicted", "amount_rule": "is_large", "frequency_rule": "in_burst"}
+    counts = held_out.agg(*(confusion(F.col("is_fraud"), F.col(flag)).alias(name) for name, flag in flags.items()))
+    by_detector = counts.unpivot([], list(flags), "detector", "counts").select("detector", "counts.*")
+    return by_detector.select("*", *fraud_scores())

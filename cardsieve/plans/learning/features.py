@@ -1,13 +1,13 @@
-"""What the models know about a payment. Every feature is a finite number, whatever is missing."""
+"""What the models know about a payment, as SQL expressions.
 
-import math
+Every feature is a finite number, whatever is missing.
+"""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardsieve.functions.scores import holds
-from cardsieve.functions.times import seconds
-from cardsieve.operators.keyed import lookup, require
+from cardsieve.functions.times import epoch_micros
+from cardsieve.operators.keyed import require, stacked
 from cardsieve.operators.ordered import Ordering, Running
 from cardsieve.rules import Rules
 
@@ -18,27 +18,18 @@ HABIT_KNOTS = (-3, 0, 3)
 # A habit learned from this many payments is trusted by half.
 HABIT_PRIOR = 2
 
-_LEVELS_PER_NAT = 1000
+CLOSE_GAP_SECONDS = 900
 
+# ln(1 + amount); 0 for refunds and missing amounts.
+LOG_AMOUNT = "log1p(greatest(double(amount), 0))"
+# The log amount in whole thousandths, whose sums do not depend on the order of adding.
+SPENDING_LEVEL = f"bigint({LOG_AMOUNT} * 1000)"
+# How far the log amount lies above the mean of the user's history; null without one.
+HABIT_DISTANCE = f"({LOG_AMOUNT} - try_divide(history_level, history_count * 1000))"
+# ln of how much sooner than is usual for the user the payment follows the previous one.
+PACE = "ln((usual_gap_seconds + 1) / (gap_seconds + 1))"
 
-def log_amount() -> Column:
-    """ln(1 + amount); 0 for refunds and missing amounts."""
-    return F.log1p(F.greatest(F.col("amount").cast("double"), F.lit(0.0)))
-
-
-def spending_level() -> Column:
-    """The log amount as an integer, whose sums do not depend on the order of adding."""
-    return (log_amount() * _LEVELS_PER_NAT).cast("bigint")
-
-
-def habit_distance() -> Column:
-    """How far the log amount lies above the mean of the user's history; null without one."""
-    return log_amount() - F.try_divide("history_level", F.col("history_count") * _LEVELS_PER_NAT)
-
-
-def pace() -> Column:
-    """ln of how much sooner than is usual for the user the payment follows the previous one."""
-    return F.log((F.col("usual_gap_seconds") + 1) / (F.col("gap_seconds") + 1))
+_HISTORY = "zeroifnull(history_count)"
 
 
 def with_history(transactions: DataFrame) -> DataFrame:
@@ -47,62 +38,61 @@ def with_history(transactions: DataFrame) -> DataFrame:
     history_count and history_level are the number and the summed spending level of the earlier
     payments. gap_seconds is the time since the last of them and usual_gap_seconds their mean spacing.
     """
-    known = require(transactions, "user_id", "txn_time")
-    instants = known.groupBy("user_id", "txn_time").agg(
-        F.count("*").alias("txn_count"), F.sum(spending_level()).alias("level")
-    )
-    time = F.col("txn_time")
-    history = Ordering.balanced(known, group_by=["user_id"], order_by=["txn_time"]).accumulate(
-        instants,
-        history_count=Running("sum", F.col("txn_count")),
-        history_level=Running("sum", F.col("level")),
-        first_time=Running("min", time),
-        last_time=Running("max", time),
+    known = require(transactions, "user_id", "txn_time").withColumn("at", epoch_micros(F.col("txn_time")))
+    history = Ordering.balanced(known, ["at"], per="user_id", tied_rows_id="transaction_id").accumulate(
+        known,
+        history_count=Running("sum", F.lit(1)),
+        history_level=Running("sum", F.expr(SPENDING_LEVEL)),
+        first_at=Running("min", F.col("at")),
+        last_at=Running("max", F.col("at")),
     )
-    summary = history.select(
-        "user_id",
-        "txn_time",
+    described = history.selectExpr(
+        *transactions.columns,
         "history_count",
         "history_level",
-        seconds(time - F.col("last_time")).alias("gap_seconds"),
-        F.try_divide(seconds(time - F.col("first_time")), "history_count").alias("usual_gap_seconds"),
+        "(at - last_at) / 1e6 AS gap_seconds",
+        "try_divide((at - first_at) / 1e6, history_count) AS usual_gap_seconds",
     )
-    return lookup(transactions, summary, ["user_id", "txn_time"])
+    return stacked([described, transactions.where("user_id IS NULL OR txn_time IS NULL")])
 
 
-def payment_features(rules: Rules) -> dict[str, Column]:
+def payment_features(rules: Rules) -> dict[str, str]:
     """Features of the amount, of the hour, and of the amount against history_count and history_level."""
-    amount, size = F.col("amount"), log_amount()
-    clock = F.hour("txn_time") * (2 * math.pi / 24)
-    history = F.zeroifnull("history_count")
-    distance = F.zeroifnull(habit_distance()) * history / (history + HABIT_PRIOR)
+    threshold = rules.amount_threshold
+    clock = "hour(txn_time) * 2 * pi() / 24"
+    distance = f"zeroifnull({HABIT_DISTANCE}) * {_HISTORY} / ({_HISTORY} + {HABIT_PRIOR})"
     return {
-        "log_amount": size,
-        **{f"log_amount_bend_{at}": _beyond(size, knot) for at, knot in enumerate(AMOUNT_KNOTS)},
-        "is_not_positive": _indicator(amount.isNull() | (amount <= 0)),
-        "is_whole_hundreds": _indicator(amount % 100 == 0),
-        "is_just_below_threshold": _indicator(rules.is_valid() & (amount * 1.25 > rules.amount_threshold)),
-        "clock_sine": F.zeroifnull(F.sin(clock)),
-        "clock_cosine": F.zeroifnull(F.cos(clock)),
-        "log_history": F.log1p(history),
+        "log_amount": LOG_AMOUNT,
+        **{f"log_amount_bend_{at}": _beyond(LOG_AMOUNT, knot) for at, knot in enumerate(AMOUNT_KNOTS)},
+        "is_not_positive": _indicator("amount IS NULL OR amount <= 0"),
+        "is_whole_hundreds": _indicator("double(amount) % 100 = 0"),
+        "is_just_below_threshold": _indicator(f"amount <= {threshold} AND amount > 0.8 * {threshold}"),
+        "clock_sine": f"zeroifnull(sin({clock}))",
+        "clock_cosine": f"zeroifnull(cos({clock}))",
+        "log_history": f"log1p({_HISTORY})",
         "habit_distance": distance,
         **{f"habit_distance_bend_{at}": _beyond(distance, knot) for at, knot in enumerate(HABIT_KNOTS)},
     }
 
 
-def pace_features() -> dict[str, Column]:
+def pace_features() -> dict[str, str]:
     """Features of the gaps that ``with_history`` adds."""
-    follows_closely = F.col("gap_seconds") <= 900
+    follows_closely = _indicator(f"gap_seconds <= {CLOSE_GAP_SECONDS}")
     return {
-        "pace": F.zeroifnull(pace()),
-        "follows_closely": _indicator(follows_closely),
-        "follows_closely_on_busy_account": _indicator(follows_closely) * F.log1p(F.zeroifnull("history_count")),
+        "pace": f"zeroifnull({PACE})",
+        "follows_closely": follows_closely,
+        "follows_closely_on_busy_account": f"{follows_closely} * log1p({_HISTORY})",
     }
 
 
-def _beyond(value: Column, knot: float) -> Column:
-    return F.greatest(value - knot, F.lit(0.0))
+def place_features() -> dict[str, str]:
+    """Features of ``visits``, the number of the user's known payments at this location."""
+    return {"away_from_home": f"({_HISTORY} - zeroifnull(visits)) / ({_HISTORY} + {HABIT_PRIOR})"}
+
+
+def _beyond(value: str, knot: float) -> str:
+    return f"greatest({value} - ({knot}), 0)"
 
 
-def _indicator(condition: Column) -> Column:
-    return holds(condition).cast("double")
+def _indicator(condition: str) -> str:
+    return f"if({condition}, 1D, 0D)"

@@ -3,16 +3,16 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.operators.keyed import lookup
 from cardsieve.schemas import TableSpec
 from cardsieve.session import materialize
-from cardsieve.sources import files
 from cardsieve.sources.folder import Folder
+from cardsieve.sources.tables import literal_rows
 
 REGULARISATION = 0.002
 MAX_ITERATIONS = 40
@@ -20,58 +20,65 @@ MAX_ITERATIONS = 40
 # A location's own fraud rate is trusted by half once it has this many verdicts.
 LOCATION_PRIOR = 20
 
-_REGRESSION = "regression"
-_LOCATION_RISK = TableSpec(
+MODEL_WEIGHTS = TableSpec("model_weights", {"feature": "string", "weight": "double"}, ("feature",))
+LOCATION_RISK = TableSpec(
     "location_risk", {"location_code": "string", "verdicts": "bigint", "excess_frauds": "double"}, ("location_code",)
 )
 
+_INTERCEPT = "intercept"
+# How far the location's fraud rate lies above the overall one, shrunk towards 0; 0 if it is unknown.
+_LOCATION_FEATURE = {"location_risk": f"zeroifnull(excess_frauds / (verdicts + {LOCATION_PRIOR}))"}
+
 
 @dataclass(frozen=True)
 class FraudModel:
-    """A model kept in ``folder``, over rows from which ``features`` can be computed.
+    """A model over rows from which the SQL expressions in ``features`` can be computed.
 
-    The regression is convex and its features are exact, so the same verdicts give the same model in any
-    row order. The bends in the features let it follow effects that are not monotone.
+    It is kept in ``folder`` as two small tables that an analyst can read. The regression is convex and
+    its features are exact, so the same verdicts give the same model in any row order. The bends in the
+    features let it follow effects that are not monotone.
     """
 
     folder: Folder
-    features: Mapping[str, Column]
+    features: Mapping[str, str]
 
     def exists(self) -> bool:
-        return files.exists(self.folder.spark, files.join(self.folder.path(_REGRESSION), "data", "_SUCCESS"))
+        return self.folder.table(MODEL_WEIGHTS).exists()
 
     def fit(self, examples: DataFrame) -> None:
         """Learn from rows with is_fraud and location_code, and save the result."""
-        label = F.col("is_fraud").cast("double").alias("label")
-        examples = materialize(examples.select("location_code", label, self._values().alias("values")))
-        base_rate = examples.agg(F.zeroifnull(F.avg("label"))).first()[0]
-        surprise = F.col("label") - base_rate
-        risks = examples.groupBy("location_code").agg(F.count("*").alias("verdicts"), F.sum(surprise).alias("excess_frauds"))
-        risks = self.folder.save(_LOCATION_RISK, risks)
+        values = f"array({', '.join(self.features.values())}) AS feature_values"
+        examples = materialize(examples.selectExpr("location_code", "double(is_fraud) AS label", values))
+        surprise = F.col("label") - examples.agg(F.zeroifnull(F.avg("label"))).first()[0]
+        tallies = [F.count("*").alias("verdicts"), F.sum(surprise).alias("excess_frauds")]
+        risks = self.folder.save(LOCATION_RISK, examples.groupBy("location_code").agg(*tallies))
 
         # An example's own verdict is taken out of its location's rate, or the rate would give it away.
-        risk = _location_risk(F.col("excess_frauds") - surprise, F.col("verdicts") - 1)
-        training = lookup(examples, risks, ["location_code"]).select("label", F.array_append("values", risk).alias("values"))
-        # One blank example of each class keeps the fit defined when the verdicts are few or all alike.
-        blanks = self.folder.spark.range(2, numPartitions=1).select(
-            F.col("id").cast("double").alias("label"), F.lit([0.0] * (len(self.features) + 1)).alias("values")
+        training = (
+            lookup(examples, risks, ["location_code"])
+            .withColumns({"excess_frauds": F.col("excess_frauds") - surprise, "verdicts": F.col("verdicts") - 1})
+            .selectExpr("label", f"array_append(feature_values, {_LOCATION_FEATURE['location_risk']}) AS features")
         )
-        regression = LogisticRegression(regParam=REGULARISATION, maxIter=MAX_ITERATIONS, tol=1e-4)
-        fitted = regression.fit(training.unionByName(blanks).select("label", array_to_vector(F.col("values")).alias("features")))
-        fitted.save(self.folder.path(_REGRESSION))
+        weights = zip([_INTERCEPT, *self.features, *_LOCATION_FEATURE], self._regress(training), strict=True)
+        self.folder.table(MODEL_WEIGHTS).overwrite(literal_rows(self.folder.spark, MODEL_WEIGHTS.columns, [*weights]))
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Load the saved model and add fraud_score, from 0 to 1, to a table or a stream."""
-        risk = _location_risk(F.col("excess_frauds"), F.col("verdicts"))
-        located = lookup(rows, self.folder.read(_LOCATION_RISK), ["location_code"])
-        prepared = located.withColumn("features", array_to_vector(F.array_append(self._values(), risk)))
-        scored = LogisticRegressionModel.load(self.folder.path(_REGRESSION)).transform(prepared)
-        return scored.select(*rows.columns, vector_to_array(F.col("probability"))[1].alias("fraud_score"))
-
-    def _values(self) -> Column:
-        return F.array(*self.features.values())
-
-
-def _location_risk(excess_frauds: Column, verdicts: Column) -> Column:
-    """How far the location's fraud rate lies above the overall one, shrunk towards 0; 0 if it is unknown."""
-    return F.zeroifnull(excess_frauds / (verdicts + LOCATION_PRIOR))
+        weights = dict(self.folder.read(MODEL_WEIGHTS).collect())
+        inputs = {_INTERCEPT: "1", **self.features, **_LOCATION_FEATURE}
+        if weights.keys() != inputs.keys():
+            raise ValueError(f"the model in {self.folder.root} was trained on other features")
+        log_odds = " + ".join(f"({weights[name]!r}D) * ({value})" for name, value in inputs.items())
+        located = lookup(rows, self.folder.read(LOCATION_RISK), ["location_code"])
+        return located.selectExpr(*rows.columns, f"1 / (1 + exp(-({log_odds}))) AS fraud_score")
+
+    def _regress(self, training: DataFrame) -> list[float]:
+        """The intercept and the coefficients."""
+        # One blank example of each class keeps the fit defined when the verdicts are few or all alike.
+        blank = f"array_repeat(0D, {len(self.features) + 1})"
+        blanks = self.folder.spark.range(2, numPartitions=1).selectExpr("double(id) AS label", f"{blank} AS features")
+        # Every iteration runs a task per partition, so the examples are first packed into full ones.
+        packed = training.unionByName(blanks).hint("rebalance")
+        regression = LogisticRegression(regParam=REGULARISATION, maxIter=MAX_ITERATIONS, tol=1e-4)
+        fitted = regression.fit(packed.withColumn("features", array_to_vector(F.col("features"))))
+        return [fitted.intercept, *fitted.coefficients.toArray().tolist()]

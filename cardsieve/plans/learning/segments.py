@@ -1,8 +1,10 @@
 """Cluster users by volume, spending level and rule hits."""
 
-from pyspark.ml import PipelineModel
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,14 +12,22 @@ from cardsieve.functions.scores import count_where
 from cardsieve.operators.detect import window_counts
 from cardsieve.operators.keyed import require
 from cardsieve.rules import DEFAULT_RULES, Rules
-from cardsieve.schemas import TRANSACTIONS
+from cardsieve.schemas import TRANSACTIONS, TableSpec
 from cardsieve.session import materialize, run_together
 from cardsieve.sources.folder import Folder
+from cardsieve.sources.tables import literal_rows
 
 FEATURES = ("log_count", "mean_log_amount", "large_share", "burst_share")
 SEGMENTS = 8
 STARTS = 3
 
+# Per feature its scaling, and the standardised coordinate of each segment's centre.
+SEGMENT_MODEL = TableSpec(
+    "segment_model",
+    {"feature": "string", "mean": "double", "stddev": "double", "centres": "array<double>"},
+    ("feature",),
+)
+
 
 def user_features(transactions: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The four FEATURES of each user, from the payments that have a time and a positive amount."""
@@ -36,27 +46,45 @@ def user_features(transactions: DataFrame, rules: Rules = DEFAULT_RULES) -> Data
     )
 
 
-def fit_segments(users: DataFrame, model_path: str, segments: int = SEGMENTS) -> None:
+def fit_segments(users: DataFrame, destination: Folder, segments: int = SEGMENTS) -> None:
     """Save the scaling and the centres of the tightest of several k-means runs on standardised features."""
-    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="raw")
-    scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True).fit(assembler.transform(users))
-    points = scaler.transform(assembler.transform(users)).select("features")
-    starts = [KMeans(k=segments, seed=seed, predictionCol="segment", tol=1e-2) for seed in range(STARTS)]
-    fitted = run_together(users.sparkSession, *(lambda start=start: start.fit(points) for start in starts))
-    tightest = min(fitted, key=lambda model: model.summary.trainingCost)
-    PipelineModel([assembler, scaler, tightest]).save(model_path)
+    moments = users.agg(*(F.array(F.avg(name), F.stddev_pop(name)) for name in FEATURES)).first()
+    scaling = [(name, mean, stddev) for name, (mean, stddev) in zip(FEATURES, moments, strict=True)]
+    standardised = F.array(*(F.expr(_standardised(*feature)) for feature in scaling))
+    points = users.select(array_to_vector(standardised).alias("features"))
 
+    starts = [KMeans(k=segments, seed=seed, tol=1e-2) for seed in range(STARTS)]
+    fitted = run_together(users.sparkSession, *(partial(start.fit, points) for start in starts))
+    centres = min(fitted, key=lambda model: model.summary.trainingCost).clusterCenters()
+    rows = [(*feature, [float(centre[at]) for centre in centres]) for at, feature in enumerate(scaling)]
+    destination.table(SEGMENT_MODEL).overwrite(literal_rows(users.sparkSession, SEGMENT_MODEL.columns, rows))
 
-def assign_segments(users: DataFrame, model_path: str) -> DataFrame:
+
+def assign_segments(users: DataFrame, saved: Folder) -> DataFrame:
     """Add the ``segment`` with the nearest saved centre, for known and new users alike."""
-    return PipelineModel.load(model_path).transform(users).select(*users.columns, "segment")
+    model = sorted(saved.read(SEGMENT_MODEL).collect())
+    point = [_standardised(row.feature, row.mean, row.stddev) for row in model]
+    centres = zip(*(row.centres for row in model), strict=True)
+    options = [
+        f"struct({_squared_distance(point, centre)} AS distance, {segment} AS segment)"
+        for segment, centre in enumerate(centres)
+    ]
+    return users.selectExpr("*", f"array_min(array({', '.join(options)})).segment AS segment")
 
 
-def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_segments(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Users in up to eight segments, so that thresholds and checks can be set per kind of user."""
     users = materialize(user_features(Folder(spark, data_dir).read(TRANSACTIONS)))
     if users.isEmpty():
         return users.withColumn("segment", F.lit(0))
-    model_path = Folder.scratch(spark, "segments").path("model")
-    fit_segments(users, model_path)
-    return assign_segments(users, model_path)
+    work = Folder.for_work(spark, work_dir)
+    fit_segments(users, work)
+    return assign_segments(users, work)
+
+
+def _standardised(feature: str, mean: float, stddev: float) -> str:
+    return f"({feature} - ({mean!r}D)) / {stddev!r}D" if stddev else "0D"
+
+
+def _squared_distance(point: Sequence[str], centre: Sequence[float]) -> str:
+    return " + ".join(f"pow({value} - ({coordinate!r}D), 2)" for value, coordinate in zip(point, centre, strict=True))

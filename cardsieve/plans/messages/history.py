@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardsieve.operators.keyed import stacked
 from cardsieve.operators.ordered import Ordering, Running
 from cardsieve.operators.validate import TRANSACTION_RECORD, accepted, validate
 from cardsieve.schemas import BY_ID, OFFSET, PAYMENT, TRANSACTION_EVENTS, TRANSACTIONS, TableSpec
@@ -24,12 +25,12 @@ def successive_versions(transactions: DataFrame, messages: DataFrame) -> DataFra
     """
     records = materialize(accepted(validate(messages, TRANSACTION_RECORD), TRANSACTION_RECORD))
     stored = transactions.join(records.select(*BY_ID).distinct(), list(BY_ID), "left_semi")
-    entries = records.unionByName(materialize(stored), allowMissingColumns=True)
-    by_arrival = Ordering.balanced(records, group_by=BY_ID, order_by=[OFFSET])
+    entries = stacked([records, stored])
+    by_arrival = Ordering.balanced(records, [OFFSET], per="transaction_id")
 
     values = F.struct("user_id", "amount", "txn_time", "location_code")
     compared = by_arrival.accumulate(entries, previous=Running("max", F.struct(OFFSET, values.alias("values"))))
-    versions = materialize(compared.where(~F.col("previous.values").eqNullSafe(values)).drop("previous"))
+    versions = compared.where(~F.col("previous.values").eqNullSafe(values)).drop("previous")
 
     numbered = by_arrival.accumulate(
         versions, earlier=Running("sum", F.lit(1)), to_offset=Running("min", F.col(OFFSET), over="after")
@@ -39,8 +40,8 @@ def successive_versions(transactions: DataFrame, messages: DataFrame) -> DataFra
     )
 
 
-def transaction_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def transaction_version_history(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Write every successive version of each transaction that the input topic touches."""
     data = Folder(spark, data_dir)
     versions = successive_versions(data.read(TRANSACTIONS), data.topic(TRANSACTION_EVENTS).read())
-    return Folder.scratch(spark, "version-history").save(VERSION_HISTORY, versions)
+    return Folder.for_work(spark, work_dir).save(VERSION_HISTORY, versions)

@@ -1,14 +1,13 @@
 """What the raw messages contain, and which of them the rules and stores cannot use."""
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsieve.functions.times import day_of
 from cardsieve.operators.decode import decode
-from cardsieve.operators.keyed import require
+from cardsieve.operators.keyed import require, stacked
 from cardsieve.operators.validate import TRANSACTION_RECORD, validate
 from cardsieve.rules import DEFAULT_RULES, Rules
 from cardsieve.schemas import (
@@ -37,7 +36,9 @@ def diverging_routes(messages: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
     stored = validate(messages, TRANSACTION_RECORD).select(
         OFFSET, "payload", F.when(F.col("bad_fields").isNull(), F.col("amount")).alias("stored_amount")
     )
-    routes = decode(stored, "transaction_id", "amount").select(
+    # Rounding moves an amount by less than a cent, so only these few messages are decoded as well.
+    doubtful = stored.where(f"stored_amount IS NULL OR abs(stored_amount - {rules.amount_threshold}) < 0.01")
+    routes = decode(doubtful, "transaction_id", "amount").select(
         OFFSET,
         "transaction_id",
         "stored_amount",
@@ -54,7 +55,7 @@ def quality_by_day(topics: Mapping[str, DataFrame]) -> DataFrame:
     digest, so neither long payloads nor a storm of copies pass through the shuffle.
     """
     named = [messages.withColumn("source_table", F.lit(name)) for name, messages in topics.items()]
-    messages = reduce(DataFrame.unionByName, named).withColumn("arrival_date", day_of("arrived_at"))
+    messages = stacked(named).withColumn("arrival_date", day_of("arrived_at"))
     day = ["source_table", "arrival_date"]
 
     firsts = (
@@ -87,10 +88,10 @@ def parse_transaction_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode(Folder(spark, data_dir).topic(TRANSACTION_EVENTS).read()).drop("arrived_at", "payload")
 
 
-def rejected_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def rejected_messages(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Quarantine the input messages that the transaction store cannot take, naming the fields at fault."""
     rejected = unstorable(Folder(spark, data_dir).topic(TRANSACTION_EVENTS).read())
-    return Folder.scratch(spark, "quarantine").save(QUARANTINE, rejected).drop("payload")
+    return Folder.for_work(spark, work_dir).save(QUARANTINE, rejected).drop("payload")
 
 
 def wire_vs_stored_routes(spark: SparkSession, data_dir: str) -> DataFrame:

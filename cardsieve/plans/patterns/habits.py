@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsieve.functions.money import Moments, cents
-from cardsieve.functions.times import interval, whole_units
-from cardsieve.operators.keyed import lookup, require
+from cardsieve.functions.times import epoch_micros, interval, whole_units
+from cardsieve.operators.keyed import require
 from cardsieve.operators.ordered import Ordering, Running
 from cardsieve.schemas import TRANSACTIONS
 from cardsieve.sources.folder import Folder
@@ -20,35 +20,25 @@ MAX_TRAVEL_GAP = timedelta(minutes=5)
 def unusual_amounts(
     transactions: DataFrame, min_history: int = MIN_HISTORY, deviations: float = OUTLIER_DEVIATIONS
 ) -> DataFrame:
-    """Positive amounts more than so many standard deviations above the user's earlier ones.
-
-    Payments of one instant share their history, so it is built per user and instant, and only instants
-    whose highest amount stands out are joined back to their payments.
-    """
-    payments = require(transactions, "user_id", "txn_time").where("amount > 0")
-    instants = payments.groupBy("user_id", "txn_time").agg(
-        F.count("*").alias("txn_count"),
-        F.sum(cents()).alias("cents"),
-        F.sum(cents() * cents()).alias("squares"),
-        F.max("amount").alias("highest"),
-    )
-    history = Ordering.balanced(payments, group_by=["user_id"], order_by=["txn_time"]).accumulate(
-        instants,
-        prior_count=Running("sum", F.col("txn_count")),
-        prior_cents=Running("sum", F.col("cents")),
-        prior_squares=Running("sum", F.col("squares")),
+    """Positive amounts more than so many standard deviations above the user's strictly earlier ones."""
+    timed = require(transactions, "user_id", "txn_time").withColumn("at", epoch_micros(F.col("txn_time")))
+    payments = timed.where("amount > 0")
+    history = Ordering.balanced(payments, ["at"], per="user_id", tied_rows_id="transaction_id").accumulate(
+        payments,
+        prior_count=Running("sum", F.lit(1)),
+        prior_cents=Running("sum", cents()),
+        prior_squares=Running("sum", cents() * cents()),
     )
     prior = Moments(F.col("prior_count"), F.col("prior_cents"), F.col("prior_squares"))
-    suspicious = history.where((F.col("prior_count") >= min_history) & (F.col("highest") > prior.limit(deviations))).select(
+    outliers = history.where((prior.count >= min_history) & prior.is_exceeded_by(F.col("amount"), deviations))
+    return outliers.select(
+        "transaction_id",
         "user_id",
-        "txn_time",
+        "amount",
         "prior_count",
         prior.mean.alias("prior_mean"),
         prior.stddev.alias("prior_stddev"),
-        prior.limit(deviations).alias("usual_limit"),
     )
-    outliers = lookup(payments, suspicious, ["user_id", "txn_time"], "inner").where("amount > usual_limit")
-    return outliers.select("transaction_id", "user_id", "amount", "prior_count", "prior_mean", "prior_stddev")
 
 
 def quick_moves(transactions: DataFrame, max_gap: timedelta = MAX_TRAVEL_GAP) -> DataFrame:
@@ -61,7 +51,7 @@ def quick_moves(transactions: DataFrame, max_gap: timedelta = MAX_TRAVEL_GAP) ->
         .select("transaction_id", "user_id", "txn_time", F.upper(F.trim("location_code")).alias("place"))
         .where("place <> ''")
     )
-    by_time = Ordering.balanced(visits, group_by=["user_id"], order_by=["txn_time", "transaction_id"])
+    by_time = Ordering.balanced(visits, ["txn_time", "transaction_id"], per="user_id")
     steps = by_time.accumulate(visits, previous=Running("max", F.struct("txn_time", "transaction_id", "place")))
     gap = F.col("txn_time") - F.col("previous.txn_time")
     return steps.where((F.col("place") != F.col("previous.place")) & (gap <= interval(max_gap))).select(

@@ -103,10 +103,10 @@ def heavy_users(transactions: DataFrame, share: float = HEAVY_SHARE) -> DataFram
     return estimates.where(F.col("estimated_count") / F.col("total_count") >= share)
 
 
-def approx_distinct_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_users(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Active and alerted users per day and trailing week, estimated from stored daily sketches."""
     sketches = sketch_days(Folder(spark, data_dir).read(TRANSACTIONS))
-    return users_by_day(Folder.scratch(spark, "user-sketches").save(DAILY_USER_SKETCHES, sketches))
+    return users_by_day(Folder.for_work(spark, work_dir).save(DAILY_USER_SKETCHES, sketches))
 
 
 def approx_amount_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cardsieve.functions.money import Moments, cents
 from cardsieve.functions.scores import count_where, f1, precision, ratio, recall
 from cardsieve.functions.times import day_of
-from cardsieve.operators.keyed import broadcast_if_small, lookup, require
+from cardsieve.operators.keyed import broadcast_if_small, lookup, require, stacked
 from cardsieve.operators.ordered import Ordering, Running
 from cardsieve.plans.evaluation.verdicts import with_verdict
 from cardsieve.rules import AMOUNT_REASON, DEFAULT_RULES, Rules
@@ -83,41 +83,40 @@ def clip_location_amounts(
 ) -> DataFrame:
     """Per location, the mean plus three standard deviations after repeatedly removing what lies above.
 
-    Each location keeps exact sums of its remaining amounts. A pass aggregates only the amounts that it
-    removes and subtracts them, and passes end as soon as one removes nothing.
+    Each location keeps exact sums of its remaining amounts. A pass reads the distinct amounts, and
+    subtracts those that it removes. Locations where the pass before removed nothing take no part.
     """
-    amounts = materialize(require(transactions, "location_code").where("amount > 0").select("location_code", "amount"))
-    sums = {"kept_count": F.count("*"), "cents": F.sum(cents()), "squares": F.sum(cents() * cents())}
-    limit = Moments(*map(F.col, sums)).limit(CLIP_DEVIATIONS)
+    positive = require(transactions, "location_code").where("amount > 0")
+    amounts = materialize(positive.groupBy("location_code", "amount").count())
+    terms = {"kept_count": F.lit(1), "cents": cents(), "squares": cents() * cents()}
+    added = [(F.col("count") * term).alias(name) for name, term in terms.items()]
+    subtracted = [(-F.col("count") * term).alias(name) for name, term in terms.items()]
+    sums = [F.sum(name).alias(name) for name in terms]
+    limit = Moments(*map(F.col, terms)).limit(CLIP_DEVIATIONS)
 
-    everything = amounts.groupBy("location_code").agg(*(value.alias(name) for name, value in sums.items()))
     locations = materialize(
-        everything.where(F.col("kept_count") >= min_amounts).select(
-            "*",
-            F.col("kept_count").alias("txn_count"),
-            F.lit(0).alias("active_rounds"),
-            F.lit(float("inf")).alias("ceiling"),
-            limit.alias("threshold"),
-        )
+        amounts.select("location_code", *added)
+        .groupBy("location_code")
+        .agg(*sums)
+        .where(F.col("kept_count") >= min_amounts)
+        .selectExpr("*", "kept_count AS txn_count", "0 AS active_rounds", "double('inf') AS ceiling")
+        .withColumn("threshold", limit)
     )
+    location_count = locations.count()
+    progress = [
+        F.expr("max(txn_count) AS txn_count"),
+        F.expr("max(active_rounds) + int(count(*) > 1) AS active_rounds"),
+        F.expr("min(least(ceiling, threshold)) AS ceiling"),
+    ]
     for finished in range(passes):
-        active = locations.where(F.col("active_rounds") == finished).select("location_code", "threshold", "ceiling")
-        if not (active_count := active.count()):
-            break
+        active = locations.where(f"active_rounds = {finished}").select("location_code", "threshold", "ceiling")
         removed = (
-            lookup(amounts, broadcast_if_small(active, active_count), ["location_code"], "inner")
+            amounts.join(broadcast_if_small(active, location_count), "location_code")
             .where("amount > threshold AND amount <= ceiling")
-            .groupBy("location_code")
-            .agg(*(value.alias(f"removed_{name}") for name, value in sums.items()))
-        )
-        reduced = locations.join(broadcast_if_small(removed, active_count), "location_code", "left").select(
-            "location_code",
-            *((F.col(name) - F.zeroifnull(f"removed_{name}")).alias(name) for name in sums),
-            "txn_count",
-            F.expr("active_rounds + int(removed_kept_count IS NOT NULL)").alias("active_rounds"),
-            F.least("ceiling", "threshold").alias("ceiling"),
+            .select("location_code", *subtracted)
         )
-        locations = materialize(reduced.withColumn("threshold", limit).to(locations.schema))
+        reduced = stacked([locations, removed]).groupBy("location_code").agg(*sums, *progress)
+        locations = materialize(reduced.withColumn("threshold", limit))
     return locations.select("location_code", "txn_count", "kept_count", "threshold", "active_rounds")
 
 
@@ -153,11 +152,11 @@ def amount_threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return threshold_curve(data.read(TRANSACTIONS), data.read(VERDICTS))
 
 
-def learned_location_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+def learned_location_thresholds(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Write for each location the amount threshold that best matches analysts' verdicts."""
     data = Folder(spark, data_dir)
     thresholds = fit_location_thresholds(data.read(TRANSACTIONS), data.read(VERDICTS))
-    return Folder.scratch(spark, "location-thresholds").save(LOCATION_THRESHOLDS, thresholds)
+    return Folder.for_work(spark, work_dir).save(LOCATION_THRESHOLDS, thresholds)
 
 
 def clipped_location_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,9 +176,16 @@ def _confusion_by_threshold(decided: DataFrame, group_by: Sequence[str]) -> Data
     )
     cumulative = Ordering.by_amount(group_by).accumulate(
         counts,
-        tp=Running("sum", F.col("frauds"), over="after"),
-        fp=Running("sum", F.col("others"), over="after"),
+        frauds_below=Running("sum", F.col("frauds")),
+        others_below=Running("sum", F.col("others")),
         all_frauds=Running("sum", F.col("frauds"), over="all"),
         all_others=Running("sum", F.col("others"), over="all"),
     )
-    return cumulative.selectExpr(*group_by, "amount threshold", "tp", "fp", "all_frauds - tp fn", "all_others - fp tn")
+    return cumulative.selectExpr(
+        *group_by,
+        "amount AS threshold",
+        "all_frauds - frauds_below - frauds AS tp",
+        "all_others - others_below - others AS fp",
+        "frauds_below + frauds AS fn",
+        "others_below + others AS tn",
+    )

@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsieve.functions.times import EPOCH, interval, moment, seconds, whole_units, window_start
+from cardsieve.functions.times import EPOCH, day_of, interval, moment, seconds, whole_units, window_start
 from cardsieve.operators.decode import decode
 from cardsieve.operators.keyed import lookup, require, top_per_key
 from cardsieve.operators.ordered import Ordering, Running
@@ -66,7 +66,7 @@ def sweep_delay(messages: DataFrame, rules: Rules = DEFAULT_RULES, delays: Seque
     dated at least the delay after the end of its window.
     """
     events = _timed_events(messages, rules)
-    by_arrival = Ordering.balanced(events, group_by=[], order_by=[OFFSET])
+    by_arrival = Ordering.balanced(events, [OFFSET])
     seen = by_arrival.accumulate(events, latest_before=Running("max", F.col("event_time")))
 
     def late_count(delay: int) -> Column:
@@ -142,6 +142,6 @@ def _closing_messages(events: DataFrame, rules: Rules) -> DataFrame:
     )
     marks = F.stack(F.lit(2), "closes_up_to", F.struct(OFFSET, "arrived_at"), "window_end", F.lit(None))
     ends = reached.select(marks.alias("window_end", "own")).groupBy("window_end").agg(F.min("own").alias("own"))
-    by_end = Ordering(group_by=[], order_by=["window_end"], slice_of=F.col("window_end").cast("date"))
+    by_end = Ordering(group_by=[], order_by=["window_end"], slice_steps=[day_of("window_end")])
     with_later = by_end.accumulate(ends, later=Running("min", F.col("own"), over="after"))
     return with_later.select("window_end", F.least("own", "later").alias("closing"))

@@ -23,15 +23,20 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
+def is_local(spark: SparkSession, path: str) -> bool:
+    """Whether the path is on a disk that is mounted on this machine."""
+    system, _ = _locate(spark, path)
+    return system.getUri().getScheme() == "file"
+
+
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """Paths in ``folder`` that match a glob pattern."""
-    system, location = _locate(spark, join(escape_glob(folder), pattern))
-    return [status.getPath().toString() for status in system.globStatus(location) or []]
+    return [status.getPath().toString() for status in _matches(spark, folder, pattern)]
 
 
-def make_folder(spark: SparkSession, path: str) -> None:
-    system, location = _locate(spark, path)
-    system.mkdirs(location)
+def has_match(spark: SparkSession, folder: str, pattern: str) -> bool:
+    """Whether ``find`` would find anything, without fetching the paths."""
+    return len(_matches(spark, folder, pattern)) > 0
 
 
 def make_temporary_folder(spark: SparkSession, path: str) -> None:
@@ -43,6 +48,11 @@ def make_temporary_folder(spark: SparkSession, path: str) -> None:
     system.deleteOnExit(location)
 
 
+def _matches(spark: SparkSession, folder: str, pattern: str):
+    system, location = _locate(spark, join(escape_glob(folder), pattern))
+    return system.globStatus(location) or []
+
+
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -1,5 +1,6 @@
 """Tables and topics kept as Parquet under one folder."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,11 +10,14 @@ from cardsieve.operators.keyed import last_per_key, lookup
 from cardsieve.schemas import TableSpec
 from cardsieve.session import scratch_path
 from cardsieve.sources import files
-from cardsieve.sources.tables import Table, Warehouse
+from cardsieve.sources.tables import Table, Warehouse, no_rows
 from cardsieve.sources.topics import FolderTopic
 
-_SNAPSHOT, _APPEND, _UPSERT = "snapshot", "append", "upsert"
-_WRITE_PATTERN = f"[0-9]*-{{{_SNAPSHOT},{_APPEND},{_UPSERT}}}"
+MAX_CHANGE_FOLDERS = 64
+
+_EMPTY, _SNAPSHOT, _APPEND, _UPSERT = "empty", "snapshot", "append", "upsert"
+_MERGED = "-merged"
+_WRITE_PATTERN = f"[0-9]*-{{{_EMPTY},{_SNAPSHOT},{_APPEND},{_UPSERT}}}*"
 _WRITE_NUMBER = "write_number"
 
 
@@ -24,16 +28,21 @@ class _Write(NamedTuple):
 
     @classmethod
     def at(cls, path: str) -> "_Write":
-        number, kind = path.rsplit("/", 1)[1].split("-")
+        number, kind = path.rsplit("/", 1)[1].split("-")[:2]
         return cls(int(number), kind, path)
 
+    @property
+    def is_change(self) -> bool:
+        return self.kind in (_APPEND, _UPSERT)
+
 
 class ParquetTable(Table):
     """A table whose every write goes to a new numbered subfolder.
 
     A subfolder counts once Spark has marked it ``_SUCCESS``, so a stopped write changes nothing and a
     table can be rewritten from its own rows. The table is its last snapshot plus the later appends
-    and upserts: a micro-batch costs as much as its own rows, however large the table has grown.
+    and upserts: a micro-batch costs as much as its own rows, however large the table has grown. When
+    these changes have piled up they are merged into one subfolder, which leaves the snapshot alone.
 
     Plain Parquet that another tool wrote can be read but not changed.
     """
@@ -45,23 +54,16 @@ class ParquetTable(Table):
     def exists(self) -> bool:
         return bool(self._current_writes()) or self._is_plain_parquet()
 
-    def read(self) -> DataFrame:
-        writes = self._current_writes()
-        if not writes:
-            if not self._is_plain_parquet():
-                raise FileNotFoundError(f"no table {self.spec.name} at {self.path}")
-            return self.spark.read.schema(self.spec.schema).parquet(self.path).select(*self.spec.stored_columns)
+    def create_if_missing(self) -> None:
+        if not self.exists():
+            self._write(no_rows(self.spark, self.spec.columns), _EMPTY)
 
-        reader = self.spark.read.schema(f"{self.spec.schema}, {_WRITE_NUMBER} bigint")
-        settled = [write.path for write in writes if write.kind != _UPSERT]
-        upserted = [write.path for write in writes if write.kind == _UPSERT]
-        if not upserted:
-            rows = reader.parquet(*settled)
-        elif not settled:
-            rows = self._newest(reader.parquet(*upserted))
-        else:
-            rows = self._merge(reader.parquet(*settled), reader.parquet(*upserted))
-        return rows.select(*self.spec.stored_columns)
+    def read(self) -> DataFrame:
+        if writes := self._current_writes():
+            return self._combine(writes).select(*self.spec.stored_columns)
+        if not self._is_plain_parquet():
+            raise FileNotFoundError(f"no table {self.spec.name} at {self.path}")
+        return self.spark.read.schema(self.spec.schema).parquet(self.path).select(*self.spec.stored_columns)
 
     def snapshot(self) -> DataFrame:
         return self.read()
@@ -70,55 +72,83 @@ class ParquetTable(Table):
         self._write(rows, _SNAPSHOT)
 
     def append(self, rows: DataFrame) -> None:
-        self._write(rows, _APPEND)
+        self._change(rows, _APPEND)
 
     def upsert(self, rows: DataFrame) -> None:
         if not self.spec.key:
             raise ValueError(f"table {self.spec.name} has no key to upsert by")
-        self._write(rows, _UPSERT)
+        self._change(rows, _UPSERT)
 
     def compact(self) -> None:
         """Fold the appends and upserts into a new snapshot, so that reading is a plain scan again."""
-        self.overwrite(self.read())
+        if any(write.is_change for write in self._current_writes()):
+            self.overwrite(self.read())
 
     def superseded(self) -> list[str]:
-        """Subfolders that a later snapshot has replaced; retention may expire them."""
+        """Subfolders that later ones have replaced or that were never finished; retention may expire them."""
         current = self._current_writes()
-        return [write.path for write in self._started_writes() if current and write.number < current[0].number]
+        latest = current[-1].number if current else 0
+        kept = {write.number for write in current}
+        return [write.path for write in self._started_writes() if write.number < latest and write.number not in kept]
 
-    def _merge(self, settled: DataFrame, upserted: DataFrame) -> DataFrame:
-        """Only rows whose key was upserted are aggregated; the bulk of the table passes by."""
-        key = self.spec.key
+    def _combine(self, writes: Sequence[_Write]) -> DataFrame:
+        reader = self.spark.read.schema(f"{self.spec.schema}, {_WRITE_NUMBER} bigint")
+        settled = [write.path for write in writes if write.kind in (_SNAPSHOT, _APPEND)]
+        upserted = [write.path for write in writes if write.kind == _UPSERT]
+        if not upserted:
+            return reader.parquet(*settled) if settled else no_rows(self.spark, self.spec.stored_columns)
+        if not settled:
+            return self._newest(reader.parquet(*upserted))
+        return self._overlay(reader.parquet(*settled), reader.parquet(*upserted))
+
+    def _overlay(self, settled: DataFrame, upserted: DataFrame) -> DataFrame:
+        """Only upserted keys are aggregated; the bulk of the table passes by."""
+        key, version = self.spec.key, self.spec.version
         touched = upserted.select(*key).distinct()
-        contested = lookup(settled, touched, key, "left_semi").unionByName(upserted)
-        return lookup(settled, touched, key, "left_anti").unionByName(self._newest(contested))
+        if version:
+            # A settled row can win only over a replay. Without one, file statistics rule them all out.
+            oldest = upserted.agg(F.min(F.coalesce(version, F.lit(-(2**63))))).scalar()
+            upserted = upserted.unionByName(lookup(settled.where(F.col(version) >= oldest), touched, key, "left_semi"))
+        return lookup(settled, touched, key, "left_anti").unionByName(self._newest(upserted))
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         versions = [self.spec.version] if self.spec.version else []
         return last_per_key(rows, self.spec.key, F.struct(*versions, _WRITE_NUMBER))
 
+    def _change(self, rows: DataFrame, kind: str) -> None:
+        self._write(rows, kind)
+        changes = [write for write in self._current_writes() if write.is_change]
+        if len(changes) >= MAX_CHANGE_FOLDERS:
+            merged_kind = _UPSERT if any(write.kind == _UPSERT for write in changes) else _APPEND
+            self._write(self._combine(changes), merged_kind + _MERGED)
+
     def _write(self, rows: DataFrame, kind: str) -> None:
         if self._is_plain_parquet():
             raise ValueError(f"{self.path} is plain Parquet and read-only; copy it into a new table first")
         number = max((write.number for write in self._started_writes()), default=0) + 1
         (
             self.spec.conform(rows)
-            .withColumn(_WRITE_NUMBER, F.lit(number).cast("bigint"))
+            .selectExpr("*", f"{number}L AS {_WRITE_NUMBER}")
             .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
             .parquet(files.join(self.path, f"{number:08d}-{kind}"))
         )
 
     def _is_plain_parquet(self) -> bool:
-        return files.is_file(self.spark, self.path) or bool(files.find(self.spark, self.path, "{*.parquet,*=*}"))
+        return files.is_file(self.spark, self.path) or files.has_match(self.spark, self.path, "{*.parquet,*=*}")
 
     def _started_writes(self) -> list[_Write]:
         return sorted(map(_Write.at, files.find(self.spark, self.path, _WRITE_PATTERN)))
 
     def _current_writes(self) -> list[_Write]:
         markers = files.find(self.spark, self.path, f"{_WRITE_PATTERN}/_SUCCESS")
-        finished = sorted(_Write.at(marker.removesuffix("/_SUCCESS")) for marker in markers)
-        last_snapshot = max((write.number for write in finished if write.kind == _SNAPSHOT), default=0)
-        return [write for write in finished if write.number >= last_snapshot]
+        current: list[_Write] = []
+        for write in sorted(_Write.at(marker.removesuffix("/_SUCCESS")) for marker in markers):
+            if not write.is_change:
+                current = []
+            elif write.path.endswith(_MERGED):
+                current = [earlier for earlier in current if not earlier.is_change]
+            current.append(write)
+        return current
 
 
 class Folder(Warehouse):
@@ -130,15 +160,20 @@ class Folder(Warehouse):
 
     @classmethod
     def scratch(cls, spark: SparkSession, purpose: str) -> "Folder":
-        """A new folder in the shared scratch space, for a job that is given no destination."""
+        """A new folder in the shared scratch space, which lasts until the application ends."""
         return cls(spark, scratch_path(spark, purpose))
 
-    def working_copy(self, spec: TableSpec) -> "Folder":
-        """A scratch folder with a copy of this one's table, if it has it, for a job to change."""
-        copy, original = Folder.scratch(self.spark, spec.name), self.table(spec)
-        if original.exists():
-            copy.table(spec).overwrite(original.read())
-        return copy
+    @classmethod
+    def for_work(cls, spark: SparkSession, work_dir: str | None) -> "Folder":
+        """Where a job keeps its tables, topics and checkpoints: in ``work_dir``, or else in scratch space."""
+        return cls(spark, work_dir) if work_dir else cls.scratch(spark, "work")
+
+    def working_copy(self, spec: TableSpec, work_dir: str | None = None) -> "Folder":
+        """A work folder for a job that changes a table. This one's is copied there unless a copy exists."""
+        work, original = Folder.for_work(self.spark, work_dir), self.table(spec)
+        if original.exists() and not work.table(spec).exists():
+            work.table(spec).overwrite(original.read())
+        return work
 
     def path(self, name: str) -> str:
         return files.join(self.root, name)

@@ -4,6 +4,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,16 +14,13 @@ from cardsieve.session import materialize, run_together
 
 def no_rows(spark: SparkSession, columns: dict[str, str]) -> DataFrame:
     """An empty frame with these column types."""
-    return spark.range(0).selectExpr(*(f"CAST(NULL AS {kind}) {name}" for name, kind in columns.items()))
+    return spark.range(0).limit(0).selectExpr(*(f"CAST(NULL AS {kind}) {name}" for name, kind in columns.items()))
 
 
 def literal_rows(spark: SparkSession, columns: dict[str, str], rows: Sequence[tuple]) -> DataFrame:
     """A few figures measured by the application itself, as a frame that needs no Python workers."""
-    values = [
-        F.struct(*(F.lit(value).cast(kind).alias(name) for value, (name, kind) in zip(row, columns.items())))
-        for row in rows
-    ]
-    return spark.range(1, numPartitions=1).select(F.inline(F.array(*values)))
+    table = pa.table({name: [row[index] for row in rows] for index, name in enumerate(columns)})
+    return spark.createDataFrame(table, ", ".join(map(" ".join, columns.items()))).coalesce(1)
 
 
 class Table(ABC):
@@ -50,26 +48,30 @@ class Table(ABC):
 
     @abstractmethod
     def upsert(self, rows: DataFrame) -> None:
-        """Add or replace rows, one per key. A row never replaces one with a higher version."""
+        """Add or replace rows by key. A row never replaces one with a higher version.
+
+        Rows that share a key must differ in their version.
+        """
+
+    @abstractmethod
+    def create_if_missing(self) -> None:
+        """Create the table, empty and with its declared columns, unless it exists."""
 
     def snapshot(self) -> DataFrame:
         """The current rows, which stay the same for every scan and retried task if the table changes."""
         return materialize(self.read())
 
-    def create_if_missing(self) -> None:
-        if not self.exists():
-            self.overwrite(no_rows(self.spark, self.spec.columns))
+    def compact(self) -> None:
+        """Make the table as cheap to scan as it can be. A database sees to that itself."""
 
-    def unknown(self, rows: DataFrame, column: str) -> DataFrame:
-        """The ``rows`` whose value of a unique, numeric ``column`` the table does not hold.
+    def around(self, rows: DataFrame, column: str) -> DataFrame:
+        """The stored rows whose ``column`` lies within the range of its values in ``rows``.
 
-        Only the range of values in ``rows`` is read, which spares most of a large table when ids or
-        offsets grow with time. ``rows`` is evaluated twice.
+        That spares most of a large table when the column is a time, or an id or offset that grows with it.
         """
-        low, high = rows.agg(F.min(column), F.max(column)).first()
-        if low is None or not self.exists():
-            return rows
-        return rows.join(self.read().select(column).where(F.col(column).between(low, high)), column, "left_anti")
+        low, high = rows.selectExpr(f"string(min({column}))", f"string(max({column}))").first()
+        kind = self.spec.stored_columns[column]
+        return self.read().where(F.col(column).between(F.lit(low).cast(kind), F.lit(high).cast(kind)))
 
 
 class Warehouse(ABC):
@@ -94,3 +96,7 @@ class Warehouse(ABC):
     def overwrite_all(self, *contents: tuple[TableSpec, DataFrame]) -> None:
         """Overwrite several tables side by side."""
         run_together(self.spark, *(partial(self.table(spec).overwrite, rows) for spec, rows in contents))
+
+    def create_missing(self, *specs: TableSpec) -> None:
+        """Create those of the tables that do not exist yet."""
+        run_together(self.spark, *(self.table(spec).create_if_missing for spec in specs))

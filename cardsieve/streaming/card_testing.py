@@ -21,7 +21,7 @@ from cardsieve.schemas import OFFSET, TIME, TRANSACTION_EVENTS, TableSpec
 from cardsieve.sources.folder import Folder
 from cardsieve.sources.tables import Warehouse
 from cardsieve.sources.topics import Topic
-from cardsieve.streaming.runner import StreamRunner, cached
+from cardsieve.streaming.runner import cached, fill_from_backlog
 
 PROBE_LIMIT = 100
 LOOK_BACK = timedelta(minutes=15)
@@ -45,36 +45,36 @@ def match_probes(large: DataFrame, probes: DataFrame, look_back: timedelta = LOO
     return lookup(large, matched, ["user_id", "event_time"], "inner")
 
 
-def update_card_testing_alerts(messages: DataFrame, warehouse: Warehouse, rules: Rules = DEFAULT_RULES) -> None:
-    """Apply one batch. Batches may come in any order and any number of times."""
-    events = require(decode(messages, "transaction_id", "user_id", "amount", "event_time"), "user_id", "event_time")
-    is_probe = (F.col("amount") > 0) & (F.col("amount") <= PROBE_LIMIT)
-    relevant = events.where(is_probe | rules.is_large()).select(*_MESSAGE, rules.is_large().alias("is_large"))
-    watched = warehouse.table(WATCHED_PAYMENTS)
-
-    with cached(relevant) as arrivals:
-        watched.append(watched.unknown(arrivals, OFFSET))
-        payments = watched.read()
-
-        # An arrival can only matter to payments in its own bucket of time and in the next.
-        bucket = window_start("event_time", LOOK_BACK)
-        reach = F.explode(F.array("bucket", F.col("bucket") + interval(LOOK_BACK)))
-        touched = arrivals.withColumn("bucket", bucket).select("user_id", reach.alias("bucket")).distinct()
-        affected = lookup(payments.where("is_large").withColumn("bucket", bucket), touched, touched.columns, "left_semi")
-        warehouse.table(CARD_TESTING_ALERTS).upsert(match_probes(affected, payments.where("NOT is_large")))
-
-
 def card_testing_writer(source: Topic, warehouse: Warehouse, rules: Rules = DEFAULT_RULES) -> DataStreamWriter:
-    for spec in (CARD_TESTING_ALERTS, WATCHED_PAYMENTS):
-        warehouse.table(spec).create_if_missing()
-    return source.stream().writeStream.foreachBatch(
-        lambda messages, _: update_card_testing_alerts(messages, warehouse, rules)
-    )
+    """A writer that keeps the alerts up to date. Batches may come in any order and any number of times."""
+    warehouse.create_missing(CARD_TESTING_ALERTS, WATCHED_PAYMENTS)
+    events = decode(source.stream(), "transaction_id", "user_id", "amount", "event_time")
+    is_probe = (F.col("amount") > 0) & (F.col("amount") <= PROBE_LIMIT)
+    relevant = require(events, "user_id", "event_time").where(is_probe | rules.is_large())
+    payments = relevant.select(*_MESSAGE, rules.is_large().alias("is_large"))
+    return payments.writeStream.foreachBatch(lambda batch, _: _recount(batch, warehouse))
 
 
-def stream_probe_then_large(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_probe_then_large(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Large payments that follow tiny ones of the same user within a quarter of an hour."""
-    work = Folder.scratch(spark, "card-testing")
+    work = Folder.for_work(spark, work_dir)
     writer = card_testing_writer(Folder(spark, data_dir).topic(TRANSACTION_EVENTS), work)
-    StreamRunner.within(work).run({CARD_TESTING_ALERTS.name: writer})
-    return work.read(CARD_TESTING_ALERTS)
+    return fill_from_backlog(writer, CARD_TESTING_ALERTS, work)
+
+
+def _recount(batch: DataFrame, warehouse: Warehouse) -> None:
+    watched = warehouse.table(WATCHED_PAYMENTS)
+    with cached(batch) as arrivals:
+        watched.append(arrivals.join(watched.around(arrivals, OFFSET), OFFSET, "left_anti"))
+
+        # An arrival can only matter to large payments in its own bucket of time and in the next, and
+        # those look back no further than the bucket before.
+        bucket, step = window_start("event_time", LOOK_BACK), interval(LOOK_BACK)
+        buckets = arrivals.select("user_id", bucket.alias("start"))
+        horizon = buckets.select(F.explode(F.array(F.col("start") - step, F.col("start") + step * 2)))
+        payments = watched.around(horizon.toDF("event_time"), "event_time")
+
+        touched = buckets.select("user_id", F.explode(F.array("start", F.col("start") + step)).alias("bucket"))
+        large = payments.where("is_large").withColumn("bucket", bucket)
+        affected = lookup(large, touched.distinct(), touched.columns, "left_semi")
+        warehouse.table(CARD_TESTING_ALERTS).upsert(match_probes(affected, payments.where("NOT is_large")))

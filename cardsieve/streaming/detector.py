@@ -2,7 +2,7 @@
 
 import time
 from collections.abc import Callable, Mapping
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +12,7 @@ from cardsieve.functions.times import format_time
 from cardsieve.operators.decode import TRANSACTION_FIELDS, WIRE_FIELDS, decode
 from cardsieve.operators.detect import amount_alerts, live_frequency_alerts, valid_payments
 from cardsieve.operators.encode import AMOUNT_ALERT_FIELDS, FREQUENCY_ALERT_FIELDS, encode
+from cardsieve.operators.keyed import stacked
 from cardsieve.rules import DEFAULT_RULES, Rules
 from cardsieve.schemas import TRANSACTION_EVENTS
 from cardsieve.session import run_together
@@ -72,13 +73,12 @@ def output_topics(folder: Folder) -> dict[str, Topic]:
 
 def published_messages(destinations: Mapping[str, Topic]) -> DataFrame:
     """All messages on the output topics, with the name of their ``topic``."""
-    named = [topic.read().withColumn("topic", F.lit(name)) for name, topic in destinations.items()]
-    return reduce(DataFrame.unionByName, named)
+    return stacked(topic.read().withColumn("topic", F.lit(name)) for name, topic in destinations.items())
 
 
-def stream_detection_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_detection_job(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Run the live detector over the input topic and return every message it published."""
-    work = Folder.scratch(spark, "live-detection")
+    work = Folder.for_work(spark, work_dir)
     _detect_live(Folder(spark, data_dir).topic(TRANSACTION_EVENTS), work)
     return decode(published_messages(output_topics(work)), *WIRE_FIELDS).select("topic", *WIRE_FIELDS)
 

@@ -16,7 +16,7 @@ from cardsieve.schemas import OFFSET, TIME, TRANSACTION_EVENTS, TableSpec
 from cardsieve.sources.folder import Folder
 from cardsieve.sources.tables import Warehouse
 from cardsieve.sources.topics import Topic
-from cardsieve.streaming.runner import StreamRunner, cached
+from cardsieve.streaming.runner import cached, fill_from_backlog
 
 _WINDOW = ("user_id", "window_end")
 
@@ -32,21 +32,32 @@ WINDOW_TALLIES = TableSpec(
 )
 
 
-def raise_early_alerts(messages: DataFrame, warehouse: Warehouse, rules: Rules = DEFAULT_RULES) -> None:
-    """Count one batch, which must not precede an earlier one in offset order, and record its alerts.
-
-    Alerts are written before counts, and offsets already counted are ignored. A batch that is
-    interrupted or replayed therefore neither loses nor repeats an alert.
-    """
-    deciding = rules.count_threshold + 1
-    events = require(decode(messages, "transaction_id", "user_id", "event_time"), "event_time")
+def early_alert_writer(source: Topic, warehouse: Warehouse, rules: Rules = DEFAULT_RULES) -> DataStreamWriter:
+    """A writer that records each alert in the batch of its deciding message. Batches must be in offset order."""
+    warehouse.create_missing(EARLY_ALERTS, WINDOW_TALLIES)
+    events = require(decode(source.stream(), "transaction_id", "user_id", "event_time"), "event_time")
     window_end = window_start("event_time", rules.live_window) + interval(rules.live_window)
     windowed = events.select(OFFSET, "arrived_at", "transaction_id", "user_id", window_end.alias("window_end"))
-    tallies = warehouse.table(WINDOW_TALLIES)
+    return windowed.writeStream.foreachBatch(lambda batch, _: _count(batch, warehouse, rules.count_threshold + 1))
+
+
+def stream_early_frequency_alerts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Frequency alerts raised by the deciding message instead of up to half an hour later."""
+    work = Folder.for_work(spark, work_dir)
+    writer = early_alert_writer(Folder(spark, data_dir).topic(TRANSACTION_EVENTS), work)
+    return fill_from_backlog(writer, EARLY_ALERTS, work)
+
+
+def _count(batch: DataFrame, warehouse: Warehouse, deciding: int) -> None:
+    """Alerts are written before counts, and offsets already counted are ignored.
 
-    with cached(top_per_key(windowed, _WINDOW, [OFFSET], deciding, "position")) as openers:
+    A batch that is interrupted or replayed therefore neither loses nor repeats an alert.
+    """
+    tallies = warehouse.table(WINDOW_TALLIES)
+    with cached(top_per_key(batch, _WINDOW, [OFFSET], deciding, "position")) as openers:
+        windows = openers.where("position = 1").select(*_WINDOW)
         so_far = (
-            lookup(tallies.read(), openers.where("position = 1").select(*_WINDOW), _WINDOW, "left_semi")
+            lookup(tallies.around(openers, "window_end"), windows, _WINDOW, "left_semi")
             .groupBy(*_WINDOW)
             .agg(F.max("counted").alias("counted"), F.max("counted_through").alias("counted_through"))
         )
@@ -61,17 +72,3 @@ def raise_early_alerts(messages: DataFrame, warehouse: Warehouse, rules: Rules =
         tallies.append(
             numbered.groupBy(*_WINDOW).agg(F.max("position").alias("counted"), F.max(OFFSET).alias("counted_through"))
         )
-
-
-def early_alert_writer(source: Topic, warehouse: Warehouse, rules: Rules = DEFAULT_RULES) -> DataStreamWriter:
-    for spec in (EARLY_ALERTS, WINDOW_TALLIES):
-        warehouse.table(spec).create_if_missing()
-    return source.stream().writeStream.foreachBatch(lambda messages, _: raise_early_alerts(messages, warehouse, rules))
-
-
-def stream_early_frequency_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Frequency alerts raised by the deciding message instead of up to half an hour later."""
-    work = Folder.scratch(spark, "early-alerts")
-    writer = early_alert_writer(Folder(spark, data_dir).topic(TRANSACTION_EVENTS), work)
-    StreamRunner.within(work).run({EARLY_ALERTS.name: writer})
-    return work.read(EARLY_ALERTS)

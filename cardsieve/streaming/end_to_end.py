@@ -1,15 +1,15 @@
 """The whole system on one input topic: detect live, store, detect in batch, evaluate."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardsieve.operators.keyed import stacked
 from cardsieve.operators.labels import detector_counts
 from cardsieve.plans.detection.batch import run_batch_detection
 from cardsieve.plans.evaluation.detectors import run_evaluation, stored_alerts
 from cardsieve.rules import DEFAULT_RULES, Rules
-from cardsieve.schemas import TRANSACTION_EVENTS
+from cardsieve.schemas import TRANSACTION_EVENTS, TRANSACTIONS
+from cardsieve.session import run_together
 from cardsieve.sources.folder import Folder
 from cardsieve.sources.tables import Warehouse
 from cardsieve.sources.topics import Topic
@@ -37,18 +37,25 @@ def run_end_to_end(
 
     keep_everything = {stores.TRANSACTION_STORE.table.name: stores.TRANSACTION_STORE.writer(source, warehouse)}
     runner.run(detector.detector_outputs(source, topics, rules) | keep_everything)
-    runner.run({store.table.name: store.writer(topics[name], warehouse) for name, store in _STORE_OF_TOPIC.items()})
 
-    run_batch_detection(warehouse, warehouse, rules)
+    def store_live_outputs() -> None:
+        runner.run({store.table.name: store.writer(topics[name], warehouse) for name, store in _STORE_OF_TOPIC.items()})
+
+    def detect_in_batch() -> None:
+        # The batch rules and the evaluation scan the store many times, so its changes are merged once.
+        warehouse.table(TRANSACTIONS).compact()
+        run_batch_detection(warehouse, warehouse, rules)
+
+    run_together(work.spark, store_live_outputs, detect_in_batch)
     alerts = stored_alerts(warehouse, warehouse)
     outcomes = run_evaluation(warehouse, alerts, warehouse, rules)
 
-    sizes = [
-        table.agg(F.lit(name).alias("detector"), F.count("*").alias("alert_rows")) for name, table in vars(alerts).items()
-    ]
-    return reduce(DataFrame.unionByName, sizes).join(detector_counts(outcomes), "detector")
+    sizes = stacked(table.selectExpr(f"'{name}' AS detector", "1 AS alerts") for name, table in vars(alerts).items())
+    cells = [F.max(cell).alias(cell) for cell in ("tp", "fp", "fn", "tn")]
+    detectors = stacked([sizes, detector_counts(outcomes)]).groupBy("detector")
+    return detectors.agg(F.count("alerts").alias("alert_rows"), *cells)
 
 
-def end_to_end_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def end_to_end_job(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Run the whole system on the input topic, starting from empty stores, and score both detectors."""
-    return run_end_to_end(Folder(spark, data_dir).topic(TRANSACTION_EVENTS), Folder.scratch(spark, "end-to-end"))
+    return run_end_to_end(Folder(spark, data_dir).topic(TRANSACTION_EVENTS), Folder.for_work(spark, work_dir))

@@ -49,9 +49,9 @@ def enriched_amount_alerts(
     )
 
 
-def stream_enriched_amount_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_enriched_amount_alerts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Publish live amount alerts with the user's stored history, so that analysts can rank them at once."""
     data = Folder(spark, data_dir)
     messages = data.topic(TRANSACTION_EVENTS).stream()
     alerts = enriched_amount_alerts(messages, data.read(TRANSACTIONS), data.read(AMOUNT_ALERTS))
-    return append_backlog(alerts, "enriched_amount_alerts")
+    return append_backlog(alerts, "enriched_amount_alerts", Folder.for_work(spark, work_dir))

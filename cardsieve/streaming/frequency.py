@@ -103,19 +103,19 @@ def stream_frequency_live(spark: SparkSession, data_dir: str, deliveries: int =
     return alerts.select("user_id", "window_end", "txn_count", "reason")
 
 
-def stream_deduplicated_frequency_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_deduplicated_frequency_alerts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Live frequency alerts that redeliveries and corrections cannot cause."""
-    messages = Folder(spark, data_dir).topic(TRANSACTION_EVENTS).stream()
-    return append_backlog(distinct_frequency_alerts(messages), "distinct_frequency_alerts")
+    alerts = distinct_frequency_alerts(Folder(spark, data_dir).topic(TRANSACTION_EVENTS).stream())
+    return append_backlog(alerts, "distinct_frequency_alerts", Folder.for_work(spark, work_dir))
 
 
-def stream_sliding_frequency_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_sliding_frequency_alerts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Live frequency alerts on overlapping windows, which catch bursts across the quarter hour."""
-    messages = Folder(spark, data_dir).topic(TRANSACTION_EVENTS).stream()
-    return append_backlog(sliding_frequency_alerts(messages), "sliding_frequency_alerts")
+    alerts = sliding_frequency_alerts(Folder(spark, data_dir).topic(TRANSACTION_EVENTS).stream())
+    return append_backlog(alerts, "sliding_frequency_alerts", Folder.for_work(spark, work_dir))
 
 
-def stream_burst_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_burst_sessions(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Each burst of a user's payments once, however long it lasts, when the user falls silent."""
-    messages = Folder(spark, data_dir).topic(TRANSACTION_EVENTS).stream()
-    return append_backlog(burst_sessions(messages), "burst_sessions")
+    sessions = burst_sessions(Folder(spark, data_dir).topic(TRANSACTION_EVENTS).stream())
+    return append_backlog(sessions, "burst_sessions", Folder.for_work(spark, work_dir))

@@ -11,7 +11,7 @@ from cardsieve.operators.keyed import require
 from cardsieve.rules import DEFAULT_RULES, Rules
 from cardsieve.schemas import OFFSET, TIME, TRANSACTION_EVENTS, TableSpec
 from cardsieve.sources.folder import Folder
-from cardsieve.streaming.runner import StreamRunner, append_backlog, upsert_into
+from cardsieve.streaming.runner import append_backlog, fill_from_backlog, upsert_into
 
 # Counts only grow, which makes them the version of a row.
 USER_ACTIVITY = TableSpec(
@@ -84,25 +84,23 @@ def location_hours(messages: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
     )
 
 
-def stream_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dead_letters(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Publish the messages that the live rules skip, so that no transaction vanishes unchecked."""
     messages = Folder(spark, data_dir).topic(TRANSACTION_EVENTS).stream()
-    return append_backlog(dead_letters(messages), "dead_letters").drop("payload")
+    return append_backlog(dead_letters(messages), "dead_letters", Folder.for_work(spark, work_dir)).drop("payload")
 
 
-def stream_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_user_activity(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Keep a table of each user's live totals and last known location."""
     messages = Folder(spark, data_dir).topic(TRANSACTION_EVENTS).stream()
-    return _upsert_backlog(user_activity(messages), USER_ACTIVITY)
+    return _upsert_backlog(user_activity(messages), USER_ACTIVITY, Folder.for_work(spark, work_dir))
 
 
-def stream_location_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_location_monitor(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Keep a table of hourly traffic, alert rate and delays per location."""
     messages = Folder(spark, data_dir).topic(TRANSACTION_EVENTS).stream()
-    return _upsert_backlog(location_hours(messages), LOCATION_HOURS)
+    return _upsert_backlog(location_hours(messages), LOCATION_HOURS, Folder.for_work(spark, work_dir))
 
 
-def _upsert_backlog(totals: DataFrame, spec: TableSpec) -> DataFrame:
-    work = Folder.scratch(totals.sparkSession, spec.name)
-    StreamRunner.within(work).run({spec.name: upsert_into(totals, work.table(spec))})
-    return work.read(spec)
+def _upsert_backlog(totals: DataFrame, spec: TableSpec, work: Folder) -> DataFrame:
+    return fill_from_backlog(upsert_into(totals, work.table(spec)), spec, work)

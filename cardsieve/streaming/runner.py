@@ -3,7 +3,7 @@
 import hashlib
 import logging
 import threading
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import timedelta
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cardsieve.functions.times import duration_text
+from cardsieve.schemas import TableSpec
 from cardsieve.sources import files
 from cardsieve.sources.folder import Folder
 from cardsieve.sources.tables import Table
@@ -31,6 +32,12 @@ STREAM_SETTINGS = {
     # Sessions are shuffled by user alone, so a shared account's messages are merged beforehand.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
+# On a local disk Spark's default starts several processes for every checkpoint file that it renames.
+LOCAL_CHECKPOINT_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
 _settings_lock = threading.Lock()
 
 
@@ -89,8 +96,9 @@ class StreamRunner:
         as one is stopped, whereas one that has merely finished its backlog lets the others finish theirs.
         """
         queries: dict[str, StreamingQuery] = {}
+        is_local = files.is_local(self.spark, self.checkpoint_root)
         try:
-            with _stream_settings(self.spark):
+            with _defaults(self.spark, STREAM_SETTINGS | (LOCAL_CHECKPOINT_SETTINGS if is_local else {})):
                 for name, writer in outputs.items():
                     queries[name] = self._start(name, writer)
             return self._watch(queries)
@@ -138,12 +146,16 @@ def upsert_into(totals: DataFrame, table: Table) -> DataStreamWriter:
     return totals.writeStream.outputMode("update").foreachBatch(lambda changed, _: table.upsert(changed))
 
 
-def append_backlog(rows: DataFrame, name: str, folder: Folder | None = None) -> DataFrame:
-    """Work off a stream's backlog into ``folder``, by default a new one, and return all rows there."""
-    spark = rows.sparkSession
-    folder = folder or Folder.scratch(spark, name)
+def append_backlog(rows: DataFrame, name: str, folder: Folder) -> DataFrame:
+    """Work off a stream's backlog into the subfolder ``name`` and return all rows there."""
     StreamRunner.within(folder).run({name: append_to(rows, folder.path(name))})
-    return spark.read.schema(rows.schema.toDDL()).parquet(folder.path(name))
+    return folder.spark.read.schema(rows.schema.toDDL()).parquet(folder.path(name))
+
+
+def fill_from_backlog(writer: DataStreamWriter, spec: TableSpec, folder: Folder) -> DataFrame:
+    """Work off the backlog of a writer that fills a table in ``folder``, and return that table."""
+    StreamRunner.within(folder).run({spec.name: writer})
+    return folder.read(spec)
 
 
 @contextmanager
@@ -156,12 +168,12 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def _stream_settings(spark: SparkSession) -> Iterator[None]:
+def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """A query copies the session's settings when it starts, so they are put back right after."""
     with _settings_lock:
-        missing = [name for name in STREAM_SETTINGS if spark.conf.get(name, None) is None]
+        missing = [name for name in settings if spark.conf.get(name, None) is None]
         for name in missing:
-            spark.conf.set(name, STREAM_SETTINGS[name])
+            spark.conf.set(name, settings[name])
         try:
             yield
         finally:

@@ -9,7 +9,7 @@ from cardsieve.functions.times import moment
 from cardsieve.operators.decode import decode
 from cardsieve.operators.keyed import lookup, require
 from cardsieve.plans.evaluation.verdicts import with_verdict
-from cardsieve.plans.learning.features import HABIT_PRIOR, payment_features, spending_level
+from cardsieve.plans.learning.features import SPENDING_LEVEL, payment_features, place_features
 from cardsieve.plans.learning.model import FraudModel
 from cardsieve.rules import DEFAULT_RULES, Rules
 from cardsieve.schemas import OFFSET, TRANSACTION_EVENTS, TRANSACTIONS, VERDICTS, TableSpec
@@ -33,10 +33,8 @@ class LiveScorer:
     """
 
     def __init__(self, folder: Folder, rules: Rules = DEFAULT_RULES):
-        history = F.zeroifnull("history_count")
-        away_from_home = (history - F.zeroifnull("visits")) / (history + HABIT_PRIOR)
         self.folder = folder
-        self.model = FraudModel(folder, payment_features(rules) | {"away_from_home": away_from_home})
+        self.model = FraudModel(folder, payment_features(rules) | place_features())
 
     def train_once(self, transactions: DataFrame, verdicts: DataFrame) -> None:
         """Train and save the model, unless the folder already holds one."""
@@ -44,13 +42,13 @@ class LiveScorer:
             return
         history = require(transactions, "user_id")
         habits = history.groupBy("user_id").agg(
-            F.count("*").alias("history_count"), F.sum(spending_level()).alias("history_level")
+            F.count("*").alias("history_count"), F.sum(F.expr(SPENDING_LEVEL)).alias("history_level")
         )
         visits = history.groupBy(*_USER_VISITS.key).agg(F.count("*").alias("visits"))
         self.folder.overwrite_all((_USER_HABITS, habits), (_USER_VISITS, visits))
 
         # A live message is not part of the habits, so each example is taken out of its own.
-        own_share = {"history_count": 1, "history_level": spending_level(), "visits": 1}
+        own_share = {"history_count": 1, "history_level": F.expr(SPENDING_LEVEL), "visits": 1}
         examples = self._with_habits(with_verdict(transactions, verdicts))
         self.model.fit(examples.withColumns({name: F.col(name) - share for name, share in own_share.items()}))
 
@@ -66,9 +64,11 @@ class LiveScorer:
         return rows
 
 
-def stream_model_scoring(spark: SparkSession, data_dir: str, cutoff: datetime = DECIDED_UNTIL) -> DataFrame:
+def stream_model_scoring(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, cutoff: datetime = DECIDED_UNTIL
+) -> DataFrame:
     """Score every live message with a model trained on the verdicts given before ``cutoff``."""
-    data, work = Folder(spark, data_dir), Folder.scratch(spark, "live-scoring")
+    data, work = Folder(spark, data_dir), Folder.for_work(spark, work_dir)
     scorer = LiveScorer(work)
     scorer.train_once(data.read(TRANSACTIONS), data.read(VERDICTS).where(F.col("reviewed_at") < moment(cutoff)))
     return append_backlog(scorer.score(data.topic(TRANSACTION_EVENTS).stream()), "live_scores", work)

@@ -5,7 +5,9 @@ not by its number, so neither restarts nor other batch boundaries nor a replay f
 change a store.
 """
 
+from contextlib import ExitStack
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,12 +15,26 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from cardsieve import schemas
 from cardsieve.operators import validate
-from cardsieve.operators.keyed import first_per_key, last_per_key
+from cardsieve.operators.keyed import broadcast_if_small, lookup, stacked
 from cardsieve.schemas import OFFSET, TIME, TableSpec
+from cardsieve.session import run_together
 from cardsieve.sources.folder import Folder
-from cardsieve.sources.tables import Warehouse
+from cardsieve.sources.tables import Table, Warehouse
 from cardsieve.sources.topics import Topic
-from cardsieve.streaming.runner import StreamRunner, cached
+from cardsieve.streaming.runner import StreamRunner, cached, fill_from_backlog
+
+_SKIPPED_COLUMNS = {
+    OFFSET: "bigint",
+    "arrived_at": TIME,
+    "payload": "binary",
+    "outcome": "string",
+    "bad_fields": "string",
+}
+_OUTCOME_OF_CLAIM = f"""CASE
+    WHEN is_stored AND holder = {OFFSET} THEN 'replayed'
+    WHEN is_stored OR holder <> {OFFSET} THEN 'duplicate'
+    ELSE 'stored'
+END"""
 
 
 @dataclass(frozen=True)
@@ -32,32 +48,63 @@ class Store:
     @property
     def skipped(self) -> TableSpec:
         """The log of messages that were not stored; their ``outcome`` is 'rejected' or 'duplicate'."""
-        columns = {OFFSET: "bigint", "arrived_at": TIME, "payload": "binary", "outcome": "string", "bad_fields": "string"}
-        return TableSpec(f"{self.table.name}_skipped", columns, (OFFSET,))
+        return TableSpec(f"{self.table.name}_skipped", _SKIPPED_COLUMNS, (OFFSET,))
 
     def writer(self, source: Topic, warehouse: Warehouse) -> DataStreamWriter:
         """A writer that applies the topic to the store, which is created if it is missing."""
-        warehouse.table(self.table).create_if_missing()
-        warehouse.table(self.skipped).create_if_missing()
-        return source.stream().writeStream.foreachBatch(lambda messages, _: self.apply(messages, warehouse))
+        warehouse.create_missing(self.table, self.skipped)
+        return self._check(source.stream()).writeStream.foreachBatch(lambda batch, _: self._store(batch, warehouse))
 
     def fill(self, source: Topic, warehouse: Warehouse, runner: StreamRunner) -> None:
         runner.run({self.table.name: self.writer(source, warehouse)})
 
     def apply(self, messages: DataFrame, warehouse: Warehouse) -> None:
         """Store one batch of messages and log those that are skipped."""
+        warehouse.create_missing(self.table, self.skipped)
+        self._store(self._check(messages), warehouse)
+
+    def _check(self, messages: DataFrame) -> DataFrame:
+        checked = validate.validate(messages, self.record)
+        if not self.last_wins:
+            return checked
+        # Where there are no duplicates to log, only rejected messages need to keep their bytes.
+        return checked.withColumn("payload", F.expr("CASE WHEN bad_fields IS NOT NULL THEN payload END"))
+
+    def _store(self, batch: DataFrame, warehouse: Warehouse) -> None:
+        """Either write can be repeated alone, so it does not matter which of them a stop interrupts."""
         table = warehouse.table(self.table)
-        with cached(validate.validate(messages, self.record)) as checked:
-            records = validate.accepted(checked, self.record)
-            skipped = checked.where("bad_fields IS NOT NULL").withColumn("outcome", F.lit("rejected"))
+        with ExitStack() as held:
+            checked = held.enter_context(cached(batch))
             if self.last_wins:
-                table.upsert(last_per_key(records, self.table.key, OFFSET))
+                write, outcome = table.upsert, F.lit("stored")
             else:
-                (key,) = self.table.key
-                table.append(first_per_key(table.unknown(records, key), [key], OFFSET))
-                duplicates = table.unknown(checked.where("bad_fields IS NULL"), OFFSET)
-                skipped = skipped.unionByName(duplicates.withColumn("outcome", F.lit("duplicate")))
-            warehouse.table(self.skipped).upsert(skipped)
+                claims = held.enter_context(cached(self._contested_keys(checked, table)))
+                checked = lookup(checked, broadcast_if_small(claims, claims.count()), self.table.key)
+                write, outcome = table.append, F.expr(_OUTCOME_OF_CLAIM)
+            judged = checked.withColumn("outcome", F.when(F.isnull("bad_fields"), outcome).otherwise("rejected"))
+            run_together(
+                batch.sparkSession,
+                partial(write, judged.where("outcome = 'stored'")),
+                partial(warehouse.table(self.skipped).upsert, judged.where("outcome IN ('rejected', 'duplicate')")),
+            )
+
+    def _contested_keys(self, checked: DataFrame, table: Table) -> DataFrame:
+        """The batch's keys that are stored already or come more than once, and the offset that holds each.
+
+        Only keys are shuffled. Those of a small batch are broadcast, so the table is merely scanned.
+        """
+        (key,) = self.table.key
+        records = checked.where("bad_fields IS NULL")
+        arrivals = records.groupBy(key).agg(F.min(OFFSET).alias("first_offset"), F.count("*").alias("copies"))
+        stored = table.around(records, key).selectExpr(key, f"{OFFSET} AS stored_offset", "true AS is_stored")
+        return (
+            stacked([stored.join(arrivals, key), arrivals.where("copies > 1")])
+            .groupBy(key)
+            .agg(
+                F.bool_or("is_stored").alias("is_stored"),
+                F.expr("if(bool_or(is_stored), max(stored_offset), max(first_offset))").alias("holder"),
+            )
+        )
 
 
 TRANSACTION_STORE = Store(schemas.TRANSACTIONS, validate.TRANSACTION_RECORD, last_wins=True)
@@ -69,27 +116,26 @@ STORES = {
 }
 
 
-def store_all_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+def store_all_transactions(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Upsert the input topic into a copy of the transaction store; the last arrival of an id wins."""
-    return _apply_to_copy(TRANSACTION_STORE, Folder(spark, data_dir), schemas.TRANSACTION_EVENTS)
+    return _apply_to_copy(TRANSACTION_STORE, Folder(spark, data_dir), schemas.TRANSACTION_EVENTS, work_dir)
 
 
-def store_valid_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+def store_valid_transactions(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Insert the valid topic into a copy of its store; the first arrival of an id wins."""
-    return _apply_to_copy(VALID_STORE, Folder(spark, data_dir), schemas.VALID_MESSAGES)
+    return _apply_to_copy(VALID_STORE, Folder(spark, data_dir), schemas.VALID_MESSAGES, work_dir)
 
 
-def store_amount_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def store_amount_alerts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Insert amount alerts into a copy of their store, with defaults; the first of a transaction wins."""
-    return _apply_to_copy(AMOUNT_ALERT_STORE, Folder(spark, data_dir), schemas.AMOUNT_ALERT_MESSAGES)
+    return _apply_to_copy(AMOUNT_ALERT_STORE, Folder(spark, data_dir), schemas.AMOUNT_ALERT_MESSAGES, work_dir)
 
 
-def store_frequency_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def store_frequency_alerts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Append frequency alerts to a copy of their store, with defaults; each message is added once."""
-    return _apply_to_copy(FREQUENCY_ALERT_STORE, Folder(spark, data_dir), schemas.FREQUENCY_ALERT_MESSAGES)
+    return _apply_to_copy(FREQUENCY_ALERT_STORE, Folder(spark, data_dir), schemas.FREQUENCY_ALERT_MESSAGES, work_dir)
 
 
-def _apply_to_copy(store: Store, data: Folder, topic: str) -> DataFrame:
-    work = data.working_copy(store.table)
-    store.fill(data.topic(topic), work, StreamRunner.within(work))
-    return work.read(store.table)
+def _apply_to_copy(store: Store, data: Folder, topic: str, work_dir: str | None) -> DataFrame:
+    work = data.working_copy(store.table, work_dir)
+    return fill_from_backlog(store.writer(data.topic(topic), work), store.table, work)

@@ -1,5 +1,7 @@
 """Every job that has an SQL definition returns exactly its rows, on ordinary, awkward and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from cardsieve.catalog import jobs
@@ -10,8 +12,14 @@ DEFINED_JOBS = {name: job for name, job in jobs().items() if has_definition(name
 
 
 @pytest.mark.parametrize("name", DEFINED_JOBS)
-def test_job_matches_its_definition(spark, name, data_dir):
-    assert_same_rows(DEFINED_JOBS[name](spark, data_dir), expected(name, data_dir))
+def test_job_matches_its_definition(spark, name, sample_data, awkward_data, empty_data, subtests):
+    folders = {"sample": sample_data, "awkward": awkward_data, "empty": empty_data}
+    with ThreadPoolExecutor(len(folders)) as pool:
+        results = pool.map(lambda data_dir: DEFINED_JOBS[name](spark, data_dir).toArrow(), folders.values())
+
+    for (tables, data_dir), result in zip(folders.items(), results, strict=True):
+        with subtests.test(tables=tables):
+            assert_same_rows(result, expected(name, data_dir))
 
 
 @pytest.mark.parametrize("name", DEFINED_JOBS)

@@ -106,10 +106,10 @@ def test_segments(spark, data_dir):
 
 def test_new_users_are_assigned_to_saved_segments(spark, work):
     known = segments.user_features(payments(spark, [payment(key, key, 10 if key < 5 else 95000) for key in range(10)]))
-    segments.fit_segments(known, work.path("model"))
+    segments.fit_segments(known, work)
     newcomers = segments.user_features(payments(spark, [payment(20, 20, 11), payment(21, 21, 99000)]))
 
-    segment = dict(rows_of(segments.assign_segments(known.union(newcomers), work.path("model")), "user_id", "segment"))
+    segment = dict(rows_of(segments.assign_segments(known.union(newcomers), work), "user_id", "segment"))
     assert segment[0] == segment[4] == segment[20] != segment[21] == segment[9]
 
 

@@ -9,10 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardsieve.functions.money import Moments, cents
+from cardsieve.functions.times import epoch_micros
 from cardsieve.operators import keyed
 from cardsieve.operators.components import connected_components
 from cardsieve.operators.cooldown import fold_into_notifications
-from cardsieve.operators.ordered import Ordering, Running, Total
+from cardsieve.operators.ordered import SLICES_PER_CORE, Ordering, Running, Total
 from cardsieve.operators.trailing import mark_covered, rolling_counts, trailing_totals
 from cardsieve.schemas import TIME
 from tests.support import at, frame, money, payments, rows_of
@@ -36,11 +37,11 @@ def drawn_payments(seed, count=600, seconds=9000, step=20):
     ]
 
 
-@pytest.mark.parametrize("group_by", [[], ["user_id"]])
-def test_running_totals_carry_across_slices(spark, group_by):
+@pytest.mark.parametrize("per", [None, "user_id"])
+def test_running_totals_carry_across_slices(spark, per):
     drawn = drawn_payments(1)
     rows = payments(spark, drawn)
-    totals = Ordering.balanced(rows, group_by, ["txn_time", "transaction_id"]).accumulate(
+    totals = Ordering.balanced(rows, ["txn_time", "transaction_id"], per).accumulate(
         rows,
         spent=Running("sum", F.col("amount")),
         highest=Running("max", F.col("amount")),
@@ -50,7 +51,7 @@ def test_running_totals_carry_across_slices(spark, group_by):
 
     groups = defaultdict(list)
     for key, user, amount, _, _ in sorted(drawn, key=lambda row: (row[3], row[0])):
-        groups[user if group_by else None].append((key, amount))
+        groups[user if per else None].append((key, amount))
     wanted = []
     for keys, amounts in (zip(*group) for group in groups.values()):
         for index, key in enumerate(keys):
@@ -59,15 +60,42 @@ def test_running_totals_carry_across_slices(spark, group_by):
     assert rows_of(totals, "transaction_id", "spent", "highest", "lowest_to_come", "size") == sorted(wanted)
 
 
-def test_slices_stay_even_when_a_third_of_the_rows_share_user_and_instant(spark):
+@pytest.mark.parametrize("step", [20, 3000])
+def test_rows_of_one_instant_do_not_count_as_before_each_other(spark, step):
+    drawn = drawn_payments(9, step=step) + [(-key, key // 3, money(key), at("10:00:00"), "A") for key in range(30, 90)]
+    rows = payments(spark, drawn).withColumn("at", epoch_micros(F.col("txn_time")))
+    totals = Ordering.balanced(rows, ["at"], "user_id", tied_rows_id="transaction_id").accumulate(
+        rows,
+        spent=Running("sum", F.col("amount")),
+        to_come=Running("sum", F.lit(1), over="after"),
+        size=Running("sum", F.lit(1), over="all"),
+    )
+
+    wanted = []
+    for key, user, _, time, _ in drawn:
+        own = [row for row in drawn if row[1] == user]
+        wanted.append((key, sum(row[2] for row in own if row[3] < time), sum(row[3] > time for row in own), len(own)))
+    assert rows_of(totals, "transaction_id", "spent", "to_come", "size") == sorted(wanted)
+
+
+@pytest.mark.parametrize("order_by, tied_rows_id", [(["txn_time", "id"], None), (["at"], "id")])
+def test_no_task_gets_a_large_piece_when_a_third_of_the_rows_share_user_and_instant(spark, order_by, tied_rows_id):
     rows = spark.range(60_000).selectExpr(
-        "id", "if(id < 20000, 0, id) user_id", "TIMESTAMP_NTZ '2025-04-20 10:00:00.000123' txn_time"
+        "id", "if(id < 20000, 0, id) user_id", "TIMESTAMP_NTZ '2025-04-20 10:00:00.000123' txn_time", "5L at"
     )
-    ordering = Ordering.balanced(rows, ["user_id"], ["txn_time", "id"])
-    sizes = [size for _, size in rows_of(rows.groupBy(ordering.slice_of).count())]
+    ordering = Ordering.balanced(rows, order_by, "user_id", tied_rows_id)
+    largest = ordering.with_slices(rows).groupBy(*ordering.piece).count().agg(F.max("count")).first()[0]
+
+    assert largest < 2.5 * 60_000 / (SLICES_PER_CORE * spark.sparkContext.defaultParallelism)
+
+
+def test_without_a_hot_group_one_plain_window_is_enough(spark):
+    rows = spark.range(60_000).selectExpr("id", "id DIV 3 AS user_id")
+    ordering = Ordering.balanced(rows, ["id"], "user_id")
+    numbered = ordering.accumulate(rows, earlier=Running("sum", F.lit(1)))
 
-    assert len(sizes) >= 3
-    assert max(sizes) < 2.5 * statistics.mean(sizes)
+    assert ordering.piece == ["user_id"]
+    assert numbered.where("earlier = id % 3").count() == 60_000
 
 
 def test_trailing_totals_equal_a_range_join(spark):

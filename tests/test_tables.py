@@ -1,6 +1,7 @@
 """Parquet and database tables keep the same promises."""
 
 import uuid
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cardsieve import Database, Folder
 from cardsieve.schemas import FREQUENCY_ALERTS, PAYMENT, TRANSACTIONS
-from cardsieve.sources import files
+from cardsieve.sources import files, folder
 from cardsieve.sources.topics import from_kafka_records, to_kafka_records
 from tests.support import at, frame, messages, payment, payments, rows_of
 
@@ -64,13 +65,14 @@ def test_an_upsert_never_moves_a_row_back(spark, table):
     assert amounts(table) == [(1, 11), (2, 20), (3, 31), (4, 40), (5, 52)]
 
 
-def test_a_failed_write_changes_nothing(spark, table):
+@pytest.mark.parametrize("write", ["overwrite", "append", "upsert"])
+def test_a_failed_write_changes_nothing(spark, table, write):
     table.overwrite(versions(spark, (1, 10, 1)))
     doomed = spark.range(8).selectExpr(
         "id transaction_id", "if(id = 7, raise_error('lost'), 1) user_id", "5 amount", "NULL txn_time", "'' location_code"
     )
     with pytest.raises(PySparkException, match="lost"):
-        table.upsert(doomed)
+        getattr(table, write)(doomed)
     assert amounts(table) == [(1, 10)]
 
     table.upsert(versions(spark, (2, 20, 2)))
@@ -98,6 +100,27 @@ def test_compaction_keeps_rows_and_versions_and_removes_no_file(spark, work):
     assert all(files.exists(spark, path) for path in table.superseded())
 
 
+@pytest.mark.parametrize("change", ["append", "upsert"])
+def test_piled_up_changes_are_merged_without_rewriting_the_snapshot(spark, work, monkeypatch, change):
+    monkeypatch.setattr(folder, "MAX_CHANGE_FOLDERS", 3)
+    table = work.table(TRANSACTIONS)
+    table.overwrite(versions(spark, (0, 5, 50)))
+    for key in range(1, 6):
+        getattr(table, change)(versions(spark, (key, 10, key)))
+    table.upsert(versions(spark, (0, 6, 49), (1, 11, 0), (2, 12, 60)))
+
+    assert amounts(table) == [(0, 5), (1, 10), (2, 12), (3, 10), (4, 10), (5, 10)]
+    in_use = {path.name for path in Path(table.path).iterdir()} - {Path(path).name for path in table.superseded()}
+    assert in_use == {"00000001-snapshot", f"00000008-{change}-merged", "00000009-upsert"}
+
+
+def test_of_several_versions_in_one_upsert_the_highest_is_kept(spark, table):
+    table.create_if_missing()
+    table.upsert(versions(spark, (1, 10, 1), (1, 12, 3), (1, 11, 2), (2, 20, None)))
+
+    assert amounts(table) == [(1, 12), (2, 20)]
+
+
 def test_plain_parquet_is_read_only(spark, work):
     table = work.table(TRANSACTIONS)
     payments(spark, [payment(1)]).write.parquet(table.path)
@@ -121,6 +144,14 @@ def test_a_database_is_read_in_ranges_and_under_its_own_names(spark):
     assert rows_of(database.read(TRANSACTIONS)) == stored
 
 
+def test_a_database_table_without_offsets_can_be_read_and_says_what_a_store_needs(spark, database):
+    database.table(replace(TRANSACTIONS, version=None)).overwrite(payments(spark, [payment(1)]))
+
+    assert rows_of(database.read(TRANSACTIONS)) == [payment(1)]
+    with pytest.raises(ValueError, match="msg_offset bigint"):
+        database.create_missing(TRANSACTIONS)
+
+
 def test_scratch_folders_lie_in_the_shared_folder_and_never_adopt_an_existing_one(spark, tmp_path):
     scratch = Folder.scratch(spark, "trial")
 
