@@ -2,6 +2,7 @@
 
 A job is a public function of ``plans`` or ``streaming`` whose first parameters are ``spark`` and
 ``data_dir``. It reads the tables and topics in that folder, never changes them, and returns a DataFrame.
+One that applies a fraud rule also takes ``rules``, and one that keeps tables or checkpoints a ``work_dir``.
 """
 
 import importlib
@@ -9,18 +10,26 @@ import inspect
 import pkgutil
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from cardsieve import plans, streaming
 
-Job = Callable[[SparkSession, str], DataFrame]
+Job = Callable[..., DataFrame]
 
 
 def jobs() -> dict[str, Job]:
     found = {}
     for package in (plans, streaming):
-        for entry in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(importlib.import_module(entry.name), inspect.isfunction):
-                if not name.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]:
-                    found[name] = function
+        for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
+            found.update(inspect.getmembers(importlib.import_module(module.name), _is_job))
     return found
+
+
+def settings_of(job: Job) -> list[str]:
+    """The names of a job's optional parameters."""
+    return list(inspect.signature(job).parameters)[2:]
+
+
+def _is_job(member: object) -> bool:
+    is_public_function = inspect.isfunction(member) and not member.__name__.startswith("_")
+    return is_public_function and list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]

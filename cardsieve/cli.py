@@ -8,13 +8,13 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-from cardsieve.catalog import jobs
+from cardsieve.catalog import jobs, settings_of
 from cardsieve.plans.audit.maintenance import compact_alert_store, repair_alert_store
 from cardsieve.plans.detection.batch import run_batch_detection
 from cardsieve.plans.detection.daily import DailyBackfill
@@ -37,6 +37,16 @@ from cardsieve.streaming.watchers import WATCHERS, Watchers
 _KAFKA = "kafka://"
 _SHOWN_ROWS = 40
 
+# The options of 'run' that only some jobs take: the job's parameter, how its text is read, and what it does.
+_JOB_SETTINGS = {
+    "work_dir": (str, "keep the job's tables, models and checkpoints in this folder"),
+    "cutoff": (datetime.fromisoformat, "a model learns from the verdicts before this time"),
+    "restart_at": (datetime.fromisoformat, "the arrival time at which the frequency detector is restarted"),
+    "deliveries": (int, "the number of parts in which the frequency detector is fed"),
+    "first_day": (date.fromisoformat, "the first day to backfill"),
+    "last_day": (date.fromisoformat, "the last day to backfill"),
+}
+
 
 class Commands:
     """One method per command, on the parsed options."""
@@ -115,9 +125,12 @@ class Commands:
 
     def run(self) -> None:
         """Run a ready-made job on a data folder, and print its first rows or write them all."""
-        job, settings = jobs()[self.options.job], {"work_dir": self.options.work} if self.options.work else {}
-        if settings.keys() - inspect.signature(job).parameters.keys():
-            raise ValueError(f"{self.options.job} keeps nothing between runs and takes no --work")
+        job = jobs()[self.options.job]
+        settings = {name: value for name in _JOB_SETTINGS if (value := getattr(self.options, name)) is not None}
+        if unknown := sorted(settings.keys() - settings_of(job)):
+            raise ValueError(f"{self.options.job} takes no {', '.join(map(_flag, unknown))}")
+        if "rules" in settings_of(job):
+            settings["rules"] = self.rules
         result = job(self.spark, self.options.data, **settings)
         if self.options.output:
             result.write.parquet(self.options.output)
@@ -198,10 +211,9 @@ def build_parser() -> argparse.ArgumentParser:
     sub = command(Commands.compact, _store_name)
     sub.add_argument("--tables", dest="folder", required=True, metavar="FOLDER")
 
-    sub = command(Commands.run)
+    sub = command(Commands.run, _job_options, _rule_options)
     sub.add_argument("job", choices=jobs(), metavar="JOB", help="see the command 'jobs'")
     sub.add_argument("--data", required=True, metavar="FOLDER", help="holds each table and topic as NAME.parquet")
-    sub.add_argument("--work", metavar="FOLDER", help="keep the job's tables, models and checkpoints here")
     sub.add_argument("--output", metavar="PATH", help="a new Parquet folder for the returned rows")
 
     commands.add_parser("jobs", help="List the ready-made jobs.")
@@ -234,13 +246,13 @@ def _source_options(parser: argparse.ArgumentParser) -> None:
 
 def _runner_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--checkpoints", required=True, metavar="FOLDER", help="give the same one again to resume")
-    parser.add_argument("--every", type=_seconds, metavar="SECONDS", help="keep polling; by default end with the backlog")
+    parser.add_argument("--every", type=_seconds, metavar="SECONDS", help="keep polling after the backlog")
 
 
 def _table_options(parser: argparse.ArgumentParser, required: bool = True) -> None:
     parser.add_argument("--tables", required=required, metavar="WAREHOUSE", help="where the stores are")
     group = parser.add_argument_group("databases")
-    group.add_argument("--jdbc-options", type=_settings_file, metavar="FILE", help="KEY=VALUE lines: user, password, ...")
+    group.add_argument("--jdbc-options", type=_settings_file, metavar="FILE", help="KEY=VALUE lines: user, password")
     group.add_argument("--jdbc-name", **_pairs("OURS=THEIRS"), help="the database's name for a table or column")
     group.add_argument("--jdbc-connections", type=int, default=8, metavar="N")
 
@@ -249,6 +261,12 @@ def _optional_table_options(parser: argparse.ArgumentParser) -> None:
     _table_options(parser, required=False)
 
 
+def _job_options(parser: argparse.ArgumentParser) -> None:
+    group = parser.add_argument_group("settings of some jobs")
+    for name, (kind, purpose) in _JOB_SETTINGS.items():
+        group.add_argument(_flag(name), type=kind, help=purpose)
+
+
 def _rule_options(parser: argparse.ArgumentParser) -> None:
     group = parser.add_argument_group("rules")
     group.add_argument("--amount-threshold", type=_amount, metavar="AMOUNT", help="default: %(default)s")
@@ -258,6 +276,10 @@ def _rule_options(parser: argparse.ArgumentParser) -> None:
     parser.set_defaults(**vars(DEFAULT_RULES))
 
 
+def _flag(parameter: str) -> str:
+    return "--" + parameter.replace("_", "-")
+
+
 def _pairs(form: str) -> dict:
     return {"type": _pair, "action": "append", "default": [], "metavar": form}
 

@@ -40,6 +40,13 @@ def fraud_scores() -> list[Column]:
     return [precision().alias("precision_score"), recall().alias("recall_score"), f1().alias("f1_score")]
 
 
+def wilson_lower_bound(hits: Column, trials: Column, standard_errors: float) -> Column:
+    """The lowest true rate from which ``hits`` in ``trials`` lie no more than so many standard errors."""
+    squared = standard_errors**2
+    margin = standard_errors * F.sqrt(ratio(hits, trials) * (trials - hits) + squared / 4)
+    return (hits + squared / 2 - margin) / (trials + squared)
+
+
 def holds(condition: Column | str) -> Column:
     """The condition with null read as false."""
     return F.coalesce(condition, F.lit(False))

@@ -54,7 +54,11 @@ def _blocks(payments: DataFrame, quiet: int, block: timedelta) -> DataFrame:
     """
     ticks = (
         payments.groupBy("user_id", "txn_time")
-        .agg(F.min("transaction_id").alias("first_id"), F.count("*").alias("txn_count"), total("amount").alias("amount"))
+        .agg(
+            F.min("transaction_id").alias("first_id"),
+            F.count("*").alias("txn_count"),
+            total("amount").alias("amount"),
+        )
         .withColumns({"at": epoch_micros(F.col("txn_time")), "block": window_start("txn_time", block)})
     )
     still_quiet = Window.partitionBy(*_BLOCK_KEY).orderBy("at").rangeBetween(Window.unboundedPreceding, quiet - 1)
@@ -82,7 +86,8 @@ def _last_sent_before(blocks: DataFrame, quiet: int, max_chain: int) -> DataFram
     possible_starts = F.sequence(F.lit(0), F.least(ticks[0]["next"], F.size(ticks) - 1))
 
     def outcome(start: Column) -> Column:
-        return F.struct(ticks[start]["at"].alias("first"), ticks[F.array_max(_chain(start, max_chain))]["at"].alias("last"))
+        end = F.array_max(_chain(start, max_chain))
+        return F.struct(ticks[start]["at"].alias("first"), ticks[end]["at"].alias("last"))
 
     def carry_over(last_sent: Column, block: Column) -> Column:
         before = F.element_at(last_sent, -1)

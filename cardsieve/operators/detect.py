@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from cardsieve.functions.scores import holds
 from cardsieve.functions.times import duration_text, from_instant, to_instant, window_start
-from cardsieve.operators.keyed import mark_members, require
+from cardsieve.operators.keyed import lookup, mark_members, require
 from cardsieve.rules import AMOUNT_REASON, DEFAULT_RULES, FREQUENCY_REASON, Rules
-from cardsieve.schemas import OFFSET
+from cardsieve.schemas import AMOUNT, OFFSET
 
 INSTANT = "event_instant"
 USER_WINDOW = ("user_id", "window_start")
@@ -21,6 +21,13 @@ def amount_alerts(payments: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
     return payments.where(rules.is_large()).withColumn("reason", F.lit(AMOUNT_REASON))
 
 
+def alerts_by_location(payments: DataFrame, thresholds: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The amount rule with a ``threshold`` per location_code. Other locations keep that of the rules."""
+    joined = lookup(payments, thresholds.select("location_code", "threshold"), ["location_code"])
+    limited = joined.withColumn("threshold", F.coalesce("threshold", F.lit(rules.amount_threshold).cast(AMOUNT)))
+    return limited.where("amount > threshold").withColumn("reason", F.lit(AMOUNT_REASON))
+
+
 def valid_payments(payments: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The payments that pass the amount rule, whatever the frequency rule says of them."""
     return payments.where(rules.is_valid())
@@ -41,7 +48,8 @@ def with_window_bounds(windows: DataFrame, window: str = "window") -> DataFrame:
 def window_counts(transactions: DataFrame, length: timedelta, measures: Sequence[Column] = ()) -> DataFrame:
     """txn_count and further aggregates per user and window. Null is one user and in no window."""
     windowed = require(transactions, "txn_time").withColumn("window_start", window_start("txn_time", length))
-    return windowed.groupBy(*USER_WINDOW).agg(F.count("*").alias("txn_count"), *measures)
+    # A join may push this same condition down. With it in place, all uses of the counts share one shuffle.
+    return require(windowed, "window_start").groupBy(*USER_WINDOW).agg(F.count("*").alias("txn_count"), *measures)
 
 
 def frequency_alerts(transactions: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -1,8 +1,9 @@
 """Find the JSON object in a payload. No payload, however broken, raises an error."""
 
 from collections.abc import Sequence
+from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The JSON keys of all four topics, and the types of their values.
@@ -40,6 +41,19 @@ def with_body(messages: DataFrame, keys: Sequence[str]) -> DataFrame:
     return parsed.select(*messages.columns, F.when(is_whole & is_well_formed, F.get("_values", 0)).alias("body"))
 
 
+def may_exceed(threshold: int | Decimal) -> Column:
+    """A test of the raw payload that passes every amount above the threshold and spares most others the parser.
+
+    A payload is ruled out if each "amount" in it is a plain number with fewer whole digits than the
+    threshold, and it has no escape that could spell that key in another way.
+    """
+    if threshold < 10:
+        return F.lit(True)
+    short_number = rf"\d{{1,{len(str(int(threshold))) - 1}}}+(\.\d++)?+[^\deE]"
+    text = F.col("payload").cast("string")
+    return text.rlike(rf'"amount"\s*+:\s*+(?!{short_number})') | text.contains("\\u")
+
+
 def seal(rows: DataFrame, kept: Sequence[str], computed: Sequence[str]) -> DataFrame:
     """Select these columns so that a later filter on the ``computed`` ones does not parse the payload again.
 

@@ -53,11 +53,11 @@ def compact_alert_store(stores: Warehouse) -> DataFrame:
     return compacted.select(*FREQUENCY_ALERTS.columns, "copies")
 
 
-def repair_amount_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def repair_amount_alerts(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Backfill a copy of the amount-alert store with missed alerts and the times that messages lack."""
     data = Folder(spark, data_dir)
     work = data.working_copy(AMOUNT_ALERTS)
-    repairs = repair_alert_store(work, data.read(TRANSACTIONS)).select("transaction_id", "repair")
+    repairs = repair_alert_store(work, data.read(TRANSACTIONS), rules).select("transaction_id", "repair")
     return work.read(AMOUNT_ALERTS).join(repairs, "transaction_id", "left").fillna({"repair": "unchanged"})
 
 

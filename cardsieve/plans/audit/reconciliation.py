@@ -27,7 +27,8 @@ def reconcile_amount_alerts(transactions: DataFrame, alerts: DataFrame, rules: R
     is_large = holds(rules.is_large("txn_amount"))
     # Most transactions are neither large nor alerted. The semi-join can drop them without a shuffle,
     # which the full join cannot.
-    relevant = current.where(is_large).unionByName(current.where(~is_large).join(alerted, "transaction_id", "left_semi"))
+    no_longer_large = current.where(~is_large).join(alerted, "transaction_id", "left_semi")
+    relevant = current.where(is_large).unionByName(no_longer_large)
     finding = (
         F.when(F.col("is_alerted").isNull(), "missed")
         .when(F.col("is_stored").isNull(), "orphan")
@@ -69,7 +70,29 @@ def reconcile_frequency_alerts(transactions: DataFrame, alerts: DataFrame, rules
     return windows.where(is_flagged | is_alerted).withColumn("finding", finding)
 
 
-def audit_routes(transactions: DataFrame, valid: DataFrame, alerts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def reconcile_valid_store(transactions: DataFrame, valid: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """One finding per payment that was passed as valid and no longer matches its transaction.
+
+    The valid store keeps first versions, so corrections never reach it. The finding is the first that
+    applies: 'orphan' without a transaction, 'now_large' if its amount is above the threshold,
+    'amount_differs', or 'details_differ' for another user, time or location.
+    """
+    details = "struct(user_id, txn_time, location_code)"
+    passed = valid.selectExpr("transaction_id", "amount AS passed_amount", f"{details} AS passed_details")
+    current = transactions.selectExpr("transaction_id", "amount AS txn_amount", f"{details} AS txn_details")
+    finding = (
+        F.when(F.col("txn_details").isNull(), "orphan")
+        .when(rules.is_large("txn_amount"), "now_large")
+        .when(F.expr("passed_amount IS DISTINCT FROM txn_amount"), "amount_differs")
+        .when(F.expr("passed_details IS DISTINCT FROM txn_details"), "details_differ")
+    )
+    compared = passed.join(current, "transaction_id", "left").withColumn("finding", finding)
+    return require(compared, "finding").select("transaction_id", "finding", "txn_amount", "passed_amount")
+
+
+def audit_routes(
+    transactions: DataFrame, valid: DataFrame, alerts: DataFrame, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Per day and expected route, in which of the two live stores the transactions ended up."""
     found = _with_presence(_with_presence(transactions, valid, "in_valid"), alerts, "in_alerts")
     in_valid, in_alerts = F.col("in_valid"), F.col("in_alerts")
@@ -109,28 +132,34 @@ def find_outages(
     return runs.where(F.col("missed_count") >= min_length).drop("run")
 
 
-def amount_alert_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def amount_alert_reconciliation(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Every disagreement between the stored amount alerts and the current transactions."""
     data = Folder(spark, data_dir)
-    return reconcile_amount_alerts(data.read(TRANSACTIONS), data.read(AMOUNT_ALERTS))
+    return reconcile_amount_alerts(data.read(TRANSACTIONS), data.read(AMOUNT_ALERTS), rules)
 
 
-def frequency_alert_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def frequency_alert_reconciliation(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The stored frequency alerts against a recount of their windows."""
     data = Folder(spark, data_dir)
-    return reconcile_frequency_alerts(data.read(TRANSACTIONS), data.read(FREQUENCY_ALERTS))
+    return reconcile_frequency_alerts(data.read(TRANSACTIONS), data.read(FREQUENCY_ALERTS), rules)
+
+
+def valid_store_reconciliation(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Payments that were passed as valid and have since been corrected, above all those now too large."""
+    data = Folder(spark, data_dir)
+    return reconcile_valid_store(data.read(TRANSACTIONS), data.read(VALID_TRANSACTIONS), rules)
 
 
-def routing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def routing_audit(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Whether each day's transactions reached exactly one of the valid store and the alert store."""
     data = Folder(spark, data_dir)
-    return audit_routes(data.read(TRANSACTIONS), data.read(VALID_TRANSACTIONS), data.read(AMOUNT_ALERTS))
+    return audit_routes(data.read(TRANSACTIONS), data.read(VALID_TRANSACTIONS), data.read(AMOUNT_ALERTS), rules)
 
 
-def stream_outage_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_outage_periods(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """When the live detector was down, seen as long runs of large transactions without an alert."""
     data = Folder(spark, data_dir)
-    return find_outages(data.read(TRANSACTIONS), data.read(AMOUNT_ALERTS))
+    return find_outages(data.read(TRANSACTIONS), data.read(AMOUNT_ALERTS), rules)
 
 
 def _with_presence(transactions: DataFrame, store: DataFrame, flag: str) -> DataFrame:

@@ -9,7 +9,7 @@ from cardsieve.functions.money import total
 from cardsieve.functions.times import interval, whole_units, window_start
 from cardsieve.operators.cooldown import fold_into_notifications
 from cardsieve.operators.detect import window_counts
-from cardsieve.operators.keyed import lookup, require
+from cardsieve.operators.keyed import lookup, require, stacked
 from cardsieve.operators.ordered import Ordering, Running, Total
 from cardsieve.operators.trailing import trailing_totals
 from cardsieve.rules import DEFAULT_RULES, Rules
@@ -55,11 +55,12 @@ def merge_into_episodes(transactions: DataFrame, rules: Rules = DEFAULT_RULES) -
     Only flagged windows are sorted by user, and the calendar bounds their number: 288 a day.
     """
     length = interval(rules.batch_window)
-    flagged = window_counts(transactions, rules.batch_window, [F.sum("amount").alias("amount")]).where(rules.is_frequent())
+    windows = window_counts(transactions, rules.batch_window, [F.sum("amount").alias("amount")])
     # Along a chain, start and position grow in step, so their difference names the chain.
     position = F.row_number().over(Window.partitionBy("user_id").orderBy("window_start"))
     return (
-        flagged.withColumn("chain", F.col("window_start") - length * position)
+        windows.where(rules.is_frequent())
+        .withColumn("chain", F.col("window_start") - length * position)
         .groupBy("user_id", "chain")
         .agg(
             F.min("window_start").alias("episode_start"),
@@ -83,10 +84,12 @@ def payments_during_hold(transactions: DataFrame, alerts: DataFrame, hold: timed
     reach = F.explode(F.array("bucket", F.col("bucket") + interval(hold))).alias("bucket")
     on_hold = raised.withColumn("bucket", window_start("alert_time", hold)).select("user_id", reach).distinct()
     payments = require(transactions, "user_id", "txn_time").withColumn("bucket", window_start("txn_time", hold))
-    nearby = lookup(payments, on_hold, on_hold.columns, "left_semi").select("transaction_id", "user_id", "amount", "txn_time")
+    nearby = lookup(payments, on_hold, on_hold.columns, "left_semi").select(
+        "transaction_id", "user_id", "amount", "txn_time"
+    )
 
     # An alert has no transaction_id, which sorts it before the payments of the same instant.
-    timeline = materialize(nearby.unionByName(raised.withColumn("txn_time", F.col("alert_time")), allowMissingColumns=True))
+    timeline = materialize(stacked([nearby, raised.withColumn("txn_time", F.col("alert_time"))]))
     by_time = Ordering.balanced(timeline, ["txn_time", "transaction_id"], per="user_id")
     followed = require(by_time.accumulate(timeline, latest=Running("max", F.col("alert_time"))), "transaction_id")
     elapsed = F.col("txn_time") - F.col("latest")
@@ -104,15 +107,15 @@ def amount_notifications(
     return fold_into_notifications(require(transactions, "user_id", "txn_time").where(rules.is_large()), quiet_time)
 
 
-def frequency_alert_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+def frequency_alert_evidence(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each stored frequency alert with a summary of the transactions behind it."""
     data = Folder(spark, data_dir)
-    return summarise_evidence(data.read(TRANSACTIONS), data.read(FREQUENCY_ALERTS))
+    return summarise_evidence(data.read(TRANSACTIONS), data.read(FREQUENCY_ALERTS), rules)
 
 
-def frequency_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def frequency_episodes(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """A user's adjoining flagged windows merged into one case, with its times and counts."""
-    return merge_into_episodes(Folder(spark, data_dir).read(TRANSACTIONS))
+    return merge_into_episodes(Folder(spark, data_dir).read(TRANSACTIONS), rules)
 
 
 def transactions_after_alert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,6 +124,6 @@ def transactions_after_alert(spark: SparkSession, data_dir: str) -> DataFrame:
     return payments_during_hold(data.read(TRANSACTIONS), data.read(FREQUENCY_ALERTS))
 
 
-def amount_alert_cooldown(spark: SparkSession, data_dir: str) -> DataFrame:
+def amount_alert_cooldown(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """At most one amount notification per user every 15 minutes, with the alerts folded into it."""
-    return amount_notifications(Folder(spark, data_dir).read(TRANSACTIONS))
+    return amount_notifications(Folder(spark, data_dir).read(TRANSACTIONS), rules)

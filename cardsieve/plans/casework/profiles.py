@@ -1,11 +1,10 @@
-"""Who and where: one profile per user, and flagged traffic by location and day."""
+"""One profile per user."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsieve.functions.money import total
-from cardsieve.functions.times import day_of
-from cardsieve.operators.detect import window_counts, with_rule_flags
+from cardsieve.operators.detect import window_counts
 from cardsieve.operators.keyed import require, stacked
 from cardsieve.operators.ordered import Ordering, Running
 from cardsieve.rules import DEFAULT_RULES, Rules
@@ -61,44 +60,15 @@ def build_profiles(
     )
 
 
-def roll_up_locations(transactions: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Flagged transactions, users and money by location and day, with both subtotals and the total.
-
-    Unflagged transactions shrink to one row per location and day before the four levels are expanded.
-    """
-    is_flagged = F.col("is_large") | F.col("in_burst")
-    finest = (
-        with_rule_flags(transactions, transactions, rules)
-        .groupBy("location_code", day_of("txn_time").alias("txn_date"), F.when(is_flagged, F.col("user_id")).alias("suspect"))
-        .agg(
-            F.count("*").alias("txn_count"),
-            F.count_if(is_flagged).alias("flagged_count"),
-            F.sum(F.when(is_flagged, F.col("amount"))).alias("flagged_amount"),
-        )
-    )
-    grains = F.lit(["location_day", "location", "day", "total"])
-    levels = finest.cube("location_code", "txn_date").agg(
-        F.get(grains, F.grouping_id().cast("int")).alias("grain"),
-        F.sum("txn_count").alias("txn_count"),
-        F.sum("flagged_count").alias("flagged_count"),
-        F.count_distinct("suspect").alias("flagged_users"),
-        total("flagged_amount").alias("flagged_amount"),
-    )
-    return levels.selectExpr("grain", "* EXCEPT (grain)", "flagged_count / txn_count AS flagged_share")
-
-
-def user_risk_profiles(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def user_risk_profiles(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Write one profile per user from spending, batch rule hits and stored live alerts."""
     data = Folder(spark, data_dir)
-    profiles = build_profiles(data.read(TRANSACTIONS), data.read(AMOUNT_ALERTS), data.read(FREQUENCY_ALERTS))
+    profiles = build_profiles(data.read(TRANSACTIONS), data.read(AMOUNT_ALERTS), data.read(FREQUENCY_ALERTS), rules)
     return Folder.for_work(spark, work_dir).save(USER_PROFILES, profiles)
 
 
-def location_alert_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flagged transactions and users by location and day, with subtotals and a grand total."""
-    return roll_up_locations(Folder(spark, data_dir).read(TRANSACTIONS))
-
-
 def _middle_amounts(payments: DataFrame) -> DataFrame:
     """The one or two amounts in the middle of each user's. Spark's ``median`` would hold them all in memory."""
     amounts = require(payments, "amount").select("user_id", "amount", "transaction_id")

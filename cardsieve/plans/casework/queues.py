@@ -1,6 +1,6 @@
-"""What analysts should look at: the most urgent users, and a fair sample of everything."""
+"""What analysts should look at: the most urgent users, a fair sample of everything, and how much is waiting."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardsieve.functions.money import total
@@ -8,7 +8,7 @@ from cardsieve.functions.times import day_of
 from cardsieve.operators.detect import with_rule_flags
 from cardsieve.operators.keyed import require, top_per_key
 from cardsieve.rules import DEFAULT_RULES, Rules
-from cardsieve.schemas import TRANSACTIONS, VERDICTS
+from cardsieve.schemas import TOTAL, TRANSACTIONS, VERDICTS
 from cardsieve.sources.folder import Folder
 
 QUEUE_LENGTH = 20
@@ -31,6 +31,41 @@ def rank_open_cases(
     return queue.select("txn_date", "queue_rank", "user_id", "open_count", "open_amount")
 
 
+def backlog_by_day(transactions: DataFrame, verdicts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """For each day on which a case opens or closes, how many do, and the cases and money open at its end.
+
+    A flagged transaction opens a case on its own day, and a verdict closes it. A verdict that is
+    undated, or dated before the payment, closes it on the day it opens.
+    """
+    dated = require(transactions, "txn_time")
+    cases = (
+        with_rule_flags(dated, dated, rules)
+        .where("is_large OR in_burst")
+        .join(require(verdicts, "is_fraud"), "transaction_id", "left")
+    )
+    opened_on = day_of("txn_time")
+    closed_on = F.when(F.isnotnull("is_fraud"), F.greatest(opened_on, day_of("reviewed_at")))
+    moves = cases.select("amount", F.stack(F.lit(2), opened_on, F.lit(1), closed_on, F.lit(-1)).alias("day", "sign"))
+    days = (
+        require(moves, "day")
+        .groupBy("day")
+        .agg(
+            F.count_if(F.col("sign") > 0).alias("opened_count"),
+            F.count_if(F.col("sign") < 0).alias("closed_count"),
+            total(F.col("sign") * F.col("amount")).alias("net_amount"),
+        )
+    )
+    # One row per date is left, so this window is tiny.
+    so_far = Window.orderBy("day")
+    return days.select(
+        F.col("day").alias("case_date"),
+        "opened_count",
+        "closed_count",
+        F.sum(F.expr("opened_count - closed_count")).over(so_far).alias("open_count"),
+        F.sum("net_amount").over(so_far).cast(TOTAL).alias("open_amount"),
+    )
+
+
 def draw_by_outcome(
     transactions: DataFrame, rules: Rules = DEFAULT_RULES, size: int = SAMPLE_SIZE, seed: int = 0
 ) -> DataFrame:
@@ -46,17 +81,24 @@ def draw_by_outcome(
     )
     strata = with_rule_flags(transactions, transactions, rules).select("transaction_id", stratum.alias("stratum"))
     sizes = strata.groupBy("stratum").agg(F.count("transaction_id").alias("stratum_size"))
-    drawn = top_per_key(strata, ["stratum"], [F.xxhash64("transaction_id", F.lit(seed)), "transaction_id"], size, "draw")
+    lot = F.xxhash64("transaction_id", F.lit(seed))
+    drawn = top_per_key(strata, ["stratum"], [lot, "transaction_id"], size, "draw")
     weight = F.col("stratum_size") / F.least("stratum_size", F.lit(size))
     return drawn.join(sizes, "stratum").select("transaction_id", "stratum", "stratum_size", weight.alias("weight"))
 
 
-def daily_review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_review_queue(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each day's twenty users with the most flagged money that has no verdict yet."""
     data = Folder(spark, data_dir)
-    return rank_open_cases(data.read(TRANSACTIONS), data.read(VERDICTS))
+    return rank_open_cases(data.read(TRANSACTIONS), data.read(VERDICTS), rules)
+
+
+def case_backlog(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Whether analysts keep up with the rules: cases opened, closed and still open, day by day."""
+    data = Folder(spark, data_dir)
+    return backlog_by_day(data.read(TRANSACTIONS), data.read(VERDICTS), rules)
 
 
-def review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+def review_sample(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """A repeatable random sample from each rule outcome, with weights for estimating totals."""
-    return draw_by_outcome(Folder(spark, data_dir).read(TRANSACTIONS))
+    return draw_by_outcome(Folder(spark, data_dir).read(TRANSACTIONS), rules)

@@ -39,15 +39,19 @@ def pass_both_rules(transactions: DataFrame, rules: Rules = DEFAULT_RULES) -> Da
     return lookup(valid, frequency_alerts(transactions, rules), USER_WINDOW, "left_anti").drop("window_start")
 
 
-def batch_detection_job(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def batch_detection_job(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Run the batch detector and return the rows of its three tables, named in output_table."""
     work = Folder.for_work(spark, work_dir)
-    run_batch_detection(Folder(spark, data_dir), work)
+    run_batch_detection(Folder(spark, data_dir), work, rules)
     rows = stacked(work.read(spec).withColumn("output_table", F.lit(spec.name)) for spec in BATCH_TABLES)
     return rows.select("output_table", *BATCH_VALID_TRANSACTIONS.columns, "reason")
 
 
-def cleared_transactions(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def cleared_transactions(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Release only the transactions that pass both rules; the valid output checks the amount alone."""
-    cleared = pass_both_rules(Folder(spark, data_dir).read(TRANSACTIONS))
+    cleared = pass_both_rules(Folder(spark, data_dir).read(TRANSACTIONS), rules)
     return Folder.for_work(spark, work_dir).save(CLEARED_TRANSACTIONS, cleared)

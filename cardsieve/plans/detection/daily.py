@@ -81,12 +81,15 @@ class DailyBackfill:
     def _process(self, transactions: DataFrame, days: Sequence[Day]) -> None:
         run = uuid.uuid4().hex
         rows = transactions.where(_on_days(days)).withColumn("txn_date", day_of("txn_time"))
+        window_end = F.col("window_start") + interval(self.rules.batch_window)
         bursts = frequency_alerts(rows, self.rules).withColumns(
-            {"window_end": F.col("window_start") + interval(self.rules.batch_window), "txn_date": day_of("window_start")}
+            {"window_end": window_end, "txn_date": day_of("window_start")}
         )
+        # Alerts are few and scattered; without packing, every task would write a tiny file for every day.
+        large, bursts = (alerts.hint("rebalance", "txn_date") for alerts in (amount_alerts(rows, self.rules), bursts))
         tallies = run_together(
             self.spark,
-            partial(self._write, DAILY_AMOUNT_ALERTS, amount_alerts(rows, self.rules), run, "amount_alerts"),
+            partial(self._write, DAILY_AMOUNT_ALERTS, large, run, "amount_alerts"),
             partial(self._write, DAILY_VALID_TRANSACTIONS, valid_payments(rows, self.rules), run, "valid_count"),
             partial(self._write, DAILY_FREQUENCY_ALERTS, bursts, run, "frequency_alerts"),
         )
@@ -113,10 +116,17 @@ class DailyBackfill:
         return dict(self.ledger.read().select("txn_date", "run").collect())
 
 
-def batch_detection_by_day(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Backfill batch detection for every day and report the rows written for each."""
-    backfill = DailyBackfill(Folder.for_work(spark, work_dir))
-    backfill.run(Folder(spark, data_dir).read(TRANSACTIONS))
+def batch_detection_by_day(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    rules: Rules = DEFAULT_RULES,
+    first_day: Day = None,
+    last_day: Day = None,
+) -> DataFrame:
+    """Backfill batch detection for a range of days, by default all, and report the rows written for each."""
+    backfill = DailyBackfill(Folder.for_work(spark, work_dir), rules)
+    backfill.run(Folder(spark, data_dir).read(TRANSACTIONS), first_day, last_day)
     return backfill.summary()
 
 

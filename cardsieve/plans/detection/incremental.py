@@ -49,7 +49,8 @@ class IncrementalDetector:
         """
         columns = ["transaction_id", "user_id", "amount", "txn_time"]
         entering = materialize(changes.select(*columns, F.lit(1).alias("sign")))
-        leaving = materialize(before.join(entering, "transaction_id", "left_semi").select(*columns, F.lit(-1).alias("sign")))
+        replaced = before.join(entering, "transaction_id", "left_semi")
+        leaving = materialize(replaced.select(*columns, F.lit(-1).alias("sign")))
         moves = entering.unionByName(leaving)
 
         amounts, windows = run_together(
@@ -88,9 +89,10 @@ class IncrementalDetector:
     def _update_windows(self, before: DataFrame, moves: DataFrame) -> DataFrame:
         length = self.rules.batch_window
         shifts = window_counts(moves, length, [F.sum("sign").alias("shift")]).where("shift <> 0").drop("txn_count")
-        stored = before.select("user_id", window_start("txn_time", length).alias("window_start"), F.lit(1).alias("held"))
+        stored = before.select("user_id", window_start("txn_time", length).alias("window_start"))
         counts = (
             lookup(stored, shifts, USER_WINDOW, "left_semi")
+            .withColumn("held", F.lit(1))
             .unionByName(shifts, allowMissingColumns=True)
             .groupBy(*USER_WINDOW)
             .agg(F.count("held").alias("old_count"), (F.count("held") + F.sum("shift")).alias("new_count"))
@@ -100,12 +102,14 @@ class IncrementalDetector:
         return alerts.withColumn("rule_name", F.lit("frequency"))
 
 
-def incremental_batch_detection(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def incremental_batch_detection(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The batch alerts that storing the input topic adds, withdraws or changes."""
     data = Folder(spark, data_dir)
     before = data.read(TRANSACTIONS)
     records = accepted(validate(data.topic(TRANSACTION_EVENTS).read(), TRANSACTION_RECORD), TRANSACTION_RECORD)
-    detector = IncrementalDetector(Folder.for_work(spark, work_dir))
+    detector = IncrementalDetector(Folder.for_work(spark, work_dir), rules)
     detector.start_from(before)
     return detector.apply(before, last_per_key(records, BY_ID, OFFSET))
 

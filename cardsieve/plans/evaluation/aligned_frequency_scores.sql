@@ -3,7 +3,8 @@ WITH covered AS (
     WHERE user_id IS NOT NULL AND txn_time IS NOT NULL
 ), judged AS (
     SELECT truth_minutes, is_covered,
-        count(*) OVER (PARTITION BY truth_minutes, user_id, time_bucket(to_minutes(truth_minutes), txn_time)) > 3 AS truth
+        count(*) OVER (PARTITION BY truth_minutes, user_id, time_bucket(to_minutes(truth_minutes), txn_time)) > 3
+            AS truth
     FROM covered
     UNION ALL SELECT unnest([5, 15]), NULL, NULL
 )

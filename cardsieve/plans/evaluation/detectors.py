@@ -53,7 +53,13 @@ F1_COMPARISON = TableSpec(
 )
 TIME_SPAN = TableSpec(
     "time_span",
-    {"total_txns": "bigint", "start_time": TIME, "end_time": TIME, "span_seconds": "double", "seconds_per_txn": "double"},
+    {
+        "total_txns": "bigint",
+        "start_time": TIME,
+        "end_time": TIME,
+        "span_seconds": "double",
+        "seconds_per_txn": "double",
+    },
 )
 EVALUATION_TABLES = (CLASSIFICATION_REPORTS, CONFUSION_MATRICES, F1_COMPARISON, TIME_SPAN)
 
@@ -129,7 +135,9 @@ def time_span(transactions: DataFrame) -> DataFrame:
     )
 
 
-def bootstrap_f1(outcomes: DataFrame, confidence: float = 0.95, draws: int = BOOTSTRAP_DRAWS, seed: int = 0) -> DataFrame:
+def bootstrap_f1(
+    outcomes: DataFrame, confidence: float = 0.95, draws: int = BOOTSTRAP_DRAWS, seed: int = 0
+) -> DataFrame:
     """Each detector's F1 with a percentile bootstrap interval.
 
     F1 depends only on the confusion counts, and those of a resample follow a multinomial distribution.
@@ -156,7 +164,9 @@ def bootstrap_f1(outcomes: DataFrame, confidence: float = 0.95, draws: int = BOO
     return scored.mapInArrow(add_interval, schema).drop("cells")
 
 
-def run_evaluation(stores: Warehouse, alerts: Alerts, destination: Warehouse, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def run_evaluation(
+    stores: Warehouse, alerts: Alerts, destination: Warehouse, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Overwrite the four evaluation tables, and return the rule outcomes from which they were made."""
     transactions = stores.read(TRANSACTIONS)
     outcomes = materialize(rule_outcomes(transactions, alerts, rules))
@@ -169,32 +179,34 @@ def run_evaluation(stores: Warehouse, alerts: Alerts, destination: Warehouse, ru
     return outcomes
 
 
-def evaluation_job(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def evaluation_job(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Write the whole evaluation and return precision, recall and F1 of the four detectors."""
     data, work = Folder(spark, data_dir), Folder.for_work(spark, work_dir)
-    run_evaluation(data, current_alerts(data), work)
+    run_evaluation(data, current_alerts(data, rules), work, rules)
     return work.read(CLASSIFICATION_REPORTS)
 
 
-def label_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+def label_transactions(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Every stored transaction with its two rule truths and the predictions of the four detectors."""
     data = Folder(spark, data_dir)
-    return label(data.read(TRANSACTIONS), current_alerts(data))
+    return label(data.read(TRANSACTIONS), current_alerts(data, rules), rules)
 
 
-def confusion_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
+def confusion_matrices(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Transactions by truth and prediction for each of the four detectors."""
-    return confusion_cells(_outcomes(Folder(spark, data_dir)))
+    return confusion_cells(_outcomes(Folder(spark, data_dir), rules))
 
 
-def stream_vs_batch_f1(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_vs_batch_f1(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Streaming against batch detection, rule by rule."""
-    return compare_modes(_outcomes(Folder(spark, data_dir)))
+    return compare_modes(_outcomes(Folder(spark, data_dir), rules))
 
 
-def f1_confidence_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+def f1_confidence_intervals(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """95% intervals around each detector's F1, to tell real differences from chance."""
-    return bootstrap_f1(_outcomes(Folder(spark, data_dir)))
+    return bootstrap_f1(_outcomes(Folder(spark, data_dir), rules))
 
 
 def event_span_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -202,5 +214,5 @@ def event_span_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return time_span(Folder(spark, data_dir).read(TRANSACTIONS))
 
 
-def _outcomes(data: Folder) -> DataFrame:
-    return rule_outcomes(data.read(TRANSACTIONS), current_alerts(data))
+def _outcomes(data: Folder, rules: Rules) -> DataFrame:
+    return rule_outcomes(data.read(TRANSACTIONS), current_alerts(data, rules), rules)

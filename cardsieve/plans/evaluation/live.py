@@ -65,16 +65,16 @@ def score_by_day(
     )
 
 
-def aligned_frequency_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def aligned_frequency_scores(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The live frequency alerts scored on their own windows, under the 5-minute and the 15-minute truth."""
     data = Folder(spark, data_dir)
-    return score_aligned(data.read(TRANSACTIONS), data.read(FREQUENCY_ALERTS))
+    return score_aligned(data.read(TRANSACTIONS), data.read(FREQUENCY_ALERTS), rules)
 
 
-def daily_detector_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_detector_scores(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Precision and recall of both live detectors day by day, with a seven-day trend."""
     data = Folder(spark, data_dir)
-    return score_by_day(data.read(TRANSACTIONS), data.read(AMOUNT_ALERTS), data.read(FREQUENCY_ALERTS))
+    return score_by_day(data.read(TRANSACTIONS), data.read(AMOUNT_ALERTS), data.read(FREQUENCY_ALERTS), rules)
 
 
 def _covered(transactions: DataFrame, frequency_alerts: DataFrame, rules: Rules) -> DataFrame:

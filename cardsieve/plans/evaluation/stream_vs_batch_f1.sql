@@ -1,6 +1,7 @@
 WITH labelled AS (FROM ${label_transactions}),
 judged AS (
-    SELECT 'Amount Fraud' AS rule_name, is_fraud_amount AS truth, stream_pred_amount AS stream, batch_pred_amount AS batch
+    SELECT 'Amount Fraud' AS rule_name, is_fraud_amount AS truth,
+        stream_pred_amount AS stream, batch_pred_amount AS batch
     FROM labelled
     UNION ALL SELECT 'High Frequency Fraud', is_fraud_hf, stream_pred_hf, batch_pred_hf FROM labelled
     UNION ALL SELECT unnest(['Amount Fraud', 'High Frequency Fraud']), NULL, NULL, NULL

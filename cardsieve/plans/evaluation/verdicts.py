@@ -37,7 +37,7 @@ def score_rules(transactions: DataFrame, verdicts: DataFrame, rules: Rules = DEF
     )
 
 
-def rules_vs_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+def rules_vs_reviews(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The two rules and their combinations scored against analysts' verdicts."""
     data = Folder(spark, data_dir)
-    return score_rules(data.read(TRANSACTIONS), data.read(VERDICTS))
+    return score_rules(data.read(TRANSACTIONS), data.read(VERDICTS), rules)

@@ -54,9 +54,9 @@ def score_anomalies(transactions: DataFrame, rules: Rules = DEFAULT_RULES) -> Da
     )
 
 
-def transaction_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def transaction_anomaly_scores(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """How unusual each transaction is in amount, hour, location and pace, learned without verdicts."""
-    return score_anomalies(Folder(spark, data_dir).read(TRANSACTIONS))
+    return score_anomalies(Folder(spark, data_dir).read(TRANSACTIONS), rules)
 
 
 def _histograms(binned: DataFrame) -> DataFrame:

@@ -59,11 +59,15 @@ def train_and_score(
 
 
 def fraud_classifier(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, cutoff: datetime = TRAINED_UNTIL
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    rules: Rules = DEFAULT_RULES,
+    cutoff: datetime = TRAINED_UNTIL,
 ) -> DataFrame:
     """Fraud scores for the transactions from ``cutoff`` on, by a model that knows no later verdict."""
-    data = Folder(spark, data_dir)
-    return train_and_score(data.read(TRANSACTIONS), data.read(VERDICTS), cutoff, Folder.for_work(spark, work_dir))
+    data, work = Folder(spark, data_dir), Folder.for_work(spark, work_dir)
+    return train_and_score(data.read(TRANSACTIONS), data.read(VERDICTS), cutoff, work, rules)
 
 
 def _compare_with_rules(held_out: DataFrame) -> DataFrame:

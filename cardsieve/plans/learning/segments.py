@@ -72,9 +72,11 @@ def assign_segments(users: DataFrame, saved: Folder) -> DataFrame:
     return users.selectExpr("*", f"array_min(array({', '.join(options)})).segment AS segment")
 
 
-def user_segments(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def user_segments(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Users in up to eight segments, so that thresholds and checks can be set per kind of user."""
-    users = materialize(user_features(Folder(spark, data_dir).read(TRANSACTIONS)))
+    users = materialize(user_features(Folder(spark, data_dir).read(TRANSACTIONS), rules))
     if users.isEmpty():
         return users.withColumn("segment", F.lit(0))
     work = Folder.for_work(spark, work_dir)

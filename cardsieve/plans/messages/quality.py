@@ -1,11 +1,12 @@
-"""What the raw messages contain, and which of them the rules and stores cannot use."""
+"""What the raw messages contain, how late they come, and which of them the rules and stores cannot use."""
 
 from collections.abc import Mapping
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsieve.functions.times import day_of
+from cardsieve.functions.times import day_of, interval, seconds, window_start
 from cardsieve.operators.decode import decode
 from cardsieve.operators.keyed import require, stacked
 from cardsieve.operators.validate import TRANSACTION_RECORD, validate
@@ -83,6 +84,25 @@ def quality_by_day(topics: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def delays_by_hour(messages: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Per hour of arrival, how the messages with an event time stand to the clock of the topic.
+
+    Delayed ones took longer than the allowed lateness. Those dated ahead of their arrival are as harmful:
+    each pushes the watermark forward and closes other users' windows early.
+    """
+    events = require(decode(messages, "event_time"), "event_time").select(
+        window_start("arrived_at", timedelta(hours=1)).alias("hour_start"),
+        (F.col("arrived_at") - F.col("event_time")).alias("delay"),
+    )
+    return events.groupBy("hour_start").agg(
+        F.count("*").alias("message_count"),
+        F.count_if(F.col("delay") > interval(rules.allowed_lateness)).alias("delayed_count"),
+        F.count_if(F.col("delay") < interval(timedelta(0))).alias("ahead_count"),
+        seconds(F.min("delay")).alias("min_delay_seconds"),
+        seconds(F.max("delay")).alias("max_delay_seconds"),
+    )
+
+
 def parse_transaction_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every input message as typed columns with its event time; what cannot be read is null."""
     return decode(Folder(spark, data_dir).topic(TRANSACTION_EVENTS).read()).drop("arrived_at", "payload")
@@ -94,9 +114,9 @@ def rejected_messages(spark: SparkSession, data_dir: str, work_dir: str | None =
     return Folder.for_work(spark, work_dir).save(QUARANTINE, rejected).drop("payload")
 
 
-def wire_vs_stored_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+def wire_vs_stored_routes(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Messages that the live and the batch amount rule treat differently, such as 90000.004."""
-    return diverging_routes(Folder(spark, data_dir).topic(TRANSACTION_EVENTS).read())
+    return diverging_routes(Folder(spark, data_dir).topic(TRANSACTION_EVENTS).read(), rules)
 
 
 def message_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,3 +124,8 @@ def message_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Folder(spark, data_dir)
     names = (TRANSACTION_EVENTS, VALID_MESSAGES, AMOUNT_ALERT_MESSAGES, FREQUENCY_ALERT_MESSAGES)
     return quality_by_day({name: data.topic(name).read() for name in names})
+
+
+def arrival_delay_by_hour(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Late and future-dated input messages by hour of arrival, to spot a stalled sender or a wrong clock."""
+    return delays_by_hour(Folder(spark, data_dir).topic(TRANSACTION_EVENTS).read(), rules)

@@ -7,7 +7,8 @@ WITH records AS (
 ), versions AS (
     SELECT * FROM entries
     QUALIFY (user_id, amount, txn_time, location_code) IS DISTINCT FROM
-        lag((user_id, amount, txn_time, location_code)) OVER (PARTITION BY transaction_id ORDER BY from_offset NULLS FIRST)
+        lag((user_id, amount, txn_time, location_code))
+            OVER (PARTITION BY transaction_id ORDER BY from_offset NULLS FIRST)
 )
 SELECT transaction_id, (row_number() OVER by_arrival)::INT AS version_number, * EXCLUDE (transaction_id),
     lead(from_offset) OVER by_arrival AS to_offset

@@ -82,12 +82,12 @@ def spread_risk(
     return scores
 
 
-def linked_user_rings(spark: SparkSession, data_dir: str) -> DataFrame:
+def linked_user_rings(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Suspected rings: users whose large payments coincide in place and time, directly or through others."""
-    return find_rings(Folder(spark, data_dir).read(TRANSACTIONS))
+    return find_rings(Folder(spark, data_dir).read(TRANSACTIONS), rules)
 
 
-def risk_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
+def risk_propagation(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Suspicion spread from users with confirmed fraud to those whose large payments coincide with theirs."""
     data = Folder(spark, data_dir)
-    return spread_risk(data.read(TRANSACTIONS), data.read(VERDICTS))
+    return spread_risk(data.read(TRANSACTIONS), data.read(VERDICTS), rules)

@@ -31,11 +31,11 @@ def split_payments(transactions: DataFrame, rules: Rules = DEFAULT_RULES) -> Dat
     return window_counts(parts, rules.live_window, sums).where(rules.is_large("total_amount"))
 
 
-def rolling_frequency_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_frequency_alerts(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The frequency rule on each transaction's last five minutes, for bursts across a window's edge."""
-    return rolling_bursts(Folder(spark, data_dir).read(TRANSACTIONS))
+    return rolling_bursts(Folder(spark, data_dir).read(TRANSACTIONS), rules)
 
 
-def split_amount_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_amount_alerts(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Users who evade the amount rule by splitting one large sum into several valid payments."""
-    return split_payments(Folder(spark, data_dir).read(TRANSACTIONS))
+    return split_payments(Folder(spark, data_dir).read(TRANSACTIONS), rules)

@@ -103,15 +103,17 @@ def heavy_users(transactions: DataFrame, share: float = HEAVY_SHARE) -> DataFram
     return estimates.where(F.col("estimated_count") / F.col("total_count") >= share)
 
 
-def approx_distinct_users(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def approx_distinct_users(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Active and alerted users per day and trailing week, estimated from stored daily sketches."""
-    sketches = sketch_days(Folder(spark, data_dir).read(TRANSACTIONS))
+    sketches = sketch_days(Folder(spark, data_dir).read(TRANSACTIONS), rules)
     return users_by_day(Folder.for_work(spark, work_dir).save(DAILY_USER_SKETCHES, sketches))
 
 
-def approx_amount_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_amount_percentiles(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each location's median and upper amount percentiles, to see where the fixed threshold sits."""
-    return location_percentiles(Folder(spark, data_dir).read(TRANSACTIONS))
+    return location_percentiles(Folder(spark, data_dir).read(TRANSACTIONS), rules)
 
 
 def approx_heavy_users(spark: SparkSession, data_dir: str) -> DataFrame:

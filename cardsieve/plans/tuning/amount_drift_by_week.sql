@@ -6,7 +6,8 @@ WITH amounts AS (
     UNION ALL SELECT week_start + 7, amount, 0, 1 FROM amounts
 ), gaps AS (
     SELECT *, abs(
-        sum(own) OVER up_to / nullif(sum(own) OVER week, 0) - sum(earlier) OVER up_to / nullif(sum(earlier) OVER week, 0)
+        sum(own) OVER up_to / nullif(sum(own) OVER week, 0)
+            - sum(earlier) OVER up_to / nullif(sum(earlier) OVER week, 0)
     ) AS gap
     FROM both_weeks
     WINDOW week AS (PARTITION BY week_start), up_to AS (PARTITION BY week_start ORDER BY amount)

@@ -11,7 +11,7 @@ from cardsieve.functions.times import day_of
 from cardsieve.operators.keyed import broadcast_if_small, lookup, require, stacked
 from cardsieve.operators.ordered import Ordering, Running
 from cardsieve.plans.evaluation.verdicts import with_verdict
-from cardsieve.rules import AMOUNT_REASON, DEFAULT_RULES, Rules
+from cardsieve.rules import DEFAULT_RULES, Rules
 from cardsieve.schemas import AMOUNT, TRANSACTIONS, VERDICTS, TableSpec
 from cardsieve.session import materialize
 from cardsieve.sources.folder import Folder
@@ -68,14 +68,9 @@ def fit_location_thresholds(transactions: DataFrame, verdicts: DataFrame, rules:
     )
     can_learn = F.expr("least(fraud_count, reviewed_count - fraud_count)") >= MIN_VERDICTS_PER_CLASS
     chosen = locations.withColumn("chosen", F.when(can_learn, F.col("best")).otherwise(F.col("fallback")))
-    return chosen.selectExpr("location_code", "reviewed_count", "fraud_count", "chosen.*", "fallback.f1_score default_f1")
-
-
-def alerts_by_location(payments: DataFrame, thresholds: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The amount rule with a table of per-location thresholds, for a table or a stream of payments."""
-    joined = lookup(payments, thresholds.select("location_code", "threshold"), ["location_code"])
-    limited = joined.withColumn("threshold", F.coalesce("threshold", F.lit(rules.amount_threshold)))
-    return limited.where("amount > threshold").withColumn("reason", F.lit(AMOUNT_REASON))
+    return chosen.selectExpr(
+        "location_code", "reviewed_count", "fraud_count", "chosen.*", "fallback.f1_score AS default_f1"
+    )
 
 
 def clip_location_amounts(
@@ -152,10 +147,12 @@ def amount_threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return threshold_curve(data.read(TRANSACTIONS), data.read(VERDICTS))
 
 
-def learned_location_thresholds(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def learned_location_thresholds(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Write for each location the amount threshold that best matches analysts' verdicts."""
     data = Folder(spark, data_dir)
-    thresholds = fit_location_thresholds(data.read(TRANSACTIONS), data.read(VERDICTS))
+    thresholds = fit_location_thresholds(data.read(TRANSACTIONS), data.read(VERDICTS), rules)
     return Folder.for_work(spark, work_dir).save(LOCATION_THRESHOLDS, thresholds)
 
 
@@ -164,9 +161,9 @@ def clipped_location_thresholds(spark: SparkSession, data_dir: str) -> DataFrame
     return clip_location_amounts(Folder(spark, data_dir).read(TRANSACTIONS))
 
 
-def amount_drift_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
+def amount_drift_by_week(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """How far each week's amounts have moved from those of the week before."""
-    return weekly_drift(Folder(spark, data_dir).read(TRANSACTIONS))
+    return weekly_drift(Folder(spark, data_dir).read(TRANSACTIONS), rules)
 
 
 def _confusion_by_threshold(decided: DataFrame, group_by: Sequence[str]) -> DataFrame:

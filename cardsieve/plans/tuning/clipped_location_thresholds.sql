@@ -8,7 +8,8 @@ WITH RECURSIVE kept AS (
     WINDOW location AS (PARTITION BY location_code)
     QUALIFY amount <= avg(amount) OVER location + 3 * stddev_samp(amount) OVER location
 ), passes AS (
-    SELECT location_code, pass, count(*) AS size, avg(amount) + 3 * stddev_samp(amount) AS threshold FROM kept GROUP BY ALL
+    SELECT location_code, pass, count(*) AS size, avg(amount) + 3 * stddev_samp(amount) AS threshold
+    FROM kept GROUP BY ALL
 )
 SELECT location_code, max(size) AS txn_count, min(size) AS kept_count, arg_max(threshold, pass) AS threshold,
     (count(DISTINCT size) - 1)::INT AS active_rounds

@@ -1,43 +1,46 @@
-"""What other window lengths, count thresholds and allowed delays would do to the frequency rule."""
+"""What other window lengths and count thresholds would do to the frequency rule."""
 
 import math
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cardsieve.functions.times import EPOCH, day_of, interval, moment, seconds, whole_units, window_start
-from cardsieve.operators.decode import decode
-from cardsieve.operators.keyed import lookup, require, top_per_key
-from cardsieve.operators.ordered import Ordering, Running
-from cardsieve.rules import DEFAULT_RULES, Rules
-from cardsieve.schemas import OFFSET, TRANSACTION_EVENTS, TRANSACTIONS
-from cardsieve.session import materialize
+from cardsieve.functions.times import EPOCH, moment, whole_units
+from cardsieve.operators.detect import window_counts
+from cardsieve.schemas import TRANSACTIONS
 from cardsieve.sources.folder import Folder
 
 WINDOW_MINUTES = (1, 5, 15, 60)
 COUNT_THRESHOLDS = (2, 3, 5, 10)
-DELAY_MINUTES = (0, 5, 15, 60, 360, 1440)
+
+_MINUTE = timedelta(minutes=1)
 
 
 def sweep_rule(
     transactions: DataFrame, lengths: Sequence[int] = WINDOW_MINUTES, thresholds: Sequence[int] = COUNT_THRESHOLDS
 ) -> DataFrame:
     """Flagged windows, transactions and users for every window length in minutes and count threshold."""
-    minute = whole_units(window_start("txn_time", timedelta(minutes=1)) - moment(EPOCH), timedelta(minutes=1))
-    minutes = require(transactions, "txn_time").select("user_id", minute.alias("minute")).groupBy("user_id", "minute").count()
+    minutes = window_counts(transactions, _MINUTE).withColumn(
+        "minute", whole_units(F.col("window_start") - moment(EPOCH), _MINUTE)
+    )
 
     def start_of(length: int) -> Column:
         return F.col("minute") - F.pmod("minute", F.lit(length))
 
     # Every window lies within one period, so a single shuffle of the per-minute counts serves all lengths.
-    periods = minutes.withColumn("period", start_of(math.lcm(*lengths))).repartition("user_id", "period")
+    # Most periods are too quiet for any threshold, and are left out before the lengths multiply their rows.
+    busy = (
+        minutes.withColumn("period", start_of(math.lcm(*lengths)))
+        .withColumn("period_count", F.sum("txn_count").over(Window.partitionBy("user_id", "period")))
+        .where(F.col("period_count") > min(thresholds))
+    )
     windows = [F.struct(F.lit(length).alias("window_minutes"), start_of(length).alias("start")) for length in lengths]
     flagged = (
-        periods.select("user_id", "period", "count", F.inline(F.array(*windows)))
+        busy.select("user_id", "period", "txn_count", F.inline(F.array(*windows)))
         .groupBy("user_id", "period", "window_minutes", "start")
-        .agg(F.sum("count").alias("txn_count"))
+        .agg(F.sum("txn_count").alias("txn_count"))
         .withColumn("count_threshold", F.explode(F.lit(list(thresholds))))
         .where("txn_count > count_threshold")
     )
@@ -59,89 +62,6 @@ def sweep_rule(
     )
 
 
-def sweep_delay(messages: DataFrame, rules: Rules = DEFAULT_RULES, delays: Sequence[int] = DELAY_MINUTES) -> DataFrame:
-    """The messages and alerts that each allowed lateness in minutes loses at worst.
-
-    At worst the watermark advances after every message, so a message is late if any earlier one is
-    dated at least the delay after the end of its window.
-    """
-    events = _timed_events(messages, rules)
-    by_arrival = Ordering.balanced(events, [OFFSET])
-    seen = by_arrival.accumulate(events, latest_before=Running("max", F.col("event_time")))
-
-    def late_count(delay: int) -> Column:
-        return F.count_if(F.col("latest_before") >= F.col("window_end") + interval(timedelta(minutes=delay)))
-
-    windows = seen.groupBy("user_id", "window_end").agg(
-        F.count("*").alias("txn_count"), *(late_count(delay).alias(f"late_{delay}") for delay in delays)
-    )
-
-    def losses(delay: int) -> Column:
-        late = F.col(f"late_{delay}")
-        falls_short = F.col("txn_count") - late <= rules.count_threshold
-        return F.struct(
-            F.lit(delay).alias("delay_minutes"),
-            F.zeroifnull(F.sum("txn_count")).alias("message_count"),
-            F.zeroifnull(F.sum(late)).alias("late_messages"),
-            F.count_if(rules.is_frequent()).alias("full_alerts"),
-            F.count_if(rules.is_frequent() & falls_short).alias("lost_alerts"),
-        )
-
-    return windows.agg(F.array(*map(losses, delays)).alias("delays")).select(F.inline("delays"))
-
-
-def alert_waits(messages: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """For each frequency alert, when its deciding message arrived and when its window was closed.
-
-    A window has an alert exactly if its deciding message precedes the one that closes it, so only the
-    first few messages of each window are looked at.
-    """
-    events = _timed_events(messages, rules)
-    position = rules.count_threshold + 1
-    deciding = top_per_key(events, ["user_id", "window_end"], [OFFSET], position, "position").where(
-        F.col("position") == position
-    )
-    waits = lookup(deciding, _closing_messages(events, rules), ["window_end"]).selectExpr(
-        "*", "arrived_at AS decided_at", "closing.arrived_at AS closed_at"
-    )
-    return waits.where(f"closing IS NULL OR {OFFSET} < closing.{OFFSET}").select(
-        "user_id",
-        "window_end",
-        "decided_at",
-        "closed_at",
-        seconds(F.col("closed_at") - F.col("decided_at")).alias("wait_seconds"),
-    )
-
-
 def frequency_rule_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alert volume of the frequency rule over a grid of window lengths and count thresholds."""
     return sweep_rule(Folder(spark, data_dir).read(TRANSACTIONS))
-
-
-def watermark_delay_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The messages and frequency alerts that each allowed lateness would lose at worst."""
-    return sweep_delay(Folder(spark, data_dir).topic(TRANSACTION_EVENTS).read())
-
-
-def frequency_alert_latency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long each frequency alert waits between its deciding message and the close of its window."""
-    return alert_waits(Folder(spark, data_dir).topic(TRANSACTION_EVENTS).read())
-
-
-def _timed_events(messages: DataFrame, rules: Rules) -> DataFrame:
-    """The messages that the frequency rule counts, decoded once, with the end of their live window."""
-    events = require(decode(messages, "user_id", "event_time"), "event_time").drop("payload")
-    window_end = window_start("event_time", rules.live_window) + interval(rules.live_window)
-    return materialize(events.withColumn("window_end", window_end))
-
-
-def _closing_messages(events: DataFrame, rules: Rules) -> DataFrame:
-    """Per window_end the first message that moves the watermark to or past it, as the struct ``closing``."""
-    reached = events.withColumn("watermark", F.col("event_time") - interval(rules.allowed_lateness)).withColumn(
-        "closes_up_to", window_start("watermark", rules.live_window)
-    )
-    marks = F.stack(F.lit(2), "closes_up_to", F.struct(OFFSET, "arrived_at"), "window_end", F.lit(None))
-    ends = reached.select(marks.alias("window_end", "own")).groupBy("window_end").agg(F.min("own").alias("own"))
-    by_end = Ordering(group_by=[], order_by=["window_end"], slice_steps=[day_of("window_end")])
-    with_later = by_end.accumulate(ends, later=Running("min", F.col("own"), over="after"))
-    return with_later.select("window_end", F.least("own", "later").alias("closing"))

@@ -1,5 +1,6 @@
 WITH grid AS (
-    SELECT window_minutes, unnest([2, 3, 5, 10]) AS count_threshold FROM (SELECT unnest([1, 5, 15, 60]) AS window_minutes)
+    SELECT window_minutes, unnest([2, 3, 5, 10]) AS count_threshold
+    FROM (SELECT unnest([1, 5, 15, 60]) AS window_minutes)
 ), windows AS (
     SELECT window_minutes, user_id, time_bucket(to_minutes(window_minutes), txn_time) AS window_start, count(*) AS size
     FROM (SELECT *, unnest([1, 5, 15, 60]) AS window_minutes FROM all_transactions WHERE txn_time IS NOT NULL)

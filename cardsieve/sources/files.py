@@ -23,6 +23,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The length of a file in bytes."""
+    system, location = _locate(spark, path)
+    return system.getFileStatus(location).getLen()
+
+
 def is_local(spark: SparkSession, path: str) -> bool:
     """Whether the path is on a disk that is mounted on this machine."""
     system, _ = _locate(spark, path)

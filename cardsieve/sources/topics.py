@@ -13,6 +13,10 @@ from cardsieve.sources import files
 
 MAX_KAFKA_PARTITIONS = 1 << 16
 
+# Spark gives a task at least FILE_SPLIT_BYTES of a file, but far less is worth a task where it holds JSON to decode.
+FILE_SPLIT_BYTES = 4 << 20
+DECODING_TASK_BYTES = 256 << 10
+
 
 class Topic(ABC):
     """A log of messages. Publishers supply msg_offset and payload."""
@@ -51,10 +55,10 @@ class FolderTopic(Topic):
         if files.is_file(self.spark, path):
             # The file source takes folders and patterns only, so a file is named by a pattern.
             path = f"{files.escape_glob(path[:-1])}[{path[-1]}]"
-        return self.spark.readStream.schema(MESSAGE_SCHEMA).options(**self.options).parquet(path)
+        return self._spread(self.spark.readStream.schema(MESSAGE_SCHEMA).options(**self.options).parquet(path))
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(MESSAGE_SCHEMA).parquet(self.path)
+        return self._spread(self.spark.read.schema(MESSAGE_SCHEMA).parquet(self.path))
 
     def stream_writer(self, messages: DataFrame) -> DataStreamWriter:
         return self._logged(messages).writeStream.format("parquet").option("path", self.path)
@@ -62,6 +66,12 @@ class FolderTopic(Topic):
     def publish(self, messages: DataFrame) -> None:
         self._logged(messages).write.mode("append").parquet(self.path)
 
+    def _spread(self, messages: DataFrame) -> DataFrame:
+        """Share one small file among cores that would stay idle. Folders and large files are never shuffled."""
+        size = files.size(self.spark, self.path) if files.is_file(self.spark, self.path) else 0
+        tasks = min(size // DECODING_TASK_BYTES, self.spark.sparkContext.defaultParallelism)
+        return messages.repartition(tasks, OFFSET) if tasks > size // FILE_SPLIT_BYTES + 1 else messages
+
     @staticmethod
     def _logged(messages: DataFrame) -> DataFrame:
         if "arrived_at" not in messages.columns:

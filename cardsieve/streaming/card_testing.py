@@ -55,10 +55,12 @@ def card_testing_writer(source: Topic, warehouse: Warehouse, rules: Rules = DEFA
     return payments.writeStream.foreachBatch(lambda batch, _: _recount(batch, warehouse))
 
 
-def stream_probe_then_large(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def stream_probe_then_large(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Large payments that follow tiny ones of the same user within a quarter of an hour."""
     work = Folder.for_work(spark, work_dir)
-    writer = card_testing_writer(Folder(spark, data_dir).topic(TRANSACTION_EVENTS), work)
+    writer = card_testing_writer(Folder(spark, data_dir).topic(TRANSACTION_EVENTS), work, rules)
     return fill_from_backlog(writer, CARD_TESTING_ALERTS, work)
 
 

@@ -13,6 +13,7 @@ from cardsieve.operators.decode import TRANSACTION_FIELDS, WIRE_FIELDS, decode
 from cardsieve.operators.detect import amount_alerts, live_frequency_alerts, valid_payments
 from cardsieve.operators.encode import AMOUNT_ALERT_FIELDS, FREQUENCY_ALERT_FIELDS, encode
 from cardsieve.operators.keyed import stacked
+from cardsieve.operators.payloads import may_exceed
 from cardsieve.rules import DEFAULT_RULES, Rules
 from cardsieve.schemas import TRANSACTION_EVENTS
 from cardsieve.session import run_together
@@ -28,20 +29,23 @@ VALID_TOPIC = "valid-transactions"
 OUTPUT_TOPICS = (FREQUENCY_ALERT_TOPIC, AMOUNT_ALERT_TOPIC, VALID_TOPIC)
 
 
-def route_messages(messages: DataFrame, rules: Rules = DEFAULT_RULES, alert_times: bool = False) -> dict[str, DataFrame]:
+def route_messages(
+    messages: DataFrame, rules: Rules = DEFAULT_RULES, alert_times: bool = False
+) -> dict[str, DataFrame]:
     """The messages to publish on each output topic, for a stream or a table of input messages.
 
     The outputs overlap: the frequency rule counts payments of any amount, and a payment in a flagged
     window is still published as valid. Amount alerts carry no time unless ``alert_times`` is set.
     """
     payments = decode(messages, *TRANSACTION_FIELDS)
+    candidates = decode(messages.where(may_exceed(rules.amount_threshold)), *TRANSACTION_FIELDS)
     bursts = live_frequency_alerts(decode(messages, "user_id", "event_time"), rules)
     amount_fields = (*AMOUNT_ALERT_FIELDS, "timestamp_text") if alert_times else AMOUNT_ALERT_FIELDS
     return {
         FREQUENCY_ALERT_TOPIC: encode(
             bursts.withColumn("timestamp_text", format_time("window_end")), FREQUENCY_ALERT_FIELDS
         ),
-        AMOUNT_ALERT_TOPIC: encode(amount_alerts(payments, rules), amount_fields),
+        AMOUNT_ALERT_TOPIC: encode(amount_alerts(candidates, rules), amount_fields),
         VALID_TOPIC: encode(valid_payments(payments, rules), TRANSACTION_FIELDS),
     }
 
@@ -76,16 +80,19 @@ def published_messages(destinations: Mapping[str, Topic]) -> DataFrame:
     return stacked(topic.read().withColumn("topic", F.lit(name)) for name, topic in destinations.items())
 
 
-def stream_detection_job(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def stream_detection_job(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Run the live detector over the input topic and return every message it published."""
     work = Folder.for_work(spark, work_dir)
-    _detect_live(Folder(spark, data_dir).topic(TRANSACTION_EVENTS), work)
+    _detect_live(Folder(spark, data_dir).topic(TRANSACTION_EVENTS), work, rules)
     return decode(published_messages(output_topics(work)), *WIRE_FIELDS).select("topic", *WIRE_FIELDS)
 
 
-def stream_progress_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_progress_report(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Run the live detector and report each output's messages, open windows and measured throughput."""
-    progress = _detect_live(Folder(spark, data_dir).topic(TRANSACTION_EVENTS), Folder.scratch(spark, "live-progress"))
+    source = Folder(spark, data_dir).topic(TRANSACTION_EVENTS)
+    progress = _detect_live(source, Folder.scratch(spark, "live-progress"), rules)
     columns = {
         "topic": "string",
         "input_messages": "bigint",
@@ -101,7 +108,7 @@ def stream_progress_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return literal_rows(spark, columns, figures)
 
 
-def stream_vs_batch_timing(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_vs_batch_timing(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Time streaming and batch detection of the same messages, in total and per transaction.
 
     Both decode, apply the same rules and publish three topics. Batch has more frequency alerts, as it
@@ -112,10 +119,10 @@ def stream_vs_batch_timing(spark: SparkSession, data_dir: str) -> DataFrame:
     readable = decode(source.read(), *TRANSACTION_FIELDS, "is_readable")
     message_count, txn_count = readable.agg(F.count("*"), F.count_if("is_readable")).first()
 
-    def measure(mode: str, detect: Callable[[Topic, Folder], object]) -> DataFrame:
+    def measure(mode: str, detect: Callable[[Topic, Folder, Rules], object]) -> DataFrame:
         work = Folder.scratch(spark, f"{mode}-timing")
         started = time.perf_counter()
-        detect(source, work)
+        detect(source, work, rules)
         seconds = time.perf_counter() - started
         return published_messages(output_topics(work)).agg(
             F.lit(mode).alias("mode"),
@@ -132,10 +139,10 @@ def stream_vs_batch_timing(spark: SparkSession, data_dir: str) -> DataFrame:
     return measure("stream", _detect_live).unionByName(measure("batch", _detect_in_batch))
 
 
-def _detect_live(source: Topic, work: Folder) -> dict[str, Progress]:
-    return run_detector(source, output_topics(work), StreamRunner.within(work))
+def _detect_live(source: Topic, work: Folder, rules: Rules) -> dict[str, Progress]:
+    return run_detector(source, output_topics(work), StreamRunner.within(work), rules)
 
 
-def _detect_in_batch(source: Topic, work: Folder) -> None:
-    routed = route_messages(source.read())
+def _detect_in_batch(source: Topic, work: Folder, rules: Rules) -> None:
+    routed = route_messages(source.read(), rules)
     run_together(work.spark, *(partial(topic.publish, routed[name]) for name, topic in output_topics(work).items()))

@@ -22,29 +22,39 @@ _WINDOW = ("user_id", "window_end")
 
 EARLY_ALERTS = TableSpec(
     "early_frequency_alerts",
-    {"user_id": "bigint", "window_end": TIME, "trigger_offset": "bigint", "transaction_id": "bigint", "raised_at": TIME},
+    {
+        "user_id": "bigint",
+        "window_end": TIME,
+        "trigger_offset": "bigint",
+        "transaction_id": "bigint",
+        "raised_at": TIME,
+    },
     ("trigger_offset",),
 )
-# A row for each batch that counted messages of a window. Counting ends with the alert, so a window
-# has only a few rows however busy it is.
-WINDOW_TALLIES = TableSpec(
-    "early_window_tallies", {"user_id": "bigint", "window_end": TIME, "counted": "int", "counted_through": "bigint"}
+# Counting ends with the alert, so a window has only a few rows here however busy it is.
+COUNTED_MESSAGES = TableSpec(
+    "early_counted_messages", {OFFSET: "bigint", "user_id": "bigint", "window_end": TIME}, (OFFSET,)
 )
 
 
 def early_alert_writer(source: Topic, warehouse: Warehouse, rules: Rules = DEFAULT_RULES) -> DataStreamWriter:
-    """A writer that records each alert in the batch of its deciding message. Batches must be in offset order."""
-    warehouse.create_missing(EARLY_ALERTS, WINDOW_TALLIES)
+    """A writer that records each alert in the batch of its deciding message.
+
+    Messages count batch by batch and then by offset, so one from a lagging partition still counts.
+    """
+    warehouse.create_missing(EARLY_ALERTS, COUNTED_MESSAGES)
     events = require(decode(source.stream(), "transaction_id", "user_id", "event_time"), "event_time")
     window_end = window_start("event_time", rules.live_window) + interval(rules.live_window)
     windowed = events.select(OFFSET, "arrived_at", "transaction_id", "user_id", window_end.alias("window_end"))
     return windowed.writeStream.foreachBatch(lambda batch, _: _count(batch, warehouse, rules.count_threshold + 1))
 
 
-def stream_early_frequency_alerts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def stream_early_frequency_alerts(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Frequency alerts raised by the deciding message instead of up to half an hour later."""
     work = Folder.for_work(spark, work_dir)
-    writer = early_alert_writer(Folder(spark, data_dir).topic(TRANSACTION_EVENTS), work)
+    writer = early_alert_writer(Folder(spark, data_dir).topic(TRANSACTION_EVENTS), work, rules)
     return fill_from_backlog(writer, EARLY_ALERTS, work)
 
 
@@ -53,22 +63,20 @@ def _count(batch: DataFrame, warehouse: Warehouse, deciding: int) -> None:
 
     A batch that is interrupted or replayed therefore neither loses nor repeats an alert.
     """
-    tallies = warehouse.table(WINDOW_TALLIES)
+    counted = warehouse.table(COUNTED_MESSAGES)
     with cached(top_per_key(batch, _WINDOW, [OFFSET], deciding, "position")) as openers:
         windows = openers.where("position = 1").select(*_WINDOW)
         so_far = (
-            lookup(tallies.around(openers, "window_end"), windows, _WINDOW, "left_semi")
+            lookup(counted.around(openers, "window_end"), windows, _WINDOW, "left_semi")
             .groupBy(*_WINDOW)
-            .agg(F.max("counted").alias("counted"), F.max("counted_through").alias("counted_through"))
+            .agg(F.collect_list(OFFSET).alias("seen"))
         )
-        position = F.zeroifnull("counted") + F.row_number().over(Window.partitionBy(*_WINDOW).orderBy(OFFSET))
-        unseen = lookup(openers, so_far, _WINDOW).where(f"counted IS NULL OR {OFFSET} > counted_through")
-        numbered = unseen.withColumn("position", position).where(F.col("position") <= deciding)
+        unseen = lookup(openers, so_far, _WINDOW).where(f"array_contains(seen, {OFFSET}) IS NOT TRUE")
+        in_batch = F.row_number().over(Window.partitionBy(*_WINDOW).orderBy(OFFSET))
+        numbered = unseen.withColumn("position", F.zeroifnull(F.array_size("seen")) + in_batch)
 
         alerts = numbered.where(F.col("position") == deciding)
         warehouse.table(EARLY_ALERTS).upsert(
             alerts.withColumnsRenamed({OFFSET: "trigger_offset", "arrived_at": "raised_at"})
         )
-        tallies.append(
-            numbered.groupBy(*_WINDOW).agg(F.max("position").alias("counted"), F.max(OFFSET).alias("counted_through"))
-        )
+        counted.append(numbered.where(F.col("position") <= deciding))

@@ -56,6 +56,9 @@ def run_end_to_end(
     return detectors.agg(F.count("alerts").alias("alert_rows"), *cells)
 
 
-def end_to_end_job(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def end_to_end_job(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Run the whole system on the input topic, starting from empty stores, and score both detectors."""
-    return run_end_to_end(Folder(spark, data_dir).topic(TRANSACTION_EVENTS), Folder.for_work(spark, work_dir))
+    source = Folder(spark, data_dir).topic(TRANSACTION_EVENTS)
+    return run_end_to_end(source, Folder.for_work(spark, work_dir), rules=rules)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cardsieve.functions.scores import holds
 from cardsieve.operators.decode import decode
 from cardsieve.operators.keyed import lookup, require
+from cardsieve.operators.payloads import may_exceed
 from cardsieve.rules import DEFAULT_RULES, Rules
 from cardsieve.schemas import AMOUNT_ALERTS, OFFSET, TRANSACTION_EVENTS, TRANSACTIONS
 from cardsieve.session import materialize, run_together
@@ -35,7 +36,7 @@ def enriched_amount_alerts(
     visits = require(history, "location_code").groupBy("user_id", "location_code").agg(F.lit(True).alias("visited"))
     users, visits = run_together(messages.sparkSession, partial(materialize, users), partial(materialize, visits))
 
-    alerts = decode(messages).where(rules.is_large())
+    alerts = decode(messages.where(may_exceed(rules.amount_threshold))).where(rules.is_large())
     return lookup(lookup(alerts, users, ["user_id"]), visits, ["user_id", "location_code"]).select(
         OFFSET,
         "transaction_id",
@@ -49,9 +50,11 @@ def enriched_amount_alerts(
     )
 
 
-def stream_enriched_amount_alerts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def stream_enriched_amount_alerts(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Publish live amount alerts with the user's stored history, so that analysts can rank them at once."""
     data = Folder(spark, data_dir)
     messages = data.topic(TRANSACTION_EVENTS).stream()
-    alerts = enriched_amount_alerts(messages, data.read(TRANSACTIONS), data.read(AMOUNT_ALERTS))
+    alerts = enriched_amount_alerts(messages, data.read(TRANSACTIONS), data.read(AMOUNT_ALERTS), rules)
     return append_backlog(alerts, "enriched_amount_alerts", Folder.for_work(spark, work_dir))

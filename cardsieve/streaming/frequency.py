@@ -87,35 +87,46 @@ def in_offset_order(messages: DataFrame, deliveries: int) -> Iterator[DataFrame]
         yield delivery if high is None else delivery.where(F.col(OFFSET) <= high)
 
 
-def stream_frequency_restart(spark: SparkSession, data_dir: str, restart_at: datetime = RESTART_AT) -> DataFrame:
+def stream_frequency_restart(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, restart_at: datetime = RESTART_AT
+) -> DataFrame:
     """Stop the frequency detector at ``restart_at`` and resume it: counts survive and no alert repeats."""
     messages = Folder(spark, data_dir).topic(TRANSACTION_EVENTS).read()
     before_stop = F.col("arrived_at") < moment(restart_at)
     backlogs = [messages.where(before_stop), messages.where(~before_stop)]
-    alerts = alerts_over_deliveries(backlogs, Folder.scratch(spark, "frequency-restart"))
+    alerts = alerts_over_deliveries(backlogs, Folder.scratch(spark, "frequency-restart"), rules)
     return alerts.select("user_id", "window_end", "txn_count", "run_number", "message")
 
 
-def stream_frequency_live(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
+def stream_frequency_live(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, deliveries: int = DELIVERIES
+) -> DataFrame:
     """Feed the frequency detector in arrival order, so that windows close and late messages drop as they would live."""
     messages = Folder(spark, data_dir).topic(TRANSACTION_EVENTS).read()
-    alerts = alerts_over_deliveries(in_offset_order(messages, deliveries), Folder.scratch(spark, "frequency-live"))
+    backlogs = in_offset_order(messages, deliveries)
+    alerts = alerts_over_deliveries(backlogs, Folder.scratch(spark, "frequency-live"), rules)
     return alerts.select("user_id", "window_end", "txn_count", "reason")
 
 
-def stream_deduplicated_frequency_alerts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def stream_deduplicated_frequency_alerts(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Live frequency alerts that redeliveries and corrections cannot cause."""
-    alerts = distinct_frequency_alerts(Folder(spark, data_dir).topic(TRANSACTION_EVENTS).stream())
+    alerts = distinct_frequency_alerts(Folder(spark, data_dir).topic(TRANSACTION_EVENTS).stream(), rules)
     return append_backlog(alerts, "distinct_frequency_alerts", Folder.for_work(spark, work_dir))
 
 
-def stream_sliding_frequency_alerts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def stream_sliding_frequency_alerts(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Live frequency alerts on overlapping windows, which catch bursts across the quarter hour."""
-    alerts = sliding_frequency_alerts(Folder(spark, data_dir).topic(TRANSACTION_EVENTS).stream())
+    alerts = sliding_frequency_alerts(Folder(spark, data_dir).topic(TRANSACTION_EVENTS).stream(), rules)
     return append_backlog(alerts, "sliding_frequency_alerts", Folder.for_work(spark, work_dir))
 
 
-def stream_burst_sessions(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def stream_burst_sessions(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Each burst of a user's payments once, however long it lasts, when the user falls silent."""
-    sessions = burst_sessions(Folder(spark, data_dir).topic(TRANSACTION_EVENTS).stream())
+    sessions = burst_sessions(Folder(spark, data_dir).topic(TRANSACTION_EVENTS).stream(), rules)
     return append_backlog(sessions, "burst_sessions", Folder.for_work(spark, work_dir))

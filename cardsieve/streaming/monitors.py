@@ -90,16 +90,20 @@ def stream_dead_letters(spark: SparkSession, data_dir: str, work_dir: str | None
     return append_backlog(dead_letters(messages), "dead_letters", Folder.for_work(spark, work_dir)).drop("payload")
 
 
-def stream_user_activity(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def stream_user_activity(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Keep a table of each user's live totals and last known location."""
     messages = Folder(spark, data_dir).topic(TRANSACTION_EVENTS).stream()
-    return _upsert_backlog(user_activity(messages), USER_ACTIVITY, Folder.for_work(spark, work_dir))
+    return _upsert_backlog(user_activity(messages, rules), USER_ACTIVITY, Folder.for_work(spark, work_dir))
 
 
-def stream_location_monitor(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def stream_location_monitor(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Keep a table of hourly traffic, alert rate and delays per location."""
     messages = Folder(spark, data_dir).topic(TRANSACTION_EVENTS).stream()
-    return _upsert_backlog(location_hours(messages), LOCATION_HOURS, Folder.for_work(spark, work_dir))
+    return _upsert_backlog(location_hours(messages, rules), LOCATION_HOURS, Folder.for_work(spark, work_dir))
 
 
 def _upsert_backlog(totals: DataFrame, spec: TableSpec, work: Folder) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cardsieve.functions.times import duration_text
 from cardsieve.schemas import TableSpec
+from cardsieve.session import is_single_process
 from cardsieve.sources import files
 from cardsieve.sources.folder import Folder
 from cardsieve.sources.tables import Table
@@ -96,9 +97,8 @@ class StreamRunner:
         as one is stopped, whereas one that has merely finished its backlog lets the others finish theirs.
         """
         queries: dict[str, StreamingQuery] = {}
-        is_local = files.is_local(self.spark, self.checkpoint_root)
         try:
-            with _defaults(self.spark, STREAM_SETTINGS | (LOCAL_CHECKPOINT_SETTINGS if is_local else {})):
+            with _defaults(self.spark, self._settings()):
                 for name, writer in outputs.items():
                     queries[name] = self._start(name, writer)
             return self._watch(queries)
@@ -106,6 +106,15 @@ class StreamRunner:
             for query in queries.values():
                 query.stop()
 
+    def _settings(self) -> dict[str, str]:
+        settings = dict(STREAM_SETTINGS)
+        if files.is_local(self.spark, self.checkpoint_root):
+            settings |= LOCAL_CHECKPOINT_SETTINGS
+        if is_single_process(self.spark):
+            # Each partition opens a state store in every batch. A cluster may grow, so its number is left alone.
+            settings["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
+        return settings
+
     def _start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"availableNow": True} if self.every is None else {"processingTime": duration_text(self.every)}
         # Active queries need distinct names, also when one job runs for two destinations at once.

@@ -65,10 +65,14 @@ class LiveScorer:
 
 
 def stream_model_scoring(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, cutoff: datetime = DECIDED_UNTIL
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    rules: Rules = DEFAULT_RULES,
+    cutoff: datetime = DECIDED_UNTIL,
 ) -> DataFrame:
     """Score every live message with a model trained on the verdicts given before ``cutoff``."""
     data, work = Folder(spark, data_dir), Folder.for_work(spark, work_dir)
-    scorer = LiveScorer(work)
+    scorer = LiveScorer(work, rules)
     scorer.train_once(data.read(TRANSACTIONS), data.read(VERDICTS).where(F.col("reviewed_at") < moment(cutoff)))
     return append_backlog(scorer.score(data.topic(TRANSACTION_EVENTS).stream()), "live_scores", work)

@@ -5,7 +5,6 @@ not by its number, so neither restarts nor other batch boundaries nor a replay f
 change a store.
 """
 
-from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial
 
@@ -30,7 +29,8 @@ _SKIPPED_COLUMNS = {
     "outcome": "string",
     "bad_fields": "string",
 }
-_OUTCOME_OF_CLAIM = f"""CASE
+_OUTCOME = f"""CASE
+    WHEN bad_fields IS NOT NULL THEN 'rejected'
     WHEN is_stored AND holder = {OFFSET} THEN 'replayed'
     WHEN is_stored OR holder <> {OFFSET} THEN 'duplicate'
     ELSE 'stored'
@@ -71,40 +71,10 @@ class Store:
         return checked.withColumn("payload", F.expr("CASE WHEN bad_fields IS NOT NULL THEN payload END"))
 
     def _store(self, batch: DataFrame, warehouse: Warehouse) -> None:
-        """Either write can be repeated alone, so it does not matter which of them a stop interrupts."""
-        table = warehouse.table(self.table)
-        with ExitStack() as held:
-            checked = held.enter_context(cached(batch))
-            if self.last_wins:
-                write, outcome = table.upsert, F.lit("stored")
-            else:
-                claims = held.enter_context(cached(self._contested_keys(checked, table)))
-                checked = lookup(checked, broadcast_if_small(claims, claims.count()), self.table.key)
-                write, outcome = table.append, F.expr(_OUTCOME_OF_CLAIM)
-            judged = checked.withColumn("outcome", F.when(F.isnull("bad_fields"), outcome).otherwise("rejected"))
-            run_together(
-                batch.sparkSession,
-                partial(write, judged.where("outcome = 'stored'")),
-                partial(warehouse.table(self.skipped).upsert, judged.where("outcome IN ('rejected', 'duplicate')")),
-            )
-
-    def _contested_keys(self, checked: DataFrame, table: Table) -> DataFrame:
-        """The batch's keys that are stored already or come more than once, and the offset that holds each.
-
-        Only keys are shuffled. Those of a small batch are broadcast, so the table is merely scanned.
-        """
-        (key,) = self.table.key
-        records = checked.where("bad_fields IS NULL")
-        arrivals = records.groupBy(key).agg(F.min(OFFSET).alias("first_offset"), F.count("*").alias("copies"))
-        stored = table.around(records, key).selectExpr(key, f"{OFFSET} AS stored_offset", "true AS is_stored")
-        return (
-            stacked([stored.join(arrivals, key), arrivals.where("copies > 1")])
-            .groupBy(key)
-            .agg(
-                F.bool_or("is_stored").alias("is_stored"),
-                F.expr("if(bool_or(is_stored), max(stored_offset), max(first_offset))").alias("holder"),
-            )
-        )
+        """The table and the log can each be written again alone, so it does not matter where a stop falls."""
+        keep = _keep_last if self.last_wins else _keep_first
+        with cached(batch) as checked:
+            keep(checked, warehouse.table(self.table), warehouse.table(self.skipped))
 
 
 TRANSACTION_STORE = Store(schemas.TRANSACTIONS, validate.TRANSACTION_RECORD, last_wins=True)
@@ -139,3 +109,39 @@ def store_frequency_alerts(spark: SparkSession, data_dir: str, work_dir: str | N
 def _apply_to_copy(store: Store, data: Folder, topic: str, work_dir: str | None) -> DataFrame:
     work = data.working_copy(store.table, work_dir)
     return fill_from_backlog(store.writer(data.topic(topic), work), store.table, work)
+
+
+def _keep_last(checked: DataFrame, table: Table, skipped: Table) -> None:
+    """The first write fills the cache; side by side, different executors would parse the batch for each."""
+    table.upsert(checked.where("bad_fields IS NULL"))
+    skipped.upsert(checked.where("bad_fields IS NOT NULL").withColumn("outcome", F.lit("rejected")))
+
+
+def _keep_first(checked: DataFrame, table: Table, skipped: Table) -> None:
+    with cached(_contested_keys(checked, table)) as claims:
+        claimed = lookup(checked, broadcast_if_small(claims, claims.count()), table.spec.key)
+        judged = claimed.withColumn("outcome", F.expr(_OUTCOME))
+        run_together(
+            checked.sparkSession,
+            partial(table.append, judged.where("outcome = 'stored'")),
+            partial(skipped.upsert, judged.where("outcome IN ('rejected', 'duplicate')")),
+        )
+
+
+def _contested_keys(checked: DataFrame, table: Table) -> DataFrame:
+    """The batch's keys that are stored already or come more than once, and the offset that holds each.
+
+    Only keys are shuffled. Those of a small batch are broadcast, so the table is merely scanned.
+    """
+    (key,) = table.spec.key
+    records = checked.where("bad_fields IS NULL")
+    arrivals = records.groupBy(key).agg(F.min(OFFSET).alias("first_offset"), F.count("*").alias("copies"))
+    stored = table.around(records, key).selectExpr(key, f"{OFFSET} AS stored_offset", "true AS is_stored")
+    return (
+        stacked([stored.join(arrivals, key), arrivals.where("copies > 1")])
+        .groupBy(key)
+        .agg(
+            F.bool_or("is_stored").alias("is_stored"),
+            F.expr("if(bool_or(is_stored), max(stored_offset), max(first_offset))").alias("holder"),
+        )
+    )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from cardsieve.rules import DEFAULT_RULES, Rules
-from cardsieve.schemas import AMOUNT_ALERTS, TRANSACTIONS, VERDICTS, TableSpec
+from cardsieve.schemas import AMOUNT_ALERTS, TRANSACTIONS, VERDICTS
 from cardsieve.sources.folder import Folder
 from cardsieve.sources.tables import Warehouse
 from cardsieve.sources.topics import Topic
@@ -17,6 +17,7 @@ from cardsieve.streaming.early_alerts import early_alert_writer
 from cardsieve.streaming.enrichment import enriched_amount_alerts
 from cardsieve.streaming.runner import append_to, upsert_into
 from cardsieve.streaming.scoring import LiveScorer
+from cardsieve.streaming.thresholds import location_threshold_alerts
 
 WATCHERS: dict[str, Callable[["Watchers"], DataStreamWriter]] = {}
 
@@ -28,7 +29,7 @@ def _watcher(method: Callable[["Watchers"], DataStreamWriter]) -> Callable[["Wat
 
 @dataclass(frozen=True)
 class Watchers:
-    """Writers from one input topic into one folder. Two of them also need the ``stores``."""
+    """Writers from one input topic into one folder. The last three also need the ``stores``."""
 
     source: Topic
     destination: Folder
@@ -77,19 +78,26 @@ class Watchers:
 
     @_watcher
     def enriched_amount_alerts(self) -> DataStreamWriter:
-        history = self._stored(TRANSACTIONS), self._stored(AMOUNT_ALERTS)
-        return self._append(enriched_amount_alerts(self.source.stream(), *history, self.rules), "enriched_amount_alerts")
+        history = self._history.read(TRANSACTIONS), self._history.read(AMOUNT_ALERTS)
+        alerts = enriched_amount_alerts(self.source.stream(), *history, self.rules)
+        return self._append(alerts, "enriched_amount_alerts")
+
+    @_watcher
+    def location_threshold_alerts(self) -> DataStreamWriter:
+        alerts = location_threshold_alerts(self.source.stream(), self._history, self.destination, self.rules)
+        return self._append(alerts, "location_threshold_alerts")
 
     @_watcher
     def live_scores(self) -> DataStreamWriter:
         scorer = LiveScorer(self.destination, self.rules)
-        scorer.train_once(self._stored(TRANSACTIONS), self._stored(VERDICTS))
+        scorer.train_once(self._history.read(TRANSACTIONS), self._history.read(VERDICTS))
         return self._append(scorer.score(self.source.stream()), "live_scores")
 
     def _append(self, rows: DataFrame, name: str) -> DataStreamWriter:
         return append_to(rows, self.destination.path(name))
 
-    def _stored(self, spec: TableSpec) -> DataFrame:
+    @property
+    def _history(self) -> Warehouse:
         if self.stores is None:
-            raise ValueError(f"this watcher reads the stored table {spec.name}; say where the stores are")
-        return self.stores.read(spec)
+            raise ValueError("this watcher reads the stored history; say where the stores are")
+        return self.stores

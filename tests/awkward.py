@@ -17,8 +17,12 @@ EDGE_AMOUNTS = [None, 0, -5, 0.01, 100, 100.01, 999.99, 1000, 45000, 45000.01, 9
 EDGE_SECONDS = [0, 0, 0.000001, 1, 299, 299.999999, 300, 300.5, 600, 899, 900, 1200, 1800]
 STORED_STARTS = ["1969-12-31 23:45", "2026-02-01 23:45", "2026-02-02 23:45", "2026-02-09 08:00", "2026-03-01 10:00"]
 LIVE_STARTS = ["2026-03-04 23:45", "2026-03-05 11:00", "2026-03-05 11:45", "2026-03-08 01:45", "2026-03-08 02:45"]
+VERDICT_TIMES = [None, datetime(2026, 2, 20), datetime(2026, 3, 3)]
+REASONS = [None, "High", "high", "é", "🏪", "￮"]
 
-BROKEN_PAYLOADS = [None, b"", b"{}", b"null", b"7", b"\xff\xfe", b'[{"user_id": 1}]', b'{"user_id": 1', b'{"user_id": 1} x']
+BROKEN_PAYLOADS = [
+    None, b"", b"{}", b"null", b"7", b"\xff\xfe", b'[{"user_id": 1}]', b'{"user_id": 1', b'{"user_id": 1} x',
+]
 ODD_VALUES = {
     "transaction_id": [None, "5", 5.5, 2**63, -(2**63), True],
     "user_id": [None, "7", 7.0, 2**64, [7]],
@@ -35,7 +39,8 @@ def tables(seed=1):
     draw = random.Random(seed)
     stored = [_payment(draw, 3 * index - 50, STORED_STARTS) for index in range(1500)]
     stored += [(10_000 + index, 99, money(19.99), datetime(2026, 2, 3, index), "FLAT") for index in range(8)]
-    stored += [(10_010, 99, money(20), datetime(2026, 2, 4), "FLAT"), (10_011, None, money(1), datetime(2026, 2, 5), "")]
+    stored += [(10_010, 99, money(20), datetime(2026, 2, 4), "FLAT")]
+    stored += [(10_011, None, money(1), datetime(2026, 2, 5), "")]
 
     def live(count, starts):
         ids = [draw.choice(stored)[0] if draw.random() < 0.2 else draw.randrange(20_000, 20_900) for _ in range(count)]
@@ -58,7 +63,7 @@ def tables(seed=1):
         ],
         "frauds_hf": frequency_alerts,
         "review_labels": [
-            (key, draw.choice([True, False, False, None]), draw.choice([None, datetime(2026, 2, 20), datetime(2026, 3, 3)]))
+            (key, draw.choice([True, False, False, None]), draw.choice(VERDICT_TIMES))
             for key in [row[0] for row in draw.sample(stored, 700)] + list(range(20_000, 20_200))
         ],
         "transaction_events": _topic(draw, live(500, LIVE_STARTS[:2]) + live(700, LIVE_STARTS)),
@@ -86,7 +91,7 @@ def _payment(draw, transaction_id, starts):
 
 def _frequency_alert(draw):
     time = None if draw.random() < 0.05 else _time(draw, STORED_STARTS[:2] + STORED_STARTS[3:])
-    return _user(draw), draw.choice([None, 0, 4, 5, -(2**63)]), time, draw.choice([None, "High", "high", "é", "🏪", "￮"])
+    return _user(draw), draw.choice([None, 0, 4, 5, -(2**63)]), time, draw.choice(REASONS)
 
 
 def _fields(draw, row):

@@ -12,7 +12,8 @@ from tests.support import Inbox, write_tables
 def spark():
     session = build_session(
         "cardsieve-tests",
-        "local[*]",
+        # A failed task gets a second attempt, as it would on a cluster.
+        "local[*, 2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",

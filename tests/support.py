@@ -143,6 +143,11 @@ def assert_same_rows(actual, wanted):
         assert all(map(_same_value, ours, theirs)), f"{ours} != {theirs}"
 
 
+def plan_of(result):
+    """The physical plan as text. Once the result has been fetched, it is the plan that really ran."""
+    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def roc_auc(truth, scores):
     """The chance that a positive outranks a negative; ties count half."""
     truth = np.asarray(truth, dtype=bool)

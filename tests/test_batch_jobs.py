@@ -5,12 +5,11 @@ from datetime import date, timedelta
 import pytest
 
 from cardsieve import Folder, Rules, schemas
-from cardsieve.operators.detect import amount_alerts, frequency_alerts
+from cardsieve.operators.detect import alerts_by_location, amount_alerts, frequency_alerts
 from cardsieve.plans.audit.maintenance import compact_alert_store, repair_alert_store
 from cardsieve.plans.detection import daily
 from cardsieve.plans.detection.batch import run_batch_detection
 from cardsieve.plans.detection.incremental import IncrementalDetector
-from cardsieve.plans.tuning.amounts import alerts_by_location
 from cardsieve.sources.folder import ParquetTable
 from tests import awkward
 from tests.support import assert_same_rows, at, frame, money, payment, payments, rows_of
@@ -23,9 +22,10 @@ def burst(first_id, day, amount=95000):
 
 
 def test_the_rules_at_their_edges_and_a_second_run(spark, work):
+    across_an_edge = ["10:00:00", "10:01:00", "10:04:59", "10:05:00"]
     stored = [
         *(payment(key, 1, amount, "10:04:59") for key, amount in enumerate([90000, 90000.01, None, -5])),
-        *(payment(10 + key, 2, None, clock) for key, clock in enumerate(["10:00:00", "10:01:00", "10:04:59", "10:05:00"])),
+        *(payment(10 + key, 2, None, clock) for key, clock in enumerate(across_an_edge)),
         *(payment(20 + key, None, None) for key in range(4)),
         *(payment(30 + key, 3, None, None) for key in range(4)),
     ]
@@ -111,6 +111,11 @@ def test_compaction_replaces_the_store_and_is_final(spark, awkward_data):
 
 def test_location_thresholds_fall_back_to_the_default(spark):
     thresholds = frame(spark, {"location_code": "string", "threshold": schemas.AMOUNT}, [("NORTH", money(50))])
-    stored = [payment(1, amount=51), payment(2, amount=50), payment(3, amount=51, location="EAST"), payment(4, 1, 90001, location=None)]
+    stored = [
+        payment(1, amount=51),
+        payment(2, amount=50),
+        payment(3, amount=51, location="EAST"),
+        payment(4, amount=90001, location=None),
+    ]
 
     assert rows_of(alerts_by_location(payments(spark, stored), thresholds), "transaction_id") == [(1,), (4,)]

@@ -8,7 +8,7 @@ import pytest
 from cardsieve import Database, Folder, schemas
 from cardsieve.cli import Commands, build_parser, main
 from cardsieve.plans.detection.daily import DailyBackfill
-from tests.support import event, payment, payments, rows_of
+from tests.support import event, payment, payments, rows_of, write_tables
 
 
 @pytest.fixture
@@ -42,12 +42,13 @@ def test_history_moves_from_a_database_through_a_replay_into_a_new_system(cardsi
     work.table(schemas.TRANSACTIONS).overwrite(payments(spark, stored))
     # These credentials are made up for the test; the embedded database accepts any.
     (tmp_path / "login").write_text("# analysts\nuser = app\npassword = not=real\n")
-    url, login = Database.embedded(spark, uuid.uuid4().hex).url, f"--jdbc-options {tmp_path}/login --jdbc-name txn_time=paid"
+    url = Database.embedded(spark, uuid.uuid4().hex).url
+    login = f"--jdbc-options {tmp_path}/login --jdbc-name txn_time=paid"
 
     cardsieve(f"copy all_transactions --tables {work.root} --output '{url}' {login}")
     cardsieve(f"replay --tables '{url}' {login} --output {tmp_path}/topic")
     cardsieve(f"end-to-end --source {tmp_path}/topic --output {tmp_path}/new")
-    cardsieve(f"watch dead_letters --source {tmp_path}/topic --output {tmp_path}/new --checkpoints {tmp_path}/checkpoints")
+    cardsieve(f"watch dead_letters --source {tmp_path}/topic --output {tmp_path}/new --checkpoints {tmp_path}/progress")
     cardsieve(f"backfill --tables {tmp_path}/new --output {tmp_path}/days --last-day 2025-04-20")
 
     assert rows_of(Folder(spark, tmp_path / "new").read(schemas.TRANSACTIONS)) == stored
@@ -63,8 +64,20 @@ def test_ready_made_jobs_are_listed_and_run_by_name(cardsieve, spark, awkward_da
     assert spark.read.parquet(f"{tmp_path}/result").count() == 16
 
 
+def test_a_job_takes_the_rules_and_its_own_settings_but_no_others(cardsieve, spark, work, tmp_path):
+    stored = [payment(1, amount=600), payment(2, amount=400), payment(3, day="2025-04-21")]
+    data = write_tables(tmp_path / "data", all_transactions=stored)
+    settings = f"--work-dir {work.root} --last-day 2025-04-20 --amount-threshold 500"
+    cardsieve(f"run batch_detection_by_day --data {data} {settings}")
+
+    assert rows_of(DailyBackfill(work).summary(), "txn_count", "amount_alerts") == [(2, 1)]
+    with pytest.raises(ValueError, match="takes no --last-day, --work-dir"):
+        cardsieve(f"run event_span_stats --data {data} {settings}")
+
+
 def test_a_kafka_address_becomes_connector_options(spark):
-    line = "store frauds --source kafka://a:1,b:2/alerts --tables t --checkpoints c --topic-option startingOffsets=earliest"
+    line = "store frauds --source kafka://a:1,b:2/alerts --tables t --checkpoints c"
+    line += " --topic-option startingOffsets=earliest"
     topic = Commands(spark, build_parser().parse_args(line.split())).source()
 
     assert topic.name == "alerts"

@@ -4,22 +4,34 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from cardsieve import Rules
 from cardsieve.catalog import jobs
-from cardsieve.definitions import has_definition
-from tests.support import assert_same_rows, expected
+from cardsieve.definitions import definition, has_definition
+from tests.support import assert_same_rows, connect, expected, plan_of
 
 DEFINED_JOBS = {name: job for name, job in jobs().items() if has_definition(name)}
 
+# Steps that pair every row with every other, or hand rows to Python one at a time.
+UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+
 
 @pytest.mark.parametrize("name", DEFINED_JOBS)
 def test_job_matches_its_definition(spark, name, sample_data, awkward_data, empty_data, subtests):
-    folders = {"sample": sample_data, "awkward": awkward_data, "empty": empty_data}
-    with ThreadPoolExecutor(len(folders)) as pool:
-        results = pool.map(lambda data_dir: DEFINED_JOBS[name](spark, data_dir).toArrow(), folders.values())
-
-    for (tables, data_dir), result in zip(folders.items(), results, strict=True):
-        with subtests.test(tables=tables):
-            assert_same_rows(result, expected(name, data_dir))
+    def check(data_dir, sql, **settings):
+        result = DEFINED_JOBS[name](spark, data_dir, **settings)
+        assert_same_rows(result, connect(data_dir).sql(sql).to_arrow_table())
+        assert [step for step in UNSCALABLE_STEPS if step in plan_of(result)] == []
+
+    sql, folders = definition(name), {"sample": sample_data, "awkward": awkward_data, "empty": empty_data}
+    with ThreadPoolExecutor() as pool:
+        checks = {case: pool.submit(check, data_dir, sql) for case, data_dir in folders.items()}
+        if "90000" in sql:
+            lowered = Rules(amount_threshold=45000)
+            checks["other threshold"] = pool.submit(check, awkward_data, sql.replace("90000", "45000"), rules=lowered)
+
+    for case, outcome in checks.items():
+        with subtests.test(case=case):
+            outcome.result()
 
 
 @pytest.mark.parametrize("name", DEFINED_JOBS)

@@ -16,7 +16,8 @@ from tests.support import assert_same_rows, connect, expected, rows_of
 
 
 def test_distinct_users(spark, data_dir):
-    query = "SELECT txn_time::DATE, user_id, amount > 90000 FROM all_transactions WHERE user_id NOTNULL AND txn_time NOTNULL"
+    query = """SELECT txn_time::DATE, user_id, amount > 90000
+        FROM all_transactions WHERE user_id NOTNULL AND txn_time NOTNULL"""
     visits = connect(data_dir).sql(query).fetchall()
     estimates = rows_of(traffic.approx_distinct_users(spark, data_dir))
 
@@ -35,7 +36,8 @@ def test_sketches_answer_any_range_of_days_for_many_users(spark):
     transactions = spark.range(600_000).selectExpr(
         "id DIV 2 AS user_id", "1 AS amount", "TIMESTAMP_NTZ '2025-04-01' + make_dt_interval(id DIV 100000) AS txn_time"
     )
-    users, alerted = traffic.users_between(traffic.sketch_days(transactions), date(2025, 4, 2), date(2025, 4, 4)).first()
+    sketches = traffic.sketch_days(transactions)
+    users, alerted = traffic.users_between(sketches, date(2025, 4, 2), date(2025, 4, 4)).first()
 
     assert users == pytest.approx(150_000, rel=0.03) and alerted == 0
 
@@ -71,8 +73,9 @@ def test_heavy_users(spark, data_dir):
 def test_heavy_users_among_far_more_users_than_counters(spark):
     user = "CASE WHEN id % 1000 = 1 THEN -1 WHEN id % 2500 = 2 THEN -2 WHEN id % 3 = 0 THEN -3 ELSE id END AS user_id"
     transactions = spark.range(500_000, numPartitions=40).selectExpr(user)
+    counts = Counter(transactions.toArrow()["user_id"].to_pylist())
 
-    assert_heavy_users(rows_of(traffic.heavy_users(transactions)), Counter(transactions.toArrow()["user_id"].to_pylist()))
+    assert_heavy_users(rows_of(traffic.heavy_users(transactions)), counts)
 
 
 def test_the_sample_is_full_weighted_and_even(spark, data_dir):

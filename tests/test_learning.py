@@ -39,7 +39,8 @@ def test_the_classifier_beats_the_amount_and_both_rules_on_held_out_verdicts(spa
 def test_neither_later_verdicts_nor_later_payments_nor_ids_affect_a_score(spark, awkward_data, tmp_path):
     data, first, second = (Folder(spark, path) for path in (awkward_data, tmp_path / "first", tmp_path / "second"))
     transactions, verdicts = data.read(TRANSACTIONS), data.read(VERDICTS)
-    scores = dict(rows_of(classifier.train_and_score(transactions, verdicts, classifier.TRAINED_UNTIL, first).drop("predicted")))
+    original = classifier.train_and_score(transactions, verdicts, classifier.TRAINED_UNTIL, first)
+    scores = dict(rows_of(original.drop("predicted")))
 
     mirrored = {"transaction_id": -F.col("transaction_id")}
     is_usable = F.expr("reviewed_at < TIMESTAMP_NTZ '2026-02-23'") & ~F.col("transaction_id").isin(list(scores))
@@ -116,8 +117,9 @@ def test_new_users_are_assigned_to_saved_segments(spark, work):
 def test_anomaly_scores_find_fraud_that_neither_rule_flags(spark, data_dir, sample_data):
     scores = transaction_anomaly_scores(spark, data_dir).orderBy("transaction_id").toPandas()
     flags = rows_of(expected("flagged_transactions", data_dir), "transaction_id", "is_large", "in_burst")
+    flagged = [(key, large or burst) for key, large, burst in flags]
 
-    assert list(zip(scores.transaction_id, scores.flagged_by_rule)) == [(key, large or burst) for key, large, burst in flags]
+    assert list(zip(scores.transaction_id, scores.flagged_by_rule)) == flagged
     assert (np.isfinite(scores.anomaly_score) & (scores.anomaly_score >= 0)).all()
     if data_dir == sample_data:
         judged = decided(scores, data_dir)
@@ -128,7 +130,11 @@ def test_anomaly_scores_find_fraud_that_neither_rule_flags(spark, data_dir, samp
 
 def test_an_anomaly_names_its_main_facet(spark):
     ordinary = [payment(key, key, 50, "14:00:00") for key in range(100)]
-    odd = [payment(100, 100, 50, "03:00:00"), payment(101, 101, 0.5, "14:00:00"), payment(102, 102, 50, "14:00:00", "FAR")]
+    odd = [
+        payment(100, 100, 50, "03:00:00"),
+        payment(101, 101, 0.5, "14:00:00"),
+        payment(102, 102, 50, "14:00:00", "FAR"),
+    ]
     scores = score_anomalies(payments(spark, ordinary + odd)).where("anomaly_score > 0")
 
     assert rows_of(scores, "transaction_id", "main_facet") == [(100, "hour"), (101, "amount"), (102, "location")]

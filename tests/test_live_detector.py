@@ -55,8 +55,8 @@ def test_messages_are_published_in_their_exact_layouts(inbox, work):
 
 
 def test_windows_stay_open_across_restarts_and_close_once(inbox, work):
-    inbox.deliver(*[event(1, 7, clock="10:14:59")] * 3, *[event(2, 8, clock="10:14:59")] * 3, event(3, 8, clock="10:15:00"))
-    inbox.deliver(event(4, 9, clock="10:29:59"))
+    inbox.deliver(*[event(1, 7, clock="10:14:59")] * 3, *[event(2, 8, clock="10:14:59")] * 3)
+    inbox.deliver(event(3, 8, clock="10:15:00"), event(4, 9, clock="10:29:59"))
     assert detect(inbox, work)[detector.FREQUENCY_ALERT_TOPIC].state_rows == 4
     assert frequency_alerts(work) == []
 
@@ -73,7 +73,9 @@ def test_windows_stay_open_across_restarts_and_close_once(inbox, work):
 
 def test_rules_and_alert_times_are_options(inbox, work):
     inbox.deliver(event(1, amount=60), event(2, amount=40), event(3, 2, None, "10:01:00"))
-    rules = Rules(amount_threshold=50, count_threshold=1, live_window=timedelta(minutes=1), allowed_lateness=timedelta(0))
+    rules = Rules(
+        amount_threshold=50, count_threshold=1, live_window=timedelta(minutes=1), allowed_lateness=timedelta(0)
+    )
     detect(inbox, work, rules=rules, alert_times=True)
 
     (alert,) = map(json.loads, published(work, detector.AMOUNT_ALERT_TOPIC))
@@ -84,7 +86,10 @@ def test_rules_and_alert_times_are_options(inbox, work):
 def test_a_failing_output_stops_the_others(spark, inbox, work):
     inbox.deliver(event(1))
     failing = inbox.stream().select(F.raise_error("sink is gone").cast("int").alias("never"))
-    outputs = {"healthy": append_to(inbox.stream(), work.path("healthy")), "failing": append_to(failing, work.path("failing"))}
+    outputs = {
+        "healthy": append_to(inbox.stream(), work.path("healthy")),
+        "failing": append_to(failing, work.path("failing")),
+    }
 
     with pytest.raises(StreamingQueryException, match="sink is gone"):
         StreamRunner(spark, work.path("checkpoints"), every=timedelta(seconds=1)).run(outputs)
@@ -127,7 +132,8 @@ def test_progress_figures_come_from_the_run(spark, data_dir):
         (topic, total, outputs.get(topic, 0), still_open if topic == detector.FREQUENCY_ALERT_TOPIC else 0)
         for topic in sorted(detector.OUTPUT_TOPICS)
     ]
-    assert all(batches >= 1 and (rate > 0) == (total > 0) for batches, rate in rows_of(report, "batch_count", "rows_per_second"))
+    for batches, rate in rows_of(report, "batch_count", "rows_per_second"):
+        assert batches >= 1 and (rate > 0) == (total > 0)
 
 
 def test_both_modes_are_timed_on_the_same_work(spark, awkward_data):

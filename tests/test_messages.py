@@ -8,6 +8,7 @@ import pytest
 
 from cardsieve.operators import validate as records
 from cardsieve.operators.decode import decode
+from cardsieve.operators.payloads import may_exceed
 from cardsieve.operators.validate import validate
 from cardsieve.plans.messages.transfer import replay_messages
 from cardsieve.schemas import PAYMENT
@@ -44,7 +45,8 @@ def test_readability_agrees_with_a_strict_parser_on_damaged_payloads(spark):
         payload = bytearray(whole)
         for _ in range(draw.randint(1, 2)):
             start = draw.randrange(len(payload) + 1)
-            payload[start : start + draw.choice([0, 1, 1, 4, 40])] = draw.choices(b'{}[]",:\\ \n1e.-x\xff', k=draw.randint(0, 2))
+            noise = draw.choices(b'{}[]",:\\ \n1e.-x\xff', k=draw.randint(0, 2))
+            payload[start : start + draw.choice([0, 1, 1, 4, 40])] = noise
         return bytes(payload)
 
     def is_object(payload):
@@ -78,6 +80,18 @@ def test_wire_amounts_are_unrounded_and_may_be_infinite(spark):
     assert amounts[2:] == [math.inf, -math.inf, math.inf, 90000.004, None, None]
 
 
+@pytest.mark.parametrize("threshold", [-1, 9, 10, money(999.5), 90000, 100000])
+def test_the_raw_payload_filter_loses_no_large_amount(spark, threshold):
+    plain = ["0", "9.99", "10.5", "999.6", "9999.99999999999999999", "90000.004", "99999.99", "100000.01", "-5"]
+    texts = [*plain, "1e5", "1.5E+6", "0.1e9", "NaN", '"NaN"', '"Infinity"', "\n\t 95000 ", '5, "amount": 950000']
+    payloads = [with_raw("amount", text) for text in texts]
+    payloads += ['{"\\u0061mount": 950000}', '{"memo": {"amount": 1}, "amount"\n:950000}', None, b"\xff"]
+    decoded = decode(messages(spark, payloads).withColumn("passes", may_exceed(threshold)), "amount")
+
+    assert set(rows_of(decoded.where(decoded.amount > threshold), "passes")) == {(True,)}
+    assert column(decoded, "passes")[:2] == [threshold < 10] * 2
+
+
 @pytest.mark.parametrize(
     "text, event_time, stored, stored_as_valid",
     [
@@ -114,7 +128,12 @@ def test_stored_amounts_are_rounded_as_written(spark):
 
 
 def test_an_absent_key_is_a_fault_where_a_null_is_not(spark):
-    payloads = [event(1, None, None, None, None), event(None), '{"USER_ID": 1, "amount": 1}', event(1, location="🏪" * 11)]
+    payloads = [
+        event(1, None, None, None, None),
+        event(None),
+        '{"USER_ID": 1, "amount": 1}',
+        event(1, location="🏪" * 11),
+    ]
     faults = column(validate(messages(spark, payloads), records.TRANSACTION_RECORD), "bad_fields")
 
     assert faults == [None, "transaction_id", "transaction_id,user_id,timestamp,location", "location"]
@@ -122,7 +141,8 @@ def test_an_absent_key_is_a_fault_where_a_null_is_not(spark):
 
 def test_alerts_get_defaults_for_absent_keys_but_not_for_nulls(spark):
     topic = messages(spark, ["{}", '{"amount": null, "txn_count": null, "reason": null}'])
-    by_amount, by_frequency = validate(topic, records.AMOUNT_ALERT_RECORD), validate(topic, records.FREQUENCY_ALERT_RECORD)
+    by_amount = validate(topic, records.AMOUNT_ALERT_RECORD)
+    by_frequency = validate(topic, records.FREQUENCY_ALERT_RECORD)
 
     assert rows_of(by_amount, "bad_fields", "transaction_id", "amount", "reason") == [
         (None, 0, None, None),

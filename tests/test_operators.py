@@ -113,7 +113,8 @@ def test_trailing_totals_equal_a_range_join(spark):
     for user, moment in sorted(set(moments)):
         seen = [row for row in drawn if row[1] == user and moment - SPAN <= row[3] < moment]
         places = {row[4] for row in seen} - {None}
-        wanted.append((user, moment, sum(row[2] for row in seen), min((row[3] for row in seen), default=None), len(places)))
+        first = min((row[3] for row in seen), default=None)
+        wanted.append((user, moment, sum(row[2] for row in seen), first, len(places)))
     assert rows_of(totals) == wanted
 
 
@@ -123,16 +124,19 @@ def test_rolling_counts_reach_across_buckets(spark):
         (user, time, sum(other[1] == user and time - SPAN < other[3] <= time for other in drawn))
         for _, user, _, time, _ in drawn
     }
-    assert rows_of(rolling_counts(payments(spark, drawn), SPAN), "user_id", "txn_time", "rolling_count") == sorted(wanted)
+    counts = rolling_counts(payments(spark, drawn), SPAN)
+    assert rows_of(counts, "user_id", "txn_time", "rolling_count") == sorted(wanted)
 
 
 def test_overlapping_alerts_cover_a_transaction_once(spark):
     drawn = drawn_payments(5)
     alerts = [(user, time) for _, user, _, time, _ in drawn_payments(6, count=60)]
-    stored = frame(spark, {"user_id": "bigint", "alert_time": TIME}, [*alerts, *alerts, (None, alerts[0][1]), (1, None)])
+    incomplete = [(None, alerts[0][1]), (1, None)]
+    stored = frame(spark, {"user_id": "bigint", "alert_time": TIME}, alerts * 2 + incomplete)
+    marked = mark_covered(payments(spark, drawn), stored, SPAN, "covered")
 
     wanted = [(row[0], any(user == row[1] and end - SPAN <= row[3] < end for user, end in alerts)) for row in drawn]
-    assert rows_of(mark_covered(payments(spark, drawn), stored, SPAN, "covered"), "transaction_id", "covered") == sorted(wanted)
+    assert rows_of(marked, "transaction_id", "covered") == sorted(wanted)
 
 
 @pytest.mark.parametrize("block_minutes", [2, 17, 1440])

@@ -28,7 +28,9 @@ def warehouse(request, spark, work):
 
 
 @pytest.mark.parametrize("name", CASES)
-def test_restarts_and_a_replay_without_checkpoint_give_the_same_store(spark, awkward_data, inbox, work, warehouse, name):
+def test_restarts_and_a_replay_without_checkpoint_give_the_same_store(
+    spark, awkward_data, inbox, work, warehouse, name
+):
     store, topic = CASES[name]
     warehouse.table(store.table).overwrite(Folder(spark, awkward_data).read(store.table))
     arrivals = sorted(awkward.tables()[topic])

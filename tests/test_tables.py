@@ -69,7 +69,11 @@ def test_an_upsert_never_moves_a_row_back(spark, table):
 def test_a_failed_write_changes_nothing(spark, table, write):
     table.overwrite(versions(spark, (1, 10, 1)))
     doomed = spark.range(8).selectExpr(
-        "id transaction_id", "if(id = 7, raise_error('lost'), 1) user_id", "5 amount", "NULL txn_time", "'' location_code"
+        "id transaction_id",
+        "if(id = 7, raise_error('lost'), 1) user_id",
+        "5 amount",
+        "NULL txn_time",
+        "'' location_code",
     )
     with pytest.raises(PySparkException, match="lost"):
         getattr(table, write)(doomed)
@@ -154,8 +158,9 @@ def test_a_database_table_without_offsets_can_be_read_and_says_what_a_store_need
 
 def test_scratch_folders_lie_in_the_shared_folder_and_never_adopt_an_existing_one(spark, tmp_path):
     scratch = Folder.scratch(spark, "trial")
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
 
-    assert scratch.root.startswith(spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir())
+    assert scratch.root.startswith(shared)
     with pytest.raises(FileExistsError):
         files.make_temporary_folder(spark, str(tmp_path))
 

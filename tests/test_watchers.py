@@ -11,7 +11,7 @@ from cardsieve.streaming.early_alerts import EARLY_ALERTS
 from cardsieve.streaming.runner import StreamRunner
 from cardsieve.streaming.watchers import Watchers
 from tests import awkward
-from tests.support import assert_same_rows, at, event, expected, rows_of
+from tests.support import assert_same_rows, at, event, expected, message_rows, rows_of
 
 
 def watch(inbox, work, name, stores=None):
@@ -35,6 +35,7 @@ def forget_last_commit(work, name):
     [
         ("dead_letters", None, "stream_dead_letters"),
         ("enriched_amount_alerts", None, "stream_enriched_amount_alerts"),
+        ("location_threshold_alerts", None, "stream_location_threshold_alerts"),
         ("early_frequency_alerts", EARLY_ALERTS, "stream_early_frequency_alerts"),
         ("card_testing_alerts", CARD_TESTING_ALERTS, "stream_probe_then_large"),
         ("user_activity", monitors.USER_ACTIVITY, "stream_user_activity"),
@@ -55,8 +56,9 @@ def test_batch_boundaries_and_a_replayed_batch_change_nothing(spark, awkward_dat
 
 
 def test_an_early_alert_is_raised_in_the_batch_of_its_fourth_message(inbox, work):
+    deliveries = [[event(1), event(2), event(3), event(4, 2, clock="23:00:00")], [event(5), event(6)], [event(7)] * 4]
     seen = []
-    for delivery in ([event(1), event(2), event(3), event(4, 2, clock="23:00:00")], [event(5), event(6)], [event(7)] * 4):
+    for delivery in deliveries:
         inbox.deliver(*delivery)
         watch(inbox, work, "early_frequency_alerts")
         seen.append(rows_of(work.read(EARLY_ALERTS), "transaction_id"))
@@ -64,6 +66,15 @@ def test_an_early_alert_is_raised_in_the_batch_of_its_fourth_message(inbox, work
     assert seen == [[], [(5,)], [(5,)]]
 
 
+def test_messages_of_a_lagging_partition_count_towards_an_early_alert_and_a_replayed_one_does_not(inbox, work):
+    ahead, behind = message_rows([event(1), event(2)], first_offset=900), message_rows([event(3), event(4)])
+    for delivery in (ahead, ahead + behind):
+        inbox.deliver_rows(delivery)
+        watch(inbox, work, "early_frequency_alerts")
+
+    assert rows_of(work.read(EARLY_ALERTS), "transaction_id") == [(4,)]
+
+
 def test_ids_are_remembered_across_a_restart_and_forgotten_with_their_window(inbox, work):
     inbox.deliver(*(event(key, user) for user in (1, 2) for key in (1, 2, 3)))
     watch(inbox, work, "distinct_frequency_alerts")
