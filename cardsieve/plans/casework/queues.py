@@ -69,7 +69,7 @@ def backlog_by_day(transactions: DataFrame, verdicts: DataFrame, rules: Rules =
 def draw_by_outcome(
     transactions: DataFrame, rules: Rules = DEFAULT_RULES, size: int = SAMPLE_SIZE, seed: int = 0
 ) -> DataFrame:
-    """``size`` transactions from each outcome of the two rules, with the weight of each in its stratum.
+    """``size`` transactions from each of the four outcomes of the two rules, with their weight in that stratum.
 
     The draw takes the lowest hashes of the ids, so it is uniform and the same in any row order.
     """
@@ -81,10 +81,16 @@ def draw_by_outcome(
     )
     strata = with_rule_flags(transactions, transactions, rules).select("transaction_id", stratum.alias("stratum"))
     sizes = strata.groupBy("stratum").agg(F.count("transaction_id").alias("stratum_size"))
-    lot = F.xxhash64("transaction_id", F.lit(seed))
-    drawn = top_per_key(strata, ["stratum"], [lot, "transaction_id"], size, "draw")
+    # The lots are spread evenly over [0, 1], so those to be drawn lie near 0 and the others need no sorting.
+    # The chance that this shortlist holds fewer than ``size`` is below 1e-80.
+    shortlist = (
+        strata.join(F.broadcast(sizes), "stratum")
+        .withColumn("lot", F.xxhash64("transaction_id", F.lit(seed)) / 2.0**64 + 0.5)
+        .where(F.col("lot") * F.col("stratum_size") <= 4 * size + 200)
+    )
+    drawn = top_per_key(shortlist, ["stratum"], ["lot", "transaction_id"], size, "draw")
     weight = F.col("stratum_size") / F.least("stratum_size", F.lit(size))
-    return drawn.join(sizes, "stratum").select("transaction_id", "stratum", "stratum_size", weight.alias("weight"))
+    return drawn.select("transaction_id", "stratum", "stratum_size", weight.alias("weight"))
 
 
 def daily_review_queue(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -78,7 +78,7 @@ class FraudModel:
         blank = f"array_repeat(0D, {len(self.features) + 1})"
         blanks = self.folder.spark.range(2, numPartitions=1).selectExpr("double(id) AS label", f"{blank} AS features")
         # Every iteration runs a task per partition, so the examples are first packed into full ones.
-        packed = training.unionByName(blanks).hint("rebalance")
+        packed = materialize(training.unionByName(blanks).hint("rebalance"))
         regression = LogisticRegression(regParam=REGULARISATION, maxIter=MAX_ITERATIONS, tol=1e-4)
         fitted = regression.fit(packed.withColumn("features", array_to_vector(F.col("features"))))
         return [fitted.intercept, *fitted.coefficients.toArray().tolist()]

@@ -27,7 +27,7 @@ def memberships(transactions: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFr
 
     ``meeting`` is the lowest transaction_id in it and ``host`` the lowest user_id.
     """
-    visits = (
+    visits = materialize(
         require(transactions, "user_id", "location_code", "txn_time")
         .where(rules.is_large())
         .withColumn("window_start", window_start("txn_time", rules.batch_window))

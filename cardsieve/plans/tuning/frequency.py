@@ -4,7 +4,7 @@ import math
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsieve.functions.times import EPOCH, moment, whole_units
@@ -30,15 +30,10 @@ def sweep_rule(
         return F.col("minute") - F.pmod("minute", F.lit(length))
 
     # Every window lies within one period, so a single shuffle of the per-minute counts serves all lengths.
-    # Most periods are too quiet for any threshold, and are left out before the lengths multiply their rows.
-    busy = (
-        minutes.withColumn("period", start_of(math.lcm(*lengths)))
-        .withColumn("period_count", F.sum("txn_count").over(Window.partitionBy("user_id", "period")))
-        .where(F.col("period_count") > min(thresholds))
-    )
+    periods = minutes.withColumn("period", start_of(math.lcm(*lengths))).repartition("user_id", "period")
     windows = [F.struct(F.lit(length).alias("window_minutes"), start_of(length).alias("start")) for length in lengths]
     flagged = (
-        busy.select("user_id", "period", "txn_count", F.inline(F.array(*windows)))
+        periods.select("user_id", "period", "txn_count", F.inline(F.array(*windows)))
         .groupBy("user_id", "period", "window_minutes", "start")
         .agg(F.sum("txn_count").alias("txn_count"))
         .withColumn("count_threshold", F.explode(F.lit(list(thresholds))))
