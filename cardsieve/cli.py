@@ -271,7 +271,7 @@ def _rule_options(parser: argparse.ArgumentParser) -> None:
     group = parser.add_argument_group("rules")
     group.add_argument("--amount-threshold", type=_amount, metavar="AMOUNT", help="default: %(default)s")
     group.add_argument("--count-threshold", type=int, metavar="N", help="default: %(default)s")
-    for name in ("--batch-window", "--live-window", "--allowed-lateness"):
+    for name in ("--batch-window", "--live-window", "--allowed-lateness", "--max-time-ahead"):
         group.add_argument(name, type=_minutes, metavar="MINUTES", help="default: %(default)s")
     parser.set_defaults(**vars(DEFAULT_RULES))
 

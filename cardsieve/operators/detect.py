@@ -34,8 +34,8 @@ def valid_payments(payments: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
 
 
 def with_watermark(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Keep the events with a time and add it as ``event_instant``, which carries the watermark."""
-    timed = require(events, "event_time").withColumn(INSTANT, to_instant(F.col("event_time")))
+    """Keep the events with a usable time and add it as ``event_instant``, which carries the watermark."""
+    timed = events.where(rules.has_usable_time()).withColumn(INSTANT, to_instant(F.col("event_time")))
     return timed.withWatermark(INSTANT, duration_text(rules.allowed_lateness))
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cardsieve.functions.times import day_of, interval, seconds, window_start
 from cardsieve.operators.decode import decode
-from cardsieve.operators.keyed import lookup, require, top_per_key
+from cardsieve.operators.keyed import lookup, top_per_key
 from cardsieve.operators.ordered import Ordering, Running
 from cardsieve.rules import DEFAULT_RULES, Rules
 from cardsieve.schemas import OFFSET, TRANSACTION_EVENTS
@@ -88,7 +88,7 @@ def frequency_alert_latency(spark: SparkSession, data_dir: str, rules: Rules = D
 
 def _timed_events(messages: DataFrame, rules: Rules) -> DataFrame:
     """The messages that the frequency rule counts, decoded once, with the end of their live window."""
-    events = require(decode(messages, "user_id", "event_time"), "event_time").drop("payload")
+    events = decode(messages, "user_id", "event_time").where(rules.has_usable_time()).drop("payload")
     window_end = window_start("event_time", rules.live_window) + interval(rules.live_window)
     return materialize(events.withColumn("window_end", window_end))
 

@@ -7,6 +7,8 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cardsieve.functions.times import interval
+
 # Reason texts that alerts carry; consumers match on them. The last one is stored for a
 # frequency alert that arrives without a reason.
 AMOUNT_REASON = "Unusual Amount Detected"
@@ -21,6 +23,9 @@ class Rules:
     The amount rule flags a payment above ``amount_threshold``. The frequency rule flags a user with
     more than ``count_threshold`` payments in one window. Windows are aligned to the epoch and
     exclude their end. The live detector waits ``allowed_lateness`` before it closes one.
+
+    A single message dated years ahead would close every window until then. With ``max_time_ahead``
+    the live frequency rule ignores messages dated more than that after their arrival.
     """
 
     amount_threshold: int | Decimal = 90000
@@ -28,6 +33,7 @@ class Rules:
     batch_window: timedelta = timedelta(minutes=5)
     live_window: timedelta = timedelta(minutes=15)
     allowed_lateness: timedelta = timedelta(minutes=15)
+    max_time_ahead: timedelta | None = None
 
     def __post_init__(self) -> None:
         if min(self.batch_window, self.live_window) <= timedelta(0):
@@ -47,6 +53,13 @@ class Rules:
         """More payments than one window may hold."""
         return F.col(count) > self.count_threshold
 
+    def has_usable_time(self) -> Column:
+        """Whether the live frequency rule counts a decoded message; never null."""
+        is_timed = F.col("event_time").isNotNull()
+        if self.max_time_ahead is None:
+            return is_timed
+        return is_timed & (F.col("event_time") <= F.col("arrived_at") + interval(self.max_time_ahead))
+
     def route(self, amount: str = "amount") -> Column:
         """Where the amount rule sends a payment: 'alert', 'valid' or, without an amount, 'none'."""
         return F.when(self.is_large(amount), "alert").when(self.is_valid(amount), "valid").otherwise("none")

@@ -13,36 +13,42 @@ from cardsieve.sources import files
 from cardsieve.sources.tables import Table, Warehouse, no_rows
 from cardsieve.sources.topics import FolderTopic
 
-MAX_CHANGE_FOLDERS = 64
+CHANGES_PER_MERGE = 32
 
 _EMPTY, _SNAPSHOT, _APPEND, _UPSERT = "empty", "snapshot", "append", "upsert"
-_MERGED = "-merged"
-_WRITE_PATTERN = f"[0-9]*-{{{_EMPTY},{_SNAPSHOT},{_APPEND},{_UPSERT}}}*"
+_WRITE_PATTERN = f"[0-9]*-{{{_EMPTY},{_SNAPSHOT},{_APPEND},{_UPSERT}}}-[0-9]*"
 _WRITE_NUMBER = "write_number"
 
 
 class _Write(NamedTuple):
+    """The subfolder ``<number>-<kind>-<merges>``, whose rows have been merged that many times."""
+
     number: int
     kind: str
+    merges: int
     path: str
 
     @classmethod
     def at(cls, path: str) -> "_Write":
-        number, kind = path.rsplit("/", 1)[1].split("-")[:2]
-        return cls(int(number), kind, path)
+        number, kind, merges = path.rsplit("/", 1)[1].split("-")
+        return cls(int(number), kind, int(merges), path)
 
     @property
     def is_change(self) -> bool:
         return self.kind in (_APPEND, _UPSERT)
 
+    def replaces(self, earlier: "_Write") -> bool:
+        return not self.is_change or (earlier.is_change and earlier.merges < self.merges)
+
 
 class ParquetTable(Table):
     """A table whose every write goes to a new numbered subfolder.
 
     A subfolder counts once Spark has marked it ``_SUCCESS``, so a stopped write changes nothing and a
     table can be rewritten from its own rows. The table is its last snapshot plus the later appends
-    and upserts: a micro-batch costs as much as its own rows, however large the table has grown. When
-    these changes have piled up they are merged into one subfolder, which leaves the snapshot alone.
+    and upserts: a micro-batch costs as much as its own rows, however large the table has grown.
+    Changes that have piled up are merged with those of their own size, so a long-running stream
+    leaves few subfolders to read and rewrites each row only a few times.
 
     Plain Parquet that another tool wrote can be read but not changed.
     """
@@ -115,14 +121,14 @@ class ParquetTable(Table):
         versions = [self.spec.version] if self.spec.version else []
         return last_per_key(rows, self.spec.key, F.struct(*versions, _WRITE_NUMBER))
 
-    def _change(self, rows: DataFrame, kind: str) -> None:
-        self._write(rows, kind)
-        changes = [write for write in self._current_writes() if write.is_change]
-        if len(changes) >= MAX_CHANGE_FOLDERS:
-            merged_kind = _UPSERT if any(write.kind == _UPSERT for write in changes) else _APPEND
-            self._write(self._combine(changes), merged_kind + _MERGED)
+    def _change(self, rows: DataFrame, kind: str, merges: int = 0) -> None:
+        self._write(rows, kind, merges)
+        peers = [write for write in self._current_writes() if write.is_change and write.merges == merges]
+        if len(peers) >= CHANGES_PER_MERGE:
+            merged_kind = _UPSERT if any(write.kind == _UPSERT for write in peers) else _APPEND
+            self._change(self._combine(peers), merged_kind, merges + 1)
 
-    def _write(self, rows: DataFrame, kind: str) -> None:
+    def _write(self, rows: DataFrame, kind: str, merges: int = 0) -> None:
         if self._is_plain_parquet():
             raise ValueError(f"{self.path} is plain Parquet and read-only; copy it into a new table first")
         number = max((write.number for write in self._started_writes()), default=0) + 1
@@ -130,7 +136,7 @@ class ParquetTable(Table):
             self.spec.conform(rows)
             .selectExpr("*", f"{number}L AS {_WRITE_NUMBER}")
             .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            .parquet(files.join(self.path, f"{number:08d}-{kind}"))
+            .parquet(files.join(self.path, f"{number:08d}-{kind}-{merges}"))
         )
 
     def _is_plain_parquet(self) -> bool:
@@ -143,11 +149,7 @@ class ParquetTable(Table):
         markers = files.find(self.spark, self.path, f"{_WRITE_PATTERN}/_SUCCESS")
         current: list[_Write] = []
         for write in sorted(_Write.at(marker.removesuffix("/_SUCCESS")) for marker in markers):
-            if not write.is_change:
-                current = []
-            elif write.path.endswith(_MERGED):
-                current = [earlier for earlier in current if not earlier.is_change]
-            current.append(write)
+            current = [earlier for earlier in current if not write.replaces(earlier)] + [write]
         return current
 
 

@@ -42,15 +42,15 @@ LOCATION_HOURS = TableSpec(
 )
 
 
-def dead_letters(messages: DataFrame) -> DataFrame:
+def dead_letters(messages: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The messages, with their original bytes, that at least one live rule cannot judge."""
     events = decode(messages, "transaction_id", "user_id", "amount", "event_time")
-    marked = events.selectExpr(
+    marked = events.select(
         *messages.columns,
         "transaction_id",
         "user_id",
-        "amount IS NULL AS skipped_by_amount",
-        "event_time IS NULL AS skipped_by_frequency",
+        F.col("amount").isNull().alias("skipped_by_amount"),
+        (~rules.has_usable_time()).alias("skipped_by_frequency"),
     )
     return marked.where("skipped_by_amount OR skipped_by_frequency")
 
@@ -84,10 +84,12 @@ def location_hours(messages: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
     )
 
 
-def stream_dead_letters(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def stream_dead_letters(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Publish the messages that the live rules skip, so that no transaction vanishes unchecked."""
-    messages = Folder(spark, data_dir).topic(TRANSACTION_EVENTS).stream()
-    return append_backlog(dead_letters(messages), "dead_letters", Folder.for_work(spark, work_dir)).drop("payload")
+    skipped = dead_letters(Folder(spark, data_dir).topic(TRANSACTION_EVENTS).stream(), rules)
+    return append_backlog(skipped, "dead_letters", Folder.for_work(spark, work_dir)).drop("payload")
 
 
 def stream_user_activity(

@@ -42,7 +42,7 @@ class Watchers:
 
     @_watcher
     def dead_letters(self) -> DataStreamWriter:
-        return self._append(monitors.dead_letters(self.source.stream()), "dead_letters")
+        return self._append(monitors.dead_letters(self.source.stream(), self.rules), "dead_letters")
 
     @_watcher
     def distinct_frequency_alerts(self) -> DataStreamWriter:

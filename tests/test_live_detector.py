@@ -14,6 +14,7 @@ from cardsieve.definitions import definition
 from cardsieve.schemas import TRANSACTION_EVENTS
 from cardsieve.streaming import detector
 from cardsieve.streaming.frequency import in_offset_order, stream_frequency_live
+from cardsieve.streaming.monitors import dead_letters
 from cardsieve.streaming.runner import STREAM_SETTINGS, StreamRunner, append_to
 from tests.support import connect, event, messages, rows_of
 
@@ -83,6 +84,19 @@ def test_rules_and_alert_times_are_options(inbox, work):
     assert frequency_alerts(work) == [(1, 2, "10:01:00")]
 
 
+@pytest.mark.parametrize("max_time_ahead", [None, timedelta(hours=1)])
+def test_a_message_from_the_future_silences_the_frequency_rule_unless_it_is_guarded(inbox, work, max_time_ahead):
+    rules = Rules(max_time_ahead=max_time_ahead)
+    inbox.deliver(event(1, 9, clock="23:00:00"))
+    detect(inbox, work, rules=rules)
+    inbox.deliver(*[event(2, 7)] * 4, event(3, 8, clock="13:00:00"))
+    detect(inbox, work, rules=rules)
+
+    assert frequency_alerts(work) == ([(7, 4, "10:15:00")] if max_time_ahead else [])
+    assert rows_of(dead_letters(inbox.read(), rules), "transaction_id") == ([(1,)] if max_time_ahead else [])
+    assert len(published(work, detector.VALID_TOPIC)) == 6
+
+
 def test_a_failing_output_stops_the_others(spark, inbox, work):
     inbox.deliver(event(1))
     failing = inbox.stream().select(F.raise_error("sink is gone").cast("int").alias("never"))

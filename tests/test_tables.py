@@ -100,13 +100,13 @@ def test_compaction_keeps_rows_and_versions_and_removes_no_file(spark, work):
     table.upsert(versions(spark, (1, 12, 2)))
 
     assert amounts(table) == [(1, 11), (2, 20)]
-    assert [Path(path).name for path in table.superseded()] == ["00000001-append", "00000002-upsert"]
+    assert [Path(path).name for path in table.superseded()] == ["00000001-append-0", "00000002-upsert-0"]
     assert all(files.exists(spark, path) for path in table.superseded())
 
 
 @pytest.mark.parametrize("change", ["append", "upsert"])
-def test_piled_up_changes_are_merged_without_rewriting_the_snapshot(spark, work, monkeypatch, change):
-    monkeypatch.setattr(folder, "MAX_CHANGE_FOLDERS", 3)
+def test_piled_up_changes_are_merged_with_their_peers_and_never_with_the_snapshot(spark, work, monkeypatch, change):
+    monkeypatch.setattr(folder, "CHANGES_PER_MERGE", 2)
     table = work.table(TRANSACTIONS)
     table.overwrite(versions(spark, (0, 5, 50)))
     for key in range(1, 6):
@@ -115,7 +115,7 @@ def test_piled_up_changes_are_merged_without_rewriting_the_snapshot(spark, work,
 
     assert amounts(table) == [(0, 5), (1, 10), (2, 12), (3, 10), (4, 10), (5, 10)]
     in_use = {path.name for path in Path(table.path).iterdir()} - {Path(path).name for path in table.superseded()}
-    assert in_use == {"00000001-snapshot", f"00000008-{change}-merged", "00000009-upsert"}
+    assert in_use == {"00000001-snapshot-0", f"00000008-{change}-2", "00000011-upsert-1"}
 
 
 def test_of_several_versions_in_one_upsert_the_highest_is_kept(spark, table):
@@ -148,6 +148,21 @@ def test_a_database_is_read_in_ranges_and_under_its_own_names(spark):
     assert rows_of(database.read(TRANSACTIONS)) == stored
 
 
+def test_a_stray_id_does_not_leave_a_database_read_to_one_task(spark, database):
+    table = database.table(TRANSACTIONS)
+    table.overwrite(payments(spark, [payment(0), *(payment(5_000_000_000 + 10 * key) for key in range(7999))]))
+    per_task = [rows for (rows,) in rows_of(table.read().groupBy(F.spark_partition_id()).count(), "count")]
+
+    assert sum(per_task) == 8000 and max(per_task) < 1200
+
+
+def test_rows_without_the_id_that_splits_a_database_read_are_read_once(spark, database):
+    alerts = [(user, 4, at("10:15:00"), "why") for user in (None, None, -3, 7, 7, 7, 9)]
+    database.table(FREQUENCY_ALERTS).overwrite(frame(spark, FREQUENCY_ALERTS.columns, alerts))
+
+    assert rows_of(database.read(FREQUENCY_ALERTS)) == alerts
+
+
 def test_a_database_table_without_offsets_can_be_read_and_says_what_a_store_needs(spark, database):
     database.table(replace(TRANSACTIONS, version=None)).overwrite(payments(spark, [payment(1)]))
 
