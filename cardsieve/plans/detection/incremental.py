@@ -6,9 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsieve.functions.scores import holds
-from cardsieve.functions.times import window_start
 from cardsieve.operators.detect import USER_WINDOW, amount_alerts, frequency_alerts, window_counts
-from cardsieve.operators.keyed import last_per_key, lookup
+from cardsieve.operators.keyed import last_per_key, lookup, stacked
 from cardsieve.operators.validate import TRANSACTION_RECORD, accepted, validate
 from cardsieve.rules import DEFAULT_RULES, Rules
 from cardsieve.schemas import AMOUNT, BY_ID, OFFSET, TIME, TRANSACTION_EVENTS, TRANSACTIONS, TableSpec
@@ -57,7 +56,7 @@ class IncrementalDetector:
             before.sparkSession, partial(self._update_amounts, moves), partial(self._update_windows, before, moves)
         )
         change_type = F.when(~F.col("was_active"), "added").when(~F.col("is_active"), "withdrawn").otherwise("changed")
-        return amounts.unionByName(windows, allowMissingColumns=True).select(
+        return stacked([amounts, windows]).select(
             "rule_name",
             "transaction_id",
             *USER_WINDOW,
@@ -88,14 +87,15 @@ class IncrementalDetector:
 
     def _update_windows(self, before: DataFrame, moves: DataFrame) -> DataFrame:
         length = self.rules.batch_window
-        shifts = window_counts(moves, length, [F.sum("sign").alias("shift")]).where("shift <> 0").drop("txn_count")
-        stored = before.select("user_id", window_start("txn_time", length).alias("window_start"))
+        net_moves = window_counts(moves, length, [F.sum("sign").alias("shift")]).drop("txn_count")
+        shifts = materialize(net_moves.where("shift <> 0"))
+        # Spark applies few shifts as a filter before it counts, and joins many to the finished counts.
+        stored = lookup(window_counts(before, length), shifts, USER_WINDOW, "left_semi")
+        old_count = F.zeroifnull(F.sum("txn_count"))
         counts = (
-            lookup(stored, shifts, USER_WINDOW, "left_semi")
-            .withColumn("held", F.lit(1))
-            .unionByName(shifts, allowMissingColumns=True)
+            stacked([stored, shifts])
             .groupBy(*USER_WINDOW)
-            .agg(F.count("held").alias("old_count"), (F.count("held") + F.sum("shift")).alias("new_count"))
+            .agg(old_count.alias("old_count"), (old_count + F.sum("shift")).alias("new_count"))
         )
         alerts = _alerting(counts, self.rules.is_frequent("old_count"), self.rules.is_frequent("new_count"))
         self.destination.table(_FREQUENCY_ALERTS).upsert(alerts.withColumnRenamed("new_count", "txn_count"))

@@ -36,13 +36,10 @@ def score_anomalies(transactions: DataFrame, rules: Rules = DEFAULT_RULES) -> Da
     rows = with_rule_flags(with_history(transactions), transactions, rules)
     bins = [f"{value} AS {facet}" for facet, value in FACET_BINS.items()]
     binned = materialize(rows.selectExpr("transaction_id", "is_large OR in_burst AS flagged_by_rule", *bins))
-    histograms = materialize(_histograms(binned))
-    bin_count = histograms.count()
 
     scored = binned
-    for facet in FACET_BINS:
-        surprises = histograms.where(f"facet = '{facet}'").selectExpr(f"bin {facet}", f"surprise {facet}_surprise")
-        scored = scored.join(broadcast_if_small(surprises, bin_count), facet, "left")
+    for facet, surprises in _surprises(binned).items():
+        scored = scored.join(surprises, facet, "left")
     surprise = {facet: F.zeroifnull(f"{facet}_surprise") * weight for facet, weight in FACET_WEIGHTS.items()}
     ranked = [F.struct(value.alias("surprise"), F.lit(facet).alias("facet")) for facet, value in surprise.items()]
     return scored.select(
@@ -59,8 +56,18 @@ def transaction_anomaly_scores(spark: SparkSession, data_dir: str, rules: Rules
     return score_anomalies(Folder(spark, data_dir).read(TRANSACTIONS), rules)
 
 
-def _histograms(binned: DataFrame) -> DataFrame:
-    counts = require(binned.unpivot([], list(FACET_BINS), "facet", "bin"), "bin").groupBy("facet", "bin").count()
-    fullest = counts.groupBy("facet").agg(F.max("count").alias("fullest"))
-    # One row per facet.
-    return counts.join(F.broadcast(fullest), "facet").selectExpr("facet", "bin", "log2(fullest / count) AS surprise")
+def _surprises(binned: DataFrame) -> dict[str, DataFrame]:
+    """For each facet the surprise of its bins. Only the locations can be too many to broadcast."""
+    values = require(binned.unpivot([], list(FACET_BINS), "facet", "bin"), "bin")
+    histograms = materialize(values.groupBy("facet", "bin").count())
+    per_facet = histograms.groupBy("facet").agg(F.count("*"), F.max("count")).collect()
+    shapes = {facet: (bin_count, fullest) for facet, bin_count, fullest in per_facet}
+
+    surprises = {}
+    for facet in FACET_BINS:
+        bin_count, fullest = shapes.get(facet, (0, 0))
+        bins = histograms.where(F.col("facet") == facet).select(
+            F.col("bin").alias(facet), F.log2(fullest / F.col("count")).alias(f"{facet}_surprise")
+        )
+        surprises[facet] = broadcast_if_small(bins, bin_count)
+    return surprises

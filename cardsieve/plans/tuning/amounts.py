@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cardsieve.functions.money import Moments, cents
 from cardsieve.functions.scores import count_where, f1, precision, ratio, recall
 from cardsieve.functions.times import day_of
-from cardsieve.operators.keyed import broadcast_if_small, lookup, require, stacked
+from cardsieve.operators.keyed import broadcast_if_small, require, stacked
 from cardsieve.operators.ordered import Ordering, Running
 from cardsieve.plans.evaluation.verdicts import with_verdict
 from cardsieve.rules import DEFAULT_RULES, Rules

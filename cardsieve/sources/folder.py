@@ -17,6 +17,7 @@ CHANGES_PER_MERGE = 32
 
 _EMPTY, _SNAPSHOT, _APPEND, _UPSERT = "empty", "snapshot", "append", "upsert"
 _WRITE_PATTERN = f"[0-9]*-{{{_EMPTY},{_SNAPSHOT},{_APPEND},{_UPSERT}}}-[0-9]*"
+_PLAIN_PATTERN = "{*.parquet,part-*,*=*}"
 _WRITE_NUMBER = "write_number"
 
 
@@ -140,7 +141,7 @@ class ParquetTable(Table):
         )
 
     def _is_plain_parquet(self) -> bool:
-        return files.is_file(self.spark, self.path) or files.has_match(self.spark, self.path, "{*.parquet,*=*}")
+        return files.is_file(self.spark, self.path) or files.has_match(self.spark, self.path, _PLAIN_PATTERN)
 
     def _started_writes(self) -> list[_Write]:
         return sorted(map(_Write.at, files.find(self.spark, self.path, _WRITE_PATTERN)))

@@ -58,7 +58,7 @@ class Progress:
         return self.input_rows / self.busy_seconds if self.busy_seconds else 0.0
 
     def catch_up(self, query: StreamingQuery) -> None:
-        """Add the batches finished since the last call. Spark remembers only the latest hundred."""
+        """Add and log the batches finished since the last call. Spark remembers only the latest hundred."""
         latest = query.lastProgress
         if latest is None or latest.batchId <= self.last_batch_id:
             return
@@ -70,7 +70,9 @@ class Progress:
             self.input_rows += batch.numInputRows
             self.published_rows += sum(batch.observedMetrics.get(PUBLISHED_METRIC, ()))
             self.state_rows = sum(operator.numRowsTotal for operator in batch.stateOperators)
-            self.busy_seconds += batch.durationMs["triggerExecution"] / 1000
+            seconds = batch.durationMs["triggerExecution"] / 1000
+            self.busy_seconds += seconds
+            log.info("%s: batch %d read %d messages in %.1f s", batch.name, batch.batchId, batch.numInputRows, seconds)
 
 
 @dataclass(frozen=True)

@@ -2,7 +2,7 @@
 
 from bisect import bisect_left, bisect_right
 from collections import Counter
-from datetime import date, timedelta
+from datetime import date
 
 import numpy as np
 import pytest
@@ -12,22 +12,15 @@ from cardsieve.plans.casework.queues import draw_by_outcome, review_sample
 from cardsieve.plans.evaluation.detectors import f1_confidence_intervals
 from cardsieve.plans.sketches import traffic
 from cardsieve.schemas import TRANSACTIONS
-from tests.support import assert_same_rows, connect, expected, rows_of
+from tests.support import assert_same_rows, expected, rows_of
 
 
 def test_distinct_users(spark, data_dir):
-    query = """SELECT txn_time::DATE, user_id, amount > 90000
-        FROM all_transactions WHERE user_id NOTNULL AND txn_time NOTNULL"""
-    visits = connect(data_dir).sql(query).fetchall()
+    truths = rows_of(expected("exact_distinct_users", data_dir))
     estimates = rows_of(traffic.approx_distinct_users(spark, data_dir))
 
-    assert {day: count for day, count, *_ in estimates} == Counter(day for day, _, _ in visits)
-    for last, _, *estimated in estimates:
-        exact = [
-            len({user for day, user, large in visits if last - timedelta(days) < day <= last and (large or everyone)})
-            for everyone in (True, False)
-            for days in (1, 7)
-        ]
+    assert [row[:2] for row in estimates] == [row[:2] for row in truths]
+    for (_, _, *estimated), (_, _, *exact) in zip(estimates, truths):
         assert estimated == pytest.approx(exact, rel=0.05, abs=2)
         assert [value == 0 for value in estimated] == [value == 0 for value in exact]
 
@@ -43,8 +36,7 @@ def test_sketches_answer_any_range_of_days_for_many_users(spark):
 
 
 def test_percentiles(spark, data_dir):
-    query = "SELECT location_code, list(amount ORDER BY amount) FROM all_transactions WHERE amount NOTNULL GROUP BY ALL"
-    exact = dict(connect(data_dir).sql(query).fetchall())
+    exact = dict(rows_of(expected("sorted_location_amounts", data_dir)))
     estimates = rows_of(traffic.approx_amount_percentiles(spark, data_dir))
 
     assert len(estimates) == len(exact)
@@ -66,8 +58,8 @@ def assert_heavy_users(reported, counts):
 
 
 def test_heavy_users(spark, data_dir):
-    counts = connect(data_dir).sql("SELECT user_id, count(*) FROM all_transactions WHERE user_id NOTNULL GROUP BY ALL")
-    assert_heavy_users(rows_of(traffic.approx_heavy_users(spark, data_dir)), dict(counts.fetchall()))
+    counts = dict(rows_of(expected("exact_user_counts", data_dir)))
+    assert_heavy_users(rows_of(traffic.approx_heavy_users(spark, data_dir)), counts)
 
 
 def test_heavy_users_among_far_more_users_than_counters(spark):

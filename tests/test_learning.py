@@ -5,7 +5,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardsieve import Folder
-from cardsieve.definitions import definition
 from cardsieve.plans.learning import classifier, segments
 from cardsieve.plans.learning.anomalies import score_anomalies, transaction_anomaly_scores
 from cardsieve.plans.learning.features import with_history
@@ -69,12 +68,7 @@ def test_the_classifier_scores_every_later_transaction(spark, request, tables):
 
 def test_live_scores(spark, data_dir, sample_data):
     scores = stream_model_scoring(spark, data_dir).toPandas()
-    scorable = table(
-        data_dir,
-        f"""SELECT msg_offset, hex(payload) AS payload
-        FROM ({definition("decoded_events")}) JOIN transaction_events USING (msg_offset)
-        WHERE isfinite(amount) AND event_time NOTNULL""",
-    )
+    scorable = expected("scorable_messages", data_dir).to_pandas()
 
     assert sorted(scores.msg_offset) == sorted(scorable.msg_offset)
     assert scores.fraud_score.between(0, 1).all()
@@ -87,14 +81,7 @@ def test_live_scores(spark, data_dir, sample_data):
 
 def test_segments(spark, data_dir):
     users = segments.user_segments(spark, data_dir).orderBy("user_id").toPandas()
-    exact = table(
-        data_dir,
-        """SELECT user_id, ln(count(*)), avg(ln(amount)), avg((amount > 90000)::INT), avg((size > 3)::INT)
-        FROM (
-            SELECT *, count(*) OVER (PARTITION BY user_id, time_bucket(INTERVAL 5 MINUTE, txn_time)) AS size
-            FROM all_transactions WHERE user_id NOTNULL AND txn_time NOTNULL AND amount > 0
-        ) GROUP BY user_id ORDER BY user_id""",
-    )
+    exact = expected("user_features", data_dir).to_pandas()
 
     np.testing.assert_allclose(users.drop(columns="segment").to_numpy(float), exact.to_numpy(float), atol=1e-12)
     assert users.segment.between(0, 7).all()

@@ -10,13 +10,12 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from cardsieve import Folder, Rules
-from cardsieve.definitions import definition
 from cardsieve.schemas import TRANSACTION_EVENTS
 from cardsieve.streaming import detector
 from cardsieve.streaming.frequency import in_offset_order, stream_frequency_live
 from cardsieve.streaming.monitors import dead_letters
 from cardsieve.streaming.runner import STREAM_SETTINGS, StreamRunner, append_to
-from tests.support import connect, event, messages, rows_of
+from tests.support import assert_same_rows, event, expected, messages, rows_of
 
 
 def detect(inbox, work, **settings):
@@ -33,6 +32,7 @@ def frequency_alerts(work):
 
 
 def test_messages_are_published_in_their_exact_layouts(inbox, work):
+    # The unreadable payload is made up for the test.
     inbox.deliver(
         event(1, 7, 90000),
         event(2, 7, 90000.01),
@@ -133,20 +133,9 @@ def test_polling_outputs_are_listed_and_end_together(spark, inbox, work):
 
 def test_progress_figures_come_from_the_run(spark, data_dir):
     report = detector.stream_progress_report(spark, data_dir).toArrow()
-    sql = connect(data_dir).execute
-    (total,) = sql("SELECT count(*) FROM transaction_events").fetchone()
-    outputs = dict(sql(f"SELECT topic, count(*) FROM ({definition('stream_detection_job')}) GROUP BY topic").fetchall())
-    (still_open,) = sql(
-        f"""WITH events AS ({definition("decoded_events")})
-        SELECT count(DISTINCT (user_id, window_end)) FROM events
-        WHERE window_end > (SELECT max(event_time) - INTERVAL 15 MINUTE FROM events)"""
-    ).fetchone()
-
-    assert rows_of(report, "topic", "input_messages", "output_messages", "open_windows") == [
-        (topic, total, outputs.get(topic, 0), still_open if topic == detector.FREQUENCY_ALERT_TOPIC else 0)
-        for topic in sorted(detector.OUTPUT_TOPICS)
-    ]
-    for batches, rate in rows_of(report, "batch_count", "rows_per_second"):
+
+    assert_same_rows(report.drop_columns(["batch_count", "rows_per_second"]), expected("detector_traffic", data_dir))
+    for total, batches, rate in rows_of(report, "input_messages", "batch_count", "rows_per_second"):
         assert batches >= 1 and (rate > 0) == (total > 0)
 
 
@@ -170,15 +159,8 @@ def test_deliveries_hold_every_message_once_and_in_order(spark, count, deliverie
 
 def test_many_deliveries_lose_nothing_but_late_messages(spark, data_dir):
     alerts = rows_of(stream_frequency_live(spark, data_dir), "user_id", "window_end", "txn_count")
-    bounds = connect(data_dir).sql(
-        f"""WITH events AS (
-            SELECT *, max(event_time) OVER (ORDER BY msg_offset) >= window_end + INTERVAL 15 MINUTE AS is_late
-            FROM ({definition("decoded_events")})
-        )
-        SELECT user_id, window_end, count(*) FILTER (NOT is_late), count(*) FROM events
-        WHERE window_end <= (SELECT max(event_time) - INTERVAL 15 MINUTE FROM events) GROUP BY ALL"""
-    )
-    bounds = {(user, end): (on_time, total) for user, end, on_time, total in bounds.fetchall()}
+    windows = rows_of(expected("live_count_bounds", data_dir))
+    bounds = {(user, end): (on_time, total) for user, end, on_time, total in windows}
     counts = {(user, end): count for user, end, count in alerts}
 
     assert len(counts) == len(alerts)

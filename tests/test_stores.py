@@ -46,6 +46,7 @@ def test_restarts_and_a_replay_without_checkpoint_give_the_same_store(
 
 
 def test_skipped_messages_are_logged_with_their_bytes(inbox, work):
+    # The two broken payloads are made up for the test.
     payloads = [event(1, amount="made-up"), event(1, amount=20), event(1, amount=30), b"\xff"]
     inbox.deliver(*payloads)
     stores.VALID_STORE.fill(inbox, work, StreamRunner.within(work))
