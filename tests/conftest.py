@@ -18,9 +18,9 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
             "spark.ui.showConsoleProgress": "false",
+            # The tests compile thousands of tiny plans.
             "spark.sql.codegen.cache.maxEntries": "2000",
-            # Thousands of tiny plans never repay the optimising compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC",
+            "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC",
             # This zone skips an hour on 2026-03-08, inside the data. No result may depend on it.
             "spark.sql.session.timeZone": "America/St_Johns",
         },
