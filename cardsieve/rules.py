@@ -38,8 +38,8 @@ class Rules:
     def __post_init__(self) -> None:
         if min(self.batch_window, self.live_window) <= timedelta(0):
             raise ValueError("window lengths must be positive")
-        if self.count_threshold < 0 or self.allowed_lateness < timedelta(0):
-            raise ValueError("the count threshold and the allowed lateness cannot be negative")
+        if self.count_threshold < 0 or min(self.allowed_lateness, self.max_time_ahead or timedelta(0)) < timedelta(0):
+            raise ValueError("the count threshold, the allowed lateness and the time ahead cannot be negative")
 
     def is_large(self, amount: str = "amount") -> Column:
         """Above the threshold. Spark orders NaN above every number; a null amount gives null."""

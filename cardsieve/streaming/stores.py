@@ -2,7 +2,8 @@
 
 Every stored row remembers the offset of its message. What a batch does is decided by those offsets and
 not by its number, so neither restarts nor other batch boundaries nor a replay from a lost checkpoint
-change a store.
+change a store. Where the first message wins a stored row is final, so the messages of one key must not
+reach it in batches that run against their offsets.
 """
 
 from dataclasses import dataclass

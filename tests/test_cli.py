@@ -1,7 +1,6 @@
 """The commands, chained as an operator would run them."""
 
 import shlex
-import uuid
 
 import pytest
 
@@ -42,7 +41,7 @@ def test_history_moves_from_a_database_through_a_replay_into_a_new_system(cardsi
     work.table(schemas.TRANSACTIONS).overwrite(payments(spark, stored))
     # These credentials are made up for the test; the embedded database accepts any.
     (tmp_path / "login").write_text("# analysts\nuser = app\npassword = not=real\n")
-    url = Database.embedded(spark, uuid.uuid4().hex).url
+    url = Database.embedded(spark).url
     login = f"--jdbc-options {tmp_path}/login --jdbc-name txn_time=paid"
 
     cardsieve(f"copy all_transactions --tables {work.root} --output '{url}' {login}")

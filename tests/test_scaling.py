@@ -1,7 +1,6 @@
 """What the plans must keep to work at any size: narrow scans, shared shuffles, split hot keys, safe retries."""
 
 import re
-import uuid
 
 import pytest
 from pyspark import TaskContext
@@ -92,7 +91,7 @@ def test_tasks_that_die_in_the_middle_of_a_write_neither_lose_nor_repeat_rows(sp
         "id transaction_id", "1 user_id", "5 amount", "NULL txn_time", "'' location_code"
     )
     rows = TRANSACTIONS.conform(rows).select(*PAYMENT)
-    warehouse = work if kind == "parquet" else Database.embedded(spark, uuid.uuid4().hex)
+    warehouse = work if kind == "parquet" else Database.embedded(spark)
     warehouse.create_missing(TRANSACTIONS)
     warehouse.table(TRANSACTIONS).append(rows.mapInArrow(die_once, rows.schema))
 

@@ -1,7 +1,5 @@
 """The stores and the end-to-end job under restarts, replays and failures."""
 
-import uuid
-
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -24,7 +22,7 @@ CASES = {
 
 @pytest.fixture(params=["parquet", "database"])
 def warehouse(request, spark, work):
-    return work if request.param == "parquet" else Database.embedded(spark, uuid.uuid4().hex)
+    return work if request.param == "parquet" else Database.embedded(spark)
 
 
 @pytest.mark.parametrize("name", CASES)

@@ -1,6 +1,5 @@
 """Parquet and database tables keep the same promises."""
 
-import uuid
 from dataclasses import replace
 from pathlib import Path
 
@@ -17,7 +16,7 @@ from tests.support import at, frame, messages, payment, payments, rows_of
 
 @pytest.fixture
 def database(spark):
-    return Database.embedded(spark, uuid.uuid4().hex)
+    return Database.embedded(spark)
 
 
 @pytest.fixture(params=["work", "database"])
@@ -138,7 +137,7 @@ def test_plain_parquet_is_read_only(spark, work):
 
 def test_a_database_is_read_in_ranges_and_under_its_own_names(spark):
     names = {"all_transactions": "ledger", "txn_time": "timestamp", "location_code": "location"}
-    database = Database.embedded(spark, uuid.uuid4().hex, names=names, connections=4)
+    database = Database.embedded(spark, names=names, connections=4)
     stored = [payment(key**3) for key in range(40)]
     table = database.table(TRANSACTIONS)
     table.overwrite(payments(spark, stored))
