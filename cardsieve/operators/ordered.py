@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from cardsieve.operators.keyed import lookup
+
 ROWS_PER_SLICE = 1_000_000
 SLICES_PER_CORE = 8
 MAX_SLICES = 1 << 16
@@ -63,7 +65,7 @@ class Running(Total):
 
 @dataclass(frozen=True)
 class Ordering:
-    """An ascending order within groups, cut into slices. Group columns must not be null.
+    """An ascending order within groups, cut into slices. Null is a group like any other.
 
     ``slice_steps`` are assigned to the slice number one after the other, and the outcome never decreases
     along the order. ``is_cut`` marks the rows of the few groups that have slices; without it all do.
@@ -96,7 +98,7 @@ class Ordering:
         group_by = [per] if per else []
         key_type = rows.select(*group_by, *order_by).schema
         cuts = _choose_cuts(rows, key_type.names, per, [tied_rows_id] if tied_rows_id else key_type.names)
-        is_cut = F.col(per).isin(sorted({json.loads(cut)[per] for cut in cuts})) if per else F.lit(True)
+        is_cut = _is_among(per, {json.loads(cut).get(per) for cut in cuts}) if per else F.lit(True)
         steps = [F.when(is_cut, 0), *_search_steps(cuts, key_type)] if cuts else []
         return cls(group_by, order_by, steps, is_cut, tied_rows_id)
 
@@ -123,7 +125,7 @@ class Ordering:
         if not self.slice_steps:
             return local.withColumns({name: total.complete(name, F.lit(None)) for name, total in totals.items()})
         merged = [total.complete(name, f"_carried_{name}").alias(name) for name, total in totals.items()]
-        return local.join(self._carried(sliced, totals), [*self.group_by, SLICE], "left").select(*rows.columns, *merged)
+        return lookup(local, self._carried(sliced, totals), [*self.group_by, SLICE]).select(*rows.columns, *merged)
 
     def _carried(self, rows: DataFrame, totals: dict[str, Running]) -> DataFrame:
         """Per group and slice, the totals taken over whole slices."""
@@ -139,6 +141,10 @@ class Ordering:
         return carried if self.is_cut is None else F.broadcast(carried)
 
 
+def _is_among(column: str, values: set) -> Column:
+    return F.coalesce(F.col(column).isin(sorted(values - {None})), F.lit(False)) | (F.isnull(column) & (None in values))
+
+
 def _choose_cuts(rows: DataFrame, key: Sequence[str], per: str | None, row_id: Sequence[str]) -> list[str]:
     """At most MAX_SLICES evenly spaced keys in order, as JSON. Groups that do not fill a slice get none."""
     row_count = rows.count()
@@ -146,7 +152,7 @@ def _choose_cuts(rows: DataFrame, key: Sequence[str], per: str | None, row_id: S
     slices = min(max(math.ceil(row_count / ROWS_PER_SLICE), SLICES_PER_CORE * cores), MAX_SLICES)
     share = slices * SAMPLES_PER_SLICE / max(row_count, 1)
 
-    ends_a_slice = "(at + 1) % stride = 0" + (f" AND get(keys, at + 1 - stride).{per} = key.{per}" if per else "")
+    ends_a_slice = "(at + 1) % stride = 0" + (f" AND get(keys, at + 1 - stride).{per} <=> key.{per}" if per else "")
     cuts = (
         rows.where(f"xxhash64({', '.join(row_id)}) / pow(2, 64) + 0.5 <= {share}")
         .agg(F.sort_array(F.collect_list(F.struct(*key))).alias("keys"))
