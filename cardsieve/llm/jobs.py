@@ -4,6 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsieve.llm import bpe, packing, token_store
+from cardsieve.llm.embedding_duplicates import group_similar_vectors
+from cardsieve.llm.licenses import scan_licenses
+from cardsieve.llm.line_dedup import dedup_lines
+from cardsieve.llm.near_duplicates import Similarity, group_near_duplicates
+from cardsieve.llm.quality_classifier import score_documents, train_quality_classifier
+from cardsieve.llm.quality_rules import judge_documents
 from cardsieve.llm.tokenizing import tokenizer_file
 from cardsieve.session import scratch_path
 from cardsieve.sources import files
@@ -12,12 +18,47 @@ WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 PACKING_END_ID = 0
 STORE_END_ID = 2
+CLOSE_COPIES = Similarity(min_percent=85)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(files.join(data_dir, f"{name}.parquet"))
 
 
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the chances that it is well formed and that it is toxic, given its text and its site.
+
+    A document's source stands for its host, and its language for the part of the site that it is in.
+    """
+    documents = read_table(spark, data_dir, "documents")
+    return score_documents(documents, train_quality_classifier(documents, read_table(spark, data_dir, "labels")))
+
+
+def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its counts and whether it is within the limits of its language and source."""
+    return judge_documents(read_table(spark, data_dir, "documents"))
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the licenses whose notices it holds."""
+    return scan_licenses(read_table(spark, data_dir, "documents"))
+
+
+def texts_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its text without the lines that its source repeats on many pages."""
+    return dedup_lines(read_table(spark, data_dir, "documents"))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its group of close copies and whether it is the one to keep."""
+    return group_near_duplicates(read_table(spark, data_dir, "documents"), CLOSE_COPIES)
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vector, its group of nearly parallel vectors of the same label and whether it is the one to keep."""
+    return group_similar_vectors(read_table(spark, data_dir, "embeddings"))
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Per document, its number of tokens and the digests of its ids and of their decoded text."""
     tokenizer = tokenizer_file(WORD_TOKENIZER, tokenizer_dir)
