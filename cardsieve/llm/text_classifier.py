@@ -16,9 +16,9 @@ from cardsieve.llm.text import chars_matching, or_empty, share, words_of
 from cardsieve.operators.keyed import broadcast_if_small, top_per_key
 
 MAX_TRAINING_ROWS = 20_000
-MARKERS_PER_TARGET = 100
-# A word is unrelated to a label with a chance of about 1 in 100,000 at this value of the G-test.
-MIN_MARKER_SCORE = 20
+MARKERS_PER_TARGET = 300
+# About one in 10,000 words that are unrelated to a label reaches this value of the G-test.
+MIN_MARKER_SCORE = 15
 RIDGE = 0.1
 MAX_NEWTON_STEPS = 100
 
@@ -65,8 +65,8 @@ def train(
     """Fit a model for each 0/1 column of ``labels`` named in ``targets``.
 
     At most ``max_rows`` labelled documents, chosen by a hash of their id, are used; only their features reach
-    the application. Null labels and ids are skipped. Conflicting labels are averaged, and copies of a text count
-    once. A target without labels gets even odds for every text.
+    the application. Null labels and ids are skipped. Conflicting labels are averaged, and copies of a text, exact or
+    close, mostly count once. A target without labels gets even odds for every text.
     """
     averages = [F.avg(F.col(target).cast("double")).alias(target) for target in targets]
     chosen = (
@@ -77,7 +77,7 @@ def train(
         .limit(max_rows)
     )
     texts = documents.select("doc_id", or_empty("text").alias("text"))
-    sample = checkpointed(texts.join(broadcast_if_small(chosen, max_rows), "doc_id").groupBy("text").agg(*averages))
+    sample = checkpointed(_without_copies(texts.join(broadcast_if_small(chosen, max_rows), "doc_id")))
 
     markers = _marker_words(sample, targets)
     features = _features(sample, sorted(set().union(*markers.values())), [F.xxhash64("text").alias("lot"), *targets])
@@ -85,6 +85,20 @@ def train(
     return TextClassifier({target: _fit(rows, target, markers[target]) for target in targets})
 
 
+def _without_copies(sample: DataFrame) -> DataFrame:
+    """One row per least hash of three words in a row, or every word of a much-copied text would pass for a marker."""
+
+    def three_words(word: Column, at: Column) -> Column:
+        return F.xxhash64(word, F.get("words", at + 1), F.get("words", at + 2))
+
+    return (
+        sample.withColumn("words", words_of("text"))
+        .groupBy(F.array_min(F.transform("words", three_words)))
+        .agg(F.min(F.struct(*sample.columns)).alias("first"))
+        .select("first.*")
+    )
+
+
 def _features(documents: DataFrame, markers: Sequence[str], carried: Sequence[Column | str]) -> DataFrame:
     """The ``carried`` columns, the numbers that describe the text's ``shape``, and the ``markers`` in it."""
     split = documents.select(*carried, "text", words_of(F.lower("text"), LETTERS).alias("words"))
@@ -141,7 +155,9 @@ def _fit(rows: Sequence, target: str, markers: Sequence[str]) -> Model:
 
     shape = np.array([row.shape for row in rows])
     centre, spread = shape.mean(axis=0), np.maximum(shape.std(axis=0), 0.05)
-    has_word = np.array([[word in found for word in markers] for found in (set(row.markers) for row in rows)], float)
+    has_word, column_of = np.zeros((len(rows), len(markers)), bool), {word: at for at, word in enumerate(markers)}
+    for flags, row in zip(has_word, rows, strict=True):
+        flags[[column_of[word] for word in row.markers if word in column_of]] = True
     weights = _logistic_regression(np.column_stack([np.ones(len(rows)), (shape - centre) / spread, has_word]), truth)
     shape_weights, word_weights = weights[1 : 1 + len(centre)] / spread, weights[1 + len(centre) :]
     intercept = float(weights[0] - shape_weights @ centre)
