@@ -46,7 +46,8 @@ def strip_boilerplate(
 ) -> DataFrame:
     """The rows with all their columns and the text of ``dedup_lines``, less those that were only boilerplate."""
     cleaned = _clean(documents, F.struct("*"), host, rule)
-    return cleaned.where("NOT is_emptied").select(F.inline(F.array(F.col("carried").withField("text", F.col("text")))))
+    rewritten = F.col("carried").withField("text", F.col("text"))
+    return cleaned.where("NOT is_emptied").select(rewritten.alias("row")).select("row.*")
 
 
 def boilerplate_lines(
