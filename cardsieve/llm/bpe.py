@@ -12,16 +12,22 @@ import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from cardsieve.llm.batches import SLICE_SIZE, sliced
-from cardsieve.llm.tokenizing import TextEncoder, read_tokenizer
+from cardsieve.llm.tokenizing import ID_LISTS, Memo, TextEncoder, read_tokenizer
 
 # Byte-level vocabularies spell these bytes as themselves, and the others as code points from 256 on.
 VISIBLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
+# So no word holds a blank, and one can mark a special token among words.
+_SPECIAL = " "
+
+# What the walk knows of a prefix: its last token, and where its longest ending starts that could begin a token.
+State = tuple[int, int]
 
 
 def encode(documents: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -67,29 +73,34 @@ class TrieEncoder:
     def __init__(self, definition: str):
         tokenizer = json.loads(definition)
         self.merges = Merges(tokenizer["model"])
-        self.special_ids = {token["content"]: token["id"] for token in tokenizer["added_tokens"]}
-        longest_first = sorted(self.special_ids, key=len, reverse=True)
+        # Chunks that differ in case or punctuation still share their words.
+        self.known_words = Memo(self._encode_words)
+        self.special_ids = {_SPECIAL + token["content"]: token["id"] for token in tokenizer["added_tokens"]}
+        longest_first = sorted((token["content"] for token in tokenizer["added_tokens"]), key=len, reverse=True)
         self.special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
         without_model = {**tokenizer, "added_tokens": [], "model": {"type": "BPE", "vocab": {}, "merges": []}}
         splitter = Tokenizer.from_str(json.dumps(without_model))
         self.normalize = splitter.normalizer.normalize_str if splitter.normalizer else str
         self.split = splitter.pre_tokenizer.pre_tokenize_str
 
-    def __call__(self, chunks: list[str]) -> list[list[int]]:
-        units = [list(self._units(chunk)) for chunk in chunks]
+    def __call__(self, chunks: list[str]) -> pa.ListArray:
+        words, bounds = [], [0]
+        for chunk in chunks:
+            for part in self.special.split(chunk):
+                if _SPECIAL + part in self.special_ids:
+                    words.append(_SPECIAL + part)
+                else:
+                    words += [word for word, _ in self.split(self.normalize(part))]
+            bounds.append(len(words))
+        return self.known_words(pa.array(words, pa.large_string()), np.array(bounds))
+
+    def _encode_words(self, words: list[str]) -> pa.ListArray:
+        symbols = {word: self.merges.symbols(word) for word in words if word not in self.special_ids}
         trie = _Node("", 0)
-        for word in {unit for chunk in units for unit in chunk if isinstance(unit, str)}:
+        for word in symbols.values():
             trie.insert(word)
-        ids = {token: [token] for token in self.special_ids.values()} | dict(_walk(trie, self.merges))
-        return [[token for unit in chunk for token in ids[unit]] for chunk in units]
-
-    def _units(self, chunk: str) -> Iterator[str | int]:
-        """The words of a chunk as strings of symbols, and its special tokens as ids."""
-        for part in self.special.split(chunk):
-            if part in self.special_ids:
-                yield self.special_ids[part]
-            else:
-                yield from (self.merges.symbols(word) for word, _ in self.split(self.normalize(part)))
+        ids = dict(_walk(trie, self.merges))
+        return pa.array([ids[symbols[word]] if word in symbols else [self.special_ids[word]] for word in words], ID_LISTS)
 
 
 class Merges:
@@ -116,9 +127,12 @@ class Merges:
                 self.spelling[token] = self.spelling[left] + self.spelling[right]
                 self.parts[token], self.rank[token], self.pair_rank[pair] = pair, rank, rank
 
-        # Every ending of a token, and the token that it spells itself, if any.
-        self.endings = {text[start:]: None for text in self.spelling.values() for start in range(1, len(text))}
-        self.endings.update((text, token) for token, text in self.spelling.items())
+        # Every beginning of a token, and the tokens that it ends with, the longest first.
+        token_of = {text: token for token, text in self.spelling.items()}
+        self.tokens_ending = {
+            text: tuple(token_of[text[start:]] for start in range(len(text)) if text[start:] in token_of)
+            for text in {text[: end + 1] for text in token_of for end in range(len(text))}
+        }
 
     def symbols(self, word: str) -> str:
         return word[:-1].translate(self.inner) + self.final[word[-1]]
@@ -136,24 +150,22 @@ class Merges:
                 return True
         return False
 
-    def last_token(self, word: str, shorter: list[int]) -> int:
-        """The last token of the next prefix of ``word``, given those of all shorter prefixes."""
-        end, candidates = len(shorter) + 1, []
-        for start in reversed(range(end)):
-            if (ending := word[start:end]) not in self.endings:
-                break
-            if (token := self.endings[ending]) is not None:
-                candidates.append((start, token))
-        for start, token in reversed(candidates):
-            if start == 0 or self.may_follow(shorter[start - 1], token):
-                return token
+    def advance(self, word: str, shorter: list[State]) -> State:
+        """The state of the next prefix of ``word``, given those of all shorter prefixes."""
+        start, end = shorter[-1][1] if shorter else 0, len(shorter) + 1
+        while (candidates := self.tokens_ending.get(word[start:end])) is None:
+            start += 1
+        for token in candidates:
+            before = end - len(self.spelling[token])
+            if before == 0 or self.may_follow(shorter[before - 1][0], token):
+                return token, start
         raise ValueError("the merges are not in the order in which they were learned")
 
-    def read_back(self, last_tokens: list[int]) -> list[int]:
-        """The encoding of a word from the last tokens of its prefixes."""
-        ids, end = [], len(last_tokens)
+    def read_back(self, states: list[State]) -> list[int]:
+        """The encoding of a word from the states of its prefixes."""
+        ids, end = [], len(states)
         while end:
-            ids.append(last_tokens[end - 1])
+            ids.append(states[end - 1][0])
             end -= len(self.spelling[ids[-1]])
         return ids[::-1]
 
@@ -183,14 +195,14 @@ class _Node:
 
 
 def _walk(trie: _Node, merges: Merges) -> Iterator[tuple[str, list[int]]]:
-    """Every word with its ids. ``path`` holds the last token of each prefix on the way to the current node."""
-    path: list[int] = []
+    """Every word with its ids. ``path`` holds the state of each prefix on the way to the current node."""
+    path: list[State] = []
     pending = [(0, child) for child in trie.children.values()]
     while pending:
         parent_depth, node = pending.pop()
         del path[parent_depth:]
         while len(path) < node.depth:
-            path.append(merges.last_token(node.word, path))
+            path.append(merges.advance(node.word, path))
         if node.depth == len(node.word):
             yield node.word, merges.read_back(path)
         pending += [(node.depth, child) for child in node.children.values()]

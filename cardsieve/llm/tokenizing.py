@@ -7,22 +7,25 @@ result is exactly that of encoding each text whole.
 
 import json
 import os
-from array import array
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable
 from functools import lru_cache
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from xxhash import xxh3_64_intdigest
 
 from cardsieve.llm.batches import lists_of
 
 MAX_TOKENIZER_BYTES = 64 << 20
-MEMO_BYTES = 96 << 20
-MEMO_ENTRY_BYTES = 130
-CHUNKS_PER_CALL = 4096
+MEMO_BYTES = 80 << 20
+MEMO_SLOTS = 1 << 23
+CHUNKS_PER_CALL = 256
+ID_LISTS = pa.list_(pa.int32())
 
 # The split pattern of word-level BPE tokenizers, and the normalizers that act on each word alone.
 WORD_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -32,7 +35,7 @@ WORDWISE_NORMALIZERS = (
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 )
 
-ChunkEncoder = Callable[[list[str]], Iterable[Sequence[int]]]
+ChunkEncoder = Callable[[list[str]], pa.ListArray]
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -56,10 +59,9 @@ def library_encoder(definition: str) -> ChunkEncoder:
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    def encode(chunks: list[str]) -> Iterable[Sequence[int]]:
-        for start in range(0, len(chunks), CHUNKS_PER_CALL):
-            encodings = tokenizer.encode_batch_fast(chunks[start : start + CHUNKS_PER_CALL], add_special_tokens=False)
-            yield from (encoding.ids for encoding in encodings)
+    def encode(chunks: list[str]) -> pa.ListArray:
+        calls = (tokenizer.encode_batch_fast(some, add_special_tokens=False) for some in batched(chunks, CHUNKS_PER_CALL))
+        return pa.array([encoding.ids for encodings in calls for encoding in encodings], ID_LISTS)
 
     return encode
 
@@ -83,41 +85,57 @@ class TextEncoder:
         self.method = method
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
-        chunks, first_chunks = _cut_before_blanks(texts)
-        distinct = chunks.dictionary_encode()
-        memo = _worker_memo(self.method, self.definition.value)
-        by_chunk = memo.ids_of(distinct.dictionary.to_numpy(zero_copy_only=False).tolist()).take(distinct.indices)
-        ids, bounds = by_chunk.values.to_numpy(), by_chunk.offsets.to_numpy()[first_chunks]
+        ids = _worker_memo(self.method, self.definition.value)(*_cut_before_blanks(texts))
         if self.end_id is None:
-            return lists_of(ids, np.diff(bounds))
-        return lists_of(np.insert(ids, bounds[1:], self.end_id), np.diff(bounds) + 1)
+            return ids
+        bounds = ids.offsets.to_numpy()
+        return lists_of(np.insert(ids.values.to_numpy(), bounds[1:], self.end_id), np.diff(bounds) + 1)
 
 
-class _Memo:
-    """The ids of the chunks met so far. It starts afresh whenever it outgrows MEMO_BYTES."""
+class Memo:
+    """Remembers what ``encode`` returned for each string, and starts afresh whenever it outgrows MEMO_BYTES.
+
+    Strings and ids are kept in Arrow arrays, which hold four times as many as a dictionary of Python objects.
+    A hash only suggests where a string may be; the string there is compared, so a collision merely costs time.
+    """
 
     def __init__(self, encode: ChunkEncoder):
         self.encode = encode
-        self.known: dict[str, bytes] = {}
-        self.size = 0
-
-    def ids_of(self, chunks: list[str]) -> pa.ListArray:
-        if self.size > MEMO_BYTES:
-            self.known, self.size = {}, 0
-        found = list(map(self.known.get, chunks))
-        missing = [index for index, ids in enumerate(found) if ids is None]
-        for index, ids in zip(missing, self.encode([chunks[index] for index in missing]), strict=True):
-            self.known[chunks[index]] = found[index] = array("i", ids).tobytes()
-            self.size += MEMO_ENTRY_BYTES + len(chunks[index]) + len(found[index])
-        ids = np.frombuffer(b"".join(found), np.int32)
-        return lists_of(ids, np.fromiter(map(len, found), np.int64, len(found)) // ids.itemsize)
+        self._forget()
+
+    def __call__(self, strings: pa.Array, bounds: np.ndarray) -> pa.ListArray:
+        """The ids of each run of ``strings`` between two ``bounds``, joined."""
+        distinct = strings.dictionary_encode()
+        places = self._places(distinct.dictionary)
+        by_string = self.ids.take(places).take(distinct.indices)
+        return lists_of(by_string.values.to_numpy(), np.diff(by_string.offsets.to_numpy()[bounds]))
+
+    def _places(self, strings: pa.Array) -> np.ndarray:
+        if self.strings.nbytes + self.ids.nbytes > MEMO_BYTES:
+            self._forget()
+        hashes = map(xxh3_64_intdigest, strings.cast(pa.large_binary()).to_numpy(zero_copy_only=False))
+        slots = np.fromiter(hashes, np.uint64, len(strings)) % MEMO_SLOTS
+        places = self.place_of_slot[slots]
+        missing = np.flatnonzero(pc.not_equal(self.strings.take(places), strings))
+        places[missing] = len(self.strings) + np.arange(len(missing))
+
+        unknown = strings.take(missing)
+        ids = self.encode(unknown.to_numpy(zero_copy_only=False).tolist())
+        self.strings, self.ids = pa.concat_arrays([self.strings, unknown]), pa.concat_arrays([self.ids, ids])
+        self.place_of_slot[slots] = places
+        return places
+
+    def _forget(self) -> None:
+        # Unused slots point at the empty string, which has no ids.
+        self.place_of_slot = np.zeros(MEMO_SLOTS, np.int32)
+        self.strings, self.ids = pa.array([""], pa.large_string()), pa.array([[]], ID_LISTS)
 
 
 @lru_cache(maxsize=1)
-def _worker_memo(method: Callable[[str], ChunkEncoder], definition: str) -> _Memo:
+def _worker_memo(method: Callable[[str], ChunkEncoder], definition: str) -> Memo:
     # Spark runs a worker per core, so the library's own threads would only compete with other tasks.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return _Memo(method(definition))
+    return Memo(method(definition))
 
 
 def _cut_before_blanks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
