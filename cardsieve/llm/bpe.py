@@ -9,18 +9,21 @@ precedes it. The walk hands these last tokens down the trie, and words share the
 import json
 import math
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
 from cardsieve.llm.batches import SLICE_SIZE, sliced
 from cardsieve.llm.tokenizing import ID_LISTS, Memo, TextEncoder, read_tokenizer
 
+ENCODED = "doc_id bigint, ids array<int>"
+DECODED = f"{ENCODED}, text string"
+
 # Byte-level vocabularies spell these bytes as themselves, and the others as code points from 256 on.
 VISIBLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 # So no word holds a blank, and one can mark a special token among words.
@@ -28,6 +31,7 @@ _SPECIAL = " "
 
 # What the walk knows of a prefix: its last token, and where its longest ending starts that could begin a token.
 State = tuple[int, int]
+BatchStep = Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 
 def encode(documents: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -37,14 +41,7 @@ def encode(documents: DataFrame, tokenizer_path: str) -> DataFrame:
     text of a special token gets that token's id. A null or empty text has no ids. Repeated rows and null
     ids pass through, other columns are ignored, and an empty table gives an empty result.
     """
-    encoder = TextEncoder(documents.sparkSession, tokenizer_path, method=TrieEncoder)
-
-    def encode_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches, "text"):
-            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": encoder(batch["text"])})
-
-    texts = documents.selectExpr("bigint(doc_id)", "string(text)")
-    return texts.mapInArrow(encode_batches, "doc_id bigint, ids array<int>")
+    return _texts(documents).mapInArrow(_encoding(documents.sparkSession, tokenizer_path), ENCODED)
 
 
 def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -54,17 +51,14 @@ def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     without a decoder gives its tokens with a space between them. Null and unknown ids are skipped, and a
     null list is the empty text.
     """
-    tokenizer = json.loads(read_tokenizer(tokenizer_path))
-    spellings = encoded.sparkSession.sparkContext.broadcast(_spellings(tokenizer))
-    separator = b"" if tokenizer["decoder"] else b" "
+    ids = encoded.selectExpr("bigint(doc_id)", "CAST(ids AS array<int>)")
+    return ids.mapInArrow(_decoding(encoded.sparkSession, tokenizer_path), DECODED)
 
-    def decode_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches, "ids", SLICE_SIZE // 4):
-            texts = pc.binary_join(_spell(batch["ids"], spellings.value), separator).to_pylist()
-            yield batch.append_column("text", pa.array([text.decode(errors="replace") for text in texts], pa.string()))
 
-    ids = encoded.selectExpr("bigint(doc_id)", "CAST(ids AS array<int>)")
-    return ids.mapInArrow(decode_batches, "doc_id bigint, ids array<int>, text string")
+def round_trip(documents: DataFrame, tokenizer_path: str) -> DataFrame:
+    """``decode`` of ``encode``, with one Python worker per task instead of two."""
+    to_ids, to_texts = (step(documents.sparkSession, tokenizer_path) for step in (_encoding, _decoding))
+    return _texts(documents).mapInArrow(lambda batches: to_texts(to_ids(batches)), DECODED)
 
 
 class TrieEncoder:
@@ -208,6 +202,33 @@ def _walk(trie: _Node, merges: Merges) -> Iterator[tuple[str, list[int]]]:
         pending += [(node.depth, child) for child in node.children.values()]
 
 
+def _texts(documents: DataFrame) -> DataFrame:
+    return documents.selectExpr("bigint(doc_id)", "string(text)")
+
+
+def _encoding(spark: SparkSession, tokenizer_path: str) -> BatchStep:
+    encoder = TextEncoder(spark, tokenizer_path, method=TrieEncoder)
+
+    def encode_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches, "text"):
+            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": encoder(batch["text"])})
+
+    return encode_batches
+
+
+def _decoding(spark: SparkSession, tokenizer_path: str) -> BatchStep:
+    tokenizer = json.loads(read_tokenizer(tokenizer_path))
+    spellings = spark.sparkContext.broadcast(_spellings(tokenizer))
+    separator = b"" if tokenizer["decoder"] else b" "
+
+    def decode_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches, "ids", SLICE_SIZE // 4):
+            texts = pc.binary_join(_spell(batch["ids"], spellings.value), separator).to_pylist()
+            yield batch.append_column("text", pa.array([text.decode(errors="replace") for text in texts], pa.string()))
+
+    return decode_batches
+
+
 def _spellings(tokenizer: dict) -> pa.Array:
     """The bytes that each id decodes to."""
     texts = {token: text for text, token in tokenizer["model"]["vocab"].items()}
