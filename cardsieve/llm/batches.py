@@ -1,14 +1,33 @@
-"""Arrow batches of bounded size for work inside tasks."""
+"""Work on Arrow batches of bounded size inside tasks."""
 
-from collections.abc import Iterable, Iterator
+import os
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 SLICE_SIZE = 2 << 20
 
+BatchStep = Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
+
+def map_batches(rows: DataFrame, step: BatchStep, schema: str) -> DataFrame:
+    """``mapInArrow``, with workers that also look for this package where the application found it."""
+    environment, package_parent = rows.sparkSession.sparkContext.environment, str(Path(__file__).resolve().parents[2])
+    folders = [folder for folder in environment.get("PYTHONPATH", "").split(os.pathsep) if folder]
+    if package_parent not in folders:
+        environment["PYTHONPATH"] = os.pathsep.join([*folders, package_parent])
+    return rows.mapInArrow(step, schema)
+
+
+def texts_of(documents: DataFrame) -> DataFrame:
+    """Just ``doc_id`` and ``text``, in the types that the batch steps expect."""
+    return documents.selectExpr("bigint(doc_id)", "string(text)")
+
 
 def sliced(batches: Iterable[pa.RecordBatch], column: str, size: int = SLICE_SIZE) -> Iterator[pa.RecordBatch]:
     """The same rows in slices of about ``size`` bytes or list items of ``column``. No row is cut."""

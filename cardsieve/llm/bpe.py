@@ -9,7 +9,7 @@ precedes it. The walk hands these last tokens down the trie, and words share the
 import json
 import math
 import re
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
-from cardsieve.llm.batches import SLICE_SIZE, sliced
+from cardsieve.llm.batches import SLICE_SIZE, BatchStep, map_batches, sliced, texts_of
 from cardsieve.llm.tokenizing import ID_LISTS, Memo, TextEncoder, read_tokenizer
 
 ENCODED = "doc_id bigint, ids array<int>"
@@ -31,7 +31,6 @@ _SPECIAL = " "
 
 # What the walk knows of a prefix: its last token, and where its longest ending starts that could begin a token.
 State = tuple[int, int]
-BatchStep = Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 
 def encode(documents: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -41,7 +40,7 @@ def encode(documents: DataFrame, tokenizer_path: str) -> DataFrame:
     text of a special token gets that token's id. A null or empty text has no ids. Repeated rows and null
     ids pass through, other columns are ignored, and an empty table gives an empty result.
     """
-    return _texts(documents).mapInArrow(_encoding(documents.sparkSession, tokenizer_path), ENCODED)
+    return map_batches(texts_of(documents), _encoding(documents.sparkSession, tokenizer_path), ENCODED)
 
 
 def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -52,13 +51,13 @@ def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     null list is the empty text.
     """
     ids = encoded.selectExpr("bigint(doc_id)", "CAST(ids AS array<int>)")
-    return ids.mapInArrow(_decoding(encoded.sparkSession, tokenizer_path), DECODED)
+    return map_batches(ids, _decoding(encoded.sparkSession, tokenizer_path), DECODED)
 
 
 def round_trip(documents: DataFrame, tokenizer_path: str) -> DataFrame:
     """``decode`` of ``encode``, with one Python worker per task instead of two."""
     to_ids, to_texts = (step(documents.sparkSession, tokenizer_path) for step in (_encoding, _decoding))
-    return _texts(documents).mapInArrow(lambda batches: to_texts(to_ids(batches)), DECODED)
+    return map_batches(texts_of(documents), lambda batches: to_texts(to_ids(batches)), DECODED)
 
 
 class TrieEncoder:
@@ -94,7 +93,8 @@ class TrieEncoder:
         for word in symbols.values():
             trie.insert(word)
         ids = dict(_walk(trie, self.merges))
-        return pa.array([ids[symbols[word]] if word in symbols else [self.special_ids[word]] for word in words], ID_LISTS)
+        encoded = [ids[symbols[word]] if word in symbols else [self.special_ids[word]] for word in words]
+        return pa.array(encoded, ID_LISTS)
 
 
 class Merges:
@@ -202,10 +202,6 @@ def _walk(trie: _Node, merges: Merges) -> Iterator[tuple[str, list[int]]]:
         pending += [(node.depth, child) for child in node.children.values()]
 
 
-def _texts(documents: DataFrame) -> DataFrame:
-    return documents.selectExpr("bigint(doc_id)", "string(text)")
-
-
 def _encoding(spark: SparkSession, tokenizer_path: str) -> BatchStep:
     encoder = TextEncoder(spark, tokenizer_path, method=TrieEncoder)
 

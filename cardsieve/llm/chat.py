@@ -206,8 +206,13 @@ def _render_turns(turns: DataFrame, costs: TokenCosts) -> DataFrame:
         )
 
     def attachment(item: Column, number: Column) -> Column:
-        fields = {"number": number, "type": item.part.type, "uri": item.part.uri, "start": item.span.start}
-        return F.struct(*(value.alias(name) for name, value in fields.items()), costs.visit(item.part).alias("n_tokens"))
+        return F.struct(
+            number.alias("number"),
+            item.part.type.alias("type"),
+            item.part.uri.alias("uri"),
+            item.span.start.alias("start"),
+            costs.visit(item.part).alias("n_tokens"),
+        )
 
     return (
         turns.select(

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardsieve.llm.batches import lists_of
+from cardsieve.llm.batches import lists_of, map_batches
 from cardsieve.llm.frames import attach, numbered
 from cardsieve.llm.union_find import DisjointSets, find_roots, name_components
 from cardsieve.operators.keyed import lookup
@@ -66,8 +66,8 @@ def group_similar_vectors(embeddings: DataFrame, index: PivotIndex = DEFAULT_IND
     is_comparable = F.expr(
         "label IS NOT NULL AND forall(embedding, x -> abs(x) < double('inf')) AND exists(embedding, x -> x <> 0)"
     )
-    digest = F.struct(*(F.xxhash64(F.lit(half), "label", "embedding") for half in range(2)))
-    rows = embeddings.select(F.expr("bigint(vec_id)"), "label", "embedding", F.when(is_comparable, digest).alias("digest"))
+    digest = F.when(is_comparable, F.struct(*(F.xxhash64(F.lit(half), "label", "embedding") for half in range(2))))
+    rows = embeddings.select(F.expr("bigint(vec_id)"), "label", "embedding", digest.alias("digest"))
     comparable = rows.where("digest IS NOT NULL")
     distinct = comparable.groupBy("digest", "label").agg(
         F.any_value("embedding").alias("embedding"), F.min("vec_id").alias("first_id"), F.count("*").alias("copies")
@@ -78,9 +78,9 @@ def group_similar_vectors(embeddings: DataFrame, index: PivotIndex = DEFAULT_IND
     roots = find_roots(materialize(found.where("node <> other").select("node", "other").distinct()))
     counts = found.groupBy("node").agg(F.sum("links").alias("links"))
     named = name_components(points.select("node", "digest", "first_id", "copies"), roots).join(counts, "node", "left")
-    groups = named.selectExpr("digest", "copies - 1 + zeroifnull(links) AS n_links", "component_id").where("n_links > 0")
+    groups = named.selectExpr("digest", "copies - 1 + zeroifnull(links) AS n_links", "component_id")
     return (
-        lookup(rows.select("vec_id", "digest"), groups, ["digest"])
+        lookup(rows.select("vec_id", "digest"), groups.where("n_links > 0"), ["digest"])
         .selectExpr("vec_id", "zeroifnull(n_links) AS n_links", "least(component_id, vec_id) AS component_id")
         .withColumn("kept", F.expr("vec_id <=> component_id"))
     )
@@ -107,7 +107,7 @@ def _with_pivots(points: DataFrame, vector_count: int, index: PivotIndex) -> Dat
                 pivots[dimensions == dimension] = nearest_pivots(vectors, pivot_count, index.nearest)
             yield batch.append_column("pivots", lists_of(pivots.ravel(), np.full(len(batch), index.nearest)))
 
-    return points.mapInArrow(describe, f"{points.schema.toDDL()}, pivots array<int>")
+    return map_batches(points, describe, f"{points.schema.toDDL()}, pivots array<int>")
 
 
 def _tiles(points: DataFrame, index: PivotIndex) -> DataFrame:
@@ -115,7 +115,8 @@ def _tiles(points: DataFrame, index: PivotIndex) -> DataFrame:
 
     Blocks are ranges of the evenly spread node numbers, so the lower node of a pair is never in the higher block.
     """
-    postings = points.drop("digest", "first_id").selectExpr("*", "size(embedding) AS dimension", "explode(pivots) AS pivot")
+    vectors = points.drop("digest", "first_id")
+    postings = vectors.selectExpr("*", "size(embedding) AS dimension", "explode(pivots) AS pivot")
     sizes = postings.groupBy(*INVERTED_LIST).agg(F.ceil(F.count("*") / index.block_rows).alias("blocks"))
     return (
         attach(postings, materialize(sizes.where("blocks > 1")), INVERTED_LIST)

@@ -72,7 +72,8 @@ def scan_licenses(
     )
 
     def is_best(match: Column) -> Column:
-        return F.forall("found", lambda other: (other.family != match.family) | (other.containment <= match.containment))
+        rivals = F.filter("found", lambda other: other.family == match.family)
+        return match.containment == F.array_max(rivals.containment)
 
     matches = F.transform(F.filter("found", is_best), lambda match: match.dropFields("family"))
     return (

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardsieve.llm.batches import lists_of, sliced
+from cardsieve.llm.batches import lists_of, map_batches, sliced, texts_of
 from cardsieve.llm.frames import attach, numbered
 from cardsieve.llm.superminhash import Banding, shingle_sets
 from cardsieve.llm.text import digest_of
@@ -83,8 +83,8 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = DEFAULT_
 
 
 def _group_texts(documents: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
-    """The documents' digests and sizes, and the group of each text that has copies or links."""
-    rows = documents.select(F.expr("bigint(doc_id)"), digest_of("text").alias("digest"), F.expr("string(text)"))
+    """The documents' digests and sizes, and the group of each text that has copies or does not lead its group."""
+    rows = texts_of(documents).withColumn("digest", digest_of("text"))
     signed = materialize(_sign(rows, similarity))
     distinct = signed.where("n_shingles > 0").groupBy("digest", "n_shingles", "buckets")
     texts = numbered(distinct.agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies")), "node")
@@ -102,8 +102,8 @@ def _group_texts(documents: DataFrame, similarity: Similarity) -> tuple[DataFram
         roots = find_roots(links.unionByName(materialize(_verify_tiles(seats, sets, similarity))))
 
     named = name_components(texts.select("node", "digest", "first_id", "copies"), roots)
-    groups = named.where("copies > 1 OR leader <> node").selectExpr("digest", "component_id", "leader = node AS is_leader")
-    return signed, materialize(groups)
+    contested = named.where("copies > 1 OR leader <> node")
+    return signed, materialize(contested.selectExpr("digest", "component_id", "leader = node AS is_leader"))
 
 
 def _sign(rows: DataFrame, similarity: Similarity) -> DataFrame:
@@ -116,7 +116,7 @@ def _sign(rows: DataFrame, similarity: Similarity) -> DataFrame:
             sizes = pa.array(map(len, sets), pa.int64())
             yield batch.drop_columns("text").append_column("n_shingles", sizes).append_column("buckets", buckets)
 
-    return rows.mapInArrow(sign_batches, "doc_id bigint, digest binary, n_shingles bigint, buckets array<bigint>")
+    return map_batches(rows, sign_batches, "doc_id bigint, digest binary, n_shingles bigint, buckets array<bigint>")
 
 
 def _shared_buckets(texts: DataFrame) -> DataFrame:
@@ -135,7 +135,7 @@ def _home_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _candidate_sets(rows: DataFrame, homes: DataFrame, similarity: Similarity) -> DataFrame:
-    """``node``, ``buckets`` and ``shingles`` of the candidates alone; the sets of all texts would outweigh the corpus."""
+    """``node``, ``buckets`` and ``shingles`` of the candidates alone; all sets would outweigh the corpus."""
     banding = similarity.banding
 
     def shingle_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,7 +147,7 @@ def _candidate_sets(rows: DataFrame, homes: DataFrame, similarity: Similarity) -
 
     wanted = homes.selectExpr("digest", "first_id AS doc_id", "node")
     texts = attach(rows, wanted, ["digest", "doc_id"], "inner").select("node", "text").dropDuplicates(["node"])
-    return texts.mapInArrow(shingle_batches, "node bigint, buckets array<bigint>, shingles array<bigint>")
+    return map_batches(texts, shingle_batches, "node bigint, buckets array<bigint>, shingles array<bigint>")
 
 
 def _verify_tiles(seats: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:

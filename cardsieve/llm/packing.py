@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardsieve.llm.batches import little_endian, sliced
+from cardsieve.llm.batches import little_endian, map_batches, sliced, texts_of
 from cardsieve.llm.frames import numbered
 from cardsieve.llm.tokenizing import TextEncoder
 from cardsieve.operators.keyed import broadcast_if_small
@@ -55,8 +55,7 @@ def cut_into_pieces(
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": little_endian(encoder(batch["text"]))})
 
     return (
-        documents.selectExpr("bigint(doc_id)", "string(text)")
-        .mapInArrow(encode_batches, "doc_id bigint, ids binary")
+        map_batches(texts_of(documents), encode_batches, "doc_id bigint, ids binary")
         .selectExpr("*", f"length(ids) DIV {ID_BYTES} AS total")
         .selectExpr("*", f"posexplode(sequence((total - 1) % {capacity} + 1, total, {capacity}L)) AS (piece, end)")
         .selectExpr("*", f"greatest(end - {capacity}, 0) AS start", f"least(end, {capacity}) AS length")
@@ -128,8 +127,9 @@ def plan_slots(histogram: Mapping[int, int], capacity: int) -> list[Slots]:
             per_sequence = min(room // length, count - placed)
             run = runs_with_room[room].pop()
             filled = run[: (count - placed) // per_sequence]
-            plan.append(Slots(length, placed, placed + len(filled) * per_sequence, run[0], per_sequence, capacity - room))
-            placed = plan[-1].end_rank
+            taken = len(filled) * per_sequence
+            plan.append(Slots(length, placed, placed + taken, run[0], per_sequence, capacity - room))
+            placed += taken
             runs_with_room[room - per_sequence * length].append(filled)
             if untouched := run[len(filled) :]:
                 runs_with_room[room].append(untouched)

@@ -43,6 +43,11 @@ class Rule:
         # On this grid the sketches' random error rarely changes a quartile at all.
         return F.round(share(self.part, self.whole), 2)
 
+    @property
+    def is_met(self) -> Column:
+        """For rows that were joined with their ``adaptive_limits``."""
+        return self.value.between(F.col(self.name).lower, F.col(self.name).upper)
+
 
 @dataclass(frozen=True)
 class QualityRules:
@@ -131,9 +136,7 @@ def adaptive_limits(measured: DataFrame, rules: QualityRules = DEFAULT_RULES) ->
 
 def _judge(documents: DataFrame, carried: Column, rules: QualityRules) -> DataFrame:
     measured = checkpointed(measure(documents, carried.alias("carried"), *GROUP))
-    broken = [
-        F.when(~rule.value.between(F.col(rule.name).lower, F.col(rule.name).upper), rule.name) for rule in rules.adaptive
-    ]
+    broken = [F.when(~rule.is_met, rule.name) for rule in rules.adaptive]
     return (
         attach(measured, materialize(adaptive_limits(measured, rules)), GROUP)
         .withColumns({"base_failed": _fails_base(rules), "failed_rules": F.array_compact(F.array(*broken))})
@@ -181,7 +184,7 @@ def _with_repeats(rows: DataFrame) -> DataFrame:
 
 def _not_alone(ordered: Column, key: Callable[[Column], Column]) -> Column:
     """The entries of a sorted array that share their key with a neighbour."""
-    return F.filter(ordered, lambda entry, at: key(entry).isin(key(F.get(ordered, at - 1)), key(F.get(ordered, at + 1))))
+    return F.filter(ordered, lambda entry, at: key(entry).isin(*(key(F.get(ordered, at + side)) for side in (-1, 1))))
 
 
 def _window_positions(start: Column) -> Column:

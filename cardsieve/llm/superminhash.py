@@ -98,7 +98,7 @@ def signatures(sets: list[np.ndarray], slots: int) -> np.ndarray:
             break
         if not can_improve.all():
             goes_on = np.repeat(can_improve, sizes[open_sets])
-            draws, shuffle, rotation, row_start = draws[goes_on], shuffle[goes_on], rotation[goes_on], row_start[goes_on]
+            draws, shuffle, rotation, row_start = (state[goes_on] for state in (draws, shuffle, rotation, row_start))
             open_sets = open_sets[can_improve]
     return result
 

@@ -56,7 +56,8 @@ class TextClassifier:
     models: Mapping[str, Model]
 
     def features(self, documents: DataFrame, *carried: Column | str) -> DataFrame:
-        return _features(documents, sorted({word for model in self.models.values() for word in model.word_weights}), carried)
+        markers = {word for model in self.models.values() for word in model.word_weights}
+        return _features(documents, sorted(markers), carried)
 
 
 def train(

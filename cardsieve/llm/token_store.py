@@ -14,7 +14,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsieve.llm.batches import little_endian, sliced
+from cardsieve.llm.batches import little_endian, map_batches, sliced, texts_of
 from cardsieve.llm.frames import attach
 from cardsieve.llm.tokenizing import TextEncoder
 from cardsieve.operators.ordered import Ordering, Running
@@ -67,14 +67,8 @@ def write_token_store(
         "orc.row.index.stride": ROW_INDEX_STRIDE,
         "orc.bloom.filter.columns": "doc_id",
     }
-    (
-        documents.selectExpr("bigint(doc_id)", "string(text)")
-        .repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .mapInArrow(encode_shard, DOCUMENTS_SCHEMA)
-        .write.options(**layout)
-        .orc(files.join(path, "documents"))
-    )
+    ordered = texts_of(documents).repartitionByRange(*order).sortWithinPartitions(*order)
+    map_batches(ordered, encode_shard, DOCUMENTS_SCHEMA).write.options(**layout).orc(files.join(path, "documents"))
     _describe_shards(_stored_documents(spark, path)).write.orc(files.join(path, "shards"))
 
 
@@ -96,7 +90,7 @@ def as_token_bytes(stored: DataFrame) -> DataFrame:
             yield batch.drop_columns("ids").append_column("ids", little_endian(batch["ids"]))
 
     rows = stored.select("doc_id", "start", "n_tokens", "ids")
-    return rows.mapInArrow(convert, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
+    return map_batches(rows, convert, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
 
 
 def _stored_documents(spark: SparkSession, path: str) -> DataFrame:

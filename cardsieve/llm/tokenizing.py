@@ -60,8 +60,10 @@ def library_encoder(definition: str) -> ChunkEncoder:
     tokenizer.no_padding()
 
     def encode(chunks: list[str]) -> pa.ListArray:
-        calls = (tokenizer.encode_batch_fast(some, add_special_tokens=False) for some in batched(chunks, CHUNKS_PER_CALL))
-        return pa.array([encoding.ids for encodings in calls for encoding in encodings], ID_LISTS)
+        ids = []
+        for some in batched(chunks, CHUNKS_PER_CALL):
+            ids += [encoding.ids for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+        return pa.array(ids, ID_LISTS)
 
     return encode
 
@@ -173,4 +175,5 @@ def _splits_at_blanks(tokenizer: dict) -> bool:
         and not any(token[option] for option in ("lstrip", "rstrip", "single_word"))
         for token in tokenizer["added_tokens"]
     )
-    return splits and plain_specials and all(step in WORDWISE_NORMALIZERS for step in steps("normalizer", "normalizers"))
+    is_wordwise = all(step in WORDWISE_NORMALIZERS for step in steps("normalizer", "normalizers"))
+    return splits and plain_specials and is_wordwise

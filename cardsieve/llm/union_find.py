@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardsieve.llm.batches import map_batches
 from cardsieve.llm.frames import attach
 from cardsieve.operators.keyed import lookup
 from cardsieve.session import materialize
@@ -40,7 +41,8 @@ def find_roots(links: DataFrame, links_per_task: int = LINKS_PER_TASK, level: in
     """
     tasks = max(math.ceil(links.count() / links_per_task), 1)
     lots = [F.xxhash64(F.lit(level), end).alias(f"{end}_lot") for end in ("node", "other")]
-    local = links.repartition(tasks).select("node", "other", *lots).mapInArrow(_local_roots, "node bigint, root bigint")
+    dealt = links.repartition(tasks).select("node", "other", *lots)
+    local = map_batches(dealt, _local_roots, "node bigint, root bigint")
     if tasks == 1:
         return materialize(local)
 
@@ -63,8 +65,11 @@ def name_components(nodes: DataFrame, roots: DataFrame) -> DataFrame:
         .groupBy("root")
         .agg(F.min("first_id").alias("component_id"), F.min_by("node", precedence).alias("leader"))
     )
-    named = nodes.join(lookup(roots, leaders, ["root"]).drop("root"), "node", "left")
-    return named.withColumns({"component_id": F.least("component_id", "first_id"), "leader": F.coalesce("leader", "node")})
+    return (
+        nodes.join(lookup(roots, leaders, ["root"]).drop("root"), "node", "left")
+        .withColumn("component_id", F.least("component_id", "first_id"))
+        .withColumn("leader", F.coalesce("leader", "node"))
+    )
 
 
 def _local_roots(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -46,7 +46,8 @@ def test_links_of_a_dense_cluster_are_counted_once_across_lists_and_blocks(spark
     vectors = np.concatenate([scattered, near, far, cluster, cluster[:10]])
     rows = [(vec_id, vector.tolist(), vec_id % 2) for vec_id, vector in enumerate(vectors)]
 
-    links = links_among(dict(enumerate(rows)), lambda one, other: one[2] == other[2] and np.dot(one[1], other[1]) >= 0.93)
+    close = links_among(dict(enumerate(vectors)), lambda one, other: one @ other >= 0.93)
+    links = [(one, other) for one, other in close if one % 2 == other % 2]
     degrees, least = Counter(end for link in links for end in link), least_reachable(range(len(rows)), links)
     wanted = [(vec_id, degrees[vec_id], least[vec_id], least[vec_id] == vec_id) for vec_id in range(len(rows))]
 

@@ -30,7 +30,8 @@ def test_containment_is_exact_and_counts_only_one_stretch_of_text(spark):
         " ".join(words[:9]),
         " ".join([*words[:7], prose(1, 300), *words[5:]]),
     ]
-    scanned = scan_licenses(documents(spark, list(enumerate(texts))), [Template("Own", "Own", "copyleft", " ".join(words))])
+    template = Template("Own", "Own", "copyleft", " ".join(words))
+    scanned = scan_licenses(documents(spark, enumerate(texts)), [template])
 
     assert [[match["containment"] for match in found] for _, found in rows_of(scanned, "doc_id", "matches")] == [
         [1.0],

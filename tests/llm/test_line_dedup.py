@@ -2,11 +2,14 @@
 
 from collections import Counter
 
+import duckdb
+
+from cardsieve.definitions import definition
 from cardsieve.llm.jobs import read_table, texts_without_boilerplate
 from cardsieve.llm.line_dedup import DEFAULT_BOILERPLATE, Boilerplate, dedup_lines, strip_boilerplate
 from cardsieve.llm.text import BLANKS, url_host
 from tests.llm.corpus import ODD_TEXTS, documents, with_clashing_columns
-from tests.support import frame, rows_of
+from tests.support import assert_same_rows, frame, rows_of
 
 HALF = Boilerplate(max_ratio=0.5, min_pages=2)
 
@@ -49,7 +52,7 @@ def test_an_empty_table_gives_no_rows(spark):
     assert dedup_lines(documents(spark, [])).collect() == []
 
 
-def test_the_job_cleans_the_sample_corpus_as_plain_counting_does(spark, sample_data):
+def test_the_job_cleans_the_sample_corpus_as_plain_counting_and_its_sql_do(spark, sample_data):
     rows = rows_of(read_table(spark, sample_data, "documents"), "doc_id", "source", "text")
     pages = {(host, tuple(filter(None, (line.strip(BLANKS) for line in text.split("\n"))))) for _, host, text in rows}
     totals = Counter(host for host, lines in pages if lines)
@@ -59,6 +62,10 @@ def test_the_job_cleans_the_sample_corpus_as_plain_counting_does(spark, sample_d
         count = counts[host, line.strip(BLANKS)]
         return count < DEFAULT_BOILERPLATE.min_pages or count / totals[host] <= DEFAULT_BOILERPLATE.max_ratio
 
-    wanted = [(doc_id, "\n".join(line for line in text.split("\n") if stays(host, line))) for doc_id, host, text in rows]
-    assert rows_of(texts_without_boilerplate(spark, sample_data), "doc_id", "text") == wanted
+    wanted = [(key, "\n".join(line for line in text.split("\n") if stays(host, line))) for key, host, text in rows]
+    cleaned = texts_without_boilerplate(spark, sample_data).toArrow()
+    assert rows_of(cleaned, "doc_id", "text") == wanted
     assert wanted != [(doc_id, text) for doc_id, _, text in rows]
+
+    corpus = duckdb.read_parquet(f"{sample_data}/documents.parquet")
+    assert_same_rows(cleaned, corpus.query("documents", definition("texts_without_boilerplate")).to_arrow_table())

@@ -55,10 +55,12 @@ def test_an_unclear_text_follows_its_path_and_host_and_a_sparse_site_the_corpus(
         "https://unknown.example/": [],
     }
     pages = [(url + "page", text) for url, texts in sites.items() for text in [*texts, "unclear"]]
-    table = frame(spark, {"doc_id": "bigint", "url": "string", "text": "string"}, [(n, *page) for n, page in enumerate(pages)])
+    columns = {"doc_id": "bigint", "url": "string", "text": "string"}
+    table = frame(spark, columns, [(doc_id, *page) for doc_id, page in enumerate(pages)])
     scored = score_documents(table, BY_WORDS, url_host("url"), url_section("url"))
     chance = {pages[doc_id]: quality for doc_id, quality in rows_of(scored, "doc_id", "quality")}
-    news, _, new_on_fine, spam, _, new_on_spam, wiki, ads, sparse, unknown = (chance[url + "page", "unclear"] for url in sites)
+    unclear = [chance[url + "page", "unclear"] for url in sites]
+    news, _, new_on_fine, spam, _, new_on_spam, wiki, ads, sparse, unknown = unclear
 
     assert unknown == pytest.approx(0.5, abs=0.01)
     assert spam < 0.1 < sparse < unknown and ads < 0.1 and min(wiki, news) > 0.9
