@@ -1,5 +1,6 @@
 """Find the JSON object in a payload. No payload, however broken, raises an error."""
 
+import secrets
 from collections.abc import Sequence
 from decimal import Decimal
 
@@ -18,6 +19,8 @@ KEY_TYPES = {
 }
 
 _STRICT_JSON = {"allowSingleQuotes": "false"}
+# Drawn anew in every process, so that no sender can know it.
+_END_MARK = secrets.randbits(62)
 
 
 def with_body(messages: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -27,13 +30,13 @@ def with_body(messages: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     ``from_json`` alone ignores whatever follows the first value and cannot tell ``{}`` from garbage.
     The payload is therefore parsed as the first element of an array whose second and last element
-    must be the null put behind it.
+    must be the mark put behind it. A payload that closes the array itself cannot supply that mark.
     """
-    framed = F.expr("concat('[', try_validate_utf8(string(payload)), ',null]')")
+    framed = F.expr(f"""concat('[', try_validate_utf8(string(payload)), ',{{"_end":{_END_MARK}}}]')""")
     fields = ", ".join(f"{key}: {KEY_TYPES[key]}" for key in keys)
-    parsed = messages.withColumn("_values", F.from_json(framed, f"array<struct<{fields}>>", _STRICT_JSON))
+    parsed = messages.withColumn("_values", F.from_json(framed, f"array<struct<{fields}, _end: bigint>>", _STRICT_JSON))
 
-    is_whole = F.expr("size(_values) = 2 AND get(_values, 1) IS NULL")
+    is_whole = F.expr(f"size(_values) = 2 AND get(_values, 1)._end = {_END_MARK}")
     # A syntax error inside a wanted string reads as a null field. Skipping every field exposes it,
     # and only the few messages with a null field need that second look.
     has_every_field = F.expr(" AND ".join(f"get(_values, 0).{key} IS NOT NULL" for key in keys))

@@ -133,10 +133,24 @@ def _with_kinds(parsed: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     It does not tell an absent key from a null or a misfit, nor the text "7" from the number. Variants
     do, but cost too much to use on every message. An absent key has no kind, and that of a null is 'VOID'.
+
+    Some JSON makes no variant, such as an object with a repeated key, and may spoil those of its neighbours.
+    So a key that is there but has no kind is tried alone, and is 'UNKNOWN' if that fails too.
     """
     doubts = [f"body.{key} IS NULL" for key in keys]
     free_texts = [key for key in keys if KEY_TYPES[key] == "string" and key != "timestamp"]
     doubts += [f"body.{key} RLIKE r'{_LIKE_OTHER_JSON}'" for key in free_texts]
-    variants = F.from_json(F.expr("string(payload)"), ", ".join(f"{key} variant" for key in keys))
-    reparsed = parsed.withColumn("_variants", F.when(F.expr(" OR ".join(doubts)), variants))
-    return reparsed.selectExpr(*parsed.columns, *(f"schema_of_variant(_variants.{key}) AS {key}_kind" for key in keys))
+    is_doubtful, text = F.expr(" OR ".join(doubts)), F.expr("string(payload)")
+    reparsed = parsed.withColumns(
+        {
+            "_variants": F.when(is_doubtful, F.from_json(text, ", ".join(f"{key} variant" for key in keys))),
+            "_present": F.when(is_doubtful, F.map_keys(F.from_json(text, "map<string, string>"))),
+        }
+    )
+    kinds = [
+        f"""CASE WHEN array_contains(_present, '{key}') THEN coalesce(
+            schema_of_variant(coalesce(_variants.{key}, from_json(string(payload), '{key} variant').{key})), 'UNKNOWN'
+        ) END AS {key}_kind"""
+        for key in keys
+    ]
+    return reparsed.selectExpr(*parsed.columns, *kinds)

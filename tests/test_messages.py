@@ -37,6 +37,29 @@ def test_only_one_complete_utf8_object_is_readable(spark):
     assert column(decoded, "user_id") == [None] * len(unreadable) + [None, 1, None]
 
 
+@pytest.mark.parametrize("tail", [",null] any garbage", ",{}] x", ',{"_end":0}]', ",null]"])
+def test_a_payload_cannot_close_the_frame_that_it_is_parsed_in(spark, tail):
+    topic = messages(spark, [event(1) + tail])
+
+    assert column(decode(topic, "transaction_id", "is_readable"), "is_readable") == [False]
+    assert column(validate(topic, records.AMOUNT_ALERT_RECORD), "bad_fields") == ["payload"]
+
+
+def test_a_misfit_with_a_repeated_key_is_neither_absent_nor_text(spark):
+    misfit = '{"a":1,"a":2}'
+    payloads = [
+        f'{{"transaction_id":{misfit}}}',
+        f'{{"reason":{misfit}}}',
+        f'{{"txn_count":{misfit},"user_id":null,"reason":"7"}}',
+        f'{{"amount":{misfit},"user_id":null,"reason":"7"}}',
+    ]
+    topic = messages(spark, payloads)
+    as_amount_alerts = validate(topic, records.AMOUNT_ALERT_RECORD)
+
+    assert column(as_amount_alerts, "bad_fields") == ["transaction_id", "reason", None, "amount"]
+    assert column(validate(topic, records.FREQUENCY_ALERT_RECORD), "bad_fields") == [None, "reason", "txn_count", None]
+
+
 def test_readability_agrees_with_a_strict_parser_on_damaged_payloads(spark):
     draw = random.Random(5)
     whole = b'{"transaction_id": 12, "amount": -1.5e2, "location": "a\\"\xc3\xa9", "extra": [true, {"k": null}]}'
