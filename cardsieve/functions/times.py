@@ -65,6 +65,11 @@ def day_of(time: str) -> Column:
     return F.col(time).cast("date")
 
 
+def week_of(time: str) -> Column:
+    """The Monday on or before the time."""
+    return F.trunc(day_of(time), "week")
+
+
 def format_time(time: str) -> Column:
     """The time as messages write it, without its fraction."""
     return F.substring(F.col(time).cast("string"), 1, _TEXT_LENGTH)

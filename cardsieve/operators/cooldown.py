@@ -1,27 +1,27 @@
 """Fold a user's payments into notifications that keep a quiet time between them.
 
 Whether a payment notifies depends on the whole chain of notifications before it, which looks like one
-sequential pass per user. It is done in parallel instead. Each day of a user is solved for every tick
-at which its first notification could fall; only those answers are chained from day to day; and each
-day then follows the chain that turned out to be true.
+sequential pass per user. It is done by pointer jumping instead. A payment after a full quiet time of silence
+notifies for certain. Every payment points at the first that could notify after it, and each pass doubles both
+the known part of every chain and the reach of the pointers. So a chain of n notifications takes log n joins of
+narrow rows, and no task ever holds a user, or a day of one.
 """
 
-import math
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.functions.money import total
-from cardsieve.functions.times import MICROSECOND, epoch_micros, window_start
+from cardsieve.functions.times import MICROSECOND, epoch_micros
+from cardsieve.operators.keyed import lookup
+from cardsieve.operators.ordered import Ordering, Running
 from cardsieve.session import materialize
 
-BLOCK = timedelta(days=1)
+_TICK = ["user_id", "at"]
 
-_BLOCK_KEY = ("user_id", "block")
 
-
-def fold_into_notifications(payments: DataFrame, quiet_time: timedelta, block: timedelta = BLOCK) -> DataFrame:
+def fold_into_notifications(payments: DataFrame, quiet_time: timedelta) -> DataFrame:
     """One row per payment that notifies, with the count folded into it and the amount of them all.
 
     In the order of txn_time and transaction_id, a payment notifies if the user's last notification is
@@ -29,14 +29,20 @@ def fold_into_notifications(payments: DataFrame, quiet_time: timedelta, block: t
     """
     if quiet_time <= timedelta(0):
         raise ValueError("the quiet time must be positive")
-    quiet, max_chain = quiet_time // MICROSECOND, math.ceil(block / quiet_time)
-
-    blocks = materialize(_blocks(payments, quiet, block))
-    resolved = blocks.join(_last_sent_before(blocks, quiet, max_chain), list(_BLOCK_KEY))
-    groups = resolved.select("user_id", F.inline(_notification_groups(quiet, max_chain)))
+    ticks = materialize(
+        payments.groupBy("user_id", "txn_time")
+        .agg(
+            F.min("transaction_id").alias("first_id"),
+            F.count("*").alias("txn_count"),
+            total("amount").alias("amount"),
+        )
+        .withColumn("at", epoch_micros(F.col("txn_time")))
+    )
+    sending = _sending_ticks(ticks, quiet_time // MICROSECOND).withColumn("sends_at", F.col("at"))
+    by_time = Ordering.balanced(ticks, ["at"], per="user_id")
     return (
-        groups.select("user_id", "sent_at", F.inline("members"))
-        .groupBy("user_id", "sent_at")
+        by_time.accumulate(ticks.join(sending, _TICK, "left"), sent_before=Running("max", F.col("sends_at")))
+        .groupBy("user_id", F.coalesce("sends_at", "sent_before"))
         .agg(
             F.min_by("first_id", "at").alias("transaction_id"),
             F.min("txn_time").alias("txn_time"),
@@ -47,69 +53,19 @@ def fold_into_notifications(payments: DataFrame, quiet_time: timedelta, block: t
     )
 
 
-def _blocks(payments: DataFrame, quiet: int, block: timedelta) -> DataFrame:
-    """Per user and block its ticks in order: at most 86,400 a day, as stored times are whole seconds.
-
-    ``next`` is the position of the first tick that may notify after this one has.
-    """
-    ticks = (
-        payments.groupBy("user_id", "txn_time")
-        .agg(
-            F.min("transaction_id").alias("first_id"),
-            F.count("*").alias("txn_count"),
-            total("amount").alias("amount"),
-        )
-        .withColumns({"at": epoch_micros(F.col("txn_time")), "block": window_start("txn_time", block)})
-    )
-    still_quiet = Window.partitionBy(*_BLOCK_KEY).orderBy("at").rangeBetween(Window.unboundedPreceding, quiet - 1)
-    linked = ticks.withColumn("next", F.count("*").over(still_quiet).cast("int"))
-    tick = F.struct("at", "next", "txn_time", "first_id", "txn_count", "amount")
-    return linked.groupBy(*_BLOCK_KEY).agg(F.sort_array(F.collect_list(tick)).alias("ticks"))
-
-
-def _chain(start: Column, max_chain: int) -> Column:
-    """Positions of the block's ticks that notify if the one at ``start`` is the first."""
-    ticks = F.col("ticks")
-
-    def extend(chain: Column, _: Column) -> Column:
-        following = F.coalesce(F.get(ticks, F.try_element_at(chain, F.lit(-1)))["next"], start)
-        return F.when(following < F.size(ticks), F.array_append(chain, following)).otherwise(chain)
-
-    steps = F.array_repeat(F.lit(0), F.least(F.size(ticks), F.lit(max_chain)))
-    return F.aggregate(steps, F.array().cast("array<int>"), extend)
-
-
-def _last_sent_before(blocks: DataFrame, quiet: int, max_chain: int) -> DataFrame:
-    """For each block, when the user last notified before it."""
-    ticks = F.col("ticks")
-    # A quiet time that began before the block is over before one begun by its first tick.
-    possible_starts = F.sequence(F.lit(0), F.least(ticks[0]["next"], F.size(ticks) - 1))
-
-    def outcome(start: Column) -> Column:
-        end = F.array_max(_chain(start, max_chain))
-        return F.struct(ticks[start]["at"].alias("first"), ticks[end]["at"].alias("last"))
-
-    def carry_over(last_sent: Column, block: Column) -> Column:
-        before = F.element_at(last_sent, -1)
-        allowed = F.filter(block["outcomes"], lambda option: before.isNull() | (option["first"] >= before + quiet))
-        return F.array_append(last_sent, F.coalesce(F.get(allowed, 0)["last"], before))
-
-    solved = F.struct("block", F.transform(possible_starts, outcome).alias("outcomes"))
-    calendar = blocks.groupBy("user_id").agg(F.sort_array(F.collect_list(solved)).alias("blocks"))
-    last_sent = F.aggregate("blocks", F.array(F.lit(None).cast("bigint")), carry_over)
-    pairs = F.arrays_zip(F.col("blocks")["block"], F.slice(last_sent, 1, F.size("blocks")))
-    return calendar.select("user_id", F.inline(pairs).alias("block", "last_sent"))
-
-
-def _notification_groups(quiet: int, max_chain: int) -> Column:
-    """The block's ticks by the notification they belong to, which may lie in an earlier block."""
-    ticks, last_sent = F.col("ticks"), F.col("last_sent")
-    carried = F.filter(ticks, lambda tick: tick["at"] < last_sent + quiet)
-
-    def group(sent_at: Column, members: Column) -> Column:
-        return F.struct(sent_at.alias("sent_at"), members.alias("members"))
-
-    def own_group(sender: Column) -> Column:
-        return group(ticks[sender]["at"], F.slice(ticks, sender + 1, ticks[sender]["next"] - sender))
-
-    return F.concat(F.array(group(last_sent, carried)), F.transform(_chain(F.size(carried), max_chain), own_group))
+def _sending_ticks(ticks: DataFrame, quiet: int) -> DataFrame:
+    """The users and times that notify."""
+    # Each tick is sorted in twice: at its own time, and just ahead of whatever is at the end of its quiet time.
+    marks = ticks.selectExpr(*_TICK, f"stack(2, at, true, at + {quiet}, false) AS (moment, is_tick)")
+    tick_time = F.expr("CASE WHEN is_tick THEN at END")
+    neighbours = {"earlier": Running("max", tick_time), "later": Running("min", tick_time, "after")}
+    marks = materialize(Ordering.balanced(marks, ["moment", "is_tick"], per="user_id").accumulate(marks, **neighbours))
+
+    sending = marks.where(f"is_tick AND (earlier IS NULL OR at - earlier >= {quiet})").select(*_TICK)
+    pointers = marks.where(f"NOT is_tick AND later - earlier < {quiet}").selectExpr(*_TICK, "later AS target")
+    while not (reached := materialize(pointers.join(sending, _TICK, "left_semi"))).isEmpty():
+        sending = sending.unionByName(reached.selectExpr("user_id", "target AS at"))
+        onward = pointers.selectExpr("user_id", "at AS target", "target AS beyond")
+        doubled = lookup(pointers, onward, ["user_id", "target"], "inner")
+        pointers = materialize(doubled.selectExpr(*_TICK, "beyond AS target"))
+    return sending

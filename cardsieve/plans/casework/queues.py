@@ -81,14 +81,8 @@ def draw_by_outcome(
     )
     strata = with_rule_flags(transactions, transactions, rules).select("transaction_id", stratum.alias("stratum"))
     sizes = strata.groupBy("stratum").agg(F.count("transaction_id").alias("stratum_size"))
-    # The lots are spread evenly over [0, 1], so those to be drawn lie near 0 and the others need no sorting.
-    # The chance that this shortlist holds fewer than ``size`` is below 1e-80.
-    shortlist = (
-        strata.join(F.broadcast(sizes), "stratum")
-        .withColumn("lot", F.xxhash64("transaction_id", F.lit(seed)) / 2.0**64 + 0.5)
-        .where(F.col("lot") * F.col("stratum_size") <= 4 * size + 200)
-    )
-    drawn = top_per_key(shortlist, ["stratum"], ["lot", "transaction_id"], size, "draw")
+    lots = strata.withColumn("lot", F.xxhash64("transaction_id", F.lit(seed)))
+    drawn = top_per_key(lots, ["stratum"], ["lot", "transaction_id"], size, "draw").join(F.broadcast(sizes), "stratum")
     weight = F.col("stratum_size") / F.least("stratum_size", F.lit(size))
     return drawn.select("transaction_id", "stratum", "stratum_size", weight.alias("weight"))
 

@@ -6,22 +6,26 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardsieve.functions.money import cents
 from cardsieve.functions.times import day_of
 from cardsieve.operators.keyed import require
 from cardsieve.rules import DEFAULT_RULES, Rules
-from cardsieve.schemas import TRANSACTIONS, TableSpec
+from cardsieve.schemas import AMOUNT, TRANSACTIONS, TableSpec
 from cardsieve.sources.folder import Folder
 
 # 2^14 registers give a standard error of 0.8% in at most 16 KB.
 SKETCH_BITS = 14
 TRAILING_DAYS = 7
 
-# A percentile's rank is off by at most one part in PERCENTILE_ACCURACY.
-PERCENTILE_ACCURACY = 5000
+# A KLL sketch of this size misplaces a percentile by about one rank in 10,000.
+PERCENTILE_SKETCH_SIZE = 16_384
 PERCENTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99, "p999": 0.999}
 
 HEAVY_SHARE = 0.001
 
+# Every task makes a sketch of a hot group. They are merged in this many lanes first, so no task receives them all.
+MERGE_LANES = 256
+
 DAILY_USER_SKETCHES = TableSpec(
     "daily_user_sketches",
     {"txn_date": "date", "txn_count": "bigint", "users": "binary", "alerted_users": "binary"},
@@ -33,12 +37,18 @@ def sketch_days(transactions: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFr
     """Per day, HyperLogLog sketches of all its users and of those with a large amount."""
     return (
         require(transactions, "user_id", "txn_time")
-        .groupBy(day_of("txn_time").alias("txn_date"))
+        .withColumn("lane", _lane())
+        .groupBy(day_of("txn_time").alias("txn_date"), "lane")
         .agg(
             F.count("*").alias("txn_count"),
             F.hll_sketch_agg("user_id", SKETCH_BITS).alias("users"),
             F.hll_sketch_agg(F.when(rules.is_large(), F.col("user_id")), SKETCH_BITS).alias("alerted_users"),
         )
+        .groupBy("txn_date")
+        .agg(
+            F.sum("txn_count").alias("txn_count"),
+            *(F.hll_union_agg(name).alias(name) for name in ("users", "alerted_users")),
+        )
     )
 
 
@@ -70,27 +80,36 @@ def location_percentiles(transactions: DataFrame, rules: Rules = DEFAULT_RULES)
     """Per location, exact counts and estimated percentiles, each of which is an amount seen there."""
     summary = (
         require(transactions, "amount")
-        .groupBy("location_code")
+        .withColumn("lane", _lane())
+        .groupBy("location_code", "lane")
         .agg(
             F.count("*").alias("txn_count"),
             F.count_if(rules.is_large()).alias("above_threshold"),
-            F.percentile_approx("amount", list(PERCENTILES.values()), PERCENTILE_ACCURACY).alias("estimates"),
+            F.kll_sketch_agg_bigint(cents().cast("bigint"), PERCENTILE_SKETCH_SIZE).alias("sketch"),
+        )
+        .groupBy("location_code")
+        .agg(
+            *(F.sum(name).alias(name) for name in ("txn_count", "above_threshold")),
+            F.kll_merge_agg_bigint("sketch", PERCENTILE_SKETCH_SIZE).alias("sketch"),
         )
     )
-    return summary.withColumns({name: F.col("estimates")[at] for at, name in enumerate(PERCENTILES)}).drop("estimates")
+    estimates = {
+        name: (F.kll_sketch_get_quantile_bigint("sketch", F.lit(rank)).cast("decimal(12,0)") / 100).cast(AMOUNT)
+        for name, rank in PERCENTILES.items()
+    }
+    return summary.withColumns(estimates).drop("sketch")
 
 
 def heavy_users(transactions: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
     """Every user with at least ``share`` of the transactions, and none with less than half of that.
 
     A frequent-items sketch with m counters overestimates by at most 3.5 / m of the total and never
-    underestimates. Sketches are merged in two steps, so that no task receives one from every other.
+    underestimates.
     """
     counters = math.ceil(8 / share)
-    groups = transactions.sparkSession.sparkContext.defaultParallelism
     partial = (
         require(transactions, "user_id")
-        .groupBy((F.spark_partition_id() % groups).alias("task_group"))
+        .groupBy(_lane().alias("lane"))
         .agg(F.expr(f"approx_top_k_accumulate(user_id, {counters})").alias("sketch"), F.count("*").alias("txn_count"))
     )
     # Spark fails to combine zero sketches. With a grouping key, a task that has none does not try.
@@ -121,5 +140,9 @@ def approx_heavy_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return heavy_users(Folder(spark, data_dir).read(TRANSACTIONS))
 
 
+def _lane() -> Column:
+    return F.spark_partition_id() % MERGE_LANES
+
+
 def _distinct(sketch: Column) -> Column:
     return F.hll_sketch_estimate(F.hll_union_agg(sketch, allowDifferentLgConfigK=True))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cardsieve.functions.money import Moments, cents
 from cardsieve.functions.scores import count_where, f1, precision, ratio, recall
-from cardsieve.functions.times import day_of
+from cardsieve.functions.times import week_of
 from cardsieve.operators.keyed import broadcast_if_small, require, stacked
 from cardsieve.operators.ordered import Ordering, Running
 from cardsieve.plans.evaluation.verdicts import with_verdict
@@ -105,6 +105,8 @@ def clip_location_amounts(
     ]
     for finished in range(passes):
         active = locations.where(f"active_rounds = {finished}").select("location_code", "threshold", "ceiling")
+        if active.isEmpty():
+            break
         removed = (
             amounts.join(broadcast_if_small(active, location_count), "location_code")
             .where("amount > threshold AND amount <= ceiling")
@@ -117,7 +119,7 @@ def clip_location_amounts(
 
 def weekly_drift(transactions: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per week, the exact Kolmogorov-Smirnov distance between its amounts and those of the week before."""
-    monday = F.trunc(day_of("txn_time"), "week")
+    monday = week_of("txn_time")
     roles = F.stack(F.lit(2), monday, F.lit(True), F.date_add(monday, 7), F.lit(False)).alias("week_start", "is_own")
     counts = (
         require(transactions, "amount", "txn_time")

@@ -16,7 +16,7 @@ from cardsieve.operators.cooldown import fold_into_notifications
 from cardsieve.operators.ordered import SLICES_PER_CORE, Ordering, Running, Total
 from cardsieve.operators.trailing import mark_covered, rolling_counts, trailing_totals
 from cardsieve.schemas import TIME
-from tests.support import at, frame, money, payments, rows_of
+from tests.support import at, frame, money, payments, plan_of, rows_of
 
 SPAN = timedelta(minutes=5)
 
@@ -139,20 +139,23 @@ def test_overlapping_alerts_cover_a_transaction_once(spark):
     assert rows_of(marked, "transaction_id", "covered") == sorted(wanted)
 
 
-@pytest.mark.parametrize("block_minutes", [2, 17, 1440])
-def test_notifications_equal_one_sequential_pass(spark, block_minutes):
-    drawn = drawn_payments(7)
+@pytest.mark.parametrize("quiet_time", [timedelta(minutes=1), SPAN, timedelta(days=2)])
+def test_notifications_equal_one_sequential_pass(spark, quiet_time):
+    # One user also pays at thousands of distinct times within a single second.
+    flurry = [(-key, 1, money(1), at("10:00:00") + timedelta(microseconds=key), "A") for key in range(1, 5000)]
+    drawn = drawn_payments(7) + flurry
     wanted, latest = [], {}
     for key, user, amount, time, _ in sorted(drawn, key=lambda row: (row[3], row[0])):
-        if user in latest and time < latest[user][2] + SPAN:
+        if user in latest and time < latest[user][2] + quiet_time:
             latest[user][3] += 1
             latest[user][4] += amount
         else:
             latest[user] = [key, user, time, 0, amount]
             wanted.append(latest[user])
 
-    folded = fold_into_notifications(payments(spark, drawn), SPAN, timedelta(minutes=block_minutes))
+    folded = fold_into_notifications(payments(spark, drawn), quiet_time)
     assert rows_of(folded) == sorted(map(tuple, wanted))
+    assert "Generate" not in plan_of(folded) and "collect_list" not in plan_of(folded)
 
 
 @pytest.mark.parametrize("broadcast_rows", [0, keyed.BROADCAST_ROWS])
