@@ -19,7 +19,7 @@ from cardsieve.plans.audit.maintenance import compact_alert_store, repair_alert_
 from cardsieve.plans.detection.batch import run_batch_detection
 from cardsieve.plans.detection.daily import DailyBackfill
 from cardsieve.plans.evaluation.detectors import EVALUATION_TABLES, current_alerts, run_evaluation, stored_alerts
-from cardsieve.plans.messages.transfer import replay_messages
+from cardsieve.plans.messages.transfer import replay
 from cardsieve.rules import DEFAULT_RULES, Rules
 from cardsieve.schemas import TRANSACTIONS
 from cardsieve.session import build_session
@@ -40,11 +40,14 @@ _SHOWN_ROWS = 40
 # The options of 'run' that only some jobs take: the job's parameter, how its text is read, and what it does.
 _JOB_SETTINGS = {
     "work_dir": (str, "keep the job's tables, models and checkpoints in this folder"),
-    "cutoff": (datetime.fromisoformat, "a model learns from the verdicts before this time"),
+    "cutoff": (datetime.fromisoformat, "a model learns from, or retention archives, what lies before this time"),
+    "archive_dir": (str, "the folder that receives the archived rows"),
     "restart_at": (datetime.fromisoformat, "the arrival time at which the frequency detector is restarted"),
     "deliveries": (int, "the number of parts in which the frequency detector is fed"),
     "first_day": (date.fromisoformat, "the first day to backfill"),
     "last_day": (date.fromisoformat, "the last day to backfill"),
+    "catalog": (str, "publish the job's tables in this database of the catalog"),
+    "database": (str, "the jdbc: address of the job's database"),
 }
 
 
@@ -87,7 +90,7 @@ class Commands:
 
     def end_to_end(self) -> None:
         """Take the backlog through live detection, the stores, batch detection and the evaluation."""
-        work = Folder(self.spark, self.options.output)
+        work = Folder(self.spark, self.options.output, self.options.catalog)
         run_end_to_end(self.source(), work, self._tables(), self.rules).orderBy("detector").show()
 
     def watch(self) -> None:
@@ -97,14 +100,14 @@ class Commands:
 
     def backfill(self) -> None:
         """Run batch detection day by day into tables split by date, resuming with the unfinished days."""
-        backfill = DailyBackfill(Folder(self.spark, self.options.output), self.rules)
+        backfill = DailyBackfill(Folder(self.spark, self.options.output, self.options.catalog), self.rules)
         transactions = self._tables().read(TRANSACTIONS)
         days = backfill.run(transactions, self.options.first_day, self.options.last_day, self.options.redo)
         print(f"days processed: {len(days)}")
 
     def replay(self) -> None:
-        """Publish the stored transactions to a new topic, with offsets in time order."""
-        self._topic(self.options.output).publish(replay_messages(self._tables().read(TRANSACTIONS)))
+        """Publish the stored transactions to a new topic in time order."""
+        replay(self._tables().read(TRANSACTIONS), self._topic(self.options.output), self.rules)
 
     def copy(self) -> None:
         """Overwrite a store with its rows from another folder or database."""
@@ -118,8 +121,8 @@ class Commands:
         compact_alert_store(stores).selectExpr("sum(copies) AS alerts_before", "count(*) AS alerts_after").show()
 
     def compact(self) -> None:
-        """Fold a Parquet store's batches into one snapshot and list the subfolders that may now expire."""
-        table = Folder(self.spark, self.options.folder).table(STORES[self.options.store].table)
+        """Merge a Parquet store's batches into a new generation and list the older ones, which may now expire."""
+        table = Folder(self.spark, self.options.folder, self.options.catalog).table(STORES[self.options.store].table)
         table.compact()
         print(*table.superseded(), sep="\n")
 
@@ -129,6 +132,8 @@ class Commands:
         settings = {name: value for name in _JOB_SETTINGS if (value := getattr(self.options, name)) is not None}
         if unknown := sorted(settings.keys() - settings_of(job)):
             raise ValueError(f"{self.options.job} takes no {', '.join(map(_flag, unknown))}")
+        if "database" in settings:
+            settings["database"] = self._warehouse(settings["database"])
         if "rules" in settings_of(job):
             settings["rules"] = self.rules
         result = job(self.spark, self.options.data, **settings)
@@ -154,7 +159,7 @@ class Commands:
 
     def _warehouse(self, address: str) -> Warehouse:
         if not address.startswith("jdbc:"):
-            return Folder(self.spark, address)
+            return Folder(self.spark, address, self.options.catalog)
         options = self.options
         return Database(self.spark, address, options.jdbc_options, dict(options.jdbc_name), options.jdbc_connections)
 
@@ -200,7 +205,7 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("--last-day", type=date.fromisoformat, metavar="YYYY-MM-DD")
     sub.add_argument("--redo", action="store_true", help="also replace the days that are finished")
 
-    sub = command(Commands.replay, _table_options, _topic_options)
+    sub = command(Commands.replay, _table_options, _topic_options, _rule_options)
     sub.add_argument("--output", required=True, metavar="TOPIC")
 
     sub = command(Commands.copy, _store_name, _table_options)
@@ -208,10 +213,10 @@ def build_parser() -> argparse.ArgumentParser:
 
     command(Commands.mend_alerts, _table_options, _rule_options)
 
-    sub = command(Commands.compact, _store_name)
+    sub = command(Commands.compact, _store_name, _catalog_option)
     sub.add_argument("--tables", dest="folder", required=True, metavar="FOLDER")
 
-    sub = command(Commands.run, _job_options, _rule_options)
+    sub = command(Commands.run, _job_options, _database_options, _rule_options)
     sub.add_argument("job", choices=jobs(), metavar="JOB", help="see the command 'jobs'")
     sub.add_argument("--data", required=True, metavar="FOLDER", help="holds each table and topic as NAME.parquet")
     sub.add_argument("--output", metavar="PATH", help="a new Parquet folder for the returned rows")
@@ -251,6 +256,15 @@ def _runner_options(parser: argparse.ArgumentParser) -> None:
 
 def _table_options(parser: argparse.ArgumentParser, required: bool = True) -> None:
     parser.add_argument("--tables", required=required, metavar="WAREHOUSE", help="where the stores are")
+    _catalog_option(parser)
+    _database_options(parser)
+
+
+def _catalog_option(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--catalog", metavar="DATABASE", help="publish written Parquet tables there for other tools")
+
+
+def _database_options(parser: argparse.ArgumentParser) -> None:
     group = parser.add_argument_group("databases")
     group.add_argument("--jdbc-options", type=_settings_file, metavar="FILE", help="KEY=VALUE lines: user, password")
     group.add_argument("--jdbc-name", **_pairs("OURS=THEIRS"), help="the database's name for a table or column")

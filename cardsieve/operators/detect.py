@@ -1,13 +1,14 @@
 """The amount rule and the frequency rule. Each works on a table and on a stream alike."""
 
 from collections.abc import Sequence
-from datetime import timedelta
+from dataclasses import dataclass
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.functions.scores import holds
-from cardsieve.functions.times import duration_text, from_instant, to_instant, window_start
+from cardsieve.functions.times import EPOCH, duration_text, from_instant, interval, to_instant, window_start
 from cardsieve.operators.keyed import lookup, mark_members, require
 from cardsieve.rules import AMOUNT_REASON, DEFAULT_RULES, FREQUENCY_REASON, Rules
 from cardsieve.schemas import AMOUNT, OFFSET
@@ -33,16 +34,32 @@ def valid_payments(payments: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
     return payments.where(rules.is_valid())
 
 
-def with_watermark(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Keep the events with a usable time and add it as ``event_instant``, which carries the watermark."""
-    timed = events.where(rules.has_usable_time()).withColumn(INSTANT, to_instant(F.col("event_time")))
-    return timed.withWatermark(INSTANT, duration_text(rules.allowed_lateness))
+@dataclass(frozen=True)
+class EventClock:
+    """Event times as the instants that Spark's watermarks and windows work on, and back.
 
+    Spark's first watermark is 1970, and it would drop every earlier message as late. So instants run ahead of
+    event times by more than all years before 1970. The lead is a whole number of the ``step`` at which windows
+    start, which keeps them aligned.
+    """
+
+    rules: Rules
+    step: timedelta
+
+    def with_watermark(self, events: DataFrame) -> DataFrame:
+        """Keep the events with a usable time and add it as ``event_instant``, which carries the watermark."""
+        instant = to_instant(F.col("event_time") + self._lead)
+        timed = events.where(self.rules.has_usable_time()).withColumn(INSTANT, instant)
+        return timed.withWatermark(INSTANT, duration_text(self.rules.allowed_lateness))
+
+    def with_window_bounds(self, windows: DataFrame, window: str = "window") -> DataFrame:
+        """Replace a window over ``event_instant`` by the zone-less window_start and window_end."""
+        bounds = {f"window_{side}": from_instant(F.col(window)[side]) - self._lead for side in ("start", "end")}
+        return windows.withColumns(bounds).drop(window)
 
-def with_window_bounds(windows: DataFrame, window: str = "window") -> DataFrame:
-    """Replace a window over ``event_instant`` by the zone-less window_start and window_end."""
-    bounds = {f"window_{side}": from_instant(F.col(window)[side]) for side in ("start", "end")}
-    return windows.withColumns(bounds).drop(window)
+    @property
+    def _lead(self) -> Column:
+        return interval(((EPOCH - datetime.min + self.rules.allowed_lateness) // self.step + 1) * self.step)
 
 
 def window_counts(transactions: DataFrame, length: timedelta, measures: Sequence[Column] = ()) -> DataFrame:
@@ -64,13 +81,14 @@ def live_frequency_alerts(events: DataFrame, rules: Rules = DEFAULT_RULES, slide
     On a stream an alert appears once, when the watermark closes its window and drops its state. Its
     msg_offset is that of the last message counted, so no two fixed windows share one.
     """
-    window = F.window(INSTANT, duration_text(rules.live_window), duration_text(slide or rules.live_window))
+    clock = EventClock(rules, slide or rules.live_window)
+    window = F.window(INSTANT, duration_text(rules.live_window), duration_text(clock.step))
     counts = (
-        with_watermark(events, rules)
+        clock.with_watermark(events)
         .groupBy("user_id", window)
         .agg(F.count("*").alias("txn_count"), F.max(OFFSET).alias(OFFSET))
     )
-    return with_window_bounds(counts.where(rules.is_frequent())).withColumn("reason", F.lit(FREQUENCY_REASON))
+    return clock.with_window_bounds(counts.where(rules.is_frequent())).withColumn("reason", F.lit(FREQUENCY_REASON))
 
 
 def with_rule_flags(rows: DataFrame, transactions: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -19,7 +19,8 @@ def json_text(columns: Sequence[str], keep_nulls: bool = False) -> Column:
     return F.to_json(fields, {"ignoreNullFields": str(not keep_nulls)})
 
 
-def encode(rows: DataFrame, columns: Sequence[str], keep_nulls: bool = False) -> DataFrame:
-    """Messages ready for a topic. Versions of one transaction share a key and so a partition."""
+def encode(rows: DataFrame, columns: Sequence[str], keep_nulls: bool = False, beside: Sequence[str] = ()) -> DataFrame:
+    """Messages ready for a topic, and the columns ``beside``. Versions of one transaction share a key."""
     key = "transaction_id" if "transaction_id" in columns else OFFSET
-    return rows.select(OFFSET, F.col(key).alias("key"), json_text(columns, keep_nulls).cast("binary").alias("payload"))
+    payload = json_text(columns, keep_nulls).cast("binary")
+    return rows.select(OFFSET, F.col(key).alias("key"), payload.alias("payload"), *beside)

@@ -25,6 +25,15 @@ def lookup(rows: DataFrame, facts: DataFrame, key: Sequence[str], how: str = "le
     return rows.join(facts.withColumnsRenamed(fact_key), same_key, how).drop(*fact_key.values())
 
 
+def lookup_few(rows: DataFrame, facts: DataFrame, key: Sequence[str]) -> DataFrame:
+    """``lookup`` for a cached batch in facts that may be far larger.
+
+    The batch's keys are counted. If they are few they are broadcast, and the facts are merely scanned for them.
+    """
+    keys = rows.select(*key).distinct()
+    return lookup(rows, lookup(facts, broadcast_if_small(keys, keys.count()), key, "left_semi"), key)
+
+
 def mark_members(rows: DataFrame, key: Sequence[str], **members: DataFrame) -> DataFrame:
     """Add a flag per named table: whether the row's key occurs in it. Nulls match nothing.
 

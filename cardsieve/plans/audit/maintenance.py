@@ -1,4 +1,4 @@
-"""Mend the two alert stores. Each job takes effect in one write and can be repeated."""
+"""Mend the two alert stores. Each job changes its store in one write and can be repeated."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cardsieve.operators.detect import amount_alerts
 from cardsieve.operators.keyed import require
 from cardsieve.rules import DEFAULT_RULES, Rules
-from cardsieve.schemas import AMOUNT_ALERTS, FREQUENCY_ALERTS, TRANSACTIONS
+from cardsieve.schemas import AMOUNT_ALERTS, FREQUENCY_ALERTS, OFFSET, TRANSACTIONS
 from cardsieve.session import materialize
 from cardsieve.sources.folder import Folder
 from cardsieve.sources.tables import Warehouse
@@ -46,9 +46,14 @@ def one_alert_per_window(alerts: DataFrame) -> DataFrame:
 
 
 def compact_alert_store(stores: Warehouse) -> DataFrame:
-    """Replace the frequency-alert store by one alert per window; returns its rows with ``copies``."""
+    """Replace the frequency-alert store by one alert per window; returns its rows with ``copies``.
+
+    The offsets of the merged copies are retired first, so that a replay does not append them again.
+    """
     store = stores.table(FREQUENCY_ALERTS)
-    compacted = materialize(one_alert_per_window(store.read()))
+    alerts = store.snapshot()
+    compacted = materialize(one_alert_per_window(alerts))
+    stores.retire(FREQUENCY_ALERTS, require(alerts, OFFSET).join(compacted, OFFSET, "left_anti"))
     store.overwrite(compacted)
     return compacted.select(*FREQUENCY_ALERTS.columns, "copies")
 

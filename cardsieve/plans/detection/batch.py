@@ -40,10 +40,14 @@ def pass_both_rules(transactions: DataFrame, rules: Rules = DEFAULT_RULES) -> Da
 
 
 def batch_detection_job(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, rules: Rules = DEFAULT_RULES
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    rules: Rules = DEFAULT_RULES,
+    catalog: str | None = None,
 ) -> DataFrame:
     """Run the batch detector and return the rows of its three tables, named in output_table."""
-    work = Folder.for_work(spark, work_dir)
+    work = Folder.for_work(spark, work_dir, catalog)
     run_batch_detection(Folder(spark, data_dir), work, rules)
     rows = stacked(work.read(spec).withColumn("output_table", F.lit(spec.name)) for spec in BATCH_TABLES)
     return rows.select("output_table", *BATCH_VALID_TRANSACTIONS.columns, "reason")

@@ -15,9 +15,13 @@ from cardsieve.operators.keyed import stacked
 from cardsieve.rules import DEFAULT_RULES, Rules
 from cardsieve.schemas import PAYMENT, TIME, TRANSACTIONS, TableSpec
 from cardsieve.session import run_together
+from cardsieve.sources import files, metastore
 from cardsieve.sources.folder import Folder
+from cardsieve.sources.tables import literal_rows, no_rows
 
 DAYS_PER_STEP = 31
+# The name that Spark gives to the partition of a null.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 DAILY_AMOUNT_ALERTS = TableSpec("daily_amount_alerts", {**PAYMENT, "reason": "string"})
 DAILY_VALID_TRANSACTIONS = TableSpec("daily_valid_transactions", PAYMENT)
@@ -29,6 +33,7 @@ _COUNTS = ("txn_count", "amount_alerts", "valid_count", "frequency_alerts", "nul
 FINISHED_DAYS = TableSpec(
     "daily_finished_days", {"txn_date": "date", **dict.fromkeys(_COUNTS, "bigint"), "run": "string"}, ("txn_date",)
 )
+OPEN_ATTEMPT = TableSpec("daily_open_attempt", {"days": "string", "attempt": "string"})
 
 Day = date | None
 
@@ -38,7 +43,8 @@ class DailyBackfill:
 
     The ledger names the run that holds each day's rows. A day is therefore replaced in all three
     outputs at once, also when it no longer has any alerts, and a stopped run leaves nothing visible.
-    Transactions without a time form the day None.
+    Transactions without a time form the day None. Earlier runs' files are never deleted, so other tools
+    should read the tables in the destination's ``catalog``, whose partitions point at the current runs.
     """
 
     def __init__(self, destination: Folder, rules: Rules = DEFAULT_RULES):
@@ -47,7 +53,8 @@ class DailyBackfill:
         self.spark = destination.spark
         self.destination = destination
         self.rules = rules
-        self.ledger = destination.table(FINISHED_DAYS)
+        unpublished = Folder(self.spark, destination.root)
+        self.ledger, self.attempts = unpublished.table(FINISHED_DAYS), unpublished.table(OPEN_ATTEMPT)
 
     def run(
         self,
@@ -59,14 +66,20 @@ class DailyBackfill:
     ) -> list[Day]:
         """Process the unfinished days of a range, or with ``redo`` all of them, and return these days.
 
-        Both ends are included. Only the default, a range open on both sides, takes in the day None.
+        Both ends are included. Only the default, a range open on both sides, takes in the day None. A ``redo``
+        that was stopped is resumed by the next one for the same range.
         """
-        finished = {day for day in self._runs() if _in_range(day, first_day, last_day)}
+        runs = self._runs()
+        finished = {day for day in runs if _in_range(day, first_day, last_day)}
         dated = transactions.where(_between(first_day, last_day)).select(day_of("txn_time"))
         present = {day for (day,) in dated.distinct().collect()}
-        pending = sorted(present | finished if redo else present - finished, key=lambda day: day or date.min)
+
+        attempt = self._resume_or_begin(f"{first_day} to {last_day}")
+        done = {day for day in finished if runs[day].startswith(attempt) or not redo}
+        pending = sorted((present | finished) - done, key=lambda day: day or date.min)
         for days in batched(pending, days_per_step):
-            self._process(transactions, days)
+            self._process(transactions, days, run=attempt + uuid.uuid4().hex[:16])
+        self.attempts.overwrite(no_rows(self.spark, OPEN_ATTEMPT.columns))
         return pending
 
     def read(self, output: TableSpec) -> DataFrame:
@@ -78,8 +91,14 @@ class DailyBackfill:
         """For each finished day with transactions, how many there are and how many rows were written."""
         return self.ledger.read().where("txn_count > 0").drop("run")
 
-    def _process(self, transactions: DataFrame, days: Sequence[Day]) -> None:
-        run = uuid.uuid4().hex
+    def _resume_or_begin(self, days: str) -> str:
+        """The name of the stopped attempt at this range, or else of a new one. Its runs are named after it."""
+        stopped = dict(self.attempts.read().collect()) if self.attempts.exists() else {}
+        attempt = stopped.get(days, uuid.uuid4().hex[:16])
+        self.attempts.overwrite(literal_rows(self.spark, OPEN_ATTEMPT.columns, [(days, attempt)]))
+        return attempt
+
+    def _process(self, transactions: DataFrame, days: Sequence[Day], run: str) -> None:
         rows = transactions.where(_on_days(days)).withColumn("txn_date", day_of("txn_time"))
         window_end = F.col("window_start") + interval(self.rules.batch_window)
         bursts = frequency_alerts(rows, self.rules).withColumns(
@@ -98,8 +117,21 @@ class DailyBackfill:
         tallies.append(self.spark.range(1, numPartitions=1).select(every_day))
 
         counts = stacked(tallies).groupBy("txn_date").agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in _COUNTS))
+        if self.destination.catalog:
+            self._publish(days, run)
         self.ledger.upsert(counts.withColumn("run", F.lit(run)))
 
+    def _publish(self, days: Sequence[Day], run: str) -> None:
+        """Point each day's partitions at this run's folders, which are empty where it wrote no rows."""
+        for output in (DAILY_AMOUNT_ALERTS, DAILY_VALID_TRANSACTIONS, DAILY_FREQUENCY_ALERTS):
+            name, root = f"{self.destination.catalog}.{output.name}", self.destination.path(output.name)
+            metastore.declare_table(self.spark, name, output.schema, root, "txn_date date")
+            for day in days:
+                location = files.join(root, f"txn_date={day or _NULL_PARTITION}", f"run={run}")
+                files.make_folder(self.spark, location)
+                value = f"'{day}'" if day else "NULL"
+                metastore.point_partition(self.spark, name, f"txn_date = {value}", location)
+
     def _write(self, output: TableSpec, rows: DataFrame, run: str, tally: str) -> DataFrame:
         """Write one output's rows; returns a 1 in column ``tally`` for each row that is now there."""
         marked = rows.select(*output.columns, "txn_date", F.lit(run).alias("run"))
@@ -123,10 +155,15 @@ def batch_detection_by_day(
     rules: Rules = DEFAULT_RULES,
     first_day: Day = None,
     last_day: Day = None,
+    catalog: str | None = None,
 ) -> DataFrame:
-    """Backfill batch detection for a range of days, by default all, and report the rows written for each."""
-    backfill = DailyBackfill(Folder.for_work(spark, work_dir), rules)
-    backfill.run(Folder(spark, data_dir).read(TRANSACTIONS), first_day, last_day)
+    """Backfill batch detection for a range of days, by default all, and report the rows written for each.
+
+    The days of the range are replaced, finished or not. Only after a stop does a call for the same range skip
+    the days that the stopped one had finished.
+    """
+    backfill = DailyBackfill(Folder.for_work(spark, work_dir, catalog), rules)
+    backfill.run(Folder(spark, data_dir).read(TRANSACTIONS), first_day, last_day, redo=True)
     return backfill.summary()
 
 

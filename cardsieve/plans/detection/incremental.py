@@ -1,16 +1,18 @@
 """Bring the batch alerts up to date with new and corrected transactions, without a full rerun."""
 
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsieve.functions.scores import holds
+from cardsieve.functions.times import interval
 from cardsieve.operators.detect import USER_WINDOW, amount_alerts, frequency_alerts, window_counts
 from cardsieve.operators.keyed import last_per_key, lookup, stacked
 from cardsieve.operators.validate import TRANSACTION_RECORD, accepted, validate
 from cardsieve.rules import DEFAULT_RULES, Rules
-from cardsieve.schemas import AMOUNT, BY_ID, OFFSET, TIME, TRANSACTION_EVENTS, TRANSACTIONS, TableSpec
+from cardsieve.schemas import AMOUNT, BY_ID, OFFSET, TIME, TRANSACTION_EVENTS, TRANSACTIONS, Blocks, TableSpec
 from cardsieve.session import materialize, run_together
 from cardsieve.sources.folder import Folder
 
@@ -33,6 +35,9 @@ class IncrementalDetector:
         self.destination = destination
         self.rules = rules
 
+    def has_started(self) -> bool:
+        return all(self.destination.table(spec).exists() for spec in (_AMOUNT_ALERTS, _FREQUENCY_ALERTS))
+
     def start_from(self, transactions: DataFrame) -> None:
         """Fill the alert tables by a full run."""
         self.destination.overwrite_all(
@@ -90,7 +95,8 @@ class IncrementalDetector:
         net_moves = window_counts(moves, length, [F.sum("sign").alias("shift")]).drop("txn_count")
         shifts = materialize(net_moves.where("shift <> 0"))
         # Spark applies few shifts as a filter before it counts, and joins many to the finished counts.
-        stored = lookup(window_counts(before, length), shifts, USER_WINDOW, "left_semi")
+        touched = before.where(_on_days_of(shifts, length))
+        stored = lookup(window_counts(touched, length), shifts, USER_WINDOW, "left_semi")
         old_count = F.zeroifnull(F.sum("txn_count"))
         counts = (
             stacked([stored, shifts])
@@ -105,15 +111,27 @@ class IncrementalDetector:
 def incremental_batch_detection(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """The batch alerts that storing the input topic adds, withdraws or changes."""
+    """The batch alerts that storing the input topic adds, withdraws or changes.
+
+    Only the first run in a ``work_dir`` applies the rules to the whole store.
+    """
     data = Folder(spark, data_dir)
     before = data.read(TRANSACTIONS)
     records = accepted(validate(data.topic(TRANSACTION_EVENTS).read(), TRANSACTION_RECORD), TRANSACTION_RECORD)
     detector = IncrementalDetector(Folder.for_work(spark, work_dir), rules)
-    detector.start_from(before)
+    if not detector.has_started():
+        detector.start_from(before)
     return detector.apply(before, last_per_key(records, BY_ID, OFFSET))
 
 
+def _on_days_of(windows: DataFrame, length: timedelta) -> Column:
+    """A condition on txn_time that reaches the scan and covers these windows, with one range per day."""
+    bounds = F.min("window_start").cast("string"), (F.max("window_start") + interval(length)).cast("string")
+    days = windows.groupBy(Blocks("window_start", is_time=True).number).agg(*bounds).collect()
+    ranges = [f"txn_time >= {TIME} '{start}' AND txn_time < {TIME} '{end}'" for _, start, end in sorted(days)]
+    return F.expr(" OR ".join(ranges) or "false")
+
+
 def _alerting(rows: DataFrame, before: Column, after: Column) -> DataFrame:
     marked = rows.withColumns({"was_active": holds(before), "is_active": holds(after)})
     return materialize(marked.where("was_active OR is_active"))

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 AMOUNT = "decimal(10,2)"
@@ -19,6 +19,37 @@ VALID_MESSAGES = "valid_messages"
 AMOUNT_ALERT_MESSAGES = "amount_alert_messages"
 FREQUENCY_ALERT_MESSAGES = "frequency_alert_messages"
 
+_STRETCH_BITS = 16
+IDS_PER_STRETCH = 1 << _STRETCH_BITS
+BLOCK_COUNT = 1024
+
+
+@dataclass(frozen=True)
+class Blocks:
+    """How a growing table is split, so that a micro-batch reads only the parts that it touches.
+
+    The values of ``column`` are cut into stretches: days for a time, and else runs of IDS_PER_STRETCH ids.
+    Stretches are dealt in turn to BLOCK_COUNT blocks, so scattered values cannot multiply the folders.
+    """
+
+    column: str
+    is_time: bool = False
+
+    @property
+    def first(self) -> Column:
+        """The lowest value of a row's stretch."""
+        return F.expr(f"CAST(date({self.column}) AS {TIME})" if self.is_time else f"{self.column} & -{IDS_PER_STRETCH}")
+
+    @property
+    def last(self) -> Column:
+        """The highest value of a row's stretch."""
+        return self.first + F.expr("INTERVAL 86399.999999 SECONDS" if self.is_time else f"{IDS_PER_STRETCH - 1}")
+
+    @property
+    def number(self) -> Column:
+        stretch = f"unix_date(date({self.column}))" if self.is_time else f"{self.column} >> {_STRETCH_BITS}"
+        return F.expr(f"int(pmod({stretch}, {BLOCK_COUNT}))")
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -27,13 +58,14 @@ class TableSpec:
     Of several upserted rows with one ``key`` the one with the highest ``version`` is current, and
     among equals the one written last. A table that is filled from a topic is versioned by
     ``msg_offset``. Unless that is one of its ``columns`` it is kept beside them, null for rows that
-    did not come from the topic.
+    did not come from the topic. Where a table has ``blocks``, all versions of a key must fall into the same one.
     """
 
     name: str
     columns: dict[str, str]
     key: tuple[str, ...] = ()
     version: str | None = None
+    blocks: Blocks | None = None
 
     @property
     def stored_columns(self) -> dict[str, str]:
@@ -43,6 +75,12 @@ class TableSpec:
     def schema(self) -> str:
         return ", ".join(f"{name} {kind}" for name, kind in self.stored_columns.items())
 
+    @property
+    def retired(self) -> "TableSpec":
+        """The keys and offsets of the rows that were taken out of a store, which a replay must not bring back."""
+        columns = {name: self.stored_columns[name] for name in self.key}
+        return TableSpec(f"{self.name}_retired", columns, self.key, OFFSET, Blocks(*self.key))
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """Exactly the stored columns of ``rows``, in their declared order and types."""
         if self.version == OFFSET and OFFSET not in rows.columns:
@@ -61,14 +99,16 @@ BY_ID = ("transaction_id",)
 
 # The four stores. Frequency alerts may repeat, so only the offset tells two of them apart.
 TRANSACTIONS = TableSpec("all_transactions", PAYMENT, BY_ID, OFFSET)
-VALID_TRANSACTIONS = TableSpec("valid_transactions", PAYMENT, BY_ID, OFFSET)
-AMOUNT_ALERTS = TableSpec("frauds", {**PAYMENT, "reason": "string"}, BY_ID, OFFSET)
+VALID_TRANSACTIONS = TableSpec("valid_transactions", PAYMENT, BY_ID, OFFSET, Blocks(*BY_ID))
+AMOUNT_ALERTS = TableSpec("frauds", {**PAYMENT, "reason": "string"}, BY_ID, OFFSET, Blocks(*BY_ID))
 FREQUENCY_ALERTS = TableSpec(
     "frauds_hf",
     {"user_id": "bigint", "txn_count": "bigint", "alert_time": TIME, "reason": "string"},
     (OFFSET,),
     OFFSET,
+    Blocks(OFFSET),
 )
+STORE_TABLES = (TRANSACTIONS, VALID_TRANSACTIONS, AMOUNT_ALERTS, FREQUENCY_ALERTS)
 
 # The three outputs of the batch detector.
 BATCH_FREQUENCY_ALERTS = TableSpec("batch_fraud_highfreq", {"user_id": "bigint", "reason": "string"})
@@ -81,3 +121,5 @@ BATCH_VALID_TRANSACTIONS = TableSpec("batch_valid_transactions", {**PAYMENT, "ev
 
 # Analysts' verdicts; is_fraud is null while a case is undecided.
 VERDICTS = TableSpec("review_labels", {"transaction_id": "bigint", "is_fraud": "boolean", "reviewed_at": TIME}, BY_ID)
+# How likely each reviewed payment was to be picked for a verdict.
+REVIEW_CHANCES = TableSpec("review_chances", {"transaction_id": "bigint", "review_chance": "double"}, BY_ID)

@@ -21,6 +21,13 @@ SESSION_SETTINGS = {
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# Worth adding where streams keep their checkpoints on a local disk. There Spark's default manager starts
+# several processes for every file that it renames.
+LOCAL_DISK_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
 
 
 def build_session(

@@ -1,6 +1,7 @@
 """File-system calls through Hadoop, so that they work on every store that Spark can read."""
 
 import re
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -9,6 +10,10 @@ def join(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
+def name(path: str) -> str:
+    return path.rpartition("/")[2]
+
+
 def escape_glob(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
@@ -23,10 +28,15 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
-def size(spark: SparkSession, path: str) -> int:
-    """The length of a file in bytes."""
+def as_stream_source(spark: SparkSession, path: str) -> str:
+    """Spark's file streams take folders and patterns only, so a single file is named by a pattern."""
+    return f"{escape_glob(path[:-1])}[{path[-1]}]" if is_file(spark, path) else path
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme, and absolute."""
     system, location = _locate(spark, path)
-    return system.getFileStatus(location).getLen()
+    return system.makeQualified(location).toString()
 
 
 def is_local(spark: SparkSession, path: str) -> bool:
@@ -35,14 +45,24 @@ def is_local(spark: SparkSession, path: str) -> bool:
     return system.getUri().getScheme() == "file"
 
 
-def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """Paths in ``folder`` that match a glob pattern."""
-    return [status.getPath().toString() for status in _matches(spark, folder, pattern)]
+def last_first(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
+    """The paths in ``folder`` that match a glob pattern, in descending order. Each is fetched only when asked for."""
+    system, location = _locate(spark, join(escape_glob(folder), pattern))
+    matches = system.globStatus(location) or []
+    return (matches[index].getPath().toString() for index in reversed(range(len(matches))))
 
 
-def has_match(spark: SparkSession, folder: str, pattern: str) -> bool:
-    """Whether ``find`` would find anything, without fetching the paths."""
-    return len(_matches(spark, folder, pattern)) > 0
+def make_folder(spark: SparkSession, path: str) -> None:
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+
+
+def deliver(spark: SparkSession, path: str, folder: str, modified_millis: int) -> None:
+    """Move a file that was just written into ``folder``, stamped with a time of modification."""
+    system, location = _locate(spark, path)
+    system.setTimes(location, modified_millis, -1)
+    if not system.rename(location, _locate(spark, join(folder, name(path)))[1]):
+        raise OSError(f"could not move {path} to {folder}")
 
 
 def make_temporary_folder(spark: SparkSession, path: str) -> None:
@@ -54,11 +74,6 @@ def make_temporary_folder(spark: SparkSession, path: str) -> None:
     system.deleteOnExit(location)
 
 
-def _matches(spark: SparkSession, folder: str, pattern: str):
-    system, location = _locate(spark, join(escape_glob(folder), pattern))
-    return system.globStatus(location) or []
-
-
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -1,7 +1,7 @@
 """Tables and topics kept as Parquet under one folder."""
 
+import time
 from collections.abc import Sequence
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,104 +9,103 @@ from pyspark.sql import functions as F
 from cardsieve.operators.keyed import last_per_key, lookup
 from cardsieve.schemas import TableSpec
 from cardsieve.session import scratch_path
-from cardsieve.sources import files
-from cardsieve.sources.tables import Table, Warehouse, no_rows
+from cardsieve.sources import files, metastore
+from cardsieve.sources.tables import Span, Table, Warehouse, no_rows
 from cardsieve.sources.topics import FolderTopic
 
-CHANGES_PER_MERGE = 32
+BLOCK = "block"
 
-_EMPTY, _SNAPSHOT, _APPEND, _UPSERT = "empty", "snapshot", "append", "upsert"
-_WRITE_PATTERN = f"[0-9]*-{{{_EMPTY},{_SNAPSHOT},{_APPEND},{_UPSERT}}}-[0-9]*"
+_GENERATION = "[0-9]" * 8
+_ROWS, _UPSERTS = "rows", "upserts"
 _PLAIN_PATTERN = "{*.parquet,part-*,*=*}"
-_WRITE_NUMBER = "write_number"
-
-
-class _Write(NamedTuple):
-    """The subfolder ``<number>-<kind>-<merges>``, whose rows have been merged that many times."""
-
-    number: int
-    kind: str
-    merges: int
-    path: str
-
-    @classmethod
-    def at(cls, path: str) -> "_Write":
-        number, kind, merges = path.rsplit("/", 1)[1].split("-")
-        return cls(int(number), kind, int(merges), path)
-
-    @property
-    def is_change(self) -> bool:
-        return self.kind in (_APPEND, _UPSERT)
-
-    def replaces(self, earlier: "_Write") -> bool:
-        return not self.is_change or (earlier.is_change and earlier.merges < self.merges)
+_WRITTEN_AT = "written_at"
 
 
 class ParquetTable(Table):
-    """A table whose every write goes to a new numbered subfolder.
+    """A table whose every overwrite starts a new numbered subfolder, its generation.
 
-    A subfolder counts once Spark has marked it ``_SUCCESS``, so a stopped write changes nothing and a
-    table can be rewritten from its own rows. The table is its last snapshot plus the later appends
-    and upserts: a micro-batch costs as much as its own rows, however large the table has grown.
-    Changes that have piled up are merged with those of their own size, so a long-running stream
-    leaves few subfolders to read and rewrites each row only a few times.
+    A generation counts once Spark has marked its ``rows`` with ``_SUCCESS``. So a stopped overwrite changes
+    nothing, readers are not disturbed, and a table can be rewritten from its own rows. Appends add files to
+    ``rows``. Upserts add files to ``upserts``, which reading lays over the rows until ``compact`` merges them. A
+    write looks at nothing but the name of the current generation, so its cost does not depend on the table's past.
 
-    Plain Parquet that another tool wrote can be read but not changed.
+    With a ``catalog``, the table of the same name in that database is pointed at the ``rows`` of each new
+    generation, which is how other tools read it. Plain Parquet that another tool wrote can be read but not changed.
     """
 
-    def __init__(self, spark: SparkSession, spec: TableSpec, path: str):
+    def __init__(self, spark: SparkSession, spec: TableSpec, path: str, catalog: str | None = None):
         super().__init__(spark, spec)
         self.path = path
+        self.catalog = catalog
 
     def exists(self) -> bool:
-        return bool(self._current_writes()) or self._is_plain_parquet()
+        return self._generation() is not None or self._is_plain_parquet()
 
     def create_if_missing(self) -> None:
         if not self.exists():
-            self._write(no_rows(self.spark, self.spec.columns), _EMPTY)
+            self.overwrite(no_rows(self.spark, self.spec.columns))
 
     def read(self) -> DataFrame:
-        if writes := self._current_writes():
-            return self._combine(writes).select(*self.spec.stored_columns)
-        if not self._is_plain_parquet():
-            raise FileNotFoundError(f"no table {self.spec.name} at {self.path}")
-        return self.spark.read.schema(self.spec.schema).parquet(self.path).select(*self.spec.stored_columns)
+        return self._read()
 
     def snapshot(self) -> DataFrame:
         return self.read()
 
+    def location(self) -> str:
+        """The folder of plain Parquet that holds the current rows, apart from upserts that are not compacted."""
+        generation = self._generation()
+        return files.join(generation, _ROWS) if generation else self.path
+
     def overwrite(self, rows: DataFrame) -> None:
-        self._write(rows, _SNAPSHOT)
+        if self._is_plain_parquet():
+            raise ValueError(f"{self.path} is plain Parquet and read-only; copy it into a new table first")
+        latest = next(files.last_first(self.spark, self.path, _GENERATION), "0")
+        location = files.join(self.path, f"{int(files.name(latest)) + 1:08d}", _ROWS)
+        self._write(self.spec.conform(rows), location, "errorifexists")
+        if self.catalog:
+            name, partitioning = f"{self.catalog}.{self.spec.name}", f"{BLOCK} int" if self.spec.blocks else None
+            metastore.point_table(self.spark, name, self.spec.schema, location, partitioning)
 
     def append(self, rows: DataFrame) -> None:
-        self._change(rows, _APPEND)
+        self._add(self.spec.conform(rows), _ROWS)
 
     def upsert(self, rows: DataFrame) -> None:
         if not self.spec.key:
             raise ValueError(f"table {self.spec.name} has no key to upsert by")
-        self._change(rows, _UPSERT)
+        self._add(self.spec.conform(rows).withColumn(_WRITTEN_AT, F.lit(time.time_ns())), _UPSERTS)
 
     def compact(self) -> None:
-        """Fold the appends and upserts into a new snapshot, so that reading is a plain scan again."""
-        if any(write.is_change for write in self._current_writes()):
-            self.overwrite(self.read())
+        """Start a generation with the upserts merged in and the small files of past batches packed."""
+        self.overwrite(self.read())
 
     def superseded(self) -> list[str]:
-        """Subfolders that later ones have replaced or that were never finished; retention may expire them."""
-        current = self._current_writes()
-        latest = current[-1].number if current else 0
-        kept = {write.number for write in current}
-        return [write.path for write in self._started_writes() if write.number < latest and write.number not in kept]
-
-    def _combine(self, writes: Sequence[_Write]) -> DataFrame:
-        reader = self.spark.read.schema(f"{self.spec.schema}, {_WRITE_NUMBER} bigint")
-        settled = [write.path for write in writes if write.kind in (_SNAPSHOT, _APPEND)]
-        upserted = [write.path for write in writes if write.kind == _UPSERT]
-        if not upserted:
-            return reader.parquet(*settled) if settled else no_rows(self.spark, self.spec.stored_columns)
-        if not settled:
-            return self._newest(reader.parquet(*upserted))
-        return self._overlay(reader.parquet(*settled), reader.parquet(*upserted))
+        """The generations before the current one, finished or not; retention may expire them."""
+        current = self._generation() or ""
+        return sorted(path for path in files.last_first(self.spark, self.path, _GENERATION) if path < current)
+
+    def _read_spans(self, spans: Sequence[Span]) -> DataFrame:
+        """Only the folders of these blocks are listed; within them, file statistics serve the bounds."""
+        column, kind = self.spec.blocks.column, self.spec.stored_columns[self.spec.blocks.column]
+        within = [f"{column} BETWEEN CAST('{low}' AS {kind}) AND CAST('{high}' AS {kind})" for _, low, high in spans]
+        return self._read([f"{BLOCK}={span.block}" for span in spans]).where(" OR ".join(within))
+
+    def _read(self, subfolders: Sequence[str] = ("",)) -> DataFrame:
+        def scan(folders: Sequence[str]) -> DataFrame:
+            columns = {**self.spec.stored_columns, _WRITTEN_AT: "bigint"}
+            reader = self.spark.read.schema(f"{self.spec.schema}, {_WRITTEN_AT} bigint")
+            return reader.parquet(*folders).select(*columns) if folders else no_rows(self.spark, columns)
+
+        def existing(part: str) -> list[str]:
+            wanted = (files.join(generation, part, subfolder) for subfolder in subfolders)
+            return [folder for folder in wanted if files.exists(self.spark, folder)]
+
+        if generation := self._generation():
+            settled, upserted = existing(_ROWS), existing(_UPSERTS)
+        elif self._is_plain_parquet():
+            settled, upserted = [self.path], []
+        else:
+            raise FileNotFoundError(f"no table {self.spec.name} at {self.path}")
+        return (self._overlay(scan(settled), scan(upserted)) if upserted else scan(settled)).drop(_WRITTEN_AT)
 
     def _overlay(self, settled: DataFrame, upserted: DataFrame) -> DataFrame:
         """Only upserted keys are aggregated; the bulk of the table passes by."""
@@ -116,50 +115,39 @@ class ParquetTable(Table):
             # A settled row can win only over a replay. Without one, file statistics rule them all out.
             oldest = upserted.agg(F.min(F.coalesce(version, F.lit(-(2**63))))).scalar()
             upserted = upserted.unionByName(lookup(settled.where(F.col(version) >= oldest), touched, key, "left_semi"))
-        return lookup(settled, touched, key, "left_anti").unionByName(self._newest(upserted))
+        newest = last_per_key(upserted, key, F.struct(*filter(None, [version]), _WRITTEN_AT))
+        return lookup(settled, touched, key, "left_anti").unionByName(newest)
 
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        versions = [self.spec.version] if self.spec.version else []
-        return last_per_key(rows, self.spec.key, F.struct(*versions, _WRITE_NUMBER))
+    def _add(self, rows: DataFrame, part: str) -> None:
+        if (generation := self._generation()) is None:
+            self.overwrite(no_rows(self.spark, self.spec.columns))
+        self._write(rows, files.join(generation or self._generation(), part), "append")
 
-    def _change(self, rows: DataFrame, kind: str, merges: int = 0) -> None:
-        self._write(rows, kind, merges)
-        peers = [write for write in self._current_writes() if write.is_change and write.merges == merges]
-        if len(peers) >= CHANGES_PER_MERGE:
-            merged_kind = _UPSERT if any(write.kind == _UPSERT for write in peers) else _APPEND
-            self._change(self._combine(peers), merged_kind, merges + 1)
+    def _write(self, rows: DataFrame, folder: str, mode: str) -> None:
+        writer = rows.write
+        if self.spec.blocks:
+            # Without packing, every task would write a tiny file to every block.
+            writer = rows.withColumn(BLOCK, self.spec.blocks.number).hint("rebalance", BLOCK).write.partitionBy(BLOCK)
+        writer.mode(mode).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
 
-    def _write(self, rows: DataFrame, kind: str, merges: int = 0) -> None:
-        if self._is_plain_parquet():
-            raise ValueError(f"{self.path} is plain Parquet and read-only; copy it into a new table first")
-        number = max((write.number for write in self._started_writes()), default=0) + 1
-        (
-            self.spec.conform(rows)
-            .selectExpr("*", f"{number}L AS {_WRITE_NUMBER}")
-            .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            .parquet(files.join(self.path, f"{number:08d}-{kind}-{merges}"))
-        )
+    def _generation(self) -> str | None:
+        started = files.last_first(self.spark, self.path, _GENERATION)
+        return next((path for path in started if files.exists(self.spark, files.join(path, _ROWS, "_SUCCESS"))), None)
 
     def _is_plain_parquet(self) -> bool:
-        return files.is_file(self.spark, self.path) or files.has_match(self.spark, self.path, _PLAIN_PATTERN)
-
-    def _started_writes(self) -> list[_Write]:
-        return sorted(map(_Write.at, files.find(self.spark, self.path, _WRITE_PATTERN)))
-
-    def _current_writes(self) -> list[_Write]:
-        markers = files.find(self.spark, self.path, f"{_WRITE_PATTERN}/_SUCCESS")
-        current: list[_Write] = []
-        for write in sorted(_Write.at(marker.removesuffix("/_SUCCESS")) for marker in markers):
-            current = [earlier for earlier in current if not write.replaces(earlier)] + [write]
-        return current
+        return files.is_file(self.spark, self.path) or any(files.last_first(self.spark, self.path, _PLAIN_PATTERN))
 
 
 class Folder(Warehouse):
-    """A folder in which the table or topic ``name`` is the file or subfolder ``name.parquet``."""
+    """A folder in which the table or topic ``name`` is the file or subfolder ``name.parquet``.
+
+    ``catalog`` names an existing database of the session's catalog in which written tables are published.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, catalog: str | None = None):
         super().__init__(spark)
         self.root = str(root)
+        self.catalog = catalog
 
     @classmethod
     def scratch(cls, spark: SparkSession, purpose: str) -> "Folder":
@@ -167,9 +155,9 @@ class Folder(Warehouse):
         return cls(spark, scratch_path(spark, purpose))
 
     @classmethod
-    def for_work(cls, spark: SparkSession, work_dir: str | None) -> "Folder":
+    def for_work(cls, spark: SparkSession, work_dir: str | None, catalog: str | None = None) -> "Folder":
         """Where a job keeps its tables, topics and checkpoints: in ``work_dir``, or else in scratch space."""
-        return cls(spark, work_dir) if work_dir else cls.scratch(spark, "work")
+        return cls(spark, work_dir or scratch_path(spark, "work"), catalog)
 
     def working_copy(self, spec: TableSpec, work_dir: str | None = None) -> "Folder":
         """A work folder for a job that changes a table. This one's is copied there unless a copy exists."""
@@ -182,7 +170,7 @@ class Folder(Warehouse):
         return files.join(self.root, name)
 
     def table(self, spec: TableSpec) -> ParquetTable:
-        return ParquetTable(self.spark, spec, self.path(f"{spec.name}.parquet"))
+        return ParquetTable(self.spark, spec, self.path(f"{spec.name}.parquet"), self.catalog)
 
     def topic(self, name: str) -> FolderTopic:
         return FolderTopic(self.spark, self.path(f"{name}.parquet"))

@@ -3,11 +3,13 @@
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from functools import partial
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardsieve.operators.keyed import require
 from cardsieve.schemas import TableSpec
 from cardsieve.session import materialize, run_together
 
@@ -23,6 +25,14 @@ def literal_rows(spark: SparkSession, columns: dict[str, str], rows: Sequence[tu
     return spark.createDataFrame(table, ", ".join(map(" ".join, columns.items()))).coalesce(1)
 
 
+class Span(NamedTuple):
+    """A block of a table, and as text the lowest and the highest value that are wanted from it."""
+
+    block: int
+    low: str
+    high: str
+
+
 class Table(ABC):
     """A table with one writer at a time and any number of readers."""
 
@@ -44,7 +54,7 @@ class Table(ABC):
 
     @abstractmethod
     def append(self, rows: DataFrame) -> None:
-        """Add rows whose keys are known to be new: all of them or, after a failure, none."""
+        """Add rows whose keys are known to be new. A write whose tasks fail adds none of them."""
 
     @abstractmethod
     def upsert(self, rows: DataFrame) -> None:
@@ -64,14 +74,23 @@ class Table(ABC):
     def compact(self) -> None:
         """Make the table as cheap to scan as it can be. A database sees to that itself."""
 
-    def around(self, rows: DataFrame, column: str) -> DataFrame:
-        """The stored rows whose ``column`` lies within the range of its values in ``rows``.
+    def near(self, rows: DataFrame) -> DataFrame:
+        """At least the stored rows of those stretches of the table's ``blocks`` that ``rows`` fall into.
 
-        That spares most of a large table when the column is a time, or an id or offset that grows with it.
+        A stray id or a very late message adds its own stretch, and nothing in between.
         """
-        low, high = rows.selectExpr(f"string(min({column}))", f"string(max({column}))").first()
-        kind = self.spec.stored_columns[column]
-        return self.read().where(F.col(column).between(F.lit(low).cast(kind), F.lit(high).cast(kind)))
+        blocks = self.spec.blocks
+        bounds = F.min(blocks.first).cast("string"), F.max(blocks.last).cast("string")
+        spans = [Span(*span) for span in require(rows, blocks.column).groupBy(blocks.number).agg(*bounds).collect()]
+        return self._read_spans(sorted(spans)) if spans else no_rows(self.spark, self.spec.stored_columns)
+
+    def add_missing(self, rows: DataFrame) -> None:
+        """Append the rows whose keys are not stored yet, so that writing a batch again changes nothing."""
+        self.append(rows.join(self.near(rows), list(self.spec.key), "left_anti"))
+
+    @abstractmethod
+    def _read_spans(self, spans: Sequence[Span]) -> DataFrame:
+        """The stored rows within any of these spans, of which there are at most BLOCK_COUNT."""
 
 
 class Warehouse(ABC):
@@ -93,6 +112,12 @@ class Warehouse(ABC):
         self.table(spec).overwrite(rows)
         return self.read(spec)
 
+    def retire(self, spec: TableSpec, rows: DataFrame) -> None:
+        """Remember the keys of rows that are about to leave a store, so that they stay taken."""
+        retired = self.table(spec.retired)
+        retired.create_if_missing()
+        retired.add_missing(require(rows, *spec.key))
+
     def overwrite_all(self, *contents: tuple[TableSpec, DataFrame]) -> None:
         """Overwrite several tables side by side."""
         run_together(self.spark, *(partial(self.table(spec).overwrite, rows) for spec, rows in contents))

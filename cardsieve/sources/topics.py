@@ -1,29 +1,29 @@
 """Message topics. Every kind reads as msg_offset, arrived_at and payload."""
 
+import time
+import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from cardsieve.functions.times import from_instant
 from cardsieve.schemas import MESSAGE_SCHEMA, OFFSET
+from cardsieve.session import materialize
 from cardsieve.sources import files
 
 MAX_KAFKA_PARTITIONS = 1 << 16
-
-# Spark gives a task at least FILE_SPLIT_BYTES of a file, but far less is worth a task where it holds JSON to decode.
-FILE_SPLIT_BYTES = 4 << 20
-DECODING_TASK_BYTES = 256 << 10
+TYPICAL_MESSAGE_BYTES = 256
 
 
 class Topic(ABC):
     """A log of messages. Publishers supply msg_offset and payload."""
 
     @abstractmethod
-    def stream(self) -> DataFrame:
-        """The messages as a stream."""
+    def stream(self, batch_bytes: int | None = None) -> DataFrame:
+        """The messages as a stream. Unless the topic's options say otherwise, a batch holds about ``batch_bytes``."""
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -35,7 +35,14 @@ class Topic(ABC):
 
     @abstractmethod
     def publish(self, messages: DataFrame) -> None:
-        """Add a table of messages."""
+        """Add a table of messages in any order."""
+
+    @abstractmethod
+    def publish_in_order(self, messages: DataFrame, step: Column) -> None:
+        """Add messages so that a reader, however small its batches, gets them in the order of their offsets.
+
+        Only messages of one ``step`` may overtake each other. Steps are few, and each is a range of offsets.
+        """
 
 
 class FolderTopic(Topic):
@@ -50,15 +57,14 @@ class FolderTopic(Topic):
         self.path = str(path)
         self.options = dict(options or {})
 
-    def stream(self) -> DataFrame:
-        path = self.path
-        if files.is_file(self.spark, path):
-            # The file source takes folders and patterns only, so a file is named by a pattern.
-            path = f"{files.escape_glob(path[:-1])}[{path[-1]}]"
-        return self._spread(self.spark.readStream.schema(MESSAGE_SCHEMA).options(**self.options).parquet(path))
+    def stream(self, batch_bytes: int | None = None) -> DataFrame:
+        path, options = files.as_stream_source(self.spark, self.path), self.options
+        if batch_bytes and not any(name.lower().endswith("pertrigger") for name in options):
+            options = {**options, "maxBytesPerTrigger": batch_bytes}
+        return self.spark.readStream.schema(MESSAGE_SCHEMA).options(**options).parquet(path)
 
     def read(self) -> DataFrame:
-        return self._spread(self.spark.read.schema(MESSAGE_SCHEMA).parquet(self.path))
+        return self.spark.read.schema(MESSAGE_SCHEMA).parquet(self.path)
 
     def stream_writer(self, messages: DataFrame) -> DataStreamWriter:
         return self._logged(messages).writeStream.format("parquet").option("path", self.path)
@@ -66,11 +72,19 @@ class FolderTopic(Topic):
     def publish(self, messages: DataFrame) -> None:
         self._logged(messages).write.mode("append").parquet(self.path)
 
-    def _spread(self, messages: DataFrame) -> DataFrame:
-        """Share one small file among cores that would stay idle. Folders and large files are never shuffled."""
-        size = files.size(self.spark, self.path) if files.is_file(self.spark, self.path) else 0
-        tasks = min(size // DECODING_TASK_BYTES, self.spark.sparkContext.defaultParallelism)
-        return messages.repartition(tasks, OFFSET) if tasks > size // FILE_SPLIT_BYTES + 1 else messages
+    def publish_in_order(self, messages: DataFrame, step: Column) -> None:
+        """Each file is a range of offsets, written in parallel but out of sight.
+
+        The files then enter the folder one by one with rising times, which is the order in which streams take them.
+        """
+        hidden = files.join(self.path, f"_publishing-{uuid.uuid4().hex}")
+        files.make_temporary_folder(self.spark, hidden)
+        self._logged(messages).orderBy(OFFSET).write.mode("append").parquet(hidden)
+        written = files.last_first(self.spark, hidden, "part-*")
+        modified = 0
+        for path in sorted(written, key=lambda path: (int(files.name(path).split("-")[1]), path)):
+            modified = max(modified + 1, time.time_ns() // 1_000_000)
+            files.deliver(self.spark, path, self.path, modified)
 
     @staticmethod
     def _logged(messages: DataFrame) -> DataFrame:
@@ -91,8 +105,9 @@ class KafkaTopic(Topic):
         self.name = name
         self.options = {"kafka.bootstrap.servers": servers, **(options or {})}
 
-    def stream(self) -> DataFrame:
-        reader = self.spark.readStream.format("kafka").options(subscribe=self.name, **self.options)
+    def stream(self, batch_bytes: int | None = None) -> DataFrame:
+        limit = {"maxOffsetsPerTrigger": batch_bytes // TYPICAL_MESSAGE_BYTES} if batch_bytes else {}
+        reader = self.spark.readStream.format("kafka").options(subscribe=self.name, **(limit | self.options))
         return from_kafka_records(reader.load())
 
     def read(self) -> DataFrame:
@@ -105,6 +120,13 @@ class KafkaTopic(Topic):
     def publish(self, messages: DataFrame) -> None:
         to_kafka_records(messages).write.format("kafka").options(topic=self.name, **self.options).save()
 
+    def publish_in_order(self, messages: DataFrame, step: Column) -> None:
+        """Kafka gives out its own offsets, so the steps are sent one after another, each by many tasks."""
+        ordered = materialize(messages.orderBy(OFFSET))
+        steps = ordered.groupBy(step).agg(F.min(OFFSET).alias("first"), F.max(OFFSET).alias("last"))
+        for first, last in steps.select("first", "last").orderBy("first").toLocalIterator():
+            self.publish(ordered.where(F.col(OFFSET).between(first, last)))
+
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
     """Give Kafka records an offset that is unique in the topic and ordered within each partition.

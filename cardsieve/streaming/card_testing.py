@@ -17,7 +17,7 @@ from cardsieve.operators.keyed import lookup, require
 from cardsieve.operators.ordered import Total
 from cardsieve.operators.trailing import trailing_totals
 from cardsieve.rules import DEFAULT_RULES, Rules
-from cardsieve.schemas import OFFSET, TIME, TRANSACTION_EVENTS, TableSpec
+from cardsieve.schemas import OFFSET, TIME, TRANSACTION_EVENTS, Blocks, TableSpec
 from cardsieve.sources.folder import Folder
 from cardsieve.sources.tables import Warehouse
 from cardsieve.sources.topics import Topic
@@ -30,7 +30,9 @@ _MESSAGE = {OFFSET: "bigint", "transaction_id": "bigint", "user_id": "bigint", "
 CARD_TESTING_ALERTS = TableSpec(
     "card_testing_alerts", {**_MESSAGE, "probe_count": "bigint", "first_probe_time": TIME}, (OFFSET,), "probe_count"
 )
-WATCHED_PAYMENTS = TableSpec("card_testing_payments", {**_MESSAGE, "is_large": "boolean"}, (OFFSET,))
+WATCHED_PAYMENTS = TableSpec(
+    "card_testing_payments", {**_MESSAGE, "is_large": "boolean"}, (OFFSET,), blocks=Blocks("event_time", is_time=True)
+)
 
 
 def match_probes(large: DataFrame, probes: DataFrame, look_back: timedelta = LOOK_BACK) -> DataFrame:
@@ -67,14 +69,14 @@ def stream_probe_then_large(
 def _recount(batch: DataFrame, warehouse: Warehouse) -> None:
     watched = warehouse.table(WATCHED_PAYMENTS)
     with cached(batch) as arrivals:
-        watched.append(arrivals.join(watched.around(arrivals, OFFSET), OFFSET, "left_anti"))
+        watched.add_missing(arrivals)
 
         # An arrival can only matter to large payments in its own bucket of time and in the next, and
         # those look back no further than the bucket before.
         bucket, step = window_start("event_time", LOOK_BACK), interval(LOOK_BACK)
         buckets = arrivals.select("user_id", bucket.alias("start"))
         horizon = buckets.select(F.explode(F.array(F.col("start") - step, F.col("start") + step * 2)))
-        payments = watched.around(horizon.toDF("event_time"), "event_time")
+        payments = watched.near(horizon.toDF("event_time"))
 
         touched = buckets.select("user_id", F.explode(F.array("start", F.col("start") + step)).alias("bucket"))
         large = payments.where("is_large").withColumn("bucket", bucket)

@@ -112,12 +112,13 @@ def stream_vs_batch_timing(spark: SparkSession, data_dir: str, rules: Rules = DE
     """Time streaming and batch detection of the same messages, in total and per transaction.
 
     Both decode, apply the same rules and publish three topics. Batch has more frequency alerts, as it
-    also reports the last windows, which the stream leaves open. The transactions are counted first, by
-    decoding them, so that neither mode pays for a cold parser or file cache.
+    also reports the last windows, which the stream leaves open. An untimed batch run goes first, so
+    that neither mode pays for a cold parser, encoder, writer or file cache.
     """
     source = Folder(spark, data_dir).topic(TRANSACTION_EVENTS)
     readable = decode(source.read(), *TRANSACTION_FIELDS, "is_readable")
     message_count, txn_count = readable.agg(F.count("*"), F.count_if("is_readable")).first()
+    _detect_in_batch(source, Folder.scratch(spark, "warm-up"), rules)
 
     def measure(mode: str, detect: Callable[[Topic, Folder, Rules], object]) -> DataFrame:
         work = Folder.scratch(spark, f"{mode}-timing")

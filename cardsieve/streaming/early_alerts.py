@@ -12,7 +12,7 @@ from cardsieve.functions.times import interval, window_start
 from cardsieve.operators.decode import decode
 from cardsieve.operators.keyed import lookup, require, top_per_key
 from cardsieve.rules import DEFAULT_RULES, Rules
-from cardsieve.schemas import OFFSET, TIME, TRANSACTION_EVENTS, TableSpec
+from cardsieve.schemas import OFFSET, TIME, TRANSACTION_EVENTS, Blocks, TableSpec
 from cardsieve.sources.folder import Folder
 from cardsieve.sources.tables import Warehouse
 from cardsieve.sources.topics import Topic
@@ -33,7 +33,10 @@ EARLY_ALERTS = TableSpec(
 )
 # Counting ends with the alert, so a window has only a few rows here however busy it is.
 COUNTED_MESSAGES = TableSpec(
-    "early_counted_messages", {OFFSET: "bigint", "user_id": "bigint", "window_end": TIME}, (OFFSET,)
+    "early_counted_messages",
+    {OFFSET: "bigint", "user_id": "bigint", "window_end": TIME},
+    (OFFSET,),
+    blocks=Blocks("window_end", is_time=True),
 )
 
 
@@ -67,7 +70,7 @@ def _count(batch: DataFrame, warehouse: Warehouse, deciding: int) -> None:
     with cached(top_per_key(batch, _WINDOW, [OFFSET], deciding, "position")) as openers:
         windows = openers.where("position = 1").select(*_WINDOW)
         so_far = (
-            lookup(counted.around(openers, "window_end"), windows, _WINDOW, "left_semi")
+            lookup(counted.near(openers), windows, _WINDOW, "left_semi")
             .groupBy(*_WINDOW)
             .agg(F.collect_list(OFFSET).alias("seen"))
         )

@@ -1,5 +1,7 @@
 """The whole system on one input topic: detect live, store, detect in batch, evaluate."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,12 +43,7 @@ def run_end_to_end(
     def store_live_outputs() -> None:
         runner.run({store.table.name: store.writer(topics[name], warehouse) for name, store in _STORE_OF_TOPIC.items()})
 
-    def detect_in_batch() -> None:
-        # The batch rules and the evaluation scan the store many times, so its changes are merged once.
-        warehouse.table(TRANSACTIONS).compact()
-        run_batch_detection(warehouse, warehouse, rules)
-
-    run_together(work.spark, store_live_outputs, detect_in_batch)
+    run_together(work.spark, store_live_outputs, partial(run_batch_detection, warehouse, warehouse, rules))
     alerts = stored_alerts(warehouse, warehouse)
     outcomes = run_evaluation(warehouse, alerts, warehouse, rules)
 

@@ -4,27 +4,45 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from cardsieve.functions.scores import holds
 from cardsieve.operators.decode import decode
-from cardsieve.operators.keyed import lookup, require
+from cardsieve.operators.keyed import lookup_few, require
 from cardsieve.operators.payloads import may_exceed
 from cardsieve.rules import DEFAULT_RULES, Rules
-from cardsieve.schemas import AMOUNT_ALERTS, OFFSET, TRANSACTION_EVENTS, TRANSACTIONS
+from cardsieve.schemas import AMOUNT, AMOUNT_ALERTS, OFFSET, TIME, TRANSACTION_EVENTS, TRANSACTIONS, Blocks, TableSpec
 from cardsieve.session import materialize, run_together
 from cardsieve.sources.folder import Folder
-from cardsieve.streaming.runner import append_backlog
+from cardsieve.sources.tables import Warehouse
+from cardsieve.sources.topics import Topic
+from cardsieve.streaming.runner import derive_into, fill_from_backlog
 
+ENRICHED_ALERTS = TableSpec(
+    "enriched_amount_alerts",
+    {
+        **dict.fromkeys((OFFSET, "transaction_id", "user_id"), "bigint"),
+        "amount": "double",
+        "event_time": TIME,
+        "history_count": "bigint",
+        "history_max": AMOUNT,
+        "known_location": "boolean",
+        "earlier_alerts": "bigint",
+    },
+    (OFFSET,),
+    blocks=Blocks(OFFSET),
+)
 
-def enriched_amount_alerts(
-    messages: DataFrame, transactions: DataFrame, stored_alerts: DataFrame, rules: Rules = DEFAULT_RULES
-) -> DataFrame:
-    """Amount alerts with their event time and the user's history as it is stored now.
 
-    The history is summarised once, here, so that a micro-batch joins one row per user and one per
-    visited location instead of reading the transactions again.
+def enriched_alert_writer(
+    source: Topic, stores: Warehouse, destination: Warehouse, rules: Rules = DEFAULT_RULES
+) -> DataStreamWriter:
+    """A writer of amount alerts with their event time and the user's history as it is stored now.
+
+    The history is summarised once, here, into a row per user and one per visited location. A micro-batch
+    picks out the rows of its own users before it joins, so the summaries are not shuffled.
     """
-    history = require(transactions, "user_id")
+    history, stored_alerts = require(stores.read(TRANSACTIONS), "user_id"), stores.read(AMOUNT_ALERTS)
     records = history.selectExpr("user_id", "amount", "false AS is_alert").unionByName(
         require(stored_alerts, "user_id").selectExpr("user_id", "true AS is_alert"), allowMissingColumns=True
     )
@@ -34,27 +52,21 @@ def enriched_amount_alerts(
         F.count_if("is_alert").alias("earlier_alerts"),
     )
     visits = require(history, "location_code").groupBy("user_id", "location_code").agg(F.lit(True).alias("visited"))
-    users, visits = run_together(messages.sparkSession, partial(materialize, users), partial(materialize, visits))
-
-    alerts = decode(messages.where(may_exceed(rules.amount_threshold))).where(rules.is_large())
-    return lookup(lookup(alerts, users, ["user_id"]), visits, ["user_id", "location_code"]).select(
-        OFFSET,
-        "transaction_id",
-        "user_id",
-        "amount",
-        "event_time",
-        F.zeroifnull("history_count").alias("history_count"),
-        "history_max",
-        holds("visited").alias("known_location"),
-        F.zeroifnull("earlier_alerts").alias("earlier_alerts"),
-    )
+    users, visits = run_together(stores.spark, partial(materialize, users), partial(materialize, visits))
+
+    def enrich(alerts: DataFrame) -> DataFrame:
+        known = lookup_few(lookup_few(alerts, users, ["user_id"]), visits, ["user_id", "location_code"])
+        counts = {name: F.zeroifnull(name) for name in ("history_count", "earlier_alerts")}
+        return known.withColumns({**counts, "known_location": holds("visited")})
+
+    alerts = decode(source.stream().where(may_exceed(rules.amount_threshold))).where(rules.is_large())
+    return derive_into(alerts.drop("payload"), enrich, destination.table(ENRICHED_ALERTS))
 
 
 def stream_enriched_amount_alerts(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Publish live amount alerts with the user's stored history, so that analysts can rank them at once."""
-    data = Folder(spark, data_dir)
-    messages = data.topic(TRANSACTION_EVENTS).stream()
-    alerts = enriched_amount_alerts(messages, data.read(TRANSACTIONS), data.read(AMOUNT_ALERTS), rules)
-    return append_backlog(alerts, "enriched_amount_alerts", Folder.for_work(spark, work_dir))
+    data, work = Folder(spark, data_dir), Folder.for_work(spark, work_dir)
+    writer = enriched_alert_writer(data.topic(TRANSACTION_EVENTS), data, work, rules)
+    return fill_from_backlog(writer, ENRICHED_ALERTS, work)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cardsieve.functions.times import duration_text, format_time, moment
 from cardsieve.operators.decode import decode
-from cardsieve.operators.detect import INSTANT, live_frequency_alerts, with_watermark, with_window_bounds
+from cardsieve.operators.detect import INSTANT, EventClock, live_frequency_alerts
 from cardsieve.operators.encode import FREQUENCY_ALERT_FIELDS, json_text
 from cardsieve.operators.keyed import require
 from cardsieve.rules import DEFAULT_RULES, FREQUENCY_REASON, Rules
@@ -30,10 +30,10 @@ def distinct_frequency_alerts(messages: DataFrame, rules: Rules = DEFAULT_RULES)
     redeliveries before the shuffle. Its ids are forgotten when their window closes.
     """
     events = require(decode(messages, "transaction_id", "user_id", "event_time"), "transaction_id", "user_id")
-    window = F.window(INSTANT, duration_text(rules.live_window))
-    transactions = with_watermark(events, rules).groupBy("user_id", window, "transaction_id").count()
+    clock, window = EventClock(rules, rules.live_window), F.window(INSTANT, duration_text(rules.live_window))
+    transactions = clock.with_watermark(events).groupBy("user_id", window, "transaction_id").count()
     counts = transactions.groupBy("user_id", "window").agg(F.count("*").alias("txn_count"))
-    alerts = with_window_bounds(counts.where(rules.is_frequent()))
+    alerts = clock.with_window_bounds(counts.where(rules.is_frequent()))
     return alerts.select("user_id", "window_end", "txn_count", F.lit(FREQUENCY_REASON).alias("reason"))
 
 
@@ -46,12 +46,13 @@ def sliding_frequency_alerts(messages: DataFrame, rules: Rules = DEFAULT_RULES,
 def burst_sessions(messages: DataFrame, rules: Rules = DEFAULT_RULES, gap: timedelta = SESSION_GAP) -> DataFrame:
     """Runs of too many messages of one user, each at most ``gap`` after the one before."""
     events = require(decode(messages, "user_id", "amount", "event_time"), "user_id")
+    clock = EventClock(rules, gap)
     sessions = (
-        with_watermark(events, rules)
+        clock.with_watermark(events)
         .groupBy("user_id", F.session_window(INSTANT, duration_text(gap)))
         .agg(F.count("*").alias("message_count"), F.count_if(rules.is_large()).alias("large_count"))
     )
-    bursts = with_window_bounds(sessions.where(rules.is_frequent("message_count")), "session_window")
+    bursts = clock.with_window_bounds(sessions.where(rules.is_frequent("message_count")), "session_window")
     return bursts.selectExpr(
         "user_id", "window_start AS session_start", "window_end AS session_end", "message_count", "large_count"
     )

@@ -3,7 +3,7 @@
 import hashlib
 import logging
 import threading
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import timedelta
@@ -13,7 +13,6 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cardsieve.functions.times import duration_text
 from cardsieve.schemas import TableSpec
-from cardsieve.session import is_single_process
 from cardsieve.sources import files
 from cardsieve.sources.folder import Folder
 from cardsieve.sources.tables import Table
@@ -33,12 +32,6 @@ STREAM_SETTINGS = {
     # Sessions are shuffled by user alone, so a shared account's messages are merged beforehand.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
-# On a local disk Spark's default starts several processes for every checkpoint file that it renames.
-LOCAL_CHECKPOINT_SETTINGS = {
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
-    ),
-}
 _settings_lock = threading.Lock()
 
 
@@ -100,7 +93,7 @@ class StreamRunner:
         """
         queries: dict[str, StreamingQuery] = {}
         try:
-            with _defaults(self.spark, self._settings()):
+            with _defaults(self.spark, STREAM_SETTINGS):
                 for name, writer in outputs.items():
                     queries[name] = self._start(name, writer)
             return self._watch(queries)
@@ -108,15 +101,6 @@ class StreamRunner:
             for query in queries.values():
                 query.stop()
 
-    def _settings(self) -> dict[str, str]:
-        settings = dict(STREAM_SETTINGS)
-        if files.is_local(self.spark, self.checkpoint_root):
-            settings |= LOCAL_CHECKPOINT_SETTINGS
-        if is_single_process(self.spark):
-            # Each partition opens a state store in every batch. A cluster may grow, so its number is left alone.
-            settings["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
-        return settings
-
     def _start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"availableNow": True} if self.every is None else {"processingTime": duration_text(self.every)}
         # Active queries need distinct names, also when one job runs for two destinations at once.
@@ -157,6 +141,20 @@ def upsert_into(totals: DataFrame, table: Table) -> DataStreamWriter:
     return totals.writeStream.outputMode("update").foreachBatch(lambda changed, _: table.upsert(changed))
 
 
+def derive_into(rows: DataFrame, derive: Callable[[DataFrame], DataFrame], table: Table) -> DataStreamWriter:
+    """A writer that appends what ``derive`` makes of the rows of each batch whose keys the table lacks.
+
+    Unlike a plain stream, ``derive`` gets a cached table, which it may count or join twice.
+    """
+
+    def write(batch: DataFrame, _: int) -> None:
+        with cached(batch) as arrivals:
+            table.append(derive(arrivals).join(table.near(arrivals), list(table.spec.key), "left_anti"))
+
+    table.create_if_missing()
+    return rows.writeStream.foreachBatch(write)
+
+
 def append_backlog(rows: DataFrame, name: str, folder: Folder) -> DataFrame:
     """Work off a stream's backlog into the subfolder ``name`` and return all rows there."""
     StreamRunner.within(folder).run({name: append_to(rows, folder.path(name))})

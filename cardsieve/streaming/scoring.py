@@ -4,20 +4,28 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from cardsieve.functions.times import moment
 from cardsieve.operators.decode import decode
-from cardsieve.operators.keyed import lookup, require
+from cardsieve.operators.keyed import lookup_few, require
 from cardsieve.plans.evaluation.verdicts import with_verdict
 from cardsieve.plans.learning.features import SPENDING_LEVEL, payment_features, place_features
 from cardsieve.plans.learning.model import FraudModel
 from cardsieve.rules import DEFAULT_RULES, Rules
-from cardsieve.schemas import OFFSET, TRANSACTION_EVENTS, TRANSACTIONS, VERDICTS, TableSpec
+from cardsieve.schemas import OFFSET, TRANSACTION_EVENTS, TRANSACTIONS, VERDICTS, Blocks, TableSpec
 from cardsieve.sources.folder import Folder
-from cardsieve.streaming.runner import append_backlog
+from cardsieve.sources.topics import Topic
+from cardsieve.streaming.runner import derive_into, fill_from_backlog
 
 DECIDED_UNTIL = datetime(2026, 3, 2)
 
+LIVE_SCORES = TableSpec(
+    "live_scores",
+    {OFFSET: "bigint", "transaction_id": "bigint", "fraud_score": "double"},
+    (OFFSET,),
+    blocks=Blocks(OFFSET),
+)
 _USER_HABITS = TableSpec(
     "user_habits", {"user_id": "bigint", "history_count": "bigint", "history_level": "bigint"}, ("user_id",)
 )
@@ -52,15 +60,19 @@ class LiveScorer:
         examples = self._with_habits(with_verdict(transactions, verdicts))
         self.model.fit(examples.withColumns({name: F.col(name) - share for name, share in own_share.items()}))
 
-    def score(self, messages: DataFrame) -> DataFrame:
-        """A fraud_score for each message with a time and a finite amount."""
-        events = require(decode(messages), "event_time").where(F.abs("amount") < float("inf"))
-        scored = self.model.score(self._with_habits(events.withColumnRenamed("event_time", "txn_time")))
-        return scored.select(OFFSET, "transaction_id", "fraud_score")
+    def writer(self, source: Topic) -> DataStreamWriter:
+        """A writer of a fraud_score for each message with a time and a finite amount."""
+
+        def score(payments: DataFrame) -> DataFrame:
+            return self.model.score(self._with_habits(payments))
+
+        events = require(decode(source.stream()), "event_time").where(F.abs("amount") < float("inf"))
+        payments = events.drop("payload").withColumnRenamed("event_time", "txn_time")
+        return derive_into(payments, score, self.folder.table(LIVE_SCORES))
 
     def _with_habits(self, rows: DataFrame) -> DataFrame:
         for spec in (_USER_HABITS, _USER_VISITS):
-            rows = lookup(rows, self.folder.read(spec), spec.key)
+            rows = lookup_few(rows, self.folder.read(spec), spec.key)
         return rows
 
 
@@ -75,4 +87,4 @@ def stream_model_scoring(
     data, work = Folder(spark, data_dir), Folder.for_work(spark, work_dir)
     scorer = LiveScorer(work, rules)
     scorer.train_once(data.read(TRANSACTIONS), data.read(VERDICTS).where(F.col("reviewed_at") < moment(cutoff)))
-    return append_backlog(scorer.score(data.topic(TRANSACTION_EVENTS).stream()), "live_scores", work)
+    return fill_from_backlog(scorer.writer(data.topic(TRANSACTION_EVENTS)), LIVE_SCORES, work)

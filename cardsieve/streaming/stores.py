@@ -6,8 +6,8 @@ change a store. Where the first message wins a stored row is final, so the messa
 reach it in batches that run against their offsets.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,12 +17,14 @@ from cardsieve import schemas
 from cardsieve.operators import validate
 from cardsieve.operators.keyed import broadcast_if_small, lookup, stacked
 from cardsieve.schemas import OFFSET, TIME, TableSpec
-from cardsieve.session import run_together
 from cardsieve.sources.folder import Folder
 from cardsieve.sources.tables import Table, Warehouse
 from cardsieve.sources.topics import Topic
 from cardsieve.streaming.runner import StreamRunner, cached, fill_from_backlog
 
+# A backlog is worked off in batches of this size, each of which saves its progress.
+BATCH_BYTES = 32 << 30
+
 _SKIPPED_COLUMNS = {
     OFFSET: "bigint",
     "arrived_at": TIME,
@@ -52,9 +54,15 @@ class Store:
         return TableSpec(f"{self.table.name}_skipped", _SKIPPED_COLUMNS, (OFFSET,))
 
     def writer(self, source: Topic, warehouse: Warehouse) -> DataStreamWriter:
-        """A writer that applies the topic to the store, which is created if it is missing."""
+        """A writer that applies the topic to the store, which is created if it is missing.
+
+        A store that keeps the first message of an id takes a backlog whole, as its files may be in any order.
+        The topic's options can lift that where they are not.
+        """
         warehouse.create_missing(self.table, self.skipped)
-        return self._check(source.stream()).writeStream.foreachBatch(lambda batch, _: self._store(batch, warehouse))
+        takes_any_order = self.last_wins or self.table.key == (OFFSET,)
+        messages = source.stream(BATCH_BYTES if takes_any_order else None)
+        return messages.writeStream.foreachBatch(lambda batch, _: self._store(batch, warehouse))
 
     def fill(self, source: Topic, warehouse: Warehouse, runner: StreamRunner) -> None:
         runner.run({self.table.name: self.writer(source, warehouse)})
@@ -62,20 +70,20 @@ class Store:
     def apply(self, messages: DataFrame, warehouse: Warehouse) -> None:
         """Store one batch of messages and log those that are skipped."""
         warehouse.create_missing(self.table, self.skipped)
-        self._store(self._check(messages), warehouse)
+        self._store(messages, warehouse)
 
-    def _check(self, messages: DataFrame) -> DataFrame:
-        checked = validate.validate(messages, self.record)
-        if not self.last_wins:
-            return checked
-        # Where there are no duplicates to log, only rejected messages need to keep their bytes.
-        return checked.withColumn("payload", F.expr("CASE WHEN bad_fields IS NOT NULL THEN payload END"))
+    def _store(self, messages: DataFrame, warehouse: Warehouse) -> None:
+        """The table and the log can each be written again alone, so it does not matter where a stop falls.
 
-    def _store(self, batch: DataFrame, warehouse: Warehouse) -> None:
-        """The table and the log can each be written again alone, so it does not matter where a stop falls."""
-        keep = _keep_last if self.last_wins else _keep_first
-        with cached(batch) as checked:
-            keep(checked, warehouse.table(self.table), warehouse.table(self.skipped))
+        Only the parsed columns are cached, and the bytes of rejected messages.
+        """
+        table, skipped = warehouse.table(self.table), warehouse.table(self.skipped)
+        rejected_bytes = F.expr("CASE WHEN bad_fields IS NOT NULL THEN payload END")
+        with cached(validate.validate(messages, self.record).withColumn("payload", rejected_bytes)) as checked:
+            if self.last_wins:
+                _keep_last(checked, table, skipped)
+            else:
+                _keep_first(messages, checked, table, skipped, warehouse.table(self.table.retired))
 
 
 TRANSACTION_STORE = Store(schemas.TRANSACTIONS, validate.TRANSACTION_RECORD, last_wins=True)
@@ -118,28 +126,28 @@ def _keep_last(checked: DataFrame, table: Table, skipped: Table) -> None:
     skipped.upsert(checked.where("bad_fields IS NOT NULL").withColumn("outcome", F.lit("rejected")))
 
 
-def _keep_first(checked: DataFrame, table: Table, skipped: Table) -> None:
-    with cached(_contested_keys(checked, table)) as claims:
+def _keep_first(messages: DataFrame, checked: DataFrame, table: Table, skipped: Table, retired: Table) -> None:
+    holders = [table, retired] if retired.exists() else [table]
+    with cached(_contested_keys(checked, holders)) as claims:
         claimed = lookup(checked, broadcast_if_small(claims, claims.count()), table.spec.key)
         judged = claimed.withColumn("outcome", F.expr(_OUTCOME))
-        run_together(
-            checked.sparkSession,
-            partial(table.append, judged.where("outcome = 'stored'")),
-            partial(skipped.upsert, judged.where("outcome IN ('rejected', 'duplicate')")),
-        )
+        duplicates = judged.where("outcome = 'duplicate'").select(OFFSET, "outcome").join(messages, OFFSET)
+        # Appending makes Spark drop every cache that was read from the table, so the log is written first.
+        skipped.upsert(stacked([judged.where("outcome = 'rejected'"), duplicates]))
+        table.append(judged.where("outcome = 'stored'"))
 
 
-def _contested_keys(checked: DataFrame, table: Table) -> DataFrame:
-    """The batch's keys that are stored already or come more than once, and the offset that holds each.
+def _contested_keys(checked: DataFrame, holders: Sequence[Table]) -> DataFrame:
+    """The batch's keys that are or were stored or come more than once, and the offset that holds each.
 
-    Only keys are shuffled. Those of a small batch are broadcast, so the table is merely scanned.
+    Only keys are shuffled, and only those blocks of the tables are read that the batch's keys fall into.
     """
-    (key,) = table.spec.key
+    (key,) = holders[0].spec.key
     records = checked.where("bad_fields IS NULL")
     arrivals = records.groupBy(key).agg(F.min(OFFSET).alias("first_offset"), F.count("*").alias("copies"))
-    stored = table.around(records, key).selectExpr(key, f"{OFFSET} AS stored_offset", "true AS is_stored")
+    held = stacked(table.near(records).selectExpr(key, f"{OFFSET} AS stored_offset") for table in holders)
     return (
-        stacked([stored.join(arrivals, key), arrivals.where("copies > 1")])
+        stacked([held.withColumn("is_stored", F.lit(True)).join(arrivals, key), arrivals.where("copies > 1")])
         .groupBy(key)
         .agg(
             F.bool_or("is_stored").alias("is_stored"),

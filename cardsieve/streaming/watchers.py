@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from cardsieve.rules import DEFAULT_RULES, Rules
-from cardsieve.schemas import AMOUNT_ALERTS, TRANSACTIONS, VERDICTS
+from cardsieve.schemas import TRANSACTIONS, VERDICTS
 from cardsieve.sources.folder import Folder
 from cardsieve.sources.tables import Warehouse
 from cardsieve.sources.topics import Topic
 from cardsieve.streaming import frequency, monitors
 from cardsieve.streaming.card_testing import card_testing_writer
 from cardsieve.streaming.early_alerts import early_alert_writer
-from cardsieve.streaming.enrichment import enriched_amount_alerts
+from cardsieve.streaming.enrichment import enriched_alert_writer
 from cardsieve.streaming.runner import append_to, upsert_into
 from cardsieve.streaming.scoring import LiveScorer
 from cardsieve.streaming.thresholds import location_threshold_alerts
@@ -78,9 +78,7 @@ class Watchers:
 
     @_watcher
     def enriched_amount_alerts(self) -> DataStreamWriter:
-        history = self._history.read(TRANSACTIONS), self._history.read(AMOUNT_ALERTS)
-        alerts = enriched_amount_alerts(self.source.stream(), *history, self.rules)
-        return self._append(alerts, "enriched_amount_alerts")
+        return enriched_alert_writer(self.source, self._history, self.destination, self.rules)
 
     @_watcher
     def location_threshold_alerts(self) -> DataStreamWriter:
@@ -91,7 +89,7 @@ class Watchers:
     def live_scores(self) -> DataStreamWriter:
         scorer = LiveScorer(self.destination, self.rules)
         scorer.train_once(self._history.read(TRANSACTIONS), self._history.read(VERDICTS))
-        return self._append(scorer.score(self.source.stream()), "live_scores")
+        return scorer.writer(self.source)
 
     def _append(self, rows: DataFrame, name: str) -> DataStreamWriter:
         return append_to(rows, self.destination.path(name))

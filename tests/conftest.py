@@ -1,21 +1,25 @@
 import os
+import uuid
 from pathlib import Path
 
 import pytest
 
 from cardsieve import Folder, build_session
+from cardsieve.session import LOCAL_DISK_SETTINGS
 from tests import awkward
 from tests.support import Inbox, write_tables
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = build_session(
         "cardsieve-tests",
         # A failed task gets a second attempt, as it would on a cluster.
         "local[*, 2]",
         {
+            **LOCAL_DISK_SETTINGS,
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.driver.memory": "6g",
             "spark.ui.showConsoleProgress": "false",
             # The tests compile thousands of tiny plans.
@@ -32,6 +36,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the data folders sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -60,6 +66,14 @@ def work(spark, tmp_path):
     return Folder(spark, tmp_path / "work")
 
 
+@pytest.fixture
+def catalog(spark, tmp_path):
+    """A new database of the session's catalog."""
+    name = f"trial_{uuid.uuid4().hex}"
+    spark.sql(f"CREATE DATABASE {name} LOCATION '{tmp_path}/catalog'")
+    return name
+
+
 @pytest.fixture
 def inbox(spark, tmp_path):
     return Inbox(spark, tmp_path / "inbox")

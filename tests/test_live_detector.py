@@ -9,13 +9,24 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from cardsieve import Folder, Rules
+from cardsieve import Folder, FolderTopic, Rules
+from cardsieve.plans.messages.transfer import replay
 from cardsieve.schemas import TRANSACTION_EVENTS
-from cardsieve.streaming import detector
+from cardsieve.streaming import detector, frequency
 from cardsieve.streaming.frequency import in_offset_order, stream_frequency_live
 from cardsieve.streaming.monitors import dead_letters
 from cardsieve.streaming.runner import STREAM_SETTINGS, StreamRunner, append_to
-from tests.support import assert_same_rows, event, expected, messages, rows_of
+from tests.support import (
+    assert_same_rows,
+    event,
+    expected,
+    message_rows,
+    messages,
+    payment,
+    payments,
+    rows_of,
+    write_tables,
+)
 
 
 def detect(inbox, work, **settings):
@@ -97,6 +108,37 @@ def test_a_message_from_the_future_silences_the_frequency_rule_unless_it_is_guar
     assert len(published(work, detector.VALID_TOPIC)) == 6
 
 
+@pytest.mark.parametrize(
+    "job, alerts",
+    [
+        (detector.stream_detection_job, 1),
+        (frequency.stream_frequency_restart, 1),
+        (frequency.stream_frequency_live, 1),
+        (frequency.stream_deduplicated_frequency_alerts, 1),
+        (frequency.stream_sliding_frequency_alerts, 3),
+        (frequency.stream_burst_sessions, 1),
+    ],
+)
+def test_bursts_before_1970_raise_their_alerts(spark, tmp_path, job, alerts):
+    times = ["0001-01-01 00:20:00"] * 4 + ["1969-12-31 23:50:00"] * 4 + ["1970-01-01 01:00:00"]
+    payloads = [json.dumps({"transaction_id": key, "user_id": 7, "timestamp": time}) for key, time in enumerate(times)]
+
+    assert job(spark, write_tables(tmp_path, transaction_events=message_rows(payloads))).count() == 2 * alerts
+
+
+def test_a_replay_read_file_by_file_raises_the_alerts_of_one_backlog(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "4")
+    stored = [payment(key, user=key % 2, clock=f"{key % 23:02d}:0{key % 7}:00") for key in range(230)]
+    topic = FolderTopic(session, tmp_path / "topic", {"maxFilesPerTrigger": "1"})
+    replay(payments(session, stored), topic)
+
+    work = Folder(session, tmp_path / "work")
+    assert detect(topic, work)[detector.VALID_TOPIC].batch_count == 4
+    assert sorted(frequency_alerts(work)) == [(user, 5, f"{hour:02d}:15:00") for user in (0, 1) for hour in range(22)]
+
+
 def test_a_failing_output_stops_the_others(spark, inbox, work):
     inbox.deliver(event(1))
     failing = inbox.stream().select(F.raise_error("sink is gone").cast("int").alias("never"))

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from cardsieve import Database, Folder
 from cardsieve.operators.detect import amount_alerts, frequency_alerts
-from cardsieve.operators.keyed import lookup, top_per_key
+from cardsieve.operators.keyed import lookup, lookup_few, top_per_key
 from cardsieve.plans.evaluation.detectors import label_transactions
+from cardsieve.plans.sketches.traffic import location_percentiles, sketch_days
 from cardsieve.schemas import PAYMENT, TRANSACTION_EVENTS, TRANSACTIONS
-from cardsieve.sources import topics
-from tests.support import assert_same_rows, plan_of
+from tests.support import plan_of, rows_of
 
 
 @pytest.fixture
@@ -67,17 +67,24 @@ def test_the_first_rows_of_a_key_are_chosen_before_the_shuffle(spark):
     assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit.*Partial", plan)
 
 
-def test_only_a_small_single_file_is_spread_for_decoding(spark, sample_data, work, monkeypatch):
-    monkeypatch.setattr(topics, "DECODING_TASK_BYTES", 1024)
-    single, folder = Folder(spark, sample_data).topic(TRANSACTION_EVENTS), work.topic(TRANSACTION_EVENTS)
-    folder.publish(single.read())
+def test_a_topic_is_read_without_a_shuffle(spark, sample_data):
+    assert "Exchange" not in plan_of(Folder(spark, sample_data).topic(TRANSACTION_EVENTS).read())
 
-    assert single.read().rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-    assert_same_rows(folder.read(), spark.read.parquet(single.path))
-    assert "Exchange" not in plan_of(folder.read())
 
-    monkeypatch.setattr(topics, "FILE_SPLIT_BYTES", 1024)
-    assert "Exchange" not in plan_of(single.read())
+@pytest.mark.parametrize("sketch", [location_percentiles, sketch_days])
+def test_the_sketches_of_a_hot_group_are_merged_in_two_steps(spark, sample_data, sketch):
+    plan = plan_of(sketch(Folder(spark, sample_data).read(TRANSACTIONS)))
+    shuffles = re.findall(r"Exchange hashpartitioning\((.*)\)", plan)
+
+    assert ["lane" in keys for keys in shuffles] == [False, True]
+
+
+def test_a_small_batch_is_looked_up_without_shuffling_the_history(cramped):
+    history = cramped.range(100_000).selectExpr("id AS user_id", "id AS payments")
+    joined = lookup_few(cramped.range(3).toDF("user_id"), history, ["user_id"])
+
+    assert rows_of(joined) == [(0, 0), (1, 1), (2, 2)]
+    assert re.search(r"BroadcastHashJoin.*LeftSemi.*\n(.*Project.*\n)?.*Range \(0, 100000", plan_of(joined))
 
 
 @pytest.mark.parametrize("kind", ["parquet", "database"])

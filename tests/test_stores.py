@@ -1,16 +1,19 @@
 """The stores and the end-to-end job under restarts, replays and failures."""
 
+import json
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from cardsieve import Database, Folder, schemas
+from cardsieve.plans.audit.maintenance import compact_alert_store
 from cardsieve.plans.evaluation.detectors import EVALUATION_TABLES
 from cardsieve.sources.folder import ParquetTable
 from cardsieve.streaming import stores
 from cardsieve.streaming.end_to_end import run_end_to_end
 from cardsieve.streaming.runner import StreamRunner
 from tests import awkward
-from tests.support import assert_same_rows, event, expected, payment, rows_of
+from tests.support import DAY, assert_same_rows, event, expected, messages, payment, rows_of
 
 CASES = {
     "store_all_transactions": (stores.TRANSACTION_STORE, schemas.TRANSACTION_EVENTS),
@@ -57,6 +60,36 @@ def test_skipped_messages_are_logged_with_their_bytes(inbox, work):
     ]
 
 
+def test_a_replay_after_compaction_brings_no_merged_alert_back(spark, warehouse):
+    window = {"user_id": 1, "timestamp": f"{DAY} 10:15:00"}
+    alerts = messages(spark, [json.dumps({**window, "txn_count": count}) for count in (4, 5, 6)])
+    store = stores.FREQUENCY_ALERT_STORE
+    for _ in range(2):
+        store.apply(alerts, warehouse)
+        copies = rows_of(compact_alert_store(warehouse), "txn_count", "copies")
+
+    assert copies == [(6, 1)] and warehouse.read(store.skipped).isEmpty()
+
+
+def test_the_bytes_of_accepted_messages_are_not_cached(spark, work, monkeypatch):
+    held, cached = [], stores.cached
+    monkeypatch.setattr(stores, "cached", lambda rows: held.append(rows) or cached(rows))
+    # The broken payload is made up for the test.
+    stores.VALID_STORE.apply(messages(spark, [event(1), event(1), "broken"]), work)
+
+    assert rows_of(held[0], "payload") == [(None,), (None,), (b"broken",)]
+
+
+def test_a_backlog_is_stored_in_bounded_batches(inbox, work, monkeypatch):
+    monkeypatch.setattr(stores, "BATCH_BYTES", 1)
+    for amount in (10, 20):
+        inbox.deliver(event(1, amount=amount))
+    progress = StreamRunner.within(work).run({"store": stores.TRANSACTION_STORE.writer(inbox, work)})
+
+    assert progress["store"].batch_count == 2
+    assert rows_of(work.read(schemas.TRANSACTIONS)) == [payment(1, amount=20)]
+
+
 def test_the_whole_system_resumes_after_a_stop_within_a_batch(spark, awkward_data, work, monkeypatch):
     source = Folder(spark, awkward_data).topic(schemas.TRANSACTION_EVENTS)
     append = ParquetTable.append

@@ -4,12 +4,13 @@ from dataclasses import replace
 from pathlib import Path
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from cardsieve import Database, Folder
-from cardsieve.schemas import FREQUENCY_ALERTS, PAYMENT, TRANSACTIONS
-from cardsieve.sources import files, folder
+from cardsieve.schemas import FREQUENCY_ALERTS, IDS_PER_STRETCH, PAYMENT, TRANSACTIONS, VALID_TRANSACTIONS, Blocks
+from cardsieve.sources import files
 from cardsieve.sources.topics import from_kafka_records, to_kafka_records
 from tests.support import at, frame, messages, payment, payments, rows_of
 
@@ -99,13 +100,12 @@ def test_compaction_keeps_rows_and_versions_and_removes_no_file(spark, work):
     table.upsert(versions(spark, (1, 12, 2)))
 
     assert amounts(table) == [(1, 11), (2, 20)]
-    assert [Path(path).name for path in table.superseded()] == ["00000001-append-0", "00000002-upsert-0"]
+    assert [Path(path).name for path in table.superseded()] == ["00000001"]
     assert all(files.exists(spark, path) for path in table.superseded())
 
 
 @pytest.mark.parametrize("change", ["append", "upsert"])
-def test_piled_up_changes_are_merged_with_their_peers_and_never_with_the_snapshot(spark, work, monkeypatch, change):
-    monkeypatch.setattr(folder, "CHANGES_PER_MERGE", 2)
+def test_piled_up_changes_are_laid_over_the_rows_without_rewriting_them(spark, work, change):
     table = work.table(TRANSACTIONS)
     table.overwrite(versions(spark, (0, 5, 50)))
     for key in range(1, 6):
@@ -113,8 +113,68 @@ def test_piled_up_changes_are_merged_with_their_peers_and_never_with_the_snapsho
     table.upsert(versions(spark, (0, 6, 49), (1, 11, 0), (2, 12, 60)))
 
     assert amounts(table) == [(0, 5), (1, 10), (2, 12), (3, 10), (4, 10), (5, 10)]
-    in_use = {path.name for path in Path(table.path).iterdir()} - {Path(path).name for path in table.superseded()}
-    assert in_use == {"00000001-snapshot-0", f"00000008-{change}-2", "00000011-upsert-1"}
+    assert [path.name for path in Path(table.path).iterdir()] == ["00000001"]
+
+
+def test_an_upsert_looks_at_no_more_paths_after_thousands_of_superseded_writes(spark, work, monkeypatch):
+    table, fetched, last_first = work.table(TRANSACTIONS), [], files.last_first
+
+    def recorded(*where):
+        for path in last_first(*where):
+            fetched.append(path)
+            yield path
+
+    monkeypatch.setattr(files, "last_first", recorded)
+    counts = []
+    for superseded in (100, 5000):
+        for number in range(superseded):
+            Path(table.path, f"{number:08d}").mkdir(parents=True, exist_ok=True)
+        table.overwrite(versions(spark, (1, 10, 1)))
+        fetched.clear()
+        table.upsert(versions(spark, (1, 11, 2)))
+        counts.append(len(fetched))
+
+    assert counts == [1, 1] and amounts(table) == [(1, 11)]
+
+
+@pytest.mark.parametrize("warehouse", ["work", "database"])
+def test_a_stray_id_reads_its_own_stretch_and_nothing_in_between(spark, request, warehouse):
+    table = request.getfixturevalue(warehouse).table(VALID_TRANSACTIONS)
+    ids = [-(2**63), *range(0, 10 * IDS_PER_STRETCH, IDS_PER_STRETCH), 2**63 - 1]
+    table.overwrite(payments(spark, map(payment, ids)))
+    near = table.near(payments(spark, map(payment, [0, ids[-2] + 7, ids[-1]])))
+
+    assert rows_of(near, "transaction_id") == [(0,), (ids[-2],), (ids[-1],)]
+    assert len(near.inputFiles()) == (3 if warehouse == "work" else 0)
+
+
+@pytest.mark.parametrize("warehouse", ["work", "database"])
+def test_a_message_that_is_weeks_late_reads_its_own_day_and_nothing_in_between(spark, request, warehouse):
+    table = request.getfixturevalue(warehouse).table(replace(TRANSACTIONS, blocks=Blocks("txn_time", is_time=True)))
+    stored = [payment(day, clock="23:59:59.999999", day=f"2026-03-{day:02d}") for day in range(1, 29)]
+    table.overwrite(payments(spark, stored))
+    near = table.near(payments(spark, [payment(0, day="2026-03-08"), payment(0, day="2026-03-28")]))
+
+    assert rows_of(near, "transaction_id") == [(8,), (28,)]
+    assert len(near.inputFiles()) == (2 if warehouse == "work" else 0)
+
+
+@pytest.mark.parametrize("key, location", [(1, "NORTH"), (2, "ELEVEN-LONG"), (2, "TEN-LETTER ")])
+def test_the_database_itself_refuses_a_second_row_for_an_id_and_an_overlong_location(spark, database, key, location):
+    table = database.table(VALID_TRANSACTIONS)
+    table.overwrite(payments(spark, [payment(1, location="🏪" * 10)]))
+
+    with pytest.raises(Py4JJavaError, match="constraint"):
+        table.append(payments(spark, [payment(key, location=location)]))
+    assert table.has_primary_key() and table.read().count() == 1
+
+
+@pytest.mark.parametrize("spec", [TRANSACTIONS, VALID_TRANSACTIONS])
+def test_other_tools_see_exactly_the_current_rows_through_the_catalog(spark, work, catalog, spec):
+    table = Folder(spark, work.root, catalog).table(spec)
+    for stored in ([payment(1), payment(2**40 + 2**20)], [payment(3)], []):
+        table.overwrite(payments(spark, stored))
+        assert rows_of(spark.table(f"{catalog}.{spec.name}"), *PAYMENT) == stored
 
 
 def test_of_several_versions_in_one_upsert_the_highest_is_kept(spark, table):

@@ -8,7 +8,9 @@ from cardsieve import Folder
 from cardsieve.streaming import monitors
 from cardsieve.streaming.card_testing import CARD_TESTING_ALERTS
 from cardsieve.streaming.early_alerts import EARLY_ALERTS
+from cardsieve.streaming.enrichment import ENRICHED_ALERTS
 from cardsieve.streaming.runner import StreamRunner
+from cardsieve.streaming.scoring import LIVE_SCORES
 from cardsieve.streaming.watchers import Watchers
 from tests import awkward
 from tests.support import assert_same_rows, at, event, expected, message_rows, rows_of
@@ -34,7 +36,7 @@ def forget_last_commit(work, name):
     "name, table, job",
     [
         ("dead_letters", None, "stream_dead_letters"),
-        ("enriched_amount_alerts", None, "stream_enriched_amount_alerts"),
+        ("enriched_amount_alerts", ENRICHED_ALERTS, "stream_enriched_amount_alerts"),
         ("location_threshold_alerts", None, "stream_location_threshold_alerts"),
         ("early_frequency_alerts", EARLY_ALERTS, "stream_early_frequency_alerts"),
         ("card_testing_alerts", CARD_TESTING_ALERTS, "stream_probe_then_large"),
@@ -100,5 +102,5 @@ def test_a_restart_keeps_scoring_with_the_saved_model(spark, awkward_data, empty
         inbox.deliver(event(1, 7, 95000), event(2, None, -1e300, location="NOWHERE"))
         watch(inbox, work, "live_scores", Folder(spark, stores))
 
-    scores = [score for _, score in rows_of(appended(work, "live_scores"), "msg_offset", "fraud_score")]
+    scores = [score for _, score in rows_of(work.read(LIVE_SCORES), "msg_offset", "fraud_score")]
     assert scores[:2] == scores[2:] and scores[0] != scores[1]
