@@ -17,6 +17,11 @@ def with_verdict(rows: DataFrame, verdicts: DataFrame) -> DataFrame:
     return rows.join(require(verdicts, "is_fraud"), "transaction_id")
 
 
+def sampled_verdicts(verdicts: DataFrame, chances: DataFrame) -> DataFrame:
+    """The decided verdicts that can be weighted, with the ``review_chance`` of their payment."""
+    return with_verdict(chances.where("review_chance > 0 AND review_chance <= 1"), verdicts)
+
+
 def score_rules(transactions: DataFrame, verdicts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Confusion counts, scores and missed money of each rule, of either and of both."""
     decided = with_rule_flags(with_verdict(transactions, verdicts), transactions, rules)

@@ -64,13 +64,28 @@ class FraudModel:
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Load the saved model and add fraud_score, from 0 to 1, to a table or a stream."""
+        log_odds = " + ".join(self._terms().values())
+        return self._located(rows).selectExpr(*rows.columns, f"1 / (1 + exp(-({log_odds}))) AS fraud_score")
+
+    def log_odds_by_input(self, rows: DataFrame, inputs: Mapping[str, tuple[str, ...]]) -> DataFrame:
+        """Add a column per input: what the features whose names begin with one of its prefixes add to the log-odds."""
+        terms = self._terms()
+        sums = {
+            name: F.expr(" + ".join(term for feature, term in terms.items() if feature.startswith(prefixes)))
+            for name, prefixes in inputs.items()
+        }
+        return self._located(rows).withColumns(sums).select(*rows.columns, *inputs)
+
+    def _terms(self) -> dict[str, str]:
+        """Each feature times its saved weight, as SQL."""
         weights = dict(self.folder.read(MODEL_WEIGHTS).collect())
-        inputs = {_INTERCEPT: "1", **self.features, **_LOCATION_FEATURE}
-        if weights.keys() != inputs.keys():
+        values = {_INTERCEPT: "1", **self.features, **_LOCATION_FEATURE}
+        if weights.keys() != values.keys():
             raise ValueError(f"the model in {self.folder.root} was trained on other features")
-        log_odds = " + ".join(f"({weights[name]!r}D) * ({value})" for name, value in inputs.items())
-        located = lookup(rows, self.folder.read(LOCATION_RISK), ["location_code"])
-        return located.selectExpr(*rows.columns, f"1 / (1 + exp(-({log_odds}))) AS fraud_score")
+        return {name: f"({weights[name]!r}D) * ({value})" for name, value in values.items()}
+
+    def _located(self, rows: DataFrame) -> DataFrame:
+        return lookup(rows, self.folder.read(LOCATION_RISK), ["location_code"])
 
     def _regress(self, training: DataFrame) -> list[float]:
         """The intercept and the coefficients."""

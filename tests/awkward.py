@@ -18,6 +18,7 @@ EDGE_SECONDS = [0, 0, 0.000001, 1, 299, 299.999999, 300, 300.5, 600, 899, 900, 1
 STORED_STARTS = ["1969-12-31 23:45", "2026-02-01 23:45", "2026-02-02 23:45", "2026-02-09 08:00", "2026-03-01 10:00"]
 LIVE_STARTS = ["2026-03-04 23:45", "2026-03-05 11:00", "2026-03-05 11:45", "2026-03-08 01:45", "2026-03-08 02:45"]
 VERDICT_TIMES = [None, datetime(2026, 2, 20), datetime(2026, 3, 3)]
+CHANCES = [None, 0.0, -0.5, 1.5, 0.0001, 0.25, 0.5, 1.0, 1.0]
 REASONS = [None, "High", "high", "é", "🏪", "￮"]
 
 BROKEN_PAYLOADS = [
@@ -54,8 +55,9 @@ def tables(seed=1):
     ]
     alerted = [row for row in stored if draw.random() < (0.45 if (row[2] or 0) > 90000 else 0.03)]
     alerted += [_payment(draw, 30_000 + index, STORED_STARTS) for index in range(5)]
+    skimmed = [(40_000 + hour, 500 + hour, money(50), datetime(2026, 2, 10, hour), "SKIMMED") for hour in range(24)]
     return {
-        "all_transactions": stored,
+        "all_transactions": stored + skimmed,
         "valid_transactions": draw.sample(stored, 400),
         "frauds": [
             (key, user, draw.choice([amount, amount, None, money(0)]), draw.choice([time, None]), location, "why")
@@ -65,11 +67,14 @@ def tables(seed=1):
         "review_labels": [
             (key, draw.choice([True, False, False, None]), draw.choice(VERDICT_TIMES))
             for key in [row[0] for row in draw.sample(stored, 700)] + list(range(20_000, 20_200))
-        ],
+        ]
+        + [(key, key % 4 > 0, datetime(2026, 2, 20)) for key, *_ in skimmed]
+        + [(key, key % 2 > 0, datetime(2026, 3, 6, 12)) for key in range(20_200, 20_500)],
         "transaction_events": _topic(draw, live(500, LIVE_STARTS[:2]) + live(700, LIVE_STARTS)),
         "valid_messages": _topic(draw, live(300, LIVE_STARTS)),
         "amount_alert_messages": _topic(draw, [{**fields, "reason": "why"} for fields in live(300, LIVE_STARTS)]),
         "frequency_alert_messages": _topic(draw, frequency_messages),
+        "review_chances": [(row[0], draw.choice(CHANCES)) for row in draw.sample(stored, 1400)],
     }
 
 

@@ -35,6 +35,7 @@ LAYOUTS = {
             schemas.AMOUNT_ALERTS,
             schemas.FREQUENCY_ALERTS,
             schemas.VERDICTS,
+            schemas.REVIEW_CHANCES,
         )
     },
     schemas.TRANSACTION_EVENTS: MESSAGE,

@@ -1,18 +1,32 @@
 """Batch jobs that write: reruns, resumption and incremental updates."""
 
 from datetime import date, timedelta
+from unittest.mock import Mock
 
 import pytest
 
 from cardsieve import Folder, Rules, schemas
 from cardsieve.operators.detect import alerts_by_location, amount_alerts, frequency_alerts
 from cardsieve.plans.audit.maintenance import compact_alert_store, repair_alert_store
-from cardsieve.plans.detection import daily
+from cardsieve.plans.audit.retention import store_retention_job
+from cardsieve.plans.detection import daily, incremental
 from cardsieve.plans.detection.batch import run_batch_detection
-from cardsieve.plans.detection.incremental import IncrementalDetector
+from cardsieve.plans.detection.incremental import IncrementalDetector, incremental_batch_detection
 from cardsieve.sources.folder import ParquetTable
 from tests import awkward
-from tests.support import assert_same_rows, at, frame, money, payment, payments, rows_of
+from tests.support import (
+    assert_same_rows,
+    at,
+    event,
+    frame,
+    message_rows,
+    money,
+    payment,
+    payments,
+    plan_of,
+    rows_of,
+    write_tables,
+)
 
 DAYS = [date(2025, 4, 20), date(2025, 4, 21), date(2025, 4, 22)]
 
@@ -52,7 +66,8 @@ def test_redoing_a_day_replaces_it_even_with_nothing_and_spares_the_others(spark
     ]
 
 
-def test_a_stopped_backfill_resumes_with_the_unfinished_days(spark, work, monkeypatch):
+@pytest.mark.parametrize("redo", [False, True])
+def test_a_stopped_backfill_resumes_with_the_unfinished_days(spark, work, monkeypatch, redo):
     transactions = payments(spark, [payment(99, clock=None), *(payment(day.day, day=day) for day in DAYS)])
     backfill = daily.DailyBackfill(work)
     upsert, steps = ParquetTable.upsert, iter([True, False])
@@ -64,13 +79,26 @@ def test_a_stopped_backfill_resumes_with_the_unfinished_days(spark, work, monkey
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(ParquetTable, "upsert", finish_first_step_only)
-        backfill.run(transactions, days_per_step=2)
+        backfill.run(transactions, redo=redo, days_per_step=2)
 
     assert rows_of(backfill.read(daily.DAILY_VALID_TRANSACTIONS), "txn_date") == [(None,), (DAYS[0],)]
-    assert backfill.run(transactions) == DAYS[1:]
+    assert backfill.run(transactions, redo=redo) == DAYS[1:]
     assert_same_rows(backfill.read(daily.DAILY_VALID_TRANSACTIONS).drop("txn_date"), transactions)
 
 
+def test_rerunning_a_corrected_day_replaces_it_for_other_tools_too(spark, work, catalog, tmp_path):
+    def run(amount, **days):
+        stored = [payment(1, amount=amount, day=DAYS[0]), payment(2, amount=95000, day=DAYS[1]), payment(3, clock=None)]
+        data = write_tables(tmp_path / str(amount), all_transactions=stored)
+        summary = daily.batch_detection_by_day(spark, data, work.root, catalog=catalog, **days)
+        return rows_of(summary, "txn_date", "amount_alerts")
+
+    assert run(95000) == [(None, 0), (DAYS[0], 1), (DAYS[1], 1)]
+    assert run(5, first_day=DAYS[0], last_day=DAYS[0]) == [(None, 0), (DAYS[0], 0), (DAYS[1], 1)]
+    assert rows_of(spark.table(f"{catalog}.daily_amount_alerts"), "transaction_id", "txn_date") == [(2, DAYS[1])]
+    assert rows_of(spark.table(f"{catalog}.daily_valid_transactions"), "txn_date") == [(None,), (DAYS[0],)]
+
+
 def test_days_cannot_be_separated_if_windows_straddle_midnight(work):
     with pytest.raises(ValueError, match="divides a day"):
         daily.DailyBackfill(work, Rules(batch_window=timedelta(minutes=7)))
@@ -92,6 +120,19 @@ def test_incremental_updates_equal_a_full_rerun(spark, work):
     assert_same_rows(detector.frequency_alerts(), frequency_alerts(final).drop("reason"))
 
 
+def test_an_increment_counts_only_its_own_days_and_never_repeats_the_full_run(spark, work, tmp_path, monkeypatch):
+    stored = burst(0, DAYS[0])[:3] + burst(10, DAYS[2])
+    data = write_tables(tmp_path / "data", all_transactions=stored, transaction_events=message_rows([event(5)]))
+    incremental_batch_detection(spark, data, work.root)
+
+    monkeypatch.delattr(IncrementalDetector, "start_from")
+    monkeypatch.setattr(incremental, "window_counts", Mock(wraps=incremental.window_counts))
+
+    assert rows_of(incremental_batch_detection(spark, data, work.root), "old_count", "new_count") == [(3, 4)]
+    counted, _ = incremental.window_counts.call_args.args
+    assert rows_of(counted) == stored[:3] and "GreaterThanOrEqual(txn_time" in plan_of(counted)
+
+
 def test_repairing_twice_finds_nothing_more(spark, awkward_data):
     data = Folder(spark, awkward_data)
     copy, transactions = data.working_copy(schemas.AMOUNT_ALERTS), data.read(schemas.TRANSACTIONS)
@@ -109,6 +150,28 @@ def test_compaction_replaces_the_store_and_is_final(spark, awkward_data):
     assert set(rows_of(compact_alert_store(copy), "copies")) == {(1,)}
 
 
+def test_a_stopped_retention_run_leaves_every_row_in_exactly_one_place(spark, work, tmp_path, monkeypatch):
+    stored = [payment(1), payment(2), payment(3, clock=None)]
+    tables = {"all_transactions": stored, "frauds_hf": [(1, 4, at("10:15:00"), "why")] * 2}
+    data = write_tables(tmp_path / "data", **tables, review_labels=[(2, None, None)])
+    for spec in schemas.STORE_TABLES:
+        Folder(spark, data).working_copy(spec, work.root)
+
+    def stop(table, rows):
+        raise OSError("stopped after archiving")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(ParquetTable, "overwrite", stop)
+        store_retention_job(spark, data, work.root)
+
+    for _ in range(2):
+        assert rows_of(store_retention_job(spark, data, work.root)) == [
+            ("all_transactions", None, 1, 0, 1, 0, 0),
+            ("all_transactions", DAYS[0], 2, 1, 1, 1, 10),
+            ("frauds_hf", DAYS[0], 2, 2, 0, 0, 0),
+        ]
+
+
 def test_location_thresholds_fall_back_to_the_default(spark):
     thresholds = frame(spark, {"location_code": "string", "threshold": schemas.AMOUNT}, [("NORTH", money(50))])
     stored = [

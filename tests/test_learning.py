@@ -5,12 +5,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardsieve import Folder
-from cardsieve.plans.learning import classifier, segments
+from cardsieve.plans.learning import classifier, explanation, segments
 from cardsieve.plans.learning.anomalies import score_anomalies, transaction_anomaly_scores
 from cardsieve.plans.learning.features import with_history
-from cardsieve.schemas import TRANSACTIONS, VERDICTS
+from cardsieve.schemas import REVIEW_CHANCES, TRANSACTIONS, VERDICTS
 from cardsieve.streaming.scoring import stream_model_scoring
-from tests.support import connect, expected, payment, payments, roc_auc, rows_of
+from tests.support import connect, expected, frame, payment, payments, roc_auc, rows_of
 
 
 def table(data_dir, query):
@@ -79,6 +79,37 @@ def test_live_scores(spark, data_dir, sample_data):
         assert roc_auc(unseen.is_fraud, unseen.fraud_score) > 0.9
 
 
+def test_calibration_weighs_each_verdict_by_its_chance(spark):
+    scores = frame(spark, {"transaction_id": "bigint", "fraud_score": "double"}, enumerate([0.9, 1.0, 0.95, 0.05]))
+    verdicts = frame(spark, VERDICTS.columns, [(0, True, None), (1, False, None), (2, True, None), (3, None, None)])
+    chances = frame(spark, REVIEW_CHANCES.columns, enumerate([1.0, 0.25, 0.0, 0.5]))
+    bands = rows_of(explanation.calibration_by_band(scores, verdicts, chances))
+
+    assert bands[0] == (0, 1, 0.05, 0, 0, 0, 0, None, None, None)
+    assert bands[1:9] == [(band, 0, None, 0, 0, 0, 0, None, None, None) for band in range(1, 9)]
+    assert bands[9:] == [pytest.approx((9, 3, 0.95, 2, 1, 5, 1, 0.5, 0.2, 0.75))]
+
+
+def test_score_bands_rank_the_held_out_verdicts(spark, sample_data):
+    bands = explanation.fraud_score_calibration(spark, sample_data).toPandas()
+    counts = np.concatenate([bands.fraud_count, bands.reviewed_count - bands.fraud_count])
+
+    assert roc_auc(np.repeat([True] * 10 + [False] * 10, counts), np.repeat([*bands.score_band] * 2, counts)) > 0.7
+
+
+def test_every_flagged_transaction_gets_its_strongest_reasons(spark, sample_data, work):
+    reasons = explanation.fraud_score_reasons(spark, sample_data, work.root).toPandas().sort_values("reason_rank")
+    scores = work.read(classifier.FRAUD_SCORES).toPandas()
+
+    assert sorted(reasons.query("reason_rank == 1").transaction_id) == sorted(scores.query("predicted").transaction_id)
+    assert reasons.groupby("transaction_id").contribution.is_monotonic_decreasing.all()
+
+    history = with_history(Folder(spark, sample_data).read(TRANSACTIONS))
+    terms = classifier.transaction_model(work).log_odds_by_input(history, explanation.INPUTS).toPandas().merge(scores)
+    unexplained = np.log(terms.fraud_score / (1 - terms.fraud_score)) - terms[list(explanation.INPUTS)].sum(axis=1)
+    assert np.ptp(unexplained) < 1e-6
+
+
 def test_segments(spark, data_dir):
     users = segments.user_segments(spark, data_dir).orderBy("user_id").toPandas()
     exact = expected("user_features", data_dir).to_pandas()
