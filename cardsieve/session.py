@@ -61,15 +61,15 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return path
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, **options: str) -> DataFrame:
     """Compute ``rows`` once into the shared scratch space and read them from there.
 
     This cuts the lineage in a way that survives lost executors, and gives the planner the true
-    size of the result and a columnar file to prune.
+    size of the result and a columnar file to prune. ``options`` go to the Parquet writer.
     """
     spark = rows.sparkSession
     path = files.join(scratch_path(spark, "step"), "rows")
-    rows.write.parquet(path)
+    rows.write.options(**options).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
