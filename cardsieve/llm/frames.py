@@ -25,7 +25,7 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 def numbered(rows: DataFrame, column: str) -> DataFrame:
     """``rows`` with a unique, evenly spread number each. They are written out, so a retry cannot renumber them."""
     # The hash of a single 64-bit integer is a bijection.
-    return materialize(rows.withColumn(column, F.xxhash64(F.monotonically_increasing_id())))
+    return materialize(rows.withColumn(column, F.xxhash64(F.monotonically_increasing_id())), compression="zstd")
 
 
 def attach(rows: DataFrame, facts: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
