@@ -65,6 +65,8 @@ class TrieEncoder:
 
     def __init__(self, definition: str):
         tokenizer = json.loads(definition)
+        if tokenizer["normalizer"] and any(token["normalized"] for token in tokenizer["added_tokens"]):
+            raise ValueError("special tokens must be matched before the text is normalized")
         self.merges = Merges(tokenizer["model"])
         # Chunks that differ in case or punctuation still share their words.
         self.known_words = Memo(self._encode_words)
@@ -112,12 +114,15 @@ class Merges:
         self.rank = dict.fromkeys(self.spelling, -1)
         self.parts: dict[int, tuple[int, int]] = {}
         self.pair_rank: dict[tuple[int, int], int] = {}
+        defined = set(self.spelling)
         for rank, merge in enumerate(model["merges"]):
             texts = merge.split(" ") if isinstance(merge, str) else merge
             left, right = pair = vocabulary[texts[0]], vocabulary[texts[1]]
+            if not defined.issuperset(pair):
+                raise ValueError("the merges are not in the order in which they were learned")
+            defined.add(token := vocabulary["".join(texts)])
             # A merge never applies if earlier ones always break up its pair.
             if left in self.spelling and right in self.spelling and self.may_follow(left, right):
-                token = vocabulary["".join(texts)]
                 self.spelling[token] = self.spelling[left] + self.spelling[right]
                 self.parts[token], self.rank[token], self.pair_rank[pair] = pair, rank, rank
 
@@ -149,11 +154,12 @@ class Merges:
         start, end = shorter[-1][1] if shorter else 0, len(shorter) + 1
         while (candidates := self.tokens_ending.get(word[start:end])) is None:
             start += 1
-        for token in candidates:
+        # Exactly one candidate fits, so the last needs no test.
+        for token in candidates[:-1]:
             before = end - len(self.spelling[token])
             if before == 0 or self.may_follow(shorter[before - 1][0], token):
                 return token, start
-        raise ValueError("the merges are not in the order in which they were learned")
+        return candidates[-1], start
 
     def read_back(self, states: list[State]) -> list[int]:
         """The encoding of a word from the states of its prefixes."""

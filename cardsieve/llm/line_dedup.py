@@ -81,23 +81,26 @@ def _clean(documents: DataFrame, carried: Column, host: Column | str, rule: Boil
     def stays(line: Column) -> Column:
         return ~F.array_contains("found", _line_hash(line)).eqNullSafe(True)
 
-    # Lambdas read ``found`` for every line. As the output of a generator it is computed just once per row.
-    found = F.explode(F.array(F.array_intersect(F.transform("lines", _line_hash), "banned")))
     return (
         lookup(rows, broadcast_if_small(lists, hash_count), ["host"])
-        .withColumn("lines", lines)
-        .select("carried", "lines", F.isnull("text").alias("is_null"), found.alias("found"))
-        .select("carried", "is_null", F.size("lines").alias("n_lines"), F.explode(F.array(F.filter("lines", stays))))
+        .select("carried", "banned", F.isnull("text").alias("is_null"), lines.alias("lines"))
+        .withColumn("found", _computed_once(F.array_intersect(F.transform("lines", _line_hash), "banned")))
+        .withColumn("staying", _computed_once(F.filter("lines", stays)))
         .select(
             "carried",
-            F.when(~F.col("is_null"), F.array_join("col", "\n")).alias("text"),
-            F.col("n_lines").cast("bigint"),
-            (F.col("n_lines") - F.size("col")).cast("bigint").alias("n_dropped_lines"),
+            F.when(~F.col("is_null"), F.array_join("staying", "\n")).alias("text"),
+            F.size("lines").cast("bigint").alias("n_lines"),
+            (F.size("lines") - F.size("staying")).cast("bigint").alias("n_dropped_lines"),
         )
         .withColumn("is_emptied", (F.col("n_dropped_lines") > 0) & (stripped(F.col("text")) == ""))
     )
 
 
+def _computed_once(value: Column) -> Column:
+    """Spark copies a plain expression into the lambdas and filters that read it, but not a generator's output."""
+    return F.explode(F.array(value))
+
+
 def _line_hash(line: Column) -> Column:
     """Null for a blank line."""
     return F.when(stripped(line) != "", F.xxhash64(stripped(line)))
