@@ -47,7 +47,7 @@ class Retention:
 
         due = self._judge(spec, remaining()).where("is_due AND NOT is_undecided")
         dated = due.select(*rows.columns, F.lit(generation).alias("taken_from"), "row_date")
-        dated.hint("rebalance", "row_date").write.mode("append").partitionBy("row_date").parquet(self._path(spec))
+        files.appending(dated.hint("rebalance", "row_date").write).partitionBy("row_date").parquet(self._path(spec))
         if not moved().isEmpty():
             # Only the transaction store lets a later message replace a row; the others must keep refusing its key.
             if spec != TRANSACTIONS:

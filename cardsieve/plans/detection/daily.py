@@ -135,7 +135,7 @@ class DailyBackfill:
     def _write(self, output: TableSpec, rows: DataFrame, run: str, tally: str) -> DataFrame:
         """Write one output's rows; returns a 1 in column ``tally`` for each row that is now there."""
         marked = rows.select(*output.columns, "txn_date", F.lit(run).alias("run"))
-        marked.write.mode("append").partitionBy("txn_date", "run").parquet(self.destination.path(output.name))
+        files.appending(marked.write).partitionBy("txn_date", "run").parquet(self.destination.path(output.name))
         return self._every_run(output).where(F.col("run") == run).select("txn_date", F.lit(1).alias(tally))
 
     def _every_run(self, output: TableSpec) -> DataFrame:

@@ -21,7 +21,7 @@ REASONS_PER_ALERT = 3
 
 # The inputs as an analyst thinks of them, and how the names of their features begin.
 INPUTS = {
-    "amount": ("log_amount", "is_not_positive"),
+    "size of the amount": ("log_amount", "is_not_positive"),
     "round amount": ("is_whole_hundreds",),
     "just below the threshold": ("is_just_below_threshold",),
     "time of day": ("clock_",),

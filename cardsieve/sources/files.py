@@ -1,9 +1,10 @@
 """File-system calls through Hadoop, so that they work on every store that Spark can read."""
 
 import re
+import secrets
 from collections.abc import Iterator
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 
 def join(folder: str, *names: str) -> str:
@@ -52,6 +53,14 @@ def last_first(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
     return (matches[index].getPath().toString() for index in reversed(range(len(matches))))
 
 
+def appending(writer: DataFrameWriter) -> DataFrameWriter:
+    """The writer in append mode, with a pending folder of its own.
+
+    By default all writes to a folder share one, and the next would publish what a killed write had left in it.
+    """
+    return writer.mode("append").option("mapreduce.job.application.attempt.id", 1 + secrets.randbits(30))
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     system, location = _locate(spark, path)
     system.mkdirs(location)

@@ -3,7 +3,7 @@
 import time
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from cardsieve.operators.keyed import last_per_key, lookup
@@ -61,7 +61,7 @@ class ParquetTable(Table):
             raise ValueError(f"{self.path} is plain Parquet and read-only; copy it into a new table first")
         latest = next(files.last_first(self.spark, self.path, _GENERATION), "0")
         location = files.join(self.path, f"{int(files.name(latest)) + 1:08d}", _ROWS)
-        self._write(self.spec.conform(rows), location, "errorifexists")
+        self._writer(self.spec.conform(rows)).parquet(location)
         if self.catalog:
             name, partitioning = f"{self.catalog}.{self.spec.name}", f"{BLOCK} int" if self.spec.blocks else None
             metastore.point_table(self.spark, name, self.spec.schema, location, partitioning)
@@ -121,14 +121,14 @@ class ParquetTable(Table):
     def _add(self, rows: DataFrame, part: str) -> None:
         if (generation := self._generation()) is None:
             self.overwrite(no_rows(self.spark, self.spec.columns))
-        self._write(rows, files.join(generation or self._generation(), part), "append")
+        files.appending(self._writer(rows)).parquet(files.join(generation or self._generation(), part))
 
-    def _write(self, rows: DataFrame, folder: str, mode: str) -> None:
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
         writer = rows.write
         if self.spec.blocks:
             # Without packing, every task would write a tiny file to every block.
             writer = rows.withColumn(BLOCK, self.spec.blocks.number).hint("rebalance", BLOCK).write.partitionBy(BLOCK)
-        writer.mode(mode).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
+        return writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
 
     def _generation(self) -> str | None:
         started = files.last_first(self.spark, self.path, _GENERATION)

@@ -70,7 +70,7 @@ class FolderTopic(Topic):
         return self._logged(messages).writeStream.format("parquet").option("path", self.path)
 
     def publish(self, messages: DataFrame) -> None:
-        self._logged(messages).write.mode("append").parquet(self.path)
+        files.appending(self._logged(messages).write).parquet(self.path)
 
     def publish_in_order(self, messages: DataFrame, step: Column) -> None:
         """Each file is a range of offsets, written in parallel but out of sight.

@@ -83,6 +83,15 @@ def test_a_failed_write_changes_nothing(spark, table, write):
     assert amounts(table) == [(1, 10), (2, 20)]
 
 
+def test_what_a_killed_append_left_pending_is_never_published(spark, work):
+    table = work.table(TRANSACTIONS)
+    table.create_if_missing()
+    versions(spark, (1, 10, 1)).write.parquet(f"{table.location()}/_temporary/0/task_20250420_0001_m_000000")
+    table.append(versions(spark, (1, 10, 1)))
+
+    assert amounts(table) == [(1, 10)]
+
+
 def test_a_snapshot_outlives_later_writes(spark, table):
     table.overwrite(versions(spark, (1, 10, 1)))
     before = table.snapshot()
