@@ -153,6 +153,8 @@ def _search_lists(tiles: DataFrame, index: PivotIndex) -> DataFrame:
                 & (shared.sum(axis=1, dtype=np.int16) >= index.min_shared)
                 & ~(shared & is_nearer[:, :, None]).any(axis=1)
             )
+            has_candidates = is_candidate.any(axis=1)
+            rows, is_candidate = rows[has_candidates], is_candidate[has_candidates]
             row, column = np.nonzero(is_candidate & (vectors[rows] @ vectors[seconds].T >= index.min_cosine))
             one, other = rows[row], seconds[column]
             np.add.at(links, one, copies[other])
