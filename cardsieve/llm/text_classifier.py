@@ -8,6 +8,8 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +23,7 @@ MARKERS_PER_TARGET = 300
 MIN_MARKER_SCORE = 15
 RIDGE = 0.1
 MAX_NEWTON_STEPS = 100
+ROWS_PER_STRIP = 1024
 
 LETTERS = r"\p{L}+"
 CHARACTER_CLASSES = {
@@ -82,7 +85,7 @@ def train(
 
     markers = _marker_words(sample, targets)
     features = _features(sample, sorted(set().union(*markers.values())), [F.xxhash64("text").alias("lot"), *targets])
-    rows = features.orderBy("lot").limit(max_rows).collect()
+    rows = features.orderBy("lot").limit(max_rows).toArrow()
     return TextClassifier({target: _fit(rows, target, markers[target]) for target in targets})
 
 
@@ -147,18 +150,20 @@ def _marker_words(sample: DataFrame, targets: Sequence[str]) -> dict[str, list[s
     return {name: sorted(row.word for row in best if row.target == index) for index, name in enumerate(targets)}
 
 
-def _fit(rows: Sequence, target: str, markers: Sequence[str]) -> Model:
-    rows = [row for row in rows if row[target] is not None]
-    truth = np.array([row[target] for row in rows])
+def _fit(rows: pa.Table, target: str, markers: Sequence[str]) -> Model:
+    rows = rows.filter(rows[target].is_valid())
+    truth = rows[target].to_numpy()
     base = float(np.log((truth.sum() + 0.5) / ((1 - truth).sum() + 0.5)))
-    if not rows:
+    if not len(rows):
         return Model(base, base, [], {})
 
-    shape = np.array([row.shape for row in rows])
+    shape = pc.list_flatten(rows["shape"]).to_numpy().reshape(len(rows), -1)
     centre, spread = shape.mean(axis=0), np.maximum(shape.std(axis=0), 0.05)
-    has_word, column_of = np.zeros((len(rows), len(markers)), bool), {word: at for at, word in enumerate(markers)}
-    for flags, row in zip(has_word, rows, strict=True):
-        flags[[column_of[word] for word in row.markers if word in column_of]] = True
+    found = rows["markers"].combine_chunks()
+    columns = pc.index_in(found.flatten(), pa.array(markers, pa.string()))
+    has_word = np.zeros((len(rows), len(markers)), bool)
+    has_word[pc.list_parent_indices(found).filter(columns.is_valid()).to_numpy(), columns.drop_null().to_numpy()] = True
+
     weights = _logistic_regression(np.column_stack([np.ones(len(rows)), (shape - centre) / spread, has_word]), truth)
     shape_weights, word_weights = weights[1 : 1 + len(centre)] / spread, weights[1 + len(centre) :]
     intercept = float(weights[0] - shape_weights @ centre)
@@ -172,10 +177,13 @@ def _logistic_regression(features: np.ndarray, truth: np.ndarray) -> np.ndarray:
         log_odds = features @ weights
         return (np.logaddexp(0, log_odds) - truth * log_odds).sum() + RIDGE / 2 * weights @ weights
 
+    strips = [slice(start, start + ROWS_PER_STRIP) for start in range(0, len(features), ROWS_PER_STRIP)]
     weights = np.zeros(features.shape[1])
     for _ in range(MAX_NEWTON_STEPS):
-        chance = np.exp(-np.logaddexp(0, -features @ weights))
-        curvature = (features.T * (chance * (1 - chance))) @ features + RIDGE * np.eye(len(weights))
+        chance = np.exp(-np.logaddexp(0, -(features @ weights)))
+        curvature = RIDGE * np.eye(len(weights))
+        for strip in strips:
+            curvature += (features[strip].T * (chance[strip] * (1 - chance[strip]))) @ features[strip]
         step = np.linalg.solve(curvature, features.T @ (chance - truth) + RIDGE * weights)
         while loss(weights - step) > loss(weights):
             step /= 2
