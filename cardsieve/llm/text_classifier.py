@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from cardsieve.llm.frames import checkpointed
 from cardsieve.llm.text import chars_matching, or_empty, share, words_of
-from cardsieve.operators.keyed import broadcast_if_small, top_per_key
+from cardsieve.operators.keyed import broadcast_if_small
+from cardsieve.session import materialize
 
 MAX_TRAINING_ROWS = 20_000
 MARKERS_PER_TARGET = 300
@@ -145,9 +146,14 @@ def _marker_words(sample: DataFrame, targets: Sequence[str]) -> dict[str, list[s
         + log_likelihood(overall.n - inside.n, overall.yes - inside.yes)
         - log_likelihood(overall.n, overall.yes)
     )
-    scored = by_word.select("target", "word", F.round(score, 6).alias("score")).where(f"score >= {MIN_MARKER_SCORE}")
-    best = top_per_key(scored, ["target"], [F.desc("score"), "word"], MARKERS_PER_TARGET, "rank").collect()
-    return {name: sorted(row.word for row in best if row.target == index) for index, name in enumerate(targets)}
+    scored = by_word.select("target", "word", F.round(score, 6).alias("score"))
+    telling = materialize(scored.where(F.col("score") >= MIN_MARKER_SCORE))
+
+    def best(target: int) -> list[str]:
+        ranked = telling.where(F.col("target") == target).orderBy(F.desc("score"), "word")
+        return sorted(row.word for row in ranked.take(MARKERS_PER_TARGET))
+
+    return {name: best(index) for index, name in enumerate(targets)}
 
 
 def _fit(rows: pa.Table, target: str, markers: Sequence[str]) -> Model:
