@@ -6,8 +6,9 @@ No table of candidate pairs is ever made, as one large group would square it.
 2. Nodes that share a band's bucket are seated in tiles of bounded size, together with the hub (the least node) of
    each of their buckets. A task verifies the candidates within a tile, skipping those it has connected already.
    An ordinary group fits one tile, and the tiles of a huge one are connected through its hubs.
-3. Candidates that sat in different tiles and are still apart meet in a tile made of both. Nodes with too few
-   shingles in common with all the others together are ruled out beforehand, which loses no link.
+3. Candidates that sat in different tiles and are still apart meet in a second pass. Nodes with too few shingles
+   in common with all the others together are ruled out beforehand, which loses no link. The remaining strays of a
+   group are pooled, and each pool meets each tile of the group once.
 
 So every pair that shares a bucket ends up connected or is shown to be below the threshold.
 """
@@ -28,8 +29,8 @@ from cardsieve.llm.union_find import DisjointSets, find_roots, name_components
 from cardsieve.operators.keyed import lookup
 from cardsieve.session import materialize
 
-# A seat in a tile weighs as much as this many shingles more, which also bounds a tile of very short texts.
-SEAT_WEIGHT = 256
+# A seat in a tile weighs as much as this many shingles more, which also bounds the number of texts in it.
+SEAT_WEIGHT = 8192
 
 
 @dataclass(frozen=True)
@@ -98,7 +99,7 @@ def _group_texts(documents: DataFrame, similarity: Similarity) -> tuple[DataFram
     roots = find_roots(links)
     unsettled = materialize(_unsettled(members, homes, roots))
     if unsettled.count():
-        seats = _joint_tiles(materialize(_within_reach(unsettled, sets, similarity)))
+        seats = _joint_tiles(materialize(_within_reach(unsettled, sets, similarity)), similarity)
         roots = find_roots(links.unionByName(materialize(_verify_tiles(seats, sets, similarity))))
 
     named = name_components(texts.select("node", "digest", "first_id", "copies"), roots)
@@ -127,11 +128,16 @@ def _shared_buckets(texts: DataFrame) -> DataFrame:
 
 
 def _home_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per ``node``, its ``hubs`` and its ``tile``. Nodes with the same least hub share as few tiles as hold them."""
+    """Per ``node``, its ``hubs``, the least of them as its ``anchor``, and a ``tile`` of nodes with that anchor."""
     nodes = members.groupBy("node", "n_shingles").agg(F.collect_set("hub").alias("hubs"), F.min("hub").alias("anchor"))
+    return _with_tiles(nodes, "anchor", similarity).drop("n_shingles")
+
+
+def _with_tiles(nodes: DataFrame, pool: str, similarity: Similarity) -> DataFrame:
+    """Deal the nodes of each ``pool`` to as few tiles as hold them."""
     tiles = F.ceil(F.sum(F.col("n_shingles") + SEAT_WEIGHT) / similarity.tile_shingles)
-    sized = lookup(nodes, nodes.groupBy("anchor").agg(tiles.alias("tiles")), ["anchor"])
-    return sized.selectExpr("node", "hubs", "xxhash64(anchor, pmod(node, tiles)) AS tile")
+    sized = lookup(nodes, nodes.groupBy(pool).agg(tiles.alias("tiles")), [pool])
+    return sized.withColumn("tile", F.xxhash64(pool, F.pmod("node", "tiles"))).drop("tiles")
 
 
 def _candidate_sets(rows: DataFrame, homes: DataFrame, similarity: Similarity) -> DataFrame:
@@ -192,7 +198,7 @@ def _connect(buckets: np.ndarray, shingles: np.ndarray, sizes: np.ndarray, simil
 
 def _unsettled(members: DataFrame, homes: DataFrame, roots: DataFrame) -> DataFrame:
     """The members, with ``tile`` and ``root``, of the buckets that span several of both. Hubs have met everyone."""
-    places = homes.join(roots, "node", "left").selectExpr("node", "tile", "coalesce(root, node) AS root")
+    places = homes.join(roots, "node", "left").selectExpr("node", "anchor", "tile", "coalesce(root, node) AS root")
     placed = members.where("node <> hub").drop("hub").join(places, "node")
     is_open = F.expr("min(tile) <> max(tile) AND min(root) <> max(root)")
     buckets = placed.groupBy("bucket").agg(is_open.alias("is_open"), F.min("n_shingles").alias("smallest"))
@@ -206,14 +212,23 @@ def _within_reach(unsettled: DataFrame, sets: DataFrame, similarity: Similarity)
     unique = owners.where("sets = 1").groupBy("node").agg(F.count("*").alias("unique"))
     at_most = F.col("n_shingles") - F.zeroifnull("unique")
     reachable = similarity.is_enough(at_most, F.col("n_shingles"), F.greatest("smallest", at_most))
-    return unsettled.join(unique, "node", "left").where(reachable).select("bucket", "node", "tile", "root")
+    return unsettled.join(unique, "node", "left").where(reachable).drop("smallest", "unique")
+
 
+def _joint_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """A seat for each member beside every tile that holds a node of its bucket and of another component.
+
+    The tiles are dealt anew. A component that spans several keeps to itself, and all others are pooled.
+    """
+    nodes = members.drop("bucket").distinct()
+    components = nodes.groupBy("root").agg(F.expr("min(tile) <> max(tile) AS is_large"))
+    pool = F.expr("xxhash64(anchor, CASE WHEN is_large THEN root END)")
+    dealt = _with_tiles(lookup(nodes, components, ["root"]).withColumn("pool", pool), "pool", similarity)
+    members = materialize(members.drop("tile").join(dealt.select("node", "tile"), "node"))
 
-def _joint_tiles(members: DataFrame) -> DataFrame:
-    """A seat for each member beside every other tile that holds a node of its bucket and of another component."""
     cells = members.groupBy(F.col("bucket").alias("their_bucket"), F.col("tile").alias("their_tile")).agg(
         F.min("root").alias("least_root"), F.max("root").alias("greatest_root")
     )
-    must_meet = F.expr("bucket = their_bucket AND tile <> their_tile AND (root <> least_root OR root <> greatest_root)")
+    must_meet = F.expr("bucket = their_bucket AND (root <> least_root OR root <> greatest_root)")
     joint_tile = "xxhash64(least(tile, their_tile), greatest(tile, their_tile)) AS tile"
     return members.join(cells, must_meet).selectExpr(joint_tile, "node")

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from cardsieve.llm.jobs import near_duplicate_documents, read_table
-from cardsieve.llm.near_duplicates import Similarity, drop_near_duplicates, group_near_duplicates
+from cardsieve.llm.near_duplicates import SEAT_WEIGHT, Similarity, drop_near_duplicates, group_near_duplicates
 from cardsieve.llm.superminhash import Banding, shingle_sets, signatures
 from cardsieve.llm.union_find import find_roots
 from tests.llm.corpus import (
@@ -102,7 +102,7 @@ def test_groups_that_overflow_their_tiles_lose_no_link(spark):
         *drifting,
     ]
     rows = list(enumerate(texts))
-    groups = rows_of(group_near_duplicates(documents(spark, rows), Similarity(tile_shingles=2500)))
+    groups = rows_of(group_near_duplicates(documents(spark, rows), Similarity(tile_shingles=6 * SEAT_WEIGHT)))
 
     assert groups == brute_force(rows, 80)
     assert 3 < sum(kept for *_, kept in groups) < 60
