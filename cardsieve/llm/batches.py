@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-SLICE_SIZE = 2 << 20
+SLICE_SIZE = 1 << 20
 
 BatchStep = Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
@@ -45,9 +45,21 @@ def lists_of(values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(np.cumsum(np.insert(lengths, 0, 0)), pa.int32()), values)
 
 
-def little_endian(ids: pa.ListArray) -> pa.BinaryArray:
-    """Each list of token ids as unsigned 32-bit little-endian integers."""
+def little_endian(ids: pa.ListArray, id_bytes: int = 4) -> pa.BinaryArray:
+    """Each list of token ids as unsigned little-endian integers of ``id_bytes`` bytes."""
     offsets = ids.offsets.to_numpy()
-    data = ids.flatten().to_numpy().astype("<u4")
-    buffers = [None, pa.py_buffer((offsets - offsets[0]) * data.itemsize), pa.py_buffer(data)]
-    return pa.Array.from_buffers(pa.binary(), len(ids), buffers)
+    return binaries_of((offsets - offsets[0]) * id_bytes, ids.flatten().to_numpy().astype(f"<u{id_bytes}"))
+
+
+def binaries_of(bounds: np.ndarray, data: np.ndarray) -> pa.BinaryArray:
+    """The bytes of ``data`` between each two ``bounds``, without a copy."""
+    buffers = [None, pa.py_buffer(bounds.astype(np.int32, copy=False)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+
+
+def bounds_and_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The reverse of ``binaries_of``, for strings or binaries without nulls."""
+    values = values.cast(pa.binary())
+    _, offsets, data = values.buffers()
+    bounds = np.frombuffer(offsets, np.int32)[values.offset : values.offset + len(values) + 1]
+    return bounds - bounds[0], np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]]

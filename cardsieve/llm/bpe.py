@@ -21,6 +21,8 @@ from tokenizers import Tokenizer
 from cardsieve.llm.batches import SLICE_SIZE, BatchStep, map_batches, sliced, texts_of
 from cardsieve.llm.tokenizing import ID_LISTS, Memo, TextEncoder, read_tokenizer
 
+REMEMBERED_WORDS = 250_000
+
 ENCODED = "doc_id bigint, ids array<int>"
 DECODED = f"{ENCODED}, text string"
 
@@ -69,7 +71,7 @@ class TrieEncoder:
             raise ValueError("special tokens must be matched before the text is normalized")
         self.merges = Merges(tokenizer["model"])
         # Chunks that differ in case or punctuation still share their words.
-        self.known_words = Memo(self._encode_words)
+        self.known_words = Memo(self._encode_words, REMEMBERED_WORDS)
         self.special_ids = {_SPECIAL + token["content"]: token["id"] for token in tokenizer["added_tokens"]}
         longest_first = sorted((token["content"] for token in tokenizer["added_tokens"]), key=len, reverse=True)
         self.special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
@@ -87,7 +89,7 @@ class TrieEncoder:
                 else:
                     words += [word for word, _ in self.split(self.normalize(part))]
             bounds.append(len(words))
-        return self.known_words(pa.array(words, pa.large_string()), np.array(bounds))
+        return self.known_words(pa.array(words, pa.binary()), np.array(bounds))
 
     def _encode_words(self, words: list[str]) -> pa.ListArray:
         symbols = {word: self.merges.symbols(word) for word in words if word not in self.special_ids}

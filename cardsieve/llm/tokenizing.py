@@ -19,11 +19,11 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 from xxhash import xxh3_64_intdigest
 
-from cardsieve.llm.batches import lists_of
+from cardsieve.llm.batches import binaries_of, bounds_and_bytes, lists_of, little_endian
 
 MAX_TOKENIZER_BYTES = 64 << 20
-MEMO_BYTES = 80 << 20
-MEMO_SLOTS = 1 << 23
+# A worker remembers this many chunks, in about 60 MB.
+MEMO_ENTRIES = 1_500_000
 CHUNKS_PER_CALL = 256
 ID_LISTS = pa.list_(pa.int32())
 
@@ -82,12 +82,14 @@ class TextEncoder:
         end_id: int | None = None,
         method: Callable[[str], ChunkEncoder] = library_encoder,
     ):
-        self.definition = spark.sparkContext.broadcast(read_tokenizer(tokenizer_path))
+        definition = read_tokenizer(tokenizer_path)
+        self.definition = spark.sparkContext.broadcast(definition)
+        self.id_bytes = 2 if _highest_id(json.loads(definition)) < 1 << 16 else 4
         self.end_id = end_id
         self.method = method
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
-        ids = _worker_memo(self.method, self.definition.value)(*_cut_before_blanks(texts))
+        ids = _worker_memo(self.method, self.definition.value, self.id_bytes)(*_cut_before_blanks(texts))
         if self.end_id is None:
             return ids
         bounds = ids.offsets.to_numpy()
@@ -95,58 +97,79 @@ class TextEncoder:
 
 
 class Memo:
-    """Remembers what ``encode`` returned for each string, and starts afresh whenever it outgrows MEMO_BYTES.
+    """Remembers what ``encode`` returned for up to ``capacity`` strings, and starts afresh when it is full.
 
-    Strings and ids are kept in Arrow arrays, which hold four times as many as a dictionary of Python objects.
-    A hash only suggests where a string may be; the string there is compared, so a collision merely costs time.
+    Strings and ids are packed into fixed buffers, a fifth the size of a dictionary of Python objects. A hash
+    only suggests where a string may be; the string there is compared, so a collision merely costs time.
     """
 
-    def __init__(self, encode: ChunkEncoder):
+    def __init__(self, encode: ChunkEncoder, capacity: int, id_bytes: int = 4):
         self.encode = encode
-        self._forget()
+        self.id_bytes = id_bytes
+        self.strings, self.ids = _Shelf(capacity), _Shelf(capacity)
+        # Unused slots point at the first entry, which is the empty string with no ids.
+        self.place_of_slot = np.zeros(3 * capacity, np.int32)
 
-    def __call__(self, strings: pa.Array, bounds: np.ndarray) -> pa.ListArray:
-        """The ids of each run of ``strings`` between two ``bounds``, joined."""
+    def __call__(self, strings: pa.BinaryArray, bounds: np.ndarray) -> pa.ListArray:
+        """The ids of each run of UTF-8 ``strings`` between two ``bounds``, joined."""
         distinct = strings.dictionary_encode()
-        places = self._places(distinct.dictionary)
-        by_string = self.ids.take(places).take(distinct.indices)
-        return lists_of(by_string.values.to_numpy(), np.diff(by_string.offsets.to_numpy()[bounds]))
-
-    def _places(self, strings: pa.Array) -> np.ndarray:
-        if self.strings.nbytes + self.ids.nbytes > MEMO_BYTES:
-            self._forget()
-        hashes = map(xxh3_64_intdigest, strings.cast(pa.large_binary()).to_numpy(zero_copy_only=False))
-        slots = np.fromiter(hashes, np.uint64, len(strings)) % MEMO_SLOTS
+        starts, data = bounds_and_bytes(self._packed_ids(distinct.dictionary).take(distinct.indices))
+        return lists_of(data.view(f"<u{self.id_bytes}").astype(np.int32), np.diff(starts[bounds]) // self.id_bytes)
+
+    def _packed_ids(self, strings: pa.BinaryArray) -> pa.BinaryArray:
+        spelled = strings.to_numpy(zero_copy_only=False)
+        slots = np.fromiter(map(xxh3_64_intdigest, spelled), np.uint64, len(spelled)) % len(self.place_of_slot)
         places = self.place_of_slot[slots]
-        missing = np.flatnonzero(pc.not_equal(self.strings.take(places), strings))
-        places[missing] = len(self.strings) + np.arange(len(missing))
+        is_new = pc.not_equal(self.strings.take(places), strings).to_numpy(zero_copy_only=False)
+        new_ids = little_endian(self.encode([string.decode() for string in spelled[is_new]]), self.id_bytes)
+        ids = pc.replace_with_mask(self.ids.take(places), is_new, new_ids)
+        self._remember(strings.filter(is_new), new_ids, slots[is_new])
+        return ids
+
+    def _remember(self, strings: pa.BinaryArray, ids: pa.BinaryArray, slots: np.ndarray) -> None:
+        if self.strings.has_room(strings) and self.ids.has_room(ids):
+            self.place_of_slot[slots] = self.strings.count + np.arange(len(slots))
+            self.strings.extend(strings)
+            self.ids.extend(ids)
+        else:
+            self.place_of_slot[:] = 0
+            self.strings.count = self.ids.count = 1
+
+
+class _Shelf:
+    """A list of short byte strings in buffers of a fixed size. It begins with the empty one."""
+
+    BYTES_PER_ENTRY = 16
 
-        unknown = strings.take(missing)
-        ids = self.encode(unknown.to_numpy(zero_copy_only=False).tolist())
-        self.strings, self.ids = pa.concat_arrays([self.strings, unknown]), pa.concat_arrays([self.ids, ids])
-        self.place_of_slot[slots] = places
-        return places
+    def __init__(self, capacity: int):
+        self.bounds = np.zeros(capacity + 2, np.int32)
+        self.data = np.empty(capacity * self.BYTES_PER_ENTRY, np.uint8)
+        self.count = 1
 
-    def _forget(self) -> None:
-        # Unused slots point at the empty string, which has no ids.
-        self.place_of_slot = np.zeros(MEMO_SLOTS, np.int32)
-        self.strings, self.ids = pa.array([""], pa.large_string()), pa.array([[]], ID_LISTS)
+    def take(self, places: np.ndarray) -> pa.BinaryArray:
+        return binaries_of(self.bounds[: self.count + 1], self.data).take(places)
+
+    def has_room(self, values: pa.BinaryArray) -> bool:
+        free_bytes = len(self.data) - self.bounds[self.count]
+        return self.count + len(values) < len(self.bounds) and values.total_values_length <= free_bytes
+
+    def extend(self, values: pa.BinaryArray) -> None:
+        (bounds, data), used = bounds_and_bytes(values), self.bounds[self.count]
+        self.bounds[self.count : self.count + len(bounds)] = used + bounds
+        self.data[used : used + len(data)] = data
+        self.count += len(values)
 
 
 @lru_cache(maxsize=1)
-def _worker_memo(method: Callable[[str], ChunkEncoder], definition: str) -> Memo:
+def _worker_memo(method: Callable[[str], ChunkEncoder], definition: str, id_bytes: int) -> Memo:
     # Spark runs a worker per core, so the library's own threads would only compete with other tasks.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return Memo(method(definition))
+    return Memo(method(definition), MEMO_ENTRIES, id_bytes)
 
 
 def _cut_before_blanks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """All chunks in order, and the number of chunks before each text and after the last."""
-    texts = texts.fill_null("").cast(pa.large_string())
-    _, offsets, data = texts.buffers()
-    bounds = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
-    data, bounds = np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
-
+    bounds, data = bounds_and_bytes(texts.fill_null(""))
     blanks = np.flatnonzero(((data[1:] == ord(" ")) | (data[1:] == ord("\n"))) & (data[:-1] > ord(" "))) + 1
     # A run of white space must stay whole. Beyond ASCII, its characters start with byte C2, E1, E2 or E3.
     two_back, three_back = data.take(blanks - 2, mode="clip"), data.take(blanks - 3, mode="clip")
@@ -155,8 +178,11 @@ def _cut_before_blanks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[blanks[~may_extend_run]] = is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
-    chunks = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-    return chunks, np.searchsorted(cuts, bounds)
+    return binaries_of(cuts, data), np.searchsorted(cuts, bounds)
+
+
+def _highest_id(tokenizer: dict) -> int:
+    return max(*tokenizer["model"]["vocab"].values(), *(token["id"] for token in tokenizer["added_tokens"]))
 
 
 def _splits_at_blanks(tokenizer: dict) -> bool:

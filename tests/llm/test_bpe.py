@@ -5,6 +5,7 @@ import json
 import os
 from itertools import product
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -61,13 +62,15 @@ def test_a_shared_prefix_is_computed_once(byte_tokenizer, monkeypatch):
     assert len(steps) == len({word[: end + 1] for word in words for end in range(len(word))})
 
 
-def test_a_full_or_colliding_memo_changes_no_result(spark, byte_tokenizer, monkeypatch):
-    monkeypatch.setattr(tokenizing, "MEMO_BYTES", 2000)
-    monkeypatch.setattr(tokenizing, "xxh3_64_intdigest", len)
-    library, encoder = Tokenizer.from_file(byte_tokenizer), tokenizing.TextEncoder(spark, byte_tokenizer)
+@pytest.mark.parametrize("hash_of", [len, tokenizing.xxh3_64_intdigest])
+def test_a_full_or_colliding_memo_changes_no_result(byte_tokenizer, monkeypatch, hash_of):
+    monkeypatch.setattr(tokenizing, "xxh3_64_intdigest", hash_of)
+    encode = tokenizing.library_encoder(tokenizing.read_tokenizer(byte_tokenizer))
+    memo = tokenizing.Memo(encode, capacity=200)
 
-    for text in map(prose, range(6)):
-        assert encoder(pa.array([text])).to_pylist() == [library.encode(text).ids]
+    for seed, length in enumerate([80, 80, 80, 80, 1000, 80, 80]):
+        words = prose(seed, length).split()
+        assert memo(pa.array(words, pa.binary()), np.arange(length + 1)) == encode(words)
 
 
 def test_decoding_skips_unknown_ids_and_replaces_broken_characters(spark, byte_tokenizer):
