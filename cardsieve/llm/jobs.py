@@ -62,7 +62,7 @@ def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Per document, its number of tokens and the digests of its ids and of their decoded text."""
     tokenizer = tokenizer_file(WORD_TOKENIZER, tokenizer_dir)
-    decoded = bpe.decode(bpe.encode(read_table(spark, data_dir, "documents"), tokenizer), tokenizer)
+    decoded = bpe.round_trip(read_table(spark, data_dir, "documents"), tokenizer)
     return decoded.select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
