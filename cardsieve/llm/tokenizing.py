@@ -22,8 +22,8 @@ from xxhash import xxh3_64_intdigest
 from cardsieve.llm.batches import binaries_of, bounds_and_bytes, lists_of, little_endian
 
 MAX_TOKENIZER_BYTES = 64 << 20
-# A worker remembers this many chunks, in about 60 MB.
-MEMO_ENTRIES = 1_500_000
+# A worker remembers this many chunks, in about 130 MB.
+MEMO_ENTRIES = 3_000_000
 CHUNKS_PER_CALL = 256
 ID_LISTS = pa.list_(pa.int32())
 
