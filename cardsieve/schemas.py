@@ -12,6 +12,8 @@ MAX_LOCATION_LENGTH = 10
 
 OFFSET = "msg_offset"
 MESSAGE_SCHEMA = f"{OFFSET} bigint, arrived_at {TIME}, payload binary"
+# An offset keeps its lowest bits for the partition, so those of one Kafka partition lie this far apart.
+MAX_KAFKA_PARTITIONS = 1 << 16
 
 # Names under which a data folder retains the four topics.
 TRANSACTION_EVENTS = "transaction_events"
@@ -30,10 +32,14 @@ class Blocks:
 
     The values of ``column`` are cut into stretches: days for a time, and else runs of IDS_PER_STRETCH ids.
     Stretches are dealt in turn to BLOCK_COUNT blocks, so scattered values cannot multiply the folders.
+
+    Where successive ids lie about ``spacing`` apart, that many stretches are dealt at once, or else each row of a
+    batch would go to a folder of its own. It is rounded down to a power of two.
     """
 
     column: str
     is_time: bool = False
+    spacing: int = 1
 
     @property
     def first(self) -> Column:
@@ -47,8 +53,12 @@ class Blocks:
 
     @property
     def number(self) -> Column:
-        stretch = f"unix_date(date({self.column}))" if self.is_time else f"{self.column} >> {_STRETCH_BITS}"
-        return F.expr(f"int(pmod({stretch}, {BLOCK_COUNT}))")
+        bits = _STRETCH_BITS + self.spacing.bit_length() - 1
+        turn = f"unix_date(date({self.column}))" if self.is_time else f"{self.column} >> {bits}"
+        return F.expr(f"int(pmod({turn}, {BLOCK_COUNT}))")
+
+
+OFFSET_BLOCKS = Blocks(OFFSET, spacing=MAX_KAFKA_PARTITIONS)
 
 
 @dataclass(frozen=True)
@@ -79,7 +89,7 @@ class TableSpec:
     def retired(self) -> "TableSpec":
         """The keys and offsets of the rows that were taken out of a store, which a replay must not bring back."""
         columns = {name: self.stored_columns[name] for name in self.key}
-        return TableSpec(f"{self.name}_retired", columns, self.key, OFFSET, Blocks(*self.key))
+        return TableSpec(f"{self.name}_retired", columns, self.key, OFFSET, self.blocks or Blocks(*self.key))
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Exactly the stored columns of ``rows``, in their declared order and types."""
@@ -106,7 +116,7 @@ FREQUENCY_ALERTS = TableSpec(
     {"user_id": "bigint", "txn_count": "bigint", "alert_time": TIME, "reason": "string"},
     (OFFSET,),
     OFFSET,
-    Blocks(OFFSET),
+    OFFSET_BLOCKS,
 )
 STORE_TABLES = (TRANSACTIONS, VALID_TRANSACTIONS, AMOUNT_ALERTS, FREQUENCY_ALERTS)
 

@@ -10,11 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from cardsieve.functions.times import from_instant
-from cardsieve.schemas import MESSAGE_SCHEMA, OFFSET
+from cardsieve.schemas import MAX_KAFKA_PARTITIONS, MESSAGE_SCHEMA, OFFSET
 from cardsieve.session import materialize
 from cardsieve.sources import files
 
-MAX_KAFKA_PARTITIONS = 1 << 16
 TYPICAL_MESSAGE_BYTES = 256
 
 

@@ -11,7 +11,16 @@ from cardsieve.operators.decode import decode
 from cardsieve.operators.keyed import lookup_few, require
 from cardsieve.operators.payloads import may_exceed
 from cardsieve.rules import DEFAULT_RULES, Rules
-from cardsieve.schemas import AMOUNT, AMOUNT_ALERTS, OFFSET, TIME, TRANSACTION_EVENTS, TRANSACTIONS, Blocks, TableSpec
+from cardsieve.schemas import (
+    AMOUNT,
+    AMOUNT_ALERTS,
+    OFFSET,
+    OFFSET_BLOCKS,
+    TIME,
+    TRANSACTION_EVENTS,
+    TRANSACTIONS,
+    TableSpec,
+)
 from cardsieve.session import materialize, run_together
 from cardsieve.sources.folder import Folder
 from cardsieve.sources.tables import Warehouse
@@ -30,7 +39,7 @@ ENRICHED_ALERTS = TableSpec(
         "earlier_alerts": "bigint",
     },
     (OFFSET,),
-    blocks=Blocks(OFFSET),
+    blocks=OFFSET_BLOCKS,
 )
 
 

@@ -13,7 +13,7 @@ from cardsieve.plans.evaluation.verdicts import with_verdict
 from cardsieve.plans.learning.features import SPENDING_LEVEL, payment_features, place_features
 from cardsieve.plans.learning.model import FraudModel
 from cardsieve.rules import DEFAULT_RULES, Rules
-from cardsieve.schemas import OFFSET, TRANSACTION_EVENTS, TRANSACTIONS, VERDICTS, Blocks, TableSpec
+from cardsieve.schemas import OFFSET, OFFSET_BLOCKS, TRANSACTION_EVENTS, TRANSACTIONS, VERDICTS, TableSpec
 from cardsieve.sources.folder import Folder
 from cardsieve.sources.topics import Topic
 from cardsieve.streaming.runner import derive_into, fill_from_backlog
@@ -24,7 +24,7 @@ LIVE_SCORES = TableSpec(
     "live_scores",
     {OFFSET: "bigint", "transaction_id": "bigint", "fraud_score": "double"},
     (OFFSET,),
-    blocks=Blocks(OFFSET),
+    blocks=OFFSET_BLOCKS,
 )
 _USER_HABITS = TableSpec(
     "user_habits", {"user_id": "bigint", "history_count": "bigint", "history_level": "bigint"}, ("user_id",)

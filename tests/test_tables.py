@@ -9,7 +9,15 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from cardsieve import Database, Folder
-from cardsieve.schemas import FREQUENCY_ALERTS, IDS_PER_STRETCH, PAYMENT, TRANSACTIONS, VALID_TRANSACTIONS, Blocks
+from cardsieve.schemas import (
+    FREQUENCY_ALERTS,
+    IDS_PER_STRETCH,
+    MAX_KAFKA_PARTITIONS,
+    PAYMENT,
+    TRANSACTIONS,
+    VALID_TRANSACTIONS,
+    Blocks,
+)
 from cardsieve.sources import files
 from cardsieve.sources.topics import from_kafka_records, to_kafka_records
 from tests.support import at, frame, messages, payment, payments, rows_of
@@ -157,6 +165,19 @@ def test_a_stray_id_reads_its_own_stretch_and_nothing_in_between(spark, request,
     assert len(near.inputFiles()) == (3 if warehouse == "work" else 0)
 
 
+@pytest.mark.parametrize("spec", [FREQUENCY_ALERTS, FREQUENCY_ALERTS.retired])
+def test_successive_messages_of_a_partition_share_a_file_and_only_their_range_is_read(spark, work, spec):
+    def alerts(first, end):
+        offsets = spark.range(first, end).selectExpr(f"id * {MAX_KAFKA_PARTITIONS} AS msg_offset")
+        return offsets.selectExpr("*", *(f"NULL AS {name}" for name in FREQUENCY_ALERTS.columns))
+
+    table = work.table(spec)
+    table.append(alerts(0, 2000))
+
+    assert len(table.read().inputFiles()) == 1
+    assert rows_of(table.near(alerts(1990, 2010)), "msg_offset") == rows_of(alerts(1990, 2000), "msg_offset")
+
+
 @pytest.mark.parametrize("warehouse", ["work", "database"])
 def test_a_message_that_is_weeks_late_reads_its_own_day_and_nothing_in_between(spark, request, warehouse):
     table = request.getfixturevalue(warehouse).table(replace(TRANSACTIONS, blocks=Blocks("txn_time", is_time=True)))
