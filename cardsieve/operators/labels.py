@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from cardsieve.functions.scores import confusion, count_where, holds
 from cardsieve.functions.times import window_start
-from cardsieve.operators.detect import USER_WINDOW, frequency_alerts, window_counts
-from cardsieve.operators.keyed import mark_members, mark_unique, require
+from cardsieve.operators.detect import USER_WINDOW, window_counts
+from cardsieve.operators.keyed import lookup, mark_members, mark_unique, require, stacked
 from cardsieve.rules import DEFAULT_RULES, Rules
 
 LABELS = (
@@ -19,6 +19,7 @@ LABELS = (
     "batch_pred_amount",
     "batch_pred_hf",
 )
+_WINDOW_FLAGS = ("in_burst", "stream_pred_hf", "batch_pred_hf")
 
 
 @dataclass(frozen=True)
@@ -42,13 +43,8 @@ def label(transactions: DataFrame, alerts: Alerts, rules: Rules = DEFAULT_RULES)
     windowed = _with_amount_labels(transactions, alerts, rules).withColumn(
         "window_start", window_start("txn_time", rules.batch_window)
     )
-    marked = mark_members(
-        windowed,
-        USER_WINDOW,
-        in_burst=frequency_alerts(transactions, rules),
-        stream_pred_hf=_alerted_windows(alerts, rules),
-    )
-    labelled = mark_members(marked, ["user_id"], batch_pred_hf=alerts.batch_hf).withColumn(
+    marked = lookup(windowed, _flagged_windows(transactions, alerts, rules), USER_WINDOW)
+    labelled = marked.withColumns({flag: holds(flag) for flag in _WINDOW_FLAGS}).withColumn(
         "is_fraud_hf", F.expr("CASE WHEN user_id IS NOT NULL AND txn_time IS NOT NULL THEN in_burst END")
     )
     return labelled.selectExpr(
@@ -88,6 +84,19 @@ def _with_amount_labels(transactions: DataFrame, alerts: Alerts, rules: Rules) -
     )
 
 
+def _flagged_windows(transactions: DataFrame, alerts: Alerts, rules: Rules) -> DataFrame:
+    """One row per user and window for which any of the frequency flags holds.
+
+    A user's batch alert is attached to the user's windows, which the calendar bounds, and to the null window for
+    payments without a time. So transactions are never shuffled by user alone.
+    """
+    windows = require(window_counts(transactions, rules.batch_window), "user_id")
+    live = mark_unique(windows, USER_WINDOW, stream_pred_hf=_alerted_windows(alerts, rules))
+    timed = mark_members(live.withColumn("in_burst", rules.is_frequent()), ["user_id"], batch_pred_hf=alerts.batch_hf)
+    untimed = require(alerts.batch_hf, "user_id").selectExpr("user_id", "true AS batch_pred_hf").distinct()
+    return stacked([timed.where(" OR ".join(_WINDOW_FLAGS)), untimed]).select(*USER_WINDOW, *_WINDOW_FLAGS)
+
+
 def _alerted_windows(alerts: Alerts, rules: Rules) -> DataFrame:
     return alerts.stream_hf.withColumn("window_start", window_start("alert_time", rules.batch_window))
 

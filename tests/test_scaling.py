@@ -53,6 +53,14 @@ def test_labelling_counts_the_windows_once_for_truth_and_prediction(cramped, sam
     assert plan_of(labelled).count("partial_count") == 1
 
 
+def test_labelling_shuffles_the_transactions_twice_and_never_by_user_alone(cramped, sample_data, capsys):
+    label_transactions(cramped, sample_data).explain("formatted")
+    shuffles = re.findall(r"Exchange\nInput \[\d+\]: (.*)\nArguments: (.*)", capsys.readouterr().out)
+    by_id, by_window = (keys for columns, keys in shuffles if "is_fraud_amount" in columns)
+
+    assert "transaction_id" in by_id and "window_start" in by_window
+
+
 def test_a_lookup_splits_a_hot_key_even_if_the_facts_were_grouped_by_it(cramped):
     rows = hot_rows(cramped)
     joined = lookup(rows, rows.groupBy("user_id").count(), ["user_id"]).withColumn("task", F.spark_partition_id())
