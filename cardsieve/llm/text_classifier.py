@@ -1,6 +1,8 @@
 """Logistic regression on the shape of a text and on the words that labelled documents single out.
 
-It is fitted on a bounded sample and scores with column expressions alone.
+Such a word is a marker, and one that speaks for a label is also its cue. Most cues are too rare for a weight of their
+own to be learned well, so their number and density in a text are features too. The models are fitted on a bounded
+sample and score with column expressions alone.
 """
 
 import json
@@ -44,13 +46,24 @@ class Model:
     intercept: float
     shape_weights: Sequence[float]
     word_weights: Mapping[str, float]
+    cues: Sequence[str] = ()
+    cue_weights: Sequence[float] = (0.0, 0.0)
 
     def log_odds(self) -> Column:
         """For rows of ``TextClassifier.features``."""
         weight_of = F.from_json(F.lit(json.dumps(self.word_weights)), "map<string, double>")
         from_words = F.aggregate("markers", F.lit(0.0), lambda total, word: total + F.zeroifnull(weight_of[word]))
         from_shape = sum(F.col("shape")[index] * weight for index, weight in enumerate(self.shape_weights))
-        return from_words + from_shape + self.intercept
+        pooled = zip(_pooled(self.cues), self.cue_weights, strict=True)
+        return from_words + from_shape + sum(feature * weight for feature, weight in pooled) + self.intercept
+
+
+@dataclass(frozen=True)
+class Markers:
+    """The ``words`` whose presence depends on a label, and those of them that speak for it."""
+
+    words: Sequence[str]
+    cues: Sequence[str]
 
 
 @dataclass(frozen=True)
@@ -85,7 +98,9 @@ def train(
     sample = checkpointed(_without_copies(texts.join(broadcast_if_small(chosen, max_rows), "doc_id")))
 
     markers = _marker_words(sample, targets)
-    features = _features(sample, sorted(set().union(*markers.values())), [F.xxhash64("text").alias("lot"), *targets])
+    words = sorted({word for target in targets for word in markers[target].words})
+    pooled = {f"{target}_cues": F.array(*_pooled(markers[target].cues)) for target in targets}
+    features = _features(sample, words, [F.xxhash64("text").alias("lot"), *targets]).withColumns(pooled)
     rows = features.orderBy("lot").limit(max_rows).toArrow()
     return TextClassifier({target: _fit(rows, target, markers[target]) for target in targets})
 
@@ -105,7 +120,7 @@ def _without_copies(sample: DataFrame) -> DataFrame:
 
 
 def _features(documents: DataFrame, markers: Sequence[str], carried: Sequence[Column | str]) -> DataFrame:
-    """The ``carried`` columns, the numbers that describe the text's ``shape``, and the ``markers`` in it."""
+    """The ``carried`` columns, the numbers that describe the text's ``shape``, its ``markers`` and ``n_distinct``."""
     split = documents.select(*carried, "text", words_of(F.lower("text"), LETTERS).alias("words"))
     chars, words, letters = F.length(or_empty("text")), F.size("words"), F.length(F.array_join("words", ""))
     repeats = share(words - F.size("vocabulary"), words)
@@ -120,12 +135,18 @@ def _features(documents: DataFrame, markers: Sequence[str], carried: Sequence[Co
     found = F.array_intersect("vocabulary", F.from_json(F.lit(json.dumps(markers)), "array<string>"))
     return (
         split.withColumn("vocabulary", F.array_distinct("words"))
-        .withColumns({"shape": F.array(*shape), "markers": found})
+        .withColumns({"shape": F.array(*shape), "markers": found, "n_distinct": F.size("vocabulary")})
         .drop("text", "words", "vocabulary")
     )
 
 
-def _marker_words(sample: DataFrame, targets: Sequence[str]) -> dict[str, list[str]]:
+def _pooled(cues: Sequence[str]) -> list[Column]:
+    """For rows of ``_features``, how many ``cues`` the text has and their share of its distinct words, both damped."""
+    found = F.size(F.filter("markers", lambda word: word.isin(*cues)))
+    return [F.log1p(found), F.sqrt(share(found, "n_distinct"))]
+
+
+def _marker_words(sample: DataFrame, targets: Sequence[str]) -> dict[str, Markers]:
     """Per target, the words whose presence in a text depends most on the label, by the G-test."""
     tallies = F.array(*(F.struct(F.count(name).alias("n"), F.zeroifnull(F.sum(name)).alias("yes")) for name in targets))
     totals = F.get(sample.agg(tallies).scalar(), "target")
@@ -146,34 +167,49 @@ def _marker_words(sample: DataFrame, targets: Sequence[str]) -> dict[str, list[s
         + log_likelihood(overall.n - inside.n, overall.yes - inside.yes)
         - log_likelihood(overall.n, overall.yes)
     )
-    scored = by_word.select("target", "word", F.round(score, 6).alias("score"))
+    is_cue = inside.yes * overall.n > overall.yes * inside.n
+    scored = by_word.select("target", "word", F.round(score, 6).alias("score"), is_cue.alias("is_cue"))
     telling = materialize(scored.where(F.col("score") >= MIN_MARKER_SCORE))
 
-    def best(target: int) -> list[str]:
+    def best(target: int) -> Markers:
         ranked = telling.where(F.col("target") == target).orderBy(F.desc("score"), "word")
-        return sorted(row.word for row in ranked.take(MARKERS_PER_TARGET))
+        chosen = ranked.take(MARKERS_PER_TARGET)
+        return Markers(sorted(row.word for row in chosen), sorted(row.word for row in chosen if row.is_cue))
 
     return {name: best(index) for index, name in enumerate(targets)}
 
 
-def _fit(rows: pa.Table, target: str, markers: Sequence[str]) -> Model:
+def _fit(rows: pa.Table, target: str, markers: Markers) -> Model:
     rows = rows.filter(rows[target].is_valid())
     truth = rows[target].to_numpy()
     base = float(np.log((truth.sum() + 0.5) / ((1 - truth).sum() + 0.5)))
     if not len(rows):
         return Model(base, base, [], {})
 
-    shape = pc.list_flatten(rows["shape"]).to_numpy().reshape(len(rows), -1)
-    centre, spread = shape.mean(axis=0), np.maximum(shape.std(axis=0), 0.05)
-    found = rows["markers"].combine_chunks()
-    columns = pc.index_in(found.flatten(), pa.array(markers, pa.string()))
-    has_word = np.zeros((len(rows), len(markers)), bool)
-    has_word[pc.list_parent_indices(found).filter(columns.is_valid()).to_numpy(), columns.drop_null().to_numpy()] = True
+    shape = _matrix(rows["shape"])
+    numbers = np.column_stack([shape, _matrix(rows[f"{target}_cues"])])
+    centre, spread = numbers.mean(axis=0), np.maximum(numbers.std(axis=0), 0.05)
+    columns = [np.ones(len(rows)), (numbers - centre) / spread, _presence(rows["markers"], markers.words)]
+
+    weights = _logistic_regression(np.column_stack(columns), truth)
+    number_weights = weights[1 : 1 + len(centre)] / spread
+    intercept = float(weights[0] - number_weights @ centre)
+    shape_weights, cue_weights = np.split(number_weights, [shape.shape[1]])
+    word_weights = dict(zip(markers.words, weights[1 + len(centre) :].tolist(), strict=True))
+    return Model(base, intercept, shape_weights.tolist(), word_weights, markers.cues, cue_weights.tolist())
+
 
-    weights = _logistic_regression(np.column_stack([np.ones(len(rows)), (shape - centre) / spread, has_word]), truth)
-    shape_weights, word_weights = weights[1 : 1 + len(centre)] / spread, weights[1 + len(centre) :]
-    intercept = float(weights[0] - shape_weights @ centre)
-    return Model(base, intercept, shape_weights.tolist(), dict(zip(markers, word_weights.tolist(), strict=True)))
+def _matrix(lists: pa.ChunkedArray) -> np.ndarray:
+    return pc.list_flatten(lists).to_numpy().reshape(len(lists), -1)
+
+
+def _presence(lists: pa.ChunkedArray, words: Sequence[str]) -> np.ndarray:
+    """For each list, which of the ``words`` it holds."""
+    found = lists.combine_chunks()
+    columns = pc.index_in(found.flatten(), pa.array(words, pa.string()))
+    has_word = np.zeros((len(found), len(words)), bool)
+    has_word[pc.list_parent_indices(found).filter(columns.is_valid()).to_numpy(), columns.drop_null().to_numpy()] = True
+    return has_word
 
 
 def _logistic_regression(features: np.ndarray, truth: np.ndarray) -> np.ndarray:

@@ -31,6 +31,7 @@ def test_held_out_labels_are_predicted_with_the_production_settings(spark, data_
     assert ((scores.quality >= 0.5) == scores.is_good).mean() > 0.98
     assert ((scores.toxic > 0.5) == scores.is_toxic).mean() > 0.98
     assert scores.query("is_good == 1 and is_toxic == 0").kept.mean() > 0.99
+    assert scores.query("is_toxic == 1").kept.mean() < 0.07
 
 
 def test_no_more_labelled_rows_than_the_bound_are_used(spark):
