@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cardsieve.operators.keyed import last_per_key, lookup
 from cardsieve.schemas import TableSpec
-from cardsieve.session import scratch_path
+from cardsieve.session import materialize, scratch_path
 from cardsieve.sources import files, metastore
 from cardsieve.sources.tables import Span, Table, Warehouse, no_rows
 from cardsieve.sources.topics import FolderTopic
@@ -49,7 +49,8 @@ class ParquetTable(Table):
         return self._read()
 
     def snapshot(self) -> DataFrame:
-        return self.read()
+        """Files never change, so none is copied. Pending upserts are merged here once, instead of in every scan."""
+        return self._read(merge_now=True)
 
     def location(self) -> str:
         """The folder of plain Parquet that holds the current rows, apart from upserts that are not compacted."""
@@ -89,7 +90,7 @@ class ParquetTable(Table):
         within = [f"{column} BETWEEN CAST('{low}' AS {kind}) AND CAST('{high}' AS {kind})" for _, low, high in spans]
         return self._read([f"{BLOCK}={span.block}" for span in spans]).where(" OR ".join(within))
 
-    def _read(self, subfolders: Sequence[str] = ("",)) -> DataFrame:
+    def _read(self, subfolders: Sequence[str] = ("",), merge_now: bool = False) -> DataFrame:
         def scan(folders: Sequence[str]) -> DataFrame:
             columns = {**self.spec.stored_columns, _WRITTEN_AT: "bigint"}
             reader = self.spark.read.schema(f"{self.spec.schema}, {_WRITTEN_AT} bigint")
@@ -105,9 +106,10 @@ class ParquetTable(Table):
             settled, upserted = [self.path], []
         else:
             raise FileNotFoundError(f"no table {self.spec.name} at {self.path}")
-        return (self._overlay(scan(settled), scan(upserted)) if upserted else scan(settled)).drop(_WRITTEN_AT)
+        rows = self._overlay(scan(settled), scan(upserted), merge_now) if upserted else scan(settled)
+        return rows.drop(_WRITTEN_AT)
 
-    def _overlay(self, settled: DataFrame, upserted: DataFrame) -> DataFrame:
+    def _overlay(self, settled: DataFrame, upserted: DataFrame, merge_now: bool) -> DataFrame:
         """Only upserted keys are aggregated; the bulk of the table passes by."""
         key, version = self.spec.key, self.spec.version
         touched = upserted.select(*key).distinct()
@@ -116,6 +118,9 @@ class ParquetTable(Table):
             oldest = upserted.agg(F.min(F.coalesce(version, F.lit(-(2**63))))).scalar()
             upserted = upserted.unionByName(lookup(settled.where(F.col(version) >= oldest), touched, key, "left_semi"))
         newest = last_per_key(upserted, key, F.struct(*filter(None, [version]), _WRITTEN_AT))
+        if merge_now:
+            newest = materialize(newest)
+            touched = newest.select(*key)
         return lookup(settled, touched, key, "left_anti").unionByName(newest)
 
     def _add(self, rows: DataFrame, part: str) -> None:

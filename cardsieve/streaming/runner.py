@@ -164,7 +164,7 @@ def append_backlog(rows: DataFrame, name: str, folder: Folder) -> DataFrame:
 def fill_from_backlog(writer: DataStreamWriter, spec: TableSpec, folder: Folder) -> DataFrame:
     """Work off the backlog of a writer that fills a table in ``folder``, and return that table."""
     StreamRunner.within(folder).run({spec.name: writer})
-    return folder.read(spec)
+    return folder.table(spec).read().select(*spec.columns)
 
 
 @contextmanager

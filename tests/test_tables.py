@@ -20,7 +20,7 @@ from cardsieve.schemas import (
 )
 from cardsieve.sources import files
 from cardsieve.sources.topics import from_kafka_records, to_kafka_records
-from tests.support import at, frame, messages, payment, payments, rows_of
+from tests.support import at, frame, messages, payment, payments, plan_of, rows_of
 
 
 @pytest.fixture
@@ -133,6 +133,17 @@ def test_piled_up_changes_are_laid_over_the_rows_without_rewriting_them(spark, w
     assert [path.name for path in Path(table.path).iterdir()] == ["00000001"]
 
 
+def test_scans_of_a_snapshot_do_not_merge_the_upserts_again(spark, work):
+    table = work.table(TRANSACTIONS)
+    table.overwrite(versions(spark, (0, 5, 50), (1, 10, 1), (2, 20, 2)))
+    table.upsert(versions(spark, (0, 6, 49), (1, 11, 51), (1, 12, 52), (3, 30, 53)))
+    snapshot = table.snapshot()
+
+    assert rows_of(snapshot, "transaction_id", "amount") == [(0, 5), (1, 12), (2, 20), (3, 30)]
+    assert "Aggregate" not in plan_of(snapshot)
+    assert any(f"{table.path}/00000001/rows/" in path for path in snapshot.inputFiles())
+
+
 def test_an_upsert_looks_at_no_more_paths_after_thousands_of_superseded_writes(spark, work, monkeypatch):
     table, fetched, last_first = work.table(TRANSACTIONS), [], files.last_first
 
