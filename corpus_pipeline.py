@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes all documents that the one before it kept. All but the last return them with the columns they
-came with. The operators' docstrings say what becomes of null, empty, tied and repeated rows; no stage fails on
-them or on an empty table.
+came with, whatever their names. Every stage reads whole texts however long, takes a null language or source for a
+group like any other, and gives an empty table for an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,28 +19,44 @@ from cardsieve.session import materialize
 
 
 def classify_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are probably junk or toxic, by a classifier learned from the folder's labels."""
+    """Drop the documents that are probably junk or toxic, by a classifier learned from the folder's labels.
+
+    A null text is scored as an empty one. Even odds keep a document, and repeated rows share their verdict.
+    """
     classifier = train_quality_classifier(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
     return keep_good(docs, classifier)
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are short, repetitive or unusual for their language and source. Null texts go."""
+    """Drop the documents that are short, repetitive or unusual for their language and source.
+
+    Null and empty texts go. A value right on a limit passes, and repeated rows share their verdict.
+    """
     return keep_passing(docs)
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each source's recurring lines out of its documents, and count ``n_chars`` anew."""
+    """Take each source's recurring lines out of its documents, and count ``n_chars`` anew.
+
+    A document of nothing but such lines goes. Null and empty texts stay as they are, as does a line right on the
+    limit. Repeated rows all stay, and count as one page.
+    """
     return strip_boilerplate(docs).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group that is linked by 80% of its five-word shingles."""
+    """Keep one document of each group that is linked by 80% of its five-word shingles.
+
+    That is one row with the least id, also of repeated rows; a null id comes last. Null and blank texts all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return every piece of a document with its token ids and its place in a training sequence."""
+    """Return every piece of a document with its token ids and its place in a training sequence.
+
+    A null or empty text is the end id alone. Each repeated row is packed, and pieces of one length go by their ids.
+    """
     return pack(cut_into_pieces(docs, tokenizer_file(BYTE_TOKENIZER), PACKING_END_ID))
 
 
