@@ -1,5 +1,7 @@
 """Every stage's decisions reach the packed sequences."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -50,6 +52,24 @@ def test_each_stage_removes_its_own_kind_and_the_clean_texts_are_packed(spark, f
     }
 
 
+@pytest.mark.parametrize(
+    "stage, expected_ids",
+    [
+        (corpus_pipeline.apply_quality_rules, [None, 3, 3, 4]),
+        (corpus_pipeline.remove_boilerplate, [None, 1, 2, 3, 3, 4]),
+        (corpus_pipeline.remove_near_duplicates, [None, 1, 2, 3, 4]),
+        (corpus_pipeline.pack_sequences, [None, 1, 2, 3, 3, 4]),
+    ],
+)
+def test_a_later_stage_takes_the_odd_rows_that_earlier_ones_would_have_removed(spark, folder, stage, expected_ids):
+    rows = [(None, CLEAN[0], None, None), (1, None), (2, ""), (3, CLEAN[3]), (3, CLEAN[3]), (4, CLEAN[40])]
+    result = stage(spark, with_clashing_columns(documents(spark, rows)), folder)
+    if stage is corpus_pipeline.pack_sequences:
+        result = result.where("piece = 0")
+
+    assert Counter(row.doc_id for row in result.select("doc_id").collect()) == Counter(expected_ids)
+
+
 def test_an_empty_corpus_runs_through_all_stages(spark, folder, tmp_path):
     for name in ("documents", "labels"):
         spark.read.parquet(f"{folder}/{name}.parquet").limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
