@@ -4,7 +4,7 @@ import math
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardsieve.functions.times import EPOCH, moment, whole_units
@@ -15,6 +15,9 @@ from cardsieve.sources.folder import Folder
 WINDOW_MINUTES = (1, 5, 15, 60)
 COUNT_THRESHOLDS = (2, 3, 5, 10)
 
+# Counting this many windows takes a task some hundreds of megabytes.
+WINDOWS_PER_TASK = 2_000_000
+
 _MINUTE = timedelta(minutes=1)
 
 
@@ -29,11 +32,17 @@ def sweep_rule(
     def start_of(length: int) -> Column:
         return F.col("minute") - F.pmod("minute", F.lit(length))
 
+    # Spark would size the tasks by the shuffled bytes, unaware that each row then becomes a window of every length.
+    cores = transactions.sparkSession.sparkContext.defaultParallelism
+    tasks = max(math.ceil(transactions.count() * len(lengths) / WINDOWS_PER_TASK), cores)
     # Every window lies within one period, so a single shuffle of the per-minute counts serves all lengths.
-    periods = minutes.withColumn("period", start_of(math.lcm(*lengths))).repartition("user_id", "period")
+    periods = minutes.withColumn("period", start_of(math.lcm(*lengths))).repartition(tasks, "user_id", "period")
+    # No window holds more than its period, so a period within the lowest threshold has none to flag.
+    totalled = periods.withColumn("period_count", F.sum("txn_count").over(Window.partitionBy("user_id", "period")))
+    busy = totalled.where(F.col("period_count") > min(thresholds, default=0))
     windows = [F.struct(F.lit(length).alias("window_minutes"), start_of(length).alias("start")) for length in lengths]
     flagged = (
-        periods.select("user_id", "period", "txn_count", F.inline(F.array(*windows)))
+        busy.select("user_id", "period", "txn_count", F.inline(F.array(*windows)))
         .groupBy("user_id", "period", "window_minutes", "start")
         .agg(F.sum("txn_count").alias("txn_count"))
         .withColumn("count_threshold", F.explode(F.lit(list(thresholds))))
