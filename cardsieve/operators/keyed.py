@@ -34,6 +34,18 @@ def lookup_few(rows: DataFrame, facts: DataFrame, key: Sequence[str]) -> DataFra
     return lookup(rows, lookup(facts, broadcast_if_small(keys, keys.count()), key, "left_semi"), key)
 
 
+def possibly_among(rows: DataFrame, members: DataFrame, id_column: str) -> DataFrame:
+    """All rows whose id occurs in ``members``, and some others. It thins out ``rows`` before an exact join.
+
+    Each member sets one bit in a table of bounded size, which is broadcast, so ``rows`` are not shuffled.
+    The more members there are, the more other rows pass.
+    """
+    spot = f"xxhash64(bigint({id_column}))"
+    word, bit = f"pmod({spot} >> 6, {BROADCAST_ROWS})", f"shiftleft(1L, int({spot} & 63))"
+    marks = members.groupBy(F.expr(word).alias("_word")).agg(F.expr(f"bit_or({bit}) AS _bits"))
+    return rows.join(F.broadcast(marks), F.expr(f"_word = {word} AND (_bits & {bit}) <> 0"), "left_semi")
+
+
 def mark_members(rows: DataFrame, key: Sequence[str], **members: DataFrame) -> DataFrame:
     """Add a flag per named table: whether the row's key occurs in it. Nulls match nothing.
 

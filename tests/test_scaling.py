@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from cardsieve import Database, Folder
 from cardsieve.operators.detect import amount_alerts, frequency_alerts
-from cardsieve.operators.keyed import lookup, lookup_few, top_per_key
+from cardsieve.operators.keyed import lookup, lookup_few, possibly_among, top_per_key
 from cardsieve.plans.evaluation.detectors import label_transactions
 from cardsieve.plans.sketches.traffic import location_percentiles, sketch_days
 from cardsieve.schemas import PAYMENT, TRANSACTION_EVENTS, TRANSACTIONS
+from cardsieve.streaming.scoring import LiveScorer
 from tests.support import plan_of, rows_of
 
 
@@ -95,6 +96,32 @@ def test_a_small_batch_is_looked_up_without_shuffling_the_history(cramped):
     assert re.search(r"BroadcastHashJoin.*LeftSemi.*\n(.*Project.*\n)?.*Range \(0, 100000", plan_of(joined))
 
 
+def test_thinning_out_before_a_join_keeps_every_member_once_and_few_others(cramped):
+    rows, members = cramped.range(-50_000, 50_000), cramped.range(-50_000, 50_000, 10).selectExpr("int(id) AS id")
+    kept = [key for (key,) in rows_of(possibly_among(rows, members.union(members), "id"))]
+
+    assert [key for key in kept if key % 10 == 0] == list(range(-50_000, 50_000, 10))
+    assert len(kept) < 10_100
+
+
+def test_training_the_live_scorer_reads_the_history_for_two_summaries_and_one_join(cramped, tmp_path):
+    rows_read = cramped.sparkContext.accumulator(0)
+
+    def tally(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    history = cramped.range(1000, numPartitions=2).selectExpr(
+        "id transaction_id", "id % 7 user_id", "id amount", "NULL txn_time", "'NORTH' location_code"
+    )
+    history = TRANSACTIONS.conform(history).select(*PAYMENT)
+    verdicts = cramped.range(0, 1000, 10).selectExpr("id transaction_id", "id > 800 is_fraud")
+    LiveScorer(Folder(cramped, tmp_path)).train_once(history.mapInArrow(tally, history.schema), verdicts)
+
+    assert rows_read.value == 3 * 1000
+
+
 @pytest.mark.parametrize("kind", ["parquet", "database"])
 def test_tasks_that_die_in_the_middle_of_a_write_neither_lose_nor_repeat_rows(spark, work, kind):
     def die_once(batches):
