@@ -23,14 +23,18 @@ BATCH_TABLES = (BATCH_FREQUENCY_ALERTS, BATCH_AMOUNT_ALERTS, BATCH_VALID_TRANSAC
 CLEARED_TRANSACTIONS = TableSpec("cleared_transactions", PAYMENT, BY_ID)
 
 
-def run_batch_detection(source: Warehouse, destination: Warehouse, rules: Rules = DEFAULT_RULES) -> None:
-    """Overwrite the three result tables. Only the frequency rule shuffles, and only its counts."""
+def run_batch_detection(source: Warehouse, destination: Warehouse, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Overwrite the three result tables, and return the snapshot of the transactions from which they were made.
+
+    Only the frequency rule shuffles, and only its counts.
+    """
     transactions = source.read(TRANSACTIONS)
     destination.overwrite_all(
         (BATCH_FREQUENCY_ALERTS, frequency_alerts(transactions, rules)),
         (BATCH_AMOUNT_ALERTS, amount_alerts(transactions, rules)),
         (BATCH_VALID_TRANSACTIONS, valid_payments(transactions, rules).withColumn("event_time", F.col("txn_time"))),
     )
+    return transactions
 
 
 def pass_both_rules(transactions: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -165,10 +165,18 @@ def bootstrap_f1(
 
 
 def run_evaluation(
-    stores: Warehouse, alerts: Alerts, destination: Warehouse, rules: Rules = DEFAULT_RULES
+    stores: Warehouse,
+    alerts: Alerts,
+    destination: Warehouse,
+    rules: Rules = DEFAULT_RULES,
+    transactions: DataFrame | None = None,
 ) -> DataFrame:
-    """Overwrite the four evaluation tables, and return the rule outcomes from which they were made."""
-    transactions = stores.read(TRANSACTIONS)
+    """Overwrite the four evaluation tables, and return the rule outcomes from which they were made.
+
+    A caller that already has a snapshot of the stored ``transactions`` passes it, which spares taking another.
+    """
+    if transactions is None:
+        transactions = stores.read(TRANSACTIONS)
     outcomes = materialize(rule_outcomes(transactions, alerts, rules))
     destination.overwrite_all(
         (CLASSIFICATION_REPORTS, classification_reports(outcomes)),

@@ -112,12 +112,16 @@ class ParquetTable(Table):
     def _overlay(self, settled: DataFrame, upserted: DataFrame, merge_now: bool) -> DataFrame:
         """Only upserted keys are aggregated; the bulk of the table passes by."""
         key, version = self.spec.key, self.spec.version
+        recency = F.struct(*filter(None, [version]), _WRITTEN_AT)
+        if merge_now and settled.isEmpty():
+            # A table that only upserts have filled has nothing to lay them over until it is first compacted.
+            return materialize(last_per_key(upserted, key, recency))
         touched = upserted.select(*key).distinct()
         if version:
             # A settled row can win only over a replay. Without one, file statistics rule them all out.
             oldest = upserted.agg(F.min(F.coalesce(version, F.lit(-(2**63))))).scalar()
             upserted = upserted.unionByName(lookup(settled.where(F.col(version) >= oldest), touched, key, "left_semi"))
-        newest = last_per_key(upserted, key, F.struct(*filter(None, [version]), _WRITTEN_AT))
+        newest = last_per_key(upserted, key, recency)
         if merge_now:
             newest = materialize(newest)
             touched = newest.select(*key)

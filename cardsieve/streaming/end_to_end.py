@@ -43,9 +43,10 @@ def run_end_to_end(
     def store_live_outputs() -> None:
         runner.run({store.table.name: store.writer(topics[name], warehouse) for name, store in _STORE_OF_TOPIC.items()})
 
-    run_together(work.spark, store_live_outputs, partial(run_batch_detection, warehouse, warehouse, rules))
+    detect_in_batch = partial(run_batch_detection, warehouse, warehouse, rules)
+    _, transactions = run_together(work.spark, store_live_outputs, detect_in_batch)
     alerts = stored_alerts(warehouse, warehouse)
-    outcomes = run_evaluation(warehouse, alerts, warehouse, rules)
+    outcomes = run_evaluation(warehouse, alerts, warehouse, rules, transactions)
 
     sizes = stacked(table.selectExpr(f"'{name}' AS detector", "1 AS alerts") for name, table in vars(alerts).items())
     cells = [F.max(cell).alias(cell) for cell in ("tp", "fp", "fn", "tn")]

@@ -107,6 +107,24 @@ def test_the_whole_system_resumes_after_a_stop_within_a_batch(spark, awkward_dat
     assert [work.read(spec).count() for spec in EVALUATION_TABLES] == [20, 16, 2, 1]
 
 
+def test_each_run_of_the_whole_system_takes_one_new_snapshot_of_the_transactions(inbox, work, monkeypatch):
+    taken, snapshot = [], ParquetTable.snapshot
+    monkeypatch.setattr(ParquetTable, "snapshot", lambda table: taken.append(table.spec) or snapshot(table))
+    # The broken payload is made up for the test.
+    inbox.deliver(event(1), event(1, amount=95000), event(2, user=None), event(None), "broken", None)
+    assert ("batch_amount", 1, 1, 0, 0, 1) in rows_of(run_end_to_end(inbox, work))
+
+    work.table(schemas.TRANSACTIONS).compact()
+    inbox.deliver(event(2, user=None, amount=95000), event(3, amount=None, clock=None))
+    assert rows_of(run_end_to_end(inbox, work)) == [
+        ("batch_amount", 2, 2, 0, 0, 1),
+        ("batch_hf", 0, 0, 0, 0, 1),
+        ("stream_amount", 2, 2, 0, 0, 1),
+        ("stream_hf", 0, 0, 0, 0, 1),
+    ]
+    assert taken.count(schemas.TRANSACTIONS) == 2
+
+
 def test_the_whole_system_on_one_burst_and_some_large_payments(inbox, work, warehouse):
     def clock(seconds):
         return f"10:{seconds // 60:02d}:{seconds % 60:02d}"

@@ -144,6 +144,20 @@ def test_scans_of_a_snapshot_do_not_merge_the_upserts_again(spark, work):
     assert any(f"{table.path}/00000001/rows/" in path for path in snapshot.inputFiles())
 
 
+def test_a_snapshot_of_nothing_but_upserts_is_one_plain_scan_of_the_current_rows(spark, work):
+    table = work.table(TRANSACTIONS)
+    table.upsert(versions(spark))
+    assert table.snapshot().isEmpty()
+
+    table.upsert(versions(spark, (1, 10, 5), (1, 11, 6), (2, 20, None), (3, 30, 7), (None, 40, 1), (None, 41, 2)))
+    table.upsert(versions(spark, (1, 12, 4), (2, 21, None), (3, None, 7), (3, None, 7)))
+    snapshot = table.snapshot()
+
+    assert rows_of(snapshot, "transaction_id", "amount") == [(None, 41), (1, 11), (2, 21), (3, None)]
+    assert snapshot.dtypes == table.read().dtypes
+    assert plan_of(snapshot).count("FileScan") == 1
+
+
 def test_an_upsert_looks_at_no_more_paths_after_thousands_of_superseded_writes(spark, work, monkeypatch):
     table, fetched, last_first = work.table(TRANSACTIONS), [], files.last_first
 
