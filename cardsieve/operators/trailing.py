Drop payments far from any burst early in rolling_frequency_alerts

Symptom: rolling_frequency_alerts shuffled 203 MB for 60 MB of transactions.
Evidence: Nearly every payment went through three shuffles, to count instants (46 MB), to sweep them (90 MB) and to meet the alerts (59 MB), although only 15% end in an alert.
Fix: A count per user and hour, including the five minutes before it, finds the hours that can hold a burst. Only payments in or just before those go on to the unchanged sweep and lookup; no broadcast is asked for.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 375 -> 371 s, shuffle 2.42 -> 1.40 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.82 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 436 -> 340 MB; at 6 GB of input CPU 1402 -> 1092 s, shuffle 14.35 -> 8.03 GB, spill 0.00 -> 0.00 GB, read 3.98 -> 4.80 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 537 -> 671 MB; with hot keys, at 1 GB of input CPU 372 -> 375 s, shuffle 2.25 -> 1.40 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.85 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 436 -> 340 MB.

@@ -11,7 +11,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardsieve.functions.times import MICROSECOND, epoch_micros, interval, window_start
+from cardsieve.functions.times import MICROSECOND, duration_text, epoch_micros, interval, window_start
 from cardsieve.operators.keyed import lookup, require
 from cardsieve.operators.ordered import Total
 
@@ -98,6 +98,23 @@ def rolling_counts(transactions: DataFrame, span: timedelta) -> DataFrame:
     return counted.where(F.col("bucket") == home).select("user_id", "txn_time", "rolling_count", "fixed_count")
 
 
+def near_bursts(transactions: DataFrame, span: timedelta, threshold: int) -> DataFrame:
+    """At least those transactions that ``rolling_counts`` needs for its rows with a rolling_count above ``threshold``.
+
+    Both counts of a row lie within its bucket and the span before that. Where a user has more than ``threshold``
+    transactions in this stretch, the bucket and the one before it are kept. Elsewhere no rolling_count exceeds
+    the threshold, and dropping rows can only lower it. Rows without a user or time are skipped.
+    """
+    length = span * SPANS_PER_BUCKET
+    timed = require(transactions, "user_id", "txn_time")
+    stretch = F.window("txn_time", duration_text(length + span), duration_text(length), duration_text(length - span))
+    counts = timed.select("user_id", stretch["end"].alias("bucket_end")).groupBy("user_id", "bucket_end").count()
+    busy, start = counts.where(F.col("count") > threshold), F.col("bucket_end") - interval(length)
+    wanted = busy.select("user_id", F.stack(F.lit(2), start, start - interval(length)).alias("bucket"))
+    bucketed = timed.withColumn("bucket", window_start("txn_time", length))
+    return bucketed.join(wanted, list(_BUCKET), "left_semi").select(*transactions.columns)
+
+
 def mark_covered(transactions: DataFrame, alerts: DataFrame, span: timedelta, flag: str) -> DataFrame:
     """Add ``flag``: whether the user has an alert with alert_time - span <= txn_time < alert_time.
 

@@ -6,16 +6,22 @@ from pyspark.sql import functions as F
 from cardsieve.functions.money import total
 from cardsieve.operators.detect import window_counts
 from cardsieve.operators.keyed import lookup, require
-from cardsieve.operators.trailing import rolling_counts
+from cardsieve.operators.trailing import near_bursts, rolling_counts
 from cardsieve.rules import DEFAULT_RULES, Rules
 from cardsieve.schemas import TRANSACTIONS
+from cardsieve.session import materialize
 from cardsieve.sources.folder import Folder
 
 
 def rolling_bursts(transactions: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Transactions that end a burst one batch window long, and whether the fixed windows miss it."""
-    bursts = rolling_counts(transactions, rules.batch_window).where(rules.is_frequent("rolling_count"))
-    return lookup(transactions, bursts, ["user_id", "txn_time"], "inner").select(
+    """Transactions that end a burst one batch window long, and whether the fixed windows miss it.
+
+    Most payments are nowhere near a burst, so a coarse count drops them before the sweep and the lookup.
+    """
+    payments = transactions.select("transaction_id", "user_id", "txn_time")
+    candidates = materialize(near_bursts(payments, rules.batch_window, rules.count_threshold))
+    bursts = rolling_counts(candidates, rules.batch_window).where(rules.is_frequent("rolling_count"))
+    return lookup(candidates, bursts, ["user_id", "txn_time"], "inner").select(
         "transaction_id",
         "user_id",
         "txn_time",

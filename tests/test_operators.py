@@ -9,14 +9,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardsieve.functions.money import Moments, cents
-from cardsieve.functions.times import epoch_micros
+from cardsieve.functions.times import EPOCH, epoch_micros
 from cardsieve.operators import keyed
 from cardsieve.operators.components import connected_components
 from cardsieve.operators.cooldown import fold_into_notifications
 from cardsieve.operators.ordered import SLICES_PER_CORE, Ordering, Running, Total
 from cardsieve.operators.trailing import mark_covered, rolling_counts, trailing_totals
+from cardsieve.plans.patterns.evasion import rolling_bursts
+from cardsieve.rules import Rules
 from cardsieve.schemas import TIME
-from tests.support import at, frame, money, payments, plan_of, rows_of
+from tests.support import at, frame, money, payment, payments, plan_of, rows_of
 
 SPAN = timedelta(minutes=5)
 
@@ -128,6 +130,39 @@ def test_rolling_counts_reach_across_buckets(spark):
     assert rows_of(counts, "user_id", "txn_time", "rolling_count") == sorted(wanted)
 
 
+@pytest.mark.parametrize("span, threshold", [(SPAN, 3), (SPAN, 1), (SPAN, 0), (timedelta(seconds=97), 1)])
+def test_rolling_bursts_are_all_found_among_sparse_payments(spark, span, threshold):
+    drawn = drawn_payments(8, seconds=60_000)
+    wanted = []
+    for key, user, _, time, _ in drawn:
+        times = [other[3] for other in drawn if other[1] == user]
+        rolling = sum(time - span < other <= time for other in times)
+        fixed = sum((other - EPOCH) // span == (time - EPOCH) // span for other in times)
+        if rolling > threshold:
+            wanted.append((key, user, time, rolling, fixed <= threshold))
+    bursts = rolling_bursts(payments(spark, drawn), Rules(batch_window=span, count_threshold=threshold))
+
+    assert wanted and rows_of(bursts) == sorted(wanted)
+
+
+@pytest.mark.parametrize("day", ["2026-03-08", "1969-12-31"])
+def test_rolling_bursts_cross_the_hour_and_count_null_and_repeated_ids(spark, day):
+    stored = [
+        *(payment(key, 1, clock="02:55:00.000001", day=day) for key in (1, 2, 3)),
+        *(payment(key, 2, clock="02:55:00", day=day) for key in (4, 5, 6)),
+        *(payment(key, user, clock="03:00:00", day=day) for key, user in ((7, 1), (8, 2))),
+        *(payment(key, 3, clock="02:59:59", day=day) for key in (None, None, 9, 9)),
+        *[payment(10, None, day=day), payment(11, 4, clock=None)] * 4,
+    ]
+
+    assert rows_of(rolling_bursts(payments(spark, stored))) == [
+        *[(None, 3, at("02:59:59", day), 4, False)] * 2,
+        (7, 1, at("03:00:00", day), 4, True),
+        *[(9, 3, at("02:59:59", day), 4, False)] * 2,
+    ]
+    assert rolling_bursts(payments(spark, [])).isEmpty()
+
+
 def test_overlapping_alerts_cover_a_transaction_once(spark):
     drawn = drawn_payments(5)
     alerts = [(user, time) for _, user, _, time, _ in drawn_payments(6, count=60)]

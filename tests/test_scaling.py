@@ -1,6 +1,7 @@
 """What the plans must keep to work at any size: narrow scans, shared shuffles, split hot keys, safe retries."""
 
 import re
+from datetime import timedelta
 
 import pytest
 from pyspark import TaskContext
@@ -9,11 +10,13 @@ from pyspark.sql import functions as F
 from cardsieve import Database, Folder
 from cardsieve.operators.detect import amount_alerts, frequency_alerts
 from cardsieve.operators.keyed import lookup, lookup_few, possibly_among, top_per_key
+from cardsieve.operators.trailing import near_bursts
 from cardsieve.plans.evaluation.detectors import label_transactions
+from cardsieve.plans.patterns import evasion
 from cardsieve.plans.sketches.traffic import location_percentiles, sketch_days
 from cardsieve.schemas import PAYMENT, TRANSACTION_EVENTS, TRANSACTIONS
 from cardsieve.streaming.scoring import LiveScorer
-from tests.support import plan_of, rows_of
+from tests.support import payment, payments, plan_of, rows_of
 
 
 @pytest.fixture
@@ -70,6 +73,24 @@ def test_a_lookup_splits_a_hot_key_even_if_the_facts_were_grouped_by_it(cramped)
     assert sum(per_task) == 120_000 and max(per_task) < 12_000
 
 
+def test_payments_far_from_any_burst_do_not_reach_the_rolling_counts(spark, monkeypatch):
+    swept, rolling_counts = [], evasion.rolling_counts
+    monkeypatch.setattr(evasion, "rolling_counts", lambda rows, span: swept.append(rows) or rolling_counts(rows, span))
+    burst = [payment(key) for key in range(4)]
+    quiet = [payment(4, clock="15:00:00"), *(payment(key, user=key) for key in range(5, 50))]
+
+    assert evasion.rolling_bursts(payments(spark, burst + quiet)).count() == 4
+    assert rows_of(swept[0], "transaction_id") == [(0,), (1,), (2,), (3,)]
+
+
+def test_the_search_for_bursts_splits_a_hot_user_and_hour(cramped):
+    rows = hot_rows(cramped).withColumn("txn_time", F.expr("timestamp_ntz '2025-04-20 10:00:00'"))
+    kept = near_bursts(rows, timedelta(minutes=5), 3).withColumn("task", F.spark_partition_id())
+    per_task = kept.toArrow().group_by("task").aggregate([("id", "count")])["id_count"].to_pylist()
+
+    assert sum(per_task) == 120_000 and max(per_task) < 12_000
+
+
 def test_the_first_rows_of_a_key_are_chosen_before_the_shuffle(spark):
     plan = plan_of(top_per_key(hot_rows(spark), ["user_id"], ["id"], 4, "position"))
 
