@@ -93,15 +93,7 @@ class Retention:
         repeated there or in the transactions, as such an id does not stand for one row.
         """
         specs = [spec for spec in STORE_TABLES if spec.key == BY_ID]
-        is_doubtful = F.count("transaction_id").over(Window.partitionBy(*BY_ID)) != 1
-        payments = stacked(
-            self._look_up(self.stores.table(spec).read()).withColumns(
-                {"store_name": F.lit(spec.name), "is_doubtful": is_doubtful}
-            )
-            for spec in specs
-        )
-        special = payments.where("is_undecided OR row_time IS DISTINCT FROM txn_time OR is_doubtful")
-        special = materialize(special.select("store_name", "is_doubtful", *BY_ID, "row_time", "is_undecided"))
+        special = materialize(stacked(map(self._special_payments, specs)))
         tallies = special.groupBy("store_name", "is_doubtful").count().collect()
         sizes = {row.store_name: row["count"] for row in tallies if not row.is_doubtful}
         doubtful = {row.store_name for row in tallies if row.is_doubtful}
@@ -113,6 +105,14 @@ class Retention:
 
         return {spec.name: cases_of(spec) for spec in specs if spec.name not in doubtful}
 
+    def _special_payments(self, spec: TableSpec) -> DataFrame:
+        is_doubtful = F.count("transaction_id").over(Window.partitionBy(*BY_ID)) != 1
+        payments = self._look_up(self.stores.table(spec).read()).withColumn("is_doubtful", is_doubtful)
+        special = payments.where("is_undecided OR row_time IS DISTINCT FROM txn_time OR is_doubtful")
+        named = special.select(F.lit(spec.name).alias("store_name"), "is_doubtful", *BY_ID, "row_time", "is_undecided")
+        # Left partitioned alike, all stores would be joined in the same tasks and mixed in the same files.
+        return named.hint("rebalance")
+
     def _look_up(self, payments: DataFrame) -> DataFrame:
         marked = mark_unique(payments.join(self.times, list(BY_ID), "left"), BY_ID, is_undecided=self.undecided)
         return marked.withColumn("row_time", F.coalesce("known_time", "txn_time"))
